@@ -37,19 +37,15 @@ def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(number) for prefix, _, number in entries if prefix == name)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_resolve(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -30,8 +30,11 @@ def persistence(scaled: np.ndarray) -> np.ndarray:
 
 
 def flow_matrix(flows: pa.Array) -> np.ndarray:
-    """A list column of flows as one row per frame."""
-    return np.asarray(flows.flatten(), dtype=float).reshape(len(flows), FLOWS)
+    """A list column of flows as one row per frame, with zeros for a null list."""
+    matrix = np.zeros((len(flows), FLOWS))
+    present = np.asarray(flows.is_valid())
+    matrix[present] = np.asarray(flows.flatten()).reshape(present.sum(), FLOWS)
+    return matrix
 
 
 def _as_lists(columns: list[np.ndarray]) -> pa.Array:
@@ -53,11 +56,19 @@ def _last_output(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
     return last
 
 
+def _if_valid(frames: DataFrame, value: Column) -> Column:
+    return F.when(F.col("valid"), value) if "valid" in frames.columns else value
+
+
+def _flows(frames: DataFrame) -> Column:
+    return _if_valid(frames, F.col("flows"))
+
+
 def _with_forecast(
     frames: DataFrame, last_output: Column, scale: float, calibration: Calibration
 ) -> DataFrame:
     return (
-        frames.withColumn("last_output", last_output)
+        frames.withColumn("last_output", _if_valid(frames, last_output))
         .withColumn("raw", F.col("last_output") / scale)
         .withColumn("forecast", calibration.apply(F.col("raw")))
     )
@@ -71,7 +82,8 @@ def forecast(
 ) -> DataFrame:
     """Add ``last_output``, ``raw`` and the calibrated ``forecast`` to frames of finite flows.
 
-    The predictor is first tried on one frame, so that an unfit one is refused before any work.
+    Frames that are marked as not ``valid`` get nulls. The predictor is first tried on one frame,
+    so that an unfit one is refused before any work.
     """
     _last_output(predictor, np.zeros((1, FLOWS)))
 
@@ -79,7 +91,7 @@ def forecast(
     def last_output(flows: pa.Array) -> pa.Array:
         return pa.array(_last_output(predictor, flow_matrix(flows) * scale))
 
-    return _with_forecast(frames, last_output("flows"), scale, calibration)
+    return _with_forecast(frames, last_output(_flows(frames)), scale, calibration)
 
 
 def forecast_by_model(
@@ -98,7 +110,7 @@ def forecast_by_model(
             last[chosen] = _last_output(predictors[name], scaled[chosen])
         return pa.array(last)
 
-    return _with_forecast(frames, last_output("flows", "model_name"), scale, calibration)
+    return _with_forecast(frames, last_output(_flows(frames), "model_name"), scale, calibration)
 
 
 def forecast_with_each(

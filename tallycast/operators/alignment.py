@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import (
@@ -33,26 +33,34 @@ _SHIFTED_SPANS = Spans(
 )
 
 
-def check_whole_frames(records: DataFrame) -> DataFrame:
-    """Add each record's ``numbers`` and the ``reason``, if any, not to frame it on its own."""
-    numbers = F.col("numbers")
-    reason = F.when(F.array_size(numbers) % FRAME_LENGTH != 0, "partial_frame").when(
-        ~all_finite(numbers), "bad_number"
+def _flaw(numbers: Column) -> Column:
+    """Why a record's numbers cannot be framed on their own, or null."""
+    size = F.array_size(numbers)
+    return F.when(size % FRAME_LENGTH != 0, "partial_frame").when(
+        (size > 0) & ~all_finite(numbers), "bad_number"
     )
-    parsed = records.withColumn("numbers", parse_numbers(F.col("message")))
-    return parsed.withColumn("reason", reason)
 
 
-def whole_frames(checked: DataFrame) -> DataFrame:
-    """The frames of the records that passed ``check_whole_frames``. This needs no shuffle."""
+def whole_frames(records: DataFrame) -> DataFrame:
+    """The frames of the records that hold only whole, finite frames. This needs no shuffle."""
+    numbers = F.col("numbers")
     last_index = F.expr(f"int(array_size(numbers) DIV {FRAME_LENGTH}) - 1")
-    indexes = F.when(F.col("reason").isNull() & (last_index >= 0), F.sequence(F.lit(0), last_index))
-    frame = F.slice("numbers", F.col("frame_index") * FRAME_LENGTH + 1, FRAME_LENGTH)
-    return checked.withColumn("frame_index", F.explode(indexes)).select(
-        *RECORD, "frame_index", "sensor", *frame_fields(frame)
+    accepted = _flaw(numbers).isNull() & (last_index >= 0)
+    frame = F.slice(numbers, F.col("frame_index") * FRAME_LENGTH + 1, FRAME_LENGTH)
+    return (
+        records.withColumn("numbers", parse_numbers(F.col("message")))
+        .withColumn("frame_index", F.explode(F.when(accepted, F.sequence(F.lit(0), last_index))))
+        .select(*RECORD, "frame_index", "sensor", *frame_fields(frame))
     )
 
 
+def records_of_broken_frames(records: DataFrame) -> DataFrame:
+    """The records with fields that ``whole_frames`` leaves out, each with the ``reason``."""
+    # A filter would parse the message again for each use of its numbers. The lambda shares them.
+    reason = F.transform(F.array(parse_numbers(F.col("message"))), _flaw)[0]
+    return records.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
 def runs_between_marks(records: DataFrame) -> DataFrame:
     """Cut each partition after every field that can only be a time.
 

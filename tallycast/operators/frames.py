@@ -86,9 +86,10 @@ def cut(
 ) -> DataFrame:
     """One row per frame, including each buffer's unfinished one.
 
-    A row has the ``frame_no``, the ``numbers``, the ``pos`` of the last of them and the columns
-    of the last record that added to the frame. Given the ``positions`` after an earlier cut,
-    framing goes on from there.
+    A row has the ``frame_no``, the frame's fields, the ``pos`` of the last of them and the columns
+    of the record that holds it. A frame is ``valid`` if it has 14 finite numbers. An unfinished
+    one has its numbers in ``pending``, which is null for all others. Given the ``positions`` after
+    an earlier cut, framing goes on from there.
     """
     order = buffering.order(records)
     others = [c for c in records.columns if c not in {*buffering.keys, *order.by, "message"}]
@@ -101,12 +102,20 @@ def cut(
     assembled = pieces.groupBy("frame_no", *buffering.keys).agg(
         F.sort_array(F.collect_list(piece)).alias("pieces")
     )
-    return assembled.selectExpr(
+    frames = assembled.selectExpr(
         *buffering.keys,
         "frame_no",
         *(f"element_at(pieces, -1).{name} AS {name}" for name in [*order.by, *others, "pos"]),
         "flatten(pieces.numbers) AS numbers",
     )
+    numbers = F.col("numbers")
+    finished = F.array_size(numbers) == FRAME_LENGTH
+    return frames.select(
+        "*",
+        *frame_fields(numbers),
+        (finished & all_finite(numbers)).alias("valid"),
+        F.when(~finished, numbers).alias("pending"),
+    ).drop("numbers")
 
 
 def _leftovers(positions: DataFrame, buffering: Buffering) -> DataFrame:
@@ -136,24 +145,17 @@ def _pieces(placed: DataFrame) -> DataFrame:
 
 
 def complete_frames(cut_rows: DataFrame) -> DataFrame:
-    """The finished frames of a cut. One is ``valid`` if all its numbers are finite."""
-    numbers = F.col("numbers")
-    return (
-        cut_rows.where(F.array_size(numbers) == FRAME_LENGTH)
-        .select("*", *frame_fields(numbers), all_finite(numbers).alias("valid"))
-        .drop("numbers")
-    )
+    return cut_rows.where("pending IS NULL").drop("pending")
 
 
 def positions_after(cut_rows: DataFrame, buffering: Buffering = PER_PARTITION) -> DataFrame:
     """Where each buffer stands after a cut, with the numbers of its unfinished frame."""
-    finished = F.array_size("numbers") == FRAME_LENGTH
     return (
         cut_rows.groupBy(*buffering.keys)
         .agg(
-            F.max("record_offset").alias("last_offset"),
-            F.max(F.col("frame_no") + finished.cast("int")).alias("frames_done"),
-            F.flatten(F.collect_list(F.when(~finished, F.col("numbers")))).alias("pending"),
+            F.expr("max(record_offset) AS last_offset"),
+            F.expr("max(frame_no + int(pending IS NULL)) AS frames_done"),
+            F.expr("flatten(collect_list(pending)) AS pending"),
         )
         .where("frames_done IS NOT NULL")
     )

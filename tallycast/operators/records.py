@@ -21,12 +21,11 @@ from tallycast.functions.numbers import (
 )
 from tallycast.functions.text import decode_text
 from tallycast.operators.sequences import Order, max_before
-from tallycast.operators.skew import estimated_bytes, lookup
+from tallycast.operators.skew import has_modest_input, lookup
 
 RECORD = ("partition_id", "record_offset")
 
 BLOCK_BITS = 12
-ONE_LEVEL_BYTES = 4 << 30
 
 
 class BadNumberError(ValueError):
@@ -44,7 +43,7 @@ def offset_order(records: DataFrame, *keys: Column) -> Order:
 
     For large input the blocks' summaries are themselves cut into blocks.
     """
-    levels = [1] if estimated_bytes(records) <= ONE_LEVEL_BYTES else [2, 1]
+    levels = [1] if has_modest_input(records) else [2, 1]
     blocks = [F.shiftright("record_offset", level * BLOCK_BITS) for level in levels]
     return Order(keys, blocks, ["record_offset"])
 

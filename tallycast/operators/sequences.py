@@ -63,15 +63,19 @@ def _scan(
         starts = scan_level(totals, enclosing[:-1], enclosing[-1:]).select(
             *group, *(F.col(name).alias(alias) for name, alias in carried.items())
         )
+        # The rows are already partitioned by block, so only the blocks' starts move for this join.
         return (
             level.withColumns(inside)
-            .join(starts, group)
+            .join(starts.hint("shuffle_hash"), group)
             .withColumns({name: combine(name, alias) for name, alias in carried.items()})
             .drop(*carried.values())
         )
 
-    scanned = scan_level(rows.withColumns(keys | blocks), list(blocks), order.by)
-    return scanned.drop(*keys, *blocks)
+    # The join would infer this filter for one of its sides only. Stated here, it leaves both with
+    # the same input, which Spark then computes once.
+    present = " AND ".join(f"{name} IS NOT NULL" for name in keys | blocks)
+    labelled = rows.withColumns(keys | blocks).where(present)
+    return scan_level(labelled, list(blocks), order.by).drop(*keys, *blocks)
 
 
 def overlapping_blocks(rows: DataFrame, step: str, lookback: int) -> DataFrame:

@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
-_WRITERS_PER_FOLDER = 4
+# Input up to this size makes so few tasks and blocks that they need no bundling of their own.
+MODEST_INPUT_BYTES = 1 << 30
+_LEAST_BYTES_PER_TASK = 256 << 10
+_TYPICAL_ROW_GROUP_BYTES = 128 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a stored table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files, or the micro-batch, that the rows are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
+def has_modest_input(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= MODEST_INPUT_BYTES
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return input_bytes(rows) <= limit
 
 
 def lookup(
@@ -26,7 +34,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key. Null matches null.
 
-    The table is broadcast if it is within the session's broadcast limit. Otherwise each of its
+    The table is broadcast if its input is within the session's broadcast limit. Otherwise each of its
     rows is copied ``salts`` times and each fact picks one copy, which divides a hot key among
     that many tasks. Pass ``salts=1`` if the table is about as large as the facts. The salt then
     still gives both sides a shuffle of their own, without which adaptive execution cannot split
@@ -45,11 +53,23 @@ def lookup(
     return joined.drop("_salt", *renamed.values())
 
 
-def gather_for_write(rows: DataFrame, folder_column: str) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores if they come from a few small files, and else leave them.
+
+    A Parquet row group is read by one task, so such files would leave most cores idle. For a
+    stream, pass the same files as a table in ``like``.
+    """
+    table = rows if like is None else like
+    size = input_bytes(table)
+    wanted = min(table.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    if size >= wanted * _TYPICAL_ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > wanted:
+        return rows
+    return rows.repartition(wanted)
+
+
+def gather_for_write(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Bring each output folder's rows together, so that it gets a few large files.
 
     Adaptive execution merges the writers of small folders and splits those of large ones.
     """
-    writer = F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_FOLDER))
-    gathered = rows.withColumn("_writer", writer).hint("rebalance", folder_column, "_writer")
-    return gathered.drop("_writer")
+    return rows if has_modest_input(rows) else rows.hint("rebalance", *folder_columns)

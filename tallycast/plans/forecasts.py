@@ -13,7 +13,7 @@ from tallycast.models.weights import load_networks, require_models
 from tallycast.operators import traffic
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
-from tallycast.sinks.backfills import ForecastTables
+from tallycast.sinks.backfills import ForecastTable
 from tallycast.sinks.topic import TopicSink, header, to_records
 from tallycast.sources.tables import read_table
 from tallycast.workspace import output_folder
@@ -27,9 +27,9 @@ def traffic_forecast(
     A rerun into the same folder replaces the earlier forecasts of the same frames.
     """
     network = inputs.live_network(spark, data_dir)
-    tables = ForecastTables(spark, output_folder(spark, out_dir, "forecasts"))
-    tables.backfill(inputs.all_frames(spark, data_dir, "sensor", "logged_at"), network.sequence)
-    return tables.forecasts.read()
+    table = ForecastTable(spark, output_folder(spark, out_dir, "forecasts"))
+    table.backfill(inputs.all_frames(spark, data_dir, "sensor", "logged_at"), network.sequence)
+    return table.forecasts()
 
 
 def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:

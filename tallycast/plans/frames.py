@@ -11,8 +11,8 @@ from tallycast.plans.inputs import FRAME
 from tallycast.sinks.tables import MergeTable
 from tallycast.sources.replay import Replay
 from tallycast.sources.tables import read_topic
-from tallycast.streaming.framing import FrameLogJob
-from tallycast.workspace import cached, output_folder, store
+from tallycast.streaming.framing import FramingJob
+from tallycast.workspace import output_folder, store, store_apart
 
 _CONTENT = ("flows", "slot13", "frame_time")
 _FULL_FRAME = (*FRAME, "record_offset", "sensor", "logged_at", *_CONTENT, "valid")
@@ -51,19 +51,18 @@ def frames_pending(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def frames_aligned(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Frame each record on its own, and quarantine those that are not whole, finite frames."""
-    checked = alignment.check_whole_frames(inputs.flow_records(spark, data_dir, "sensor"))
+    records = inputs.flow_records(spark, data_dir, "sensor")
     folder = output_folder(spark, out_dir, "aligned-frames")
-    store(checked.where("reason IS NOT NULL").drop("numbers"), f"{folder}/quarantine")
-    return alignment.whole_frames(checked)
+    store(alignment.records_of_broken_frames(records), f"{folder}/quarantine")
+    return alignment.whole_frames(records)
 
 
 def frames_resynced(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Realign each partition at its time fields, and quarantine the runs that are not frames."""
     folder = output_folder(spark, out_dir, "resynced-frames")
     runs = alignment.runs_between_marks(inputs.flow_records(spark, data_dir, "sensor"))
-    with cached(runs):
-        store(runs.where("reason IS NOT NULL").drop("numbers"), f"{folder}/quarantine")
-        return store(alignment.recovered_frames(runs), f"{folder}/frames")
+    recovered, _ = store_apart(runs, folder, runs.reason.isNotNull())
+    return alignment.recovered_frames(recovered)
 
 
 def frame_misalignment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +73,5 @@ def frame_misalignment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed_frames(
     spark: SparkSession, data_dir: str, out_dir: str | None, buffer: str
 ) -> DataFrame:
-    job = FrameLogJob(spark, output_folder(spark, out_dir, "frames"), frames.BUFFERINGS[buffer])
+    job = FramingJob(spark, output_folder(spark, out_dir, "frames"), frames.BUFFERINGS[buffer])
     return job.run_replay(Replay.in_offset_order(read_topic(spark, data_dir, inputs.FLOWS_TOPIC)))

@@ -14,7 +14,7 @@ from tallycast.sources.replay import Replay
 from tallycast.sources.tables import read_table, read_topic
 from tallycast.sources.topic import open_topic
 from tallycast.streaming.records import LandingJob, SilenceJob
-from tallycast.workspace import cached, output_folder, store
+from tallycast.workspace import output_folder, store, store_apart
 
 
 def topic_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -74,9 +74,7 @@ def flow_record_quarantine(
     """Sort the topic's records into an accepted and a quarantine table, and return the latter."""
     folder = output_folder(spark, out_dir, "checked-records")
     rows = read_topic(spark, data_dir, inputs.FLOWS_TOPIC)
-    with cached(records.inspect(rows.distinct())) as inspected:
-        store(inspected.where("reason IS NULL").select(*rows.columns), f"{folder}/accepted")
-        refused = store(inspected.where("reason IS NOT NULL"), f"{folder}/quarantine")
+    _, refused = store_apart(records.inspect(rows.distinct()), folder, F.col("reason").isNotNull())
     return refused.select(*RECORD, "sensor", "reason", "field_count", "bad_count", "first_bad_pos")
 
 

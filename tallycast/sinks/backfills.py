@@ -9,8 +9,8 @@ from tallycast.functions import clock
 from tallycast.models.scoring import Predictor, forecast
 from tallycast.operators import words
 from tallycast.operators.deliveries import SUBSCRIPTION
-from tallycast.sinks.tables import MergeTable
-from tallycast.workspace import cached
+from tallycast.sinks.tables import MergeTable, bucket_of, time_bucket
+from tallycast.workspace import materialize
 
 
 class CountsTable(MergeTable):
@@ -18,7 +18,7 @@ class CountsTable(MergeTable):
 
     def __init__(self, spark: SparkSession, path: str, batch_seconds: int):
         schema = "topic string, channel string, batch_start timestamp_ntz, word string, n bigint"
-        super().__init__(spark, path, schema, clock.interval_number(F.col("batch_start"), clock.HOUR))
+        super().__init__(spark, path, schema, time_bucket("batch_start", clock.HOUR))
         self.batch_seconds = batch_seconds
 
     def backfill(self, deliveries: DataFrame) -> None:
@@ -28,23 +28,35 @@ class CountsTable(MergeTable):
         self.upsert(words.count_words(batched, batch), batched.select(*batch).distinct())
 
 
-class ForecastTables:
-    """A table of the forecasts for valid frames, and a ``quarantine`` for the other frames."""
+class ForecastTable(MergeTable):
+    """The forecasts for valid frames, with the other frames in a quarantine section.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        frame = (
-            "partition_id bigint, frame_no bigint, sensor string, logged_at timestamp_ntz, "
-            "frame_time double"
+    One pass and one version cover both, so no frame is ever in both or in neither.
+    """
+
+    _FRAME = ("partition_id", "frame_no", "sensor", "logged_at", "frame_time")
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(
+            spark,
+            path,
+            "partition_id bigint, frame_no bigint, record_offset bigint, sensor string, "
+            "logged_at timestamp_ntz, frame_time double, valid boolean, raw double, "
+            "forecast double, refused struct<flows: array<double>, slot13: double>",
+            bucket=bucket_of(F.floor(F.col("frame_no") / 1_000_000)),
+            section=F.expr("if(valid, 'forecasts', 'quarantine')"),
         )
-        scored = f"{frame}, raw double, forecast double"
-        unscored = f"{frame}, record_offset bigint, flows array<double>, slot13 double"
-        million_frames = F.floor(F.col("frame_no") / 1_000_000)
-        self.forecasts = MergeTable(spark, f"{folder}/forecasts", scored, million_frames)
-        self.quarantine = MergeTable(spark, f"{folder}/quarantine", unscored, million_frames)
 
     def backfill(self, frames: DataFrame, predictor: Predictor) -> None:
-        """Replace what either table holds for these frames, and keep all other frames."""
-        with cached(frames):
-            covered = frames.select("partition_id", "frame_no")
-            self.forecasts.upsert(forecast(frames.where("valid"), predictor), covered)
-            self.quarantine.upsert(frames.where("NOT valid"), covered)
+        """Replace what the table holds for these frames, and keep all other frames."""
+        refused = F.when(~F.col("valid"), F.struct("flows", "slot13"))
+        rows = forecast(frames, predictor).withColumn("refused", refused).to(self.schema)
+        if not self.is_empty():
+            rows = materialize(rows)
+        self.upsert(rows, rows.select("partition_id", "frame_no"))
+
+    def forecasts(self) -> DataFrame:
+        return self.read().where("valid").select(*self._FRAME, "raw", "forecast")
+
+    def quarantine(self) -> DataFrame:
+        return self.read().where("NOT valid").select(*self._FRAME, "record_offset", "refused.*")

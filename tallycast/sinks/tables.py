@@ -6,21 +6,28 @@ Both kinds of table expect one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast import files
+from tallycast.functions import clock
 from tallycast.operators.skew import gather_for_write, lookup
+from tallycast.operators.words import add_up
 
 # Bucket numbers wrap around here, which bounds every list of buckets whatever the data holds.
 BUCKETS = 4096
 
 
 def bucket_of(number: Column) -> Column:
-    return F.pmod(number, F.lit(BUCKETS))
+    return F.pmod(number, F.lit(BUCKETS)).cast("int")
+
+
+def time_bucket(column: str, seconds: int) -> Column:
+    return bucket_of(clock.interval_number(F.col(column), seconds))
 
 
 def touched(rows: DataFrame, bucket: Column) -> set[int]:
@@ -34,61 +41,99 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
-class BatchLog:
-    """A table that each micro-batch appends to. Writing a batch again replaces its own rows.
+def _version_of(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
+
 
-    With a ``bucket`` expression, rows are filed by it and can be read for a few buckets only.
+class _FiledTable:
+    """Parquet files in numbered buckets.
+
+    Rows are filed by the ``bucket`` expression, so that a job can read just the buckets it needs;
+    without one there is a single bucket. A ``section`` expression keeps kinds of rows, such as
+    good and quarantined ones, in folders of their own although one pass writes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column | None = None):
-        self.spark, self.path, self.bucket = spark, path, bucket
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        bucket: Column | None = None,
+        section: Column | None = None,
+    ):
+        self.spark, self.path, self.bucket, self.section = spark, path, bucket, section
         self.schema = StructType.fromDDL(schema)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.to(self.schema)
-        if self.bucket is None:
-            rows.write.mode("overwrite").parquet(f"{self.path}/micro_batch={batch_id}")
-            return
-        filed = gather_for_write(rows.withColumn("bucket", self.bucket), "bucket")
-        writer = filed.withColumn("micro_batch", F.lit(batch_id)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "micro_batch")
-        writer.parquet(self.path)
-
-    def read(self, buckets: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or those of some buckets, or those written before a micro-batch."""
-        level = "micro_batch" if self.bucket is None else "bucket"
-        present = files.numbered(self.spark, self.path, level)
-        paths = [f"{self.path}/{level}={n}" for n in present if buckets is None or n in buckets]
-        if not paths or before == 0:
+    def _write_buckets(self, rows: DataFrame, folder: str) -> list[int]:
+        rows, levels = rows.to(self.schema), []
+        if self.bucket is not None:
+            rows = gather_for_write(rows.withColumn("bucket", self.bucket), "bucket")
+            levels.append("bucket")
+        if self.section is not None:
+            rows = rows.withColumn("section", self.section)
+            levels.append("section")
+        rows.write.parquet(folder if "bucket" in levels else f"{folder}/bucket=0", partitionBy=levels)
+        return files.numbered(self.spark, folder, "bucket")
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        if before is not None:
-            rows = rows.where(F.col("micro_batch") < before)
-        return rows.select(*self.schema.names)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+class BatchLog(_FiledTable):
+    """A table that each micro-batch appends to once. Writing a batch again adds nothing."""
 
-    def buckets_written(self, batch_id: int) -> set[int]:
-        """The buckets that one micro-batch added to."""
-        found = files.matching(self.spark, f"{self.path}/bucket=*/micro_batch={batch_id}")
-        return {int(path.split("/")[-2].removeprefix("bucket=")) for path in found}
+    def write(self, rows: DataFrame, batch_id: int) -> set[int]:
+        """Write the rows aside, move them into place, and return the buckets they fall into."""
+        draft = files.OwnFolder(self.spark, self.path, "_draft")
+        buckets = self._write_buckets(rows, draft.path)
+        for bucket in buckets:
+            target = f"{self.path}/{self._part(bucket, batch_id)}"
+            if not files.exists(self.spark, target):
+                files.move(self.spark, f"{draft.path}/bucket={bucket}", target)
+        draft.remove()
+        return set(buckets)
+
+    def read(self, buckets: Collection[int] | None = None, before: float = math.inf) -> DataFrame:
+        """All rows, or those of some buckets, or those written before a micro-batch."""
+        parts = self._batches(buckets).items()
+        return self._read_folders(
+            [self._part(bucket, n) for bucket, batches in parts for n in batches if n < before]
+        )
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """What one micro-batch wrote to a table without buckets."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/micro_batch={batch_id}")
+        """What one micro-batch wrote to a table with a single bucket."""
+        return self._read_folders([self._part(0, batch_id)])
+
+    def read_sums(self, *counts: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """Add up the micro-batches' counts. A bucket that only one wrote to needs no shuffle."""
+        parts = self._batches(buckets)
+        shared = {bucket for bucket, batches in parts.items() if len(batches) > 1}
+        return self.read(parts.keys() - shared).unionByName(add_up(self.read(shared), *counts))
+
+    @staticmethod
+    def _part(bucket: int, batch_id: int) -> str:
+        return f"bucket={bucket}/micro_batch={batch_id}"
+
+    def _batches(self, buckets: Collection[int] | None) -> dict[int, list[int]]:
+        chosen = files.numbered(self.spark, self.path, "bucket") if buckets is None else buckets
+        return {
+            bucket: files.numbered(self.spark, f"{self.path}/bucket={bucket}", "micro_batch")
+            for bucket in chosen
+        }
 
 
-class MergeTable:
+class MergeTable(_FiledTable):
     """A table that is updated by rewriting only the buckets that a change touches.
 
     Each version is a new folder. Its manifest, written last, says which folder holds each bucket,
     so a reader sees whole versions only. A change that names a version which the table already
-    has is a replay and is ignored. Without a ``bucket`` expression the table is a single bucket.
+    has is a replay and is ignored. Use ``bucket_of`` to keep the manifest small.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column | None = None):
-        self.spark, self.path = spark, path
-        self.schema = StructType.fromDDL(schema)
-        self.bucket = None if bucket is None else bucket_of(bucket)
-        self._written: list[files.OwnFolder] = []
+    _written: Sequence[files.OwnFolder] = ()
 
     def has(self, version: int | None) -> bool:
         return version is not None and version <= self._current()[0]
@@ -98,10 +143,12 @@ class MergeTable:
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         places = self._current()[1]
-        paths = [f"{self.path}/{places[n]}" for n in places if buckets is None or n in buckets]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_folders([places[n] for n in places if buckets is None or n in buckets])
+
+    def last_rewritten(self) -> set[int]:
+        """The buckets that the newest version wrote rows to."""
+        version, places = self._current()
+        return {bucket for bucket, place in places.items() if _version_of(place) == version}
 
     def merge(
         self,
@@ -117,7 +164,9 @@ class MergeTable:
 
     def upsert(self, rows: DataFrame, covered: DataFrame, version: int | None = None) -> None:
         """Drop the stored rows that match a row of ``covered`` in its columns, and add ``rows``."""
-        if not self.has(version):
+        if self.is_empty():
+            self.replace(rows, version)
+        elif not self.has(version):
             buckets = self._buckets_to_rewrite(covered)
             kept = lookup(self.read(buckets), covered, covered.columns, "left_anti", salts=1)
             self.replace(rows.to(self.schema).unionByName(kept), version, buckets)
@@ -129,17 +178,11 @@ class MergeTable:
         if self.has(version):
             return
         folder = self._next_folder(version)
-        rows = rows.to(self.schema)
-        if self.bucket is None:
-            rows.write.parquet(f"{folder.path}/bucket=0")
-        else:
-            filed = gather_for_write(rows.withColumn("bucket", self.bucket), "bucket")
-            filed.write.partitionBy("bucket").parquet(folder.path)
-        self._commit(folder, buckets)
+        self._commit(folder, self._write_buckets(rows, folder.path), buckets)
 
     def clear(self) -> None:
         """Add a version without rows."""
-        self._commit(self._next_folder(None), None)
+        self._commit(self._next_folder(None), [], None)
 
     def _buckets_to_rewrite(self, changes: DataFrame) -> set[int] | None:
         return None if self.bucket is None or self.is_empty() else touched(changes, self.bucket)
@@ -154,14 +197,15 @@ class MergeTable:
             manifest = f"{self.path}/{name}/_manifest.json"
             if files.exists(self.spark, manifest):
                 places = json.loads(files.read_text(self.spark, manifest))
-                return int(name.partition("-")[0]), {int(n): place for n, place in places.items()}
+                return _version_of(name), {int(n): place for n, place in places.items()}
         return -1, {}
 
-    def _commit(self, folder: files.OwnFolder, replaced: Collection[int] | None) -> None:
+    def _commit(
+        self, folder: files.OwnFolder, written: list[int], replaced: Collection[int] | None
+    ) -> None:
         before = self._current()[1]
         places = {n: before[n] for n in before if replaced is not None and n not in replaced}
-        for number in files.numbered(self.spark, folder.path, "bucket"):
-            places[number] = f"{folder.name}/bucket={number}"
+        places |= {bucket: f"{folder.name}/bucket={bucket}" for bucket in written}
         files.write_text(self.spark, f"{folder.path}/_manifest.json", json.dumps(places))
 
         # Free the space of this writer's own older versions. The previous one stays for readers.

@@ -115,7 +115,7 @@ class QueueSource:
     def start(self) -> Self:
         """Begin consuming. Starting a running source does nothing."""
         if self._ticks is not None:
-            log.warning("the source for %s is already running", self.folder)
+            log.info("the source for %s is already running", self.folder)
             return self
         self._stopping = False
         clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -130,7 +130,7 @@ class QueueSource:
     def stop(self) -> None:
         """Let the consumers finish their tick and close. Stopping again does nothing."""
         if self._ticks is None:
-            log.warning("the source for %s is not running", self.folder)
+            log.info("the source for %s is not running", self.folder)
             return
         self._stopping = True
         with self._tick_done:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast import files
-from tallycast.operators.skew import estimated_bytes, gather_for_write, lookup
+from tallycast.operators.skew import gather_for_write, input_bytes, lookup, spread
 from tallycast.sources.tables import micro_batch_bytes
 from tallycast.workspace import scratch_folder
 
 
 def slice_count(rows: DataFrame, at_least: int = 2) -> int:
     """Enough slices that each is a micro-batch of bounded size."""
-    return max(at_least, math.ceil(estimated_bytes(rows) / micro_batch_bytes(rows.sparkSession)))
+    return max(at_least, math.ceil(input_bytes(rows) / micro_batch_bytes(rows.sparkSession)))
 
 
 class Replay:
@@ -43,7 +43,7 @@ class Replay:
         """Slices of about equal size by a numeric key. Rows with equal keys stay together."""
         count = slice_count(rows, slices)
         borders = F.percentile_approx(key, [number / count for number in range(1, count + 1)])
-        bordered = rows.withColumns({"_borders": rows.agg(borders).scalar(), "_key": key})
+        bordered = spread(rows).withColumns({"_borders": rows.agg(borders).scalar(), "_key": key})
         passed = F.filter("_borders", lambda border: border < F.col("_key"))
         return cls(bordered, F.array_size(passed), rows.columns)
 
@@ -92,7 +92,7 @@ def _with_partition_values(records: DataFrame, **aggregates: Column) -> DataFram
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     partition = ["topic", "partition_id"]
     values = records.groupBy(*partition).agg(F.max("record_offset").alias("_last"), *named)
-    return lookup(records, values, partition)
+    return lookup(spread(records), values, partition)
 
 
 def _stretch(first: str, last: str, count: int) -> Column:

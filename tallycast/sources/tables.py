@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast import files
-from tallycast.operators.skew import estimated_bytes
+from tallycast.operators.skew import spread
 
 SCHEMAS = {
     "flow_records": (
@@ -33,8 +33,6 @@ SCHEMAS = {
 }
 
 _MICRO_BATCH_BYTES_PER_CORE = 256 << 20
-_LEAST_BYTES_PER_TASK = 256 << 10
-_TYPICAL_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,17 +50,16 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to process, spread over all cores if its files are too few."""
-    table = read_table(spark, data_dir, name)
-    return _spread(table, table)
+    return spread(read_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream, in no particular order and without copying them."""
     path = table_path(data_dir, name)
-    # A file source refuses the path of a single file, but takes a pattern that matches it.
-    is_file = files.names(spark, path) == [f"{name}.parquet"]
-    stream = stream_folder(spark, f"{data_dir}/{{{name}}}.parquet" if is_file else path, SCHEMAS[name])
-    return _spread(stream, read_table(spark, data_dir, name))
+    if files.names(spark, path) == [f"{name}.parquet"]:
+        # A file source refuses the path of a single file, but takes a pattern that matches it.
+        path = table_path(data_dir, "{" + name + "}")
+    return spread(stream_folder(spark, path, SCHEMAS[name]), like=read_table(spark, data_dir, name))
 
 
 def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -73,12 +70,3 @@ def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def micro_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE
-
-
-def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """A row group is read by one task, so a table of a few small files would leave cores idle."""
-    size = estimated_bytes(table)
-    wanted = min(table.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    if size >= wanted * _TYPICAL_ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > wanted:
-        return rows
-    return rows.repartition(wanted)

@@ -21,10 +21,8 @@ from tallycast.sinks.tables import BatchLog
 from tallycast.sinks.topic import TopicSink
 from tallycast.sources.replay import Replay
 from tallycast.sources.topic import open_topic
-from tallycast.streaming.framing import FRAME_SCHEMA, FramingJob
+from tallycast.streaming.framing import FramingJob
 
-_FRAME = f"{FRAME_SCHEMA}, batch_start timestamp_ntz"
-_FORECAST = f"{_FRAME}, model_name string, forecast double, actual double, message string"
 _FAILURE = "batch_start timestamp_ntz, partition_id bigint, record_offset bigint, pos int, field string"
 
 
@@ -43,26 +41,31 @@ class Forecaster:
             self._predictors = {n: self.store.load(n).predictor(settings.layout) for n in names}
             self._loaded_from = path
 
-    def __call__(self, valid_frames: DataFrame) -> DataFrame:
+    def __call__(self, frames: DataFrame) -> DataFrame:
         """Add each frame's ``model_name`` and ``forecast``."""
         self._refresh()
         settings, name = self.settings, F.lit(self.settings.name)
         if settings.rollout:
             taken_over = F.col("logged_at") >= clock.moment(settings.rollout.start)
             name = F.when(taken_over, settings.rollout.name).otherwise(name)
-        named = valid_frames.withColumn("model_name", name)
+        named = frames.withColumn("model_name", name)
         return forecast_by_model(named, self._predictors, settings.scale, settings.calibration)
 
 
 class ForecastJob(FramingJob):
     """Scores every valid frame, stores the forecast and publishes it as an unkeyed message.
 
-    Frames with anything but finite numbers go to ``quarantine``. If a bad number is to cost its
+    Frames with anything but finite numbers are quarantined. If a bad number is to cost its
     whole batch, such batches are listed in ``failed_batches``; a batch is then an interval of
     ``logged_at`` within one micro-batch. ``report`` is given each micro-batch's predicted and
     actual flows and their times.
     """
 
+    also_stored = (
+        "batch_start timestamp_ntz, flows array<double>, slot13 double, model_name string, "
+        "forecast double, actual double, message string"
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -73,8 +76,6 @@ class ForecastJob(FramingJob):
         self.config, self.report = config, report
         self.forecaster = Forecaster(spark, config.model)
         self.sink = TopicSink(spark, config.producer)
-        self.forecasts = BatchLog(spark, f"{self.folder}/forecasts", _FORECAST)
-        self.quarantine = BatchLog(spark, f"{self.folder}/quarantine", _FRAME)
         self.failed_batches = BatchLog(spark, f"{self.folder}/failed_batches", _FAILURE)
 
     @classmethod
@@ -101,17 +102,15 @@ class ForecastJob(FramingJob):
             records.stop_at_failure(failed)
         return records.without_batches(admitted, failed)
 
-    def handle(self, complete: DataFrame, batch_id: int) -> None:
+    def enrich(self, cut: DataFrame) -> DataFrame:
         message = forecast_message(F.col("flows"), F.col("forecast"), F.col("frame_time"))
-        scored = self.forecaster(complete.where("valid"))
-        rendered = scored.withColumns({"actual": F.get("flows", FLOWS - 1), "message": message})
-        self.forecasts.write(rendered, batch_id)
-        self.quarantine.write(complete.where("NOT valid"), batch_id)
+        rendered = {"actual": F.get("flows", FLOWS - 1), "message": F.when(F.col("valid"), message)}
+        return self.forecaster(cut).withColumns(rendered)
 
-        stored = self.forecasts.read_batch(batch_id)
-        self.sink.publish(stored, batch_id, headers=[*self.buffering.keys, "frame_no"])
+    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
+        self.sink.publish(valid_frames, batch_id, headers=[*self.buffering.keys, "frame_no"])
         if self.report:
-            self.report(traffic.report(stored))
+            self.report(traffic.report(valid_frames))
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return super().result().where("valid")

@@ -2,66 +2,67 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast.operators import frames
 from tallycast.operators.records import distinct_records
 from tallycast.sinks.tables import BatchLog, MergeTable
 from tallycast.streaming.job import StreamJob
-from tallycast.workspace import cached
 
-FRAME_SCHEMA = (
-    "partition_id bigint, frame_no bigint, record_offset bigint, pos int, sensor string, "
-    "logged_at timestamp_ntz, flows array<double>, slot13 double, frame_time double"
+_ALWAYS_STORED = (
+    "partition_id bigint, frame_no bigint, record_offset bigint, sensor string, frame_time double, "
+    "valid boolean, pending array<double>"
 )
 
 
 class FramingJob(StreamJob):
-    """A job that works on the frames of one topic, whose partitions come in offset order.
+    """Stores the frames of one topic, whose partitions come in offset order.
 
-    The buffers' positions are saved after all that a micro-batch writes. If they are missing after
-    a crash, the micro-batch is cut again from the same earlier positions into the same frames.
+    Valid, quarantined and unfinished frames go to separate folders in one pass. The buffers'
+    positions are saved after all else that a micro-batch writes. If they are missing after a
+    crash, the micro-batch is cut again from the same earlier positions into the same frames.
     """
 
+    also_stored = "pos int, logged_at timestamp_ntz, flows array<double>, slot13 double"
+
     def __init__(
         self, spark: SparkSession, folder: str, buffering: frames.Buffering = frames.PER_PARTITION
     ):
         super().__init__(spark, folder)
         self.buffering = buffering
-        schema = frames.positions_schema(buffering)
-        self.positions = MergeTable(spark, f"{folder}/positions", schema)
+        self.positions = MergeTable(spark, f"{folder}/positions", frames.positions_schema(buffering))
+        self.frames = BatchLog(
+            spark,
+            f"{folder}/frames",
+            f"{_ALWAYS_STORED}, {self.also_stored}",
+            section=F.expr("if(valid, 'valid', if(pending IS NULL, 'quarantine', 'unfinished'))"),
+        )
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of a micro-batch that go into the buffers."""
         return distinct_records(batch)
 
-    @abstractmethod
-    def handle(self, complete: DataFrame, batch_id: int) -> None:
-        """Store the effect of the frames that a micro-batch completed."""
+    def enrich(self, cut: DataFrame) -> DataFrame:
+        """Add columns to the frames before they are stored."""
+        return cut
+
+    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
+        """Act on a micro-batch's valid frames once they are stored."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.positions.has(batch_id):
             return
-        records = self.admit(batch, batch_id)
         saved = None if self.positions.is_empty() else self.positions.read()
-        with cached(frames.cut(records, self.buffering, saved)) as cut:
-            self.handle(frames.complete_frames(cut), batch_id)
-            self.positions.replace(frames.positions_after(cut, self.buffering), batch_id)
-
-
-class FrameLogJob(FramingJob):
-    """Stores every complete frame, valid or not."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, buffering: frames.Buffering = frames.PER_PARTITION
-    ):
-        super().__init__(spark, folder, buffering)
-        self.frames = BatchLog(spark, f"{folder}/frames", f"{FRAME_SCHEMA}, valid boolean")
-
-    def handle(self, complete: DataFrame, batch_id: int) -> None:
-        self.frames.write(complete, batch_id)
+        cut = frames.cut(self.admit(batch, batch_id), self.buffering, saved)
+        self.frames.write(self.enrich(cut), batch_id)
+        stored = self.frames.read_batch(batch_id)
+        self.pass_on(stored.where("valid"), batch_id)
+        self.positions.replace(frames.positions_after(stored, self.buffering), batch_id)
 
     def result(self) -> DataFrame:
-        return self.frames.read()
+        return frames.complete_frames(self.frames.read())
+
+    def quarantine(self) -> DataFrame:
+        """The complete frames that hold anything but finite numbers."""
+        return frames.complete_frames(self.frames.read()).where("NOT valid")

@@ -18,6 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.sources.replay import Replay
 
+# These go to a query's own copy of the session. They let a micro-batch fill a few folders at once
+# without sorting, and let adaptive execution size what it caches.
+_QUERY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class StreamJob(ABC):
     """A job whose checkpoint, state and output lie in one folder, from which it can resume."""
@@ -46,10 +53,8 @@ class StreamJob(ABC):
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # This session is the query's own. The setting lets adaptive execution size cached
-            # results, so that a small micro-batch is not written as hundreds of files.
-            settings = batch.sparkSession.conf
-            settings.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            for name, value in _QUERY_SETTINGS.items():
+                batch.sparkSession.conf.set(name, value)
             self.process(batch, batch_id)
             if after_batch:
                 after_batch(batch_id)

@@ -9,41 +9,52 @@ from tallycast.config import ModelSettings
 from tallycast.functions import clock
 from tallycast.operators import outcomes
 from tallycast.operators.readings import good_readings
-from tallycast.operators.skew import lookup
 from tallycast.operators.spans import Spans
-from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, bucket_of, touched
+from tallycast.operators.traffic import with_sensor_details
+from tallycast.sinks.tables import BatchLog, MergeTable, bucket_of
 from tallycast.streaming.forecast import Forecaster
 from tallycast.streaming.framing import FramingJob
 from tallycast.streaming.readings import ReadingsTable, slot_day
 
 
-class LatestForecastJob(FramingJob):
-    """Keeps each sensor's newest forecast. A frame that is sent late never replaces a newer one."""
+class ScoringJob(FramingJob):
+    """Stores a forecast for every valid frame, without the frame's flows."""
+
+    also_stored = "forecast double"
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
         super().__init__(spark, folder)
         self.forecaster = Forecaster(spark, model)
+
+    def enrich(self, cut: DataFrame) -> DataFrame:
+        return self.forecaster(cut)
+
+
+class LatestForecastJob(ScoringJob):
+    """Keeps each sensor's newest forecast. A frame that is sent late never replaces a newer one."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
+        super().__init__(spark, folder, model)
         self.latest = MergeTable(
             spark,
             f"{folder}/latest",
-            "sensor string, partition_id bigint, frame_no bigint, frame_time double, forecast double",
+            "sensor string, partition_id bigint, frame_no bigint, frame_time double, "
+            "forecast double",
         )
 
-    def handle(self, complete: DataFrame, batch_id: int) -> None:
-        # Only a sensor's newest frame can reach the table, so no other is scored.
-        frames = self._newest(complete.where("valid AND sensor IS NOT NULL"), "logged_at", "flows")
-        self.latest.merge(self.forecaster(frames), lambda rows: self._newest(rows, "forecast"), batch_id)
+    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
+        self.latest.merge(valid_frames.where("sensor IS NOT NULL"), self._newest, batch_id)
 
     @staticmethod
-    def _newest(rows: DataFrame, *columns: str) -> DataFrame:
-        newest = F.max(F.struct("frame_time", "partition_id", "frame_no", *columns))
-        return rows.groupBy("sensor").agg(newest.alias("newest")).select("sensor", "newest.*")
+    def _newest(forecasts: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("frame_time", "partition_id", "frame_no", "forecast"))
+        return forecasts.groupBy("sensor").agg(newest.alias("newest")).select("sensor", "newest.*")
 
     def result(self) -> DataFrame:
         return self.latest.read()
 
 
-class CongestionJob(FramingJob):
+class CongestionJob(ScoringJob):
     """Groups each sensor's forecasts above its capacity into episodes.
 
     Forecasts whose times are at most ``gap_seconds`` apart share an episode, so a late frame may
@@ -58,22 +69,19 @@ class CongestionJob(FramingJob):
         sensors: DataFrame,
         gap_seconds: int = 10 * clock.MINUTE,
     ):
-        super().__init__(spark, folder)
-        self.forecaster = Forecaster(spark, model)
-        self.capacities = sensors.select("sensor", "capacity").dropna()
-        measures = {"forecasts": F.sum, "peak": F.max}
-        self.spans = Spans(["sensor"], gap_seconds, clock.DAY, measures)
+        super().__init__(spark, folder, model)
+        self.sensors = sensors
+        self.spans = Spans(["sensor"], gap_seconds, clock.DAY, {"forecasts": F.sum, "peak": F.max})
         self.episodes = MergeTable(
             spark,
             f"{folder}/episodes",
             "sensor string, first double, last double, forecasts bigint, peak double",
-            (self.spans.block() % BUCKETS).cast("long"),
+            bucket_of(self.spans.block()),
         )
 
-    def handle(self, complete: DataFrame, batch_id: int) -> None:
-        frames = complete.where("valid").select("sensor", "logged_at", "flows", "frame_time")
+    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
         congested = (
-            self.forecaster(lookup(frames, self.capacities, ["sensor"]))
+            with_sensor_details(valid_frames, self.sensors, "capacity")
             .where("forecast > capacity")
             .selectExpr("sensor", "frame_time", "1 AS forecasts", "forecast AS peak")
         )
@@ -85,7 +93,7 @@ class CongestionJob(FramingJob):
         return episodes.withColumnsRenamed({"first": "first_time", "last": "last_time"})
 
 
-class OutcomeJob(FramingJob):
+class OutcomeJob(ScoringJob):
     """Pairs forecasts with the readings that follow them, whichever comes first and however late.
 
     Both sides are stored by the day of their slot. After a micro-batch, the days that either side
@@ -93,15 +101,14 @@ class OutcomeJob(FramingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
-        super().__init__(spark, folder)
-        self.forecaster = Forecaster(spark, model)
+        super().__init__(spark, folder, model)
         self.readings = ReadingsTable(spark, f"{folder}/readings")
         forecast = (
             "partition_id bigint, frame_no bigint, sensor string, slot_end timestamp_ntz, "
             "forecast double"
         )
         outcome = f"{forecast}, observed int, error double"
-        self.forecasts = BatchLog(spark, f"{folder}/forecasts", forecast, bucket_of(slot_day()))
+        self.forecasts = BatchLog(spark, f"{folder}/forecasts", forecast, slot_day())
         self.outcomes = MergeTable(spark, f"{folder}/outcomes", outcome, slot_day())
 
     @staticmethod
@@ -112,22 +119,15 @@ class OutcomeJob(FramingJob):
         return wrapped_records.unionByName(wrapped_reports, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.where("record IS NOT NULL").select("record.*")
+        super().process(batch.where("record IS NOT NULL").select("record.*"), batch_id)
+        targeted = outcomes.with_target_slot(self.frames.read_batch(batch_id).where("valid"))
         reports = batch.where("report IS NOT NULL").select("report.*")
-        days = touched(reports, self.readings.bucket)
-        if days:
-            self.readings.apply(reports, batch_id)
-        if not records.isEmpty():
-            super().process(records, batch_id)
-        days |= self.forecasts.buckets_written(batch_id)
-        paired = outcomes.with_observed(
-            self.forecasts.read(days), good_readings(self.readings.read(days))
-        )
-        self.outcomes.replace(outcomes.with_error(paired), batch_id, days)
+        self.readings.apply(reports, batch_id)
 
-    def handle(self, complete: DataFrame, batch_id: int) -> None:
-        targeted = outcomes.with_target_slot(complete.where("valid"))
-        self.forecasts.write(self.forecaster(targeted), batch_id)
+        days = self.forecasts.write(targeted, batch_id) | self.readings.last_rewritten()
+        good = good_readings(self.readings.read(days))
+        paired = outcomes.with_observed(self.forecasts.read(days), good)
+        self.outcomes.replace(outcomes.with_error(paired), batch_id, days)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

@@ -14,7 +14,7 @@ from tallycast.models.training import Training, train
 from tallycast.models.weights import ModelStore
 from tallycast.operators import outcomes, readings
 from tallycast.operators.skew import lookup
-from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, touched
+from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket, touched
 from tallycast.sources.tables import SCHEMAS
 from tallycast.streaming.forecast import Forecaster
 from tallycast.streaming.job import StreamJob
@@ -22,7 +22,7 @@ from tallycast.workspace import cached
 
 
 def slot_day() -> Column:
-    return clock.interval_number(F.col("slot_end"), clock.DAY)
+    return time_bucket("slot_end", clock.DAY)
 
 
 class ReadingsTable(MergeTable):
@@ -119,7 +119,7 @@ class TuningJob(StreamJob):
         if version in self.store.versions():
             return
         self.readings.apply(batch, batch_id)
-        good = self.readings.good_with_history(touched(batch, self.readings.bucket))
+        good = self.readings.good_with_history(self.readings.last_rewritten())
         reported = batch.select(*readings.SLOT).distinct()
         arrived = readings.examples(good).join(reported, list(readings.SLOT), "left_semi")
         held_out = F.pmod(F.xxhash64(*readings.SLOT), F.lit(5)) == 0

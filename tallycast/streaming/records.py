@@ -9,7 +9,7 @@ from tallycast.functions import clock
 from tallycast.operators.records import RECORD, distinct_records
 from tallycast.operators.sequences import Order, max_before
 from tallycast.operators.spans import Spans
-from tallycast.sinks.tables import BatchLog, MergeTable, bucket_of, touched
+from tallycast.sinks.tables import BatchLog, MergeTable, bucket_of, time_bucket, touched
 from tallycast.streaming.job import StreamJob
 
 
@@ -27,7 +27,7 @@ class LandingJob(StreamJob):
             f"{folder}/records",
             "partition_id bigint, record_offset bigint, logged_at timestamp_ntz, sensor string, "
             "message string",
-            bucket_of(clock.interval_number(F.col("logged_at"), clock.DAY)),
+            time_bucket("logged_at", clock.DAY),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +51,7 @@ class SilenceJob(StreamJob):
         second = clock.MICROS_PER_SECOND
         self.spans = Spans(["sensor"], gap=quiet_seconds * second, block_width=clock.DAY * second)
         schema = "sensor string, first bigint, last bigint"
-        self.spells = MergeTable(spark, f"{folder}/spells", schema, self.spans.block().cast("long"))
+        self.spells = MergeTable(spark, f"{folder}/spells", schema, bucket_of(self.spans.block()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("sensor", "logged_at")

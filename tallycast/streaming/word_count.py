@@ -15,7 +15,7 @@ from tallycast.operators import words
 from tallycast.operators.deliveries import subscribe
 from tallycast.operators.skew import lookup
 from tallycast.sinks import text
-from tallycast.sinks.tables import BatchLog, touched
+from tallycast.sinks.tables import BatchLog
 from tallycast.sources.queue import QueueSource, Subscription
 from tallycast.streaming.job import StreamJob, running
 
@@ -73,11 +73,8 @@ class WordCountJob(StreamJob):
         return batched.select("batch_start", "message")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = touched(batch, self._parts.bucket)
-        if not stretches:
-            return
-        self._parts.write(words.count_words(batch, ["batch_start"]), batch_id)
-        counts = words.add_up(self._parts.read(stretches), "n")
+        stretches = self._parts.write(words.count_words(batch, ["batch_start"]), batch_id)
+        counts = self._parts.read_sums("n", buckets=stretches)
         text.write_lines(counts, self.lines_folder, self._folder_seconds)
         if self.preview:
             starts = batch.select("batch_start").distinct()
@@ -85,4 +82,4 @@ class WordCountJob(StreamJob):
             self.preview(words.most_frequent(changed, ["batch_start"], words.PREVIEW_PLACES))
 
     def result(self) -> DataFrame:
-        return words.add_up(self._parts.read(), "n")
+        return self._parts.read_sums("n")

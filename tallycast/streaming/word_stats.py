@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallycast.functions.text import split_words
 from tallycast.operators import words
 from tallycast.operators.deliveries import DELIVERY, MESSAGE, SUBSCRIPTION, first_attempts
 from tallycast.operators.sketches import FrequentWords
-from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, bucket_of, touched
+from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket
 from tallycast.streaming.job import StreamJob
 from tallycast.workspace import cached
 
@@ -91,7 +93,7 @@ class OncePerMessageJob(StreamJob):
         return words.add_up(entries, "n", "messages")
 
     def result(self) -> DataFrame:
-        return words.add_up(self.changes.read(), "n", "messages").where("n > 0")
+        return self.changes.read_sums("n", "messages").where("n > 0")
 
 
 class EventTimeCountJob(StreamJob):
@@ -122,14 +124,14 @@ class EventTimeCountJob(StreamJob):
         self.late_deliveries.write(judged.where("late"), batch_id)
 
     def result(self) -> DataFrame:
-        return words.add_up(self.counts.read(), "n", "late_n")
+        return self.counts.read_sums("n", "late_n")
 
 
 class TopWordsJob(StreamJob):
     """Keeps the most frequent words of the windows that start at every minute.
 
     Words are counted once, per minute. A micro-batch then ranks anew the windows that start in
-    the hours that it touches.
+    the hours that it touches, or just before them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 5, places: int = 20):
@@ -139,22 +141,22 @@ class TopWordsJob(StreamJob):
             spark,
             f"{folder}/minutes",
             "batch_start timestamp_ntz, word string, n bigint",
-            bucket_of(clock.interval_number(F.col("batch_start"), clock.HOUR)),
+            time_bucket("batch_start", clock.HOUR),
         )
         self.top = MergeTable(
             spark,
             f"{folder}/top",
             "window_start timestamp_ntz, place int, word string, n bigint",
-            clock.interval_number(F.col("window_start"), clock.HOUR),
+            time_bucket("window_start", clock.HOUR),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return words.with_batch_start(stream, clock.MINUTE).select("batch_start", "message")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.minute_counts.write(words.count_words(batch, ["batch_start"]), batch_id)
-        hours = touched(words.in_windows(batch, clock.MINUTE, self.minutes), self.top.bucket)
-        reach = range(self.minutes // 60 + 2)
+        counted = self.minute_counts.write(words.count_words(batch, ["batch_start"]), batch_id)
+        reach = range(math.ceil(self.minutes / 60) + 1)
+        hours = {(hour - earlier) % BUCKETS for hour in counted for earlier in reach}
         needed = {(hour + later) % BUCKETS for hour in hours for later in reach}
         windowed = words.in_windows(self.minute_counts.read(needed), clock.MINUTE, self.minutes)
         counts = words.add_up(windowed.where(self.top.bucket.isin(*hours)), "n")

@@ -6,7 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast.files import OwnFolder
 
@@ -41,6 +42,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_apart(rows: DataFrame, folder: str, refused: Column) -> tuple[DataFrame, DataFrame]:
+    """Write an accepted and a quarantine table in one pass, and return the two."""
+    sorted_out = rows.withColumn("table", F.when(refused, "quarantine").otherwise("accepted"))
+    sorted_out.write.parquet(folder, partitionBy="table")
+    stored = rows.sparkSession.read.schema(sorted_out.schema).parquet(folder)
+    accepted, quarantine = stored.where("table = 'accepted'"), stored.where("table = 'quarantine'")
+    return accepted.drop("table"), quarantine.drop("table")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into shared storage. This cuts their lineage and reveals their size."""
     return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
