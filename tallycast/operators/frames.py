@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions import clock
@@ -92,30 +92,26 @@ def cut(
     an earlier cut, framing goes on from there.
     """
     order = buffering.order(records)
-    others = [c for c in records.columns if c not in {*buffering.keys, *order.by, "message"}]
     counted = with_field_count(records)
     if positions is not None:
         counted = buffering.resume(counted, _leftovers(positions, buffering))
-
     pieces = _pieces(sum_before(counted, order, before="fields"))
-    piece = F.struct(*order.by, *others, "pos", "numbers")
-    assembled = pieces.groupBy("frame_no", *buffering.keys).agg(
-        F.sort_array(F.collect_list(piece)).alias("pieces")
-    )
-    frames = assembled.selectExpr(
-        *buffering.keys,
-        "frame_no",
-        *(f"element_at(pieces, -1).{name} AS {name}" for name in [*order.by, *others, "pos"]),
-        "flatten(pieces.numbers) AS numbers",
-    )
+
+    in_frame = Window.partitionBy("frame_no", *buffering.keys).orderBy(*order.by)
+    so_far = F.collect_list("numbers").over(in_frame.rowsBetween(Window.unboundedPreceding, 0))
+    is_last = F.lead("pos").over(in_frame).isNull()
+    frames = pieces.withColumns({"numbers": F.flatten(so_far), "is_last": is_last}).where("is_last")
+
     numbers = F.col("numbers")
     finished = F.array_size(numbers) == FRAME_LENGTH
     return frames.select(
-        "*",
+        *(column for column in records.columns if column != "message"),
+        "frame_no",
+        "pos",
         *frame_fields(numbers),
         (finished & all_finite(numbers)).alias("valid"),
         F.when(~finished, numbers).alias("pending"),
-    ).drop("numbers")
+    )
 
 
 def _leftovers(positions: DataFrame, buffering: Buffering) -> DataFrame:
