@@ -189,6 +189,7 @@ class ForecastConfig(JobConfig):
 
     ``buffer`` says what fills a frame: each partition, each sensor, or a single buffer for all.
     ``bad_number`` says what a non-number costs: its frame, its whole batch, or the job.
+    ``start_from`` names a table of the positions at which a backfill left off.
     """
 
     consumer: ConsumerSettings
@@ -196,6 +197,7 @@ class ForecastConfig(JobConfig):
     model: ModelSettings
     buffer: str = "partition"
     bad_number: str = "skip_frame"
+    start_from: str | None = None
 
     def __post_init__(self):
         super().__post_init__()

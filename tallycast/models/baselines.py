@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import FLOWS
 from tallycast.operators.readings import SLOT
-from tallycast.operators.skew import lookup
+from tallycast.operators.skew import lookup, measured
 
 
 def fit_ridge(examples: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -76,7 +76,7 @@ def apply_daily_profiles(good: DataFrame, profiles: DataFrame) -> DataFrame:
     """Forecast each reading from the most specific mean that there is, named in ``basis``."""
     hourly = F.try_element_at("by_hour", F.hour("slot_end"))
     basis = F.when(hourly.isNotNull(), "hour").when(F.col("overall").isNotNull(), "sensor")
-    return lookup(good, profiles, ["sensor"], "left").select(
+    return lookup(good, measured(profiles), ["sensor"], "left").select(
         *SLOT,
         F.col("flow").alias("observed"),
         F.coalesce(hourly, "overall").alias("forecast"),

@@ -42,8 +42,9 @@ def _as_lists(columns: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
 
 
-def _last_output(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
-    last = np.empty(len(scaled))
+def _outputs(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
+    """The predictor's first 12 outputs for each frame."""
+    kept = np.empty_like(scaled)
     for start in range(0, len(scaled), _FRAMES_PER_CALL):
         frames = scaled[start : start + _FRAMES_PER_CALL]
         outputs = np.asarray(predictor(frames), dtype=float)
@@ -52,8 +53,12 @@ def _last_output(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
                 f"a predictor must give at least {FLOWS} outputs per frame, "
                 f"but gave the shape {outputs.shape} for {len(frames)} frames"
             )
-        last[start : start + len(frames)] = outputs.reshape(len(frames), -1)[:, FLOWS - 1]
-    return last
+        kept[start : start + len(frames)] = outputs.reshape(len(frames), -1)[:, :FLOWS]
+    return kept
+
+
+def _last_output(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
+    return _outputs(predictor, scaled)[:, -1]
 
 
 def _if_valid(frames: DataFrame, value: Column) -> Column:
@@ -134,6 +139,16 @@ def forecast_with_each(
     return _with_forecast(labelled.drop("_index"), F.col("last_output"), scale, calibration)
 
 
+def unscaled_outputs(flows: Column, predictor: Predictor, scale: float = SCALE) -> Column:
+    """All 12 outputs in vehicles, which shows how the estimate moves as the flows come in."""
+
+    @F.arrow_udf("array<double>")
+    def unscaled(frames: pa.Array) -> pa.Array:
+        return _as_lists(list(_outputs(predictor, flow_matrix(frames) * scale).T / scale))
+
+    return unscaled(flows)
+
+
 def forecast_ahead(
     frames: DataFrame,
     predictor: Predictor,

@@ -72,11 +72,6 @@ PER_PARTITION = PerPartition()
 BUFFERINGS = {"partition": PER_PARTITION, "sensor": PerSensor(), "single": SingleBuffer()}
 
 
-def positions_schema(buffering: Buffering) -> str:
-    keys = "".join(f"{name} {kind}, " for name, kind in buffering.keys.items())
-    return f"{keys}last_offset bigint, frames_done bigint, pending array<double>"
-
-
 def with_field_count(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", count_fields(F.col("message")))
 

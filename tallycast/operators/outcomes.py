@@ -17,18 +17,18 @@ from tallycast.functions.calibration import HAND_TUNED, Calibration
 from tallycast.operators.ranks import approximate_percentiles, exact_percentiles
 from tallycast.operators.readings import SLOT, SLOT_SECONDS, split_at
 from tallycast.operators.sequences import overlapping_blocks
-from tallycast.operators.skew import lookup
+from tallycast.operators.skew import lookup, measured
 
 # A shifted frame can have any number as its time. Beyond this one there are no timestamps.
 _GREATEST_TIME = 9e12
 
 
-def with_target_slot(frames: DataFrame) -> DataFrame:
+def with_target_slot(frames: DataFrame, slots_ahead: int | Column = 1) -> DataFrame:
     """The frames that can have an outcome, each with the ``slot_end`` that it forecasts."""
     slot_start = clock.round_down(F.floor("frame_time"), SLOT_SECONDS)
     return frames.where(
         F.col("sensor").isNotNull() & (F.abs("frame_time") < _GREATEST_TIME)
-    ).withColumn("slot_end", clock.from_epoch_seconds(slot_start + SLOT_SECONDS))
+    ).withColumn("slot_end", clock.from_epoch_seconds(slot_start + slots_ahead * SLOT_SECONDS))
 
 
 def with_observed(targeted: DataFrame, good: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def with_bands(
         .groupBy("branch")
         .agg(F.min("lower").alias("small_error"), F.max("lower").alias("large_error"))
     )
-    return lookup(later, errors, ["branch"], "left").selectExpr(
+    return lookup(later, measured(errors), ["branch"], "left").selectExpr(
         *later.columns, "forecast - large_error AS band_low", "forecast - small_error AS band_high"
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.operators.skew import lookup
+from tallycast.operators.skew import lookup, measured
 
 # Spark's quantile sketch misses a rank by at most 1/ACCURACY of the group.
 ACCURACY = 10_000
@@ -66,7 +66,8 @@ def exact_percentiles(
         .when(number > F.col("_to"), math.inf)
         .otherwise(number)
     )
-    tallies = lookup(rows, brackets, keys).groupBy(*keys, "pct", narrowed.alias(value)).count()
+    bracketed = lookup(rows, measured(brackets), keys)
+    tallies = bracketed.groupBy(*keys, "pct", narrowed.alias(value)).count()
 
     group = Window.partitionBy(*keys, "pct")
     reached = F.sum("count").over(group.orderBy(value)) * 100

@@ -11,6 +11,7 @@ from tallycast.functions import clock
 from tallycast.functions.calibration import SCALED_RANGE
 from tallycast.functions.numbers import FLOWS, SEPARATOR
 from tallycast.operators.sequences import overlapping_blocks
+from tallycast.operators.spans import Spans
 
 SLOT = ("sensor", "slot_end")
 SLOT_SECONDS = 5 * clock.MINUTE
@@ -73,6 +74,24 @@ def as_messages(window_rows: DataFrame) -> DataFrame:
     return window_rows.select(*SLOT, message.alias("message"))
 
 
+def stuck_runs(good: DataFrame, least_readings: int) -> DataFrame:
+    """The runs of neighbouring slots in which a sensor reported the very same positive count."""
+    runs = Spans(["sensor", "flow"], SLOT_SECONDS, clock.DAY, {"readings": F.sum})
+    end = clock.epoch_seconds(F.col("slot_end"))
+    slots = good.where("flow > 0").withColumns({"first": end, "last": end, "readings": F.lit(1)})
+    return (
+        runs.stitch(runs.merge(slots))
+        .where(F.col("readings") >= least_readings)
+        .select(
+            "sensor",
+            clock.from_epoch_seconds(F.col("first")).alias("first_slot_end"),
+            clock.from_epoch_seconds(F.col("last")).alias("last_slot_end"),
+            "flow",
+            "readings",
+        )
+    )
+
+
 def fitted_scales(good: DataFrame) -> DataFrame:
     """The scales that map each sensor's flows, and those of all sensors, onto 0 to 1."""
     sensors = good.groupBy("sensor").agg(

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.workspace import materialize
+
 SALTS = 16
 # Input up to this size makes so few tasks and blocks that they need no bundling of their own.
 MODEST_INPUT_BYTES = 1 << 30
+_FEW_FOLDERS = 16
 _LEAST_BYTES_PER_TASK = 256 << 10
 _TYPICAL_ROW_GROUP_BYTES = 128 << 20
 
@@ -29,6 +32,11 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary in a form that tells ``lookup`` its own size, and not that of its large input."""
+    return summary if _fits_broadcast(summary) else materialize(summary)
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
@@ -67,9 +75,12 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(wanted)
 
 
-def gather_for_write(rows: DataFrame, *folder_columns: str) -> DataFrame:
+def gather_for_write(rows: DataFrame, folder_column: str, folders: int = 0) -> DataFrame:
     """Bring each output folder's rows together, so that it gets a few large files.
 
-    Adaptive execution merges the writers of small folders and splits those of large ones.
+    Adaptive execution merges the writers of small folders and splits those of large ones. Modest
+    input is spared the shuffle, unless it is known to go to many ``folders``.
     """
-    return rows if has_modest_input(rows) else rows.hint("rebalance", *folder_columns)
+    if folders <= _FEW_FOLDERS and has_modest_input(rows):
+        return rows
+    return rows.hint("rebalance", folder_column)

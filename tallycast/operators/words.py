@@ -11,8 +11,6 @@ from tallycast.functions import clock
 from tallycast.functions.text import COUNT_LINE, split_words
 from tallycast.operators.ranks import top_places
 
-PREVIEW_PLACES = 10
-
 
 def tokens(messages: DataFrame) -> DataFrame:
     """One row per word, with its ``pos`` in the message and the message's other columns."""
@@ -30,13 +28,6 @@ def with_batch_start(deliveries: DataFrame, batch_seconds: int) -> DataFrame:
     return deliveries.withColumn("batch_start", start)
 
 
-def count_per_batch(
-    deliveries: DataFrame, batch_seconds: int, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Word counts that start again in every interval of ``received_at``."""
-    return count_words(with_batch_start(deliveries, batch_seconds), [*keys, "batch_start"])
-
-
 def add_up(partial_counts: DataFrame, *counts: str) -> DataFrame:
     """Sum the given columns over the rows that agree in all the others."""
     keys = [column for column in partial_counts.columns if column not in counts]
@@ -48,6 +39,11 @@ def most_frequent(counts: DataFrame, keys: Sequence[str], places: int) -> DataFr
     return top_places(counts, keys, [F.desc("n"), F.asc("word")], places)
 
 
+def preview(counts: DataFrame) -> DataFrame:
+    """The ten most frequent words of each batch."""
+    return most_frequent(counts, ["batch_start"], places=10)
+
+
 def in_windows(rows: DataFrame, batch_seconds: int, batches: int) -> DataFrame:
     """Replace ``batch_start`` by the ``window_start`` of each sliding window that holds it."""
     starts = [clock.add_seconds(F.col("batch_start"), -n * batch_seconds) for n in range(batches)]

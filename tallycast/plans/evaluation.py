@@ -42,6 +42,16 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.accuracy(outcomes.with_error(scored), ["model_name", "layout"]).drop("mape")
 
 
+def forecast_horizon_accuracy(spark: SparkSession, data_dir: str, *, steps: int = 6) -> DataFrame:
+    """Measure how forecast errors grow with every five minutes looked further ahead."""
+    network = inputs.live_network(spark, data_dir)
+    frames = inputs.valid_frames(spark, data_dir, "sensor")
+    ahead = scoring.forecast_ahead(frames, network.sequence, steps)
+    targeted = outcomes.with_target_slot(ahead, ahead.step).select(*FRAME, *SLOT, "step", "forecast")
+    paired = outcomes.with_observed(targeted, inputs.good_readings(spark, data_dir))
+    return outcomes.accuracy(outcomes.with_error(paired), ["step"])
+
+
 def forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and worst-case forecast errors for each hour of the day."""
     return outcomes.hourly_error_percentiles(inputs.live_outcomes(spark, data_dir), [50, 90, 99])

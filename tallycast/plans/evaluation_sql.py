@@ -1,6 +1,6 @@
 """The results of the jobs in ``evaluation``, in DuckDB SQL."""
 
-from tallycast.plans.inputs_sql import WITH_FORECASTS, WITH_FRAMES, scored
+from tallycast.plans.inputs_sql import WITH_FORECASTS, WITH_FORECASTS_AHEAD, WITH_FRAMES, scored
 
 _ERRORS = """count(*) AS outcomes, avg(error) AS bias, avg(abs(error)) AS mae,
     sqrt(avg(error * error)) AS rmse"""
@@ -37,6 +37,14 @@ MODEL_COMPARISON = f"""{WITH_FORECASTS}, {scored("trials", _TRIALS)}
 SELECT model_name, layout, {_ERRORS}
 FROM (SELECT *, forecast - observed AS error FROM trials) GROUP BY model_name, layout"""
 
+FORECAST_HORIZON_ACCURACY = f"""{WITH_FORECASTS_AHEAD}
+SELECT step, {_ERRORS}, avg(abs(error) / flow) FILTER (flow > 0) AS mape
+FROM (
+    SELECT step, flow, forecast - flow AS error
+    FROM ahead JOIN valid_frames f USING (partition_id, frame_no) JOIN good_readings r
+        ON f.sensor = r.sensor AND epoch(slot_end) = (floor(frame_time / 300) + step) * 300)
+GROUP BY step"""
+
 ABSOLUTE_ERRORS_BY_HOUR = f"""{WITH_FORECASTS}
 SELECT hour(slot_end)::INT AS hour_of_day, abs(error) AS abs_error FROM outcomes"""
 

@@ -43,6 +43,13 @@ def lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.live_forecasts(spark, data_dir).select(*FRAME, "last_output", "raw")
 
 
+def unscale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the live network's estimate after each flow of a frame, and the one that counts."""
+    unscaled = scoring.unscaled_outputs(F.col("flows"), inputs.live_network(spark, data_dir).sequence)
+    traced = inputs.valid_frames(spark, data_dir).select(*FRAME, unscaled.alias("unscaled"))
+    return traced.withColumn("raw", F.get("unscaled", FLOWS - 1))
+
+
 def calibrate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which calibration rule applies to each raw forecast, and what it makes of it."""
     branch = HAND_TUNED.branch(F.col("raw")).alias("branch")
@@ -97,7 +104,7 @@ def forecast_messages(
 ) -> DataFrame:
     """Publish each forecast as an unkeyed 14-field message, and read the topic back."""
     folder = output_folder(spark, out_dir, "topics")
-    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FORECASTS_TOPIC))
+    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FORECASTS_TOPIC), data_dir)
     sink.publish(_rendered_forecasts(spark, data_dir), batch_id=0, headers=FRAME)
     message = F.col("value")
     return sink.published().select(

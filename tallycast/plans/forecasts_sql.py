@@ -1,6 +1,12 @@
 """The results of the jobs in ``forecasts``, in DuckDB SQL."""
 
-from tallycast.plans.inputs_sql import WITH_FORECASTS, WITH_FRAMES, calibrated, scored
+from tallycast.plans.inputs_sql import (
+    WITH_FORECASTS,
+    WITH_FORECASTS_AHEAD,
+    WITH_FRAMES,
+    calibrated,
+    scored,
+)
 
 _SCALED = "list_transform(flows, lambda flow: flow * 0.005076142131979695::DOUBLE) AS scaled"
 
@@ -34,20 +40,7 @@ LEFT JOIN (FROM sensors SEMI JOIN model_weights USING (model_name)) USING (senso
 FORECAST_MODEL_PER_SENSOR = f"""{WITH_FRAMES}, {scored("chosen", _FRAMES_WITH_MODELS)}
 SELECT partition_id, frame_no, sensor, model_name, forecast FROM chosen"""
 
-
-def _step_after(step: int) -> str:
-    fed_back = f"""
-    SELECT partition_id, frame_no, model_name, list_append(inputs[2:], forecast) AS inputs
-    FROM step{step}"""
-    return scored(f"step{step + 1}", fed_back)
-
-
-_LATER_STEPS = ", ".join(_step_after(step) for step in range(1, 6))
-_ALL_STEPS = " UNION ALL ".join(
-    f"SELECT partition_id, frame_no, {step} AS step, forecast FROM step{step}"
-    for step in range(1, 7)
-)
-FORECAST_MULTI_STEP = f"{WITH_FORECASTS}, step1 AS (FROM forecasts), {_LATER_STEPS} {_ALL_STEPS}"
+FORECAST_MULTI_STEP = f"{WITH_FORECASTS_AHEAD} FROM ahead"
 
 
 def _printed(number: str) -> str:

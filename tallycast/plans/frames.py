@@ -8,10 +8,9 @@ from tallycast.operators import alignment, frames
 from tallycast.operators.records import RECORD
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
-from tallycast.sinks.tables import MergeTable
 from tallycast.sources.replay import Replay
 from tallycast.sources.tables import read_topic
-from tallycast.streaming.framing import FramingJob
+from tallycast.streaming.framing import FramingJob, positions_table
 from tallycast.workspace import output_folder, store, store_apart
 
 _CONTENT = ("flows", "slot13", "frame_time")
@@ -42,9 +41,8 @@ def frames_per_sensor_stream(
 
 
 def frames_pending(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Save each partition's position and partial frame, from which a later cut can go on."""
-    schema = frames.positions_schema(frames.PER_PARTITION)
-    table = MergeTable(spark, output_folder(spark, out_dir, "positions"), schema)
+    """Save each partition's position and partial frame, from which a later run can go on."""
+    table = positions_table(spark, output_folder(spark, out_dir, "positions"))
     table.replace(frames.positions_after(frames.cut(inputs.flow_records(spark, data_dir))))
     return table.read()
 

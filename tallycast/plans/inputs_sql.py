@@ -145,3 +145,20 @@ outcomes AS (
     SELECT f.*, slot_end, flow AS observed, forecast - flow AS error
     FROM branched f JOIN good_readings r
         ON f.sensor = r.sensor AND epoch(slot_end) = (floor(frame_time / 300) + 1) * 300)"""
+
+
+def _step_after(step: int) -> str:
+    fed_back = f"""
+    SELECT partition_id, frame_no, model_name, list_append(inputs[2:], forecast) AS inputs
+    FROM step{step}"""
+    return scored(f"step{step + 1}", fed_back)
+
+
+_LATER_STEPS = ", ".join(_step_after(step) for step in range(1, 6))
+_ALL_STEPS = " UNION ALL ".join(
+    f"SELECT partition_id, frame_no, {step} AS step, forecast FROM step{step}"
+    for step in range(1, 7)
+)
+
+WITH_FORECASTS_AHEAD = f"""{WITH_FORECASTS},
+step1 AS (FROM forecasts), {_LATER_STEPS}, ahead AS ({_ALL_STEPS})"""

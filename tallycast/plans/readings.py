@@ -27,7 +27,7 @@ def readings_to_messages(
     """Publish every unbroken hour of readings as a frame for the forecast job, keyed by sensor."""
     messages = readings.as_messages(readings.windows(inputs.good_readings(spark, data_dir)))
     folder = output_folder(spark, out_dir, "topics")
-    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FLOWS_TOPIC))
+    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FLOWS_TOPIC), data_dir)
     sink.publish(messages, batch_id=0, key="sensor", headers=["slot_end"])
     published = sink.published().select("key", header("slot_end", "timestamp_ntz"), "value")
     return published.toDF(*SLOT, "message")
@@ -42,6 +42,11 @@ def forecast_from_readings_stream(
     return job.run_replay(inputs.replay_reports(spark, data_dir))
 
 
+def stuck_counters(spark: SparkSession, data_dir: str, *, least_readings: int = 6) -> DataFrame:
+    """Find sensors that repeated one count for half an hour or more, which real traffic rarely does."""
+    return readings.stuck_runs(inputs.good_readings(spark, data_dir), least_readings)
+
+
 def fit_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the input scale from the data, per sensor and overall, to replace the fixed one."""
     return readings.fitted_scales(inputs.good_readings(spark, data_dir))

@@ -14,6 +14,18 @@ _WINDOWS = f"SELECT *, 'live' AS model_name, flows::DOUBLE[] AS inputs FROM ({wi
 FORECAST_FROM_READINGS_STREAM = f"""{WITH_FRAMES}, {scored("forecasts", _WINDOWS)}
 SELECT sensor, slot_end, inputs AS flows, forecast FROM forecasts"""
 
+STUCK_COUNTERS = f"""{WITH_FRAMES},
+paused AS (
+    SELECT sensor, flow, date_trunc('second', slot_end) AS slot,
+        slot - lag(slot) OVER (PARTITION BY sensor, flow ORDER BY slot) AS pause
+    FROM good_readings WHERE flow > 0),
+numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 5 MINUTE)
+        OVER (PARTITION BY sensor, flow ORDER BY slot) AS run
+    FROM paused)
+SELECT sensor, min(slot) AS first_slot_end, max(slot) AS last_slot_end, flow, count(*) AS readings
+FROM numbered GROUP BY sensor, flow, run HAVING count(*) >= 6"""
+
 FIT_SCALE = f"""{WITH_FRAMES}
 SELECT sensor, count(*) AS readings, max(flow) AS max_flow,
     count(*) FILTER (flow > 197) AS above_fixed, 1 / nullif(max(flow), 0) AS sensor_scale,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,19 @@ from tallycast.workspace import output_folder, scratch_folder, store
 
 
 def word_count_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preview: Callable[[DataFrame], None] | None = None,
+    timeout: float | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Count the words of posts in one-second batches, and write the counts as text lines."""
-    job = WordCountJob.from_file(spark, _word_count_config_file(spark, out_dir))
-    return job.run_available(_delivery_stream(spark, data_dir))
+    """Count the words of posts in one-second batches, and write the counts as text lines.
+
+    ``preview`` is given each batch's top ten. A run that ``timeout`` cuts short can be resumed.
+    """
+    job = WordCountJob.from_file(spark, _word_count_config_file(spark, out_dir), preview=preview)
+    return job.run_available(_delivery_stream(spark, data_dir), timeout)
 
 
 def word_count_stream_restart(

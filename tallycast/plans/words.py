@@ -9,7 +9,7 @@ from tallycast.operators import sketches, words
 from tallycast.operators.deliveries import SUBSCRIPTION
 from tallycast.plans import inputs
 from tallycast.sinks.backfills import CountsTable
-from tallycast.sinks.text import read_lines, write_lines
+from tallycast.sinks.text import read_lines
 from tallycast.sources.tables import read_texts
 from tallycast.workspace import output_folder, store
 
@@ -44,13 +44,18 @@ def word_count_per_interval(
 
 def word_count_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten most frequent words of each one-second batch of posts."""
-    return words.most_frequent(_post_counts(spark, data_dir), ["batch_start"], words.PREVIEW_PLACES)
+    posts = inputs.only_posts(inputs.all_deliveries(spark, data_dir))
+    counts = words.count_words(words.with_batch_start(posts, inputs.BATCH_SECONDS), ["batch_start"])
+    return words.preview(counts)
 
 
 def word_count_text_sink(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the posts' per-batch counts as text, and tally the lines that the files then hold."""
+    """Write the posts' per-batch counts as text, and tally the lines that the files then hold.
+
+    A rerun into the same folder keeps the lines of other batches, and adds none for the same.
+    """
     lines = _written_lines(spark, data_dir, output_folder(spark, out_dir, "count-lines"))
     return lines.groupBy("line").count().withColumnRenamed("count", "copies")
 
@@ -81,11 +86,9 @@ def distinct_words_approx(
     return sketches.vocabulary_sizes(store(hourly, f"{folder}/hourly_sketches"))
 
 
-def _post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = inputs.only_posts(inputs.all_deliveries(spark, data_dir))
-    return words.count_per_batch(posts, inputs.BATCH_SECONDS)
-
-
 def _written_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    write_lines(_post_counts(spark, data_dir), f"{folder}/lines", clock.HOUR)
+    """Write the posts' lines by way of a table, which knows the batches that a folder holds."""
+    table = CountsTable(spark, f"{folder}/counts", inputs.BATCH_SECONDS)
+    table.backfill(inputs.only_posts(inputs.all_deliveries(spark, data_dir)))
+    table.export_lines(f"{folder}/lines")
     return read_lines(spark, f"{folder}/lines")

@@ -10,6 +10,7 @@ from tallycast.models.scoring import Predictor, forecast
 from tallycast.operators import words
 from tallycast.operators.deliveries import SUBSCRIPTION
 from tallycast.sinks.tables import MergeTable, bucket_of, time_bucket
+from tallycast.sinks.text import write_lines
 from tallycast.workspace import materialize
 
 
@@ -27,6 +28,10 @@ class CountsTable(MergeTable):
         batched = words.with_batch_start(deliveries, self.batch_seconds)
         self.upsert(words.count_words(batched, batch), batched.select(*batch).distinct())
 
+    def export_lines(self, folder: str) -> None:
+        """Bring a folder of ``(word,count)`` lines up to date with the last backfill."""
+        write_lines(self.read(self.last_rewritten()), folder, clock.HOUR)
+
 
 class ForecastTable(MergeTable):
     """The forecasts for valid frames, with the other frames in a quarantine section.

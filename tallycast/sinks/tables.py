@@ -64,15 +64,16 @@ class _FiledTable:
         self.spark, self.path, self.bucket, self.section = spark, path, bucket, section
         self.schema = StructType.fromDDL(schema)
 
-    def _write_buckets(self, rows: DataFrame, folder: str) -> list[int]:
+    def _write_buckets(self, rows: DataFrame, folder: str, expected: int = 0) -> list[int]:
         rows, levels = rows.to(self.schema), []
         if self.bucket is not None:
-            rows = gather_for_write(rows.withColumn("bucket", self.bucket), "bucket")
+            rows = gather_for_write(rows.withColumn("bucket", self.bucket), "bucket", expected)
             levels.append("bucket")
         if self.section is not None:
             rows = rows.withColumn("section", self.section)
             levels.append("section")
-        rows.write.parquet(folder if "bucket" in levels else f"{folder}/bucket=0", partitionBy=levels)
+        target = folder if "bucket" in levels else f"{folder}/bucket=0"
+        rows.write.parquet(target, partitionBy=levels)
         return files.numbered(self.spark, folder, "bucket")
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
@@ -135,6 +136,9 @@ class MergeTable(_FiledTable):
 
     _written: Sequence[files.OwnFolder] = ()
 
+    def exists(self) -> bool:
+        return self.has(0)
+
     def has(self, version: int | None) -> bool:
         return version is not None and version <= self._current()[0]
 
@@ -178,14 +182,14 @@ class MergeTable(_FiledTable):
         if self.has(version):
             return
         folder = self._next_folder(version)
-        self._commit(folder, self._write_buckets(rows, folder.path), buckets)
+        self._commit(folder, self._write_buckets(rows, folder.path, len(buckets or ())), buckets)
 
     def clear(self) -> None:
         """Add a version without rows."""
         self._commit(self._next_folder(None), [], None)
 
     def _buckets_to_rewrite(self, changes: DataFrame) -> set[int] | None:
-        return None if self.bucket is None or self.is_empty() else touched(changes, self.bucket)
+        return None if self.bucket is None else touched(changes, self.bucket)
 
     def _next_folder(self, version: int | None) -> files.OwnFolder:
         version = self._current()[0] + 1 if version is None else version

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast import files
 from tallycast.config import ProducerSettings
 from tallycast.sinks.tables import BatchLog
 
 KAFKA_FORMAT = "kafka"
-_RECORD = "topic string, key string, value string, headers array<struct<key: string, value: binary>>"
+_HEADERS = "array<struct<key: string, value: binary>>"
+_RECORD = f"topic string, key string, value string, headers {_HEADERS}"
 
 
 def kafka_producer_options(producer: ProducerSettings) -> dict[str, str]:
@@ -33,9 +36,7 @@ def to_records(
         F.lit(topic).alias("topic"),
         (F.col(key) if key else F.lit(None)).cast("string").alias("key"),
         F.col("message").alias("value"),
-        F.array(*map(F.expr, pairs))
-        .cast("array<struct<key: string, value: binary>>")
-        .alias("headers"),
+        F.array(*map(F.expr, pairs)).cast(_HEADERS).alias("headers"),
     )
 
 
@@ -48,24 +49,31 @@ def header(name: str, kind: str) -> Column:
 class TopicSink:
     """Publishes batches of messages, and fails the batch if they cannot be delivered.
 
-    A folder holds each batch once, however often it is published. Kafka may get a batch twice
-    after a crash, so name the columns that identify a message as its headers.
+    A folder holds each batch of each ``publisher`` once, however often it is published. Kafka may
+    get a batch twice after a crash, so name the columns that identify a message as its headers.
     """
 
-    def __init__(self, spark: SparkSession, producer: ProducerSettings):
-        self.producer = producer
-        self._folder = BatchLog(spark, f"{producer.address}/{producer.topic}", _RECORD)
+    def __init__(self, spark: SparkSession, producer: ProducerSettings, publisher: str):
+        self.spark, self.producer = spark, producer
+        self._folder = f"{producer.address}/{producer.topic}"
+        own_part = hashlib.sha256(publisher.encode()).hexdigest()[:16]
+        self._log = BatchLog(spark, f"{self._folder}/publisher={own_part}", _RECORD)
 
     def publish(
-        self, messages: DataFrame, batch_id: int, key: str | None = None, headers: Sequence[str] = ()
+        self,
+        messages: DataFrame,
+        batch_id: int,
+        key: str | None = None,
+        headers: Sequence[str] = (),
     ) -> None:
         records = to_records(messages, self.producer.topic, key, headers)
         if self.producer.kafka_servers:
             writer = records.write.format(KAFKA_FORMAT).mode("append")
             writer.options(**kafka_producer_options(self.producer)).save()
         else:
-            self._folder.write(records, batch_id)
+            self._log.write(records, batch_id)
 
     def published(self) -> DataFrame:
-        """The records of a topic that is kept in a folder."""
-        return self._folder.read()
+        """All publishers' records in a topic that is kept in a folder."""
+        files.make_folder(self.spark, self._folder)
+        return self.spark.read.schema(_RECORD).parquet(self._folder, recursiveFileLookup=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast import files
-from tallycast.operators.skew import gather_for_write, input_bytes, lookup, spread
+from tallycast.operators.skew import gather_for_write, input_bytes, lookup, measured, spread
 from tallycast.sources.tables import micro_batch_bytes
 from tallycast.workspace import scratch_folder
 
@@ -92,7 +92,7 @@ def _with_partition_values(records: DataFrame, **aggregates: Column) -> DataFram
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     partition = ["topic", "partition_id"]
     values = records.groupBy(*partition).agg(F.max("record_offset").alias("_last"), *named)
-    return lookup(spread(records), values, partition)
+    return lookup(spread(records), measured(values), partition)
 
 
 def _stretch(first: str, last: str, count: int) -> Column:

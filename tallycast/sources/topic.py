@@ -34,10 +34,10 @@ def open_topic(spark: SparkSession, consumer: ConsumerSettings, progress_folder:
     # What a group skips is settled when it first joins, so saved progress overrides the policy.
     path = f"{progress_folder}/joined-{quote(consumer.group_id, safe='')}"
     skipped = MergeTable(spark, path, "partition_id bigint, skipped_to bigint")
-    if not skipped.has(0) and consumer.reset == "latest":
+    if not skipped.exists() and consumer.reset == "latest":
         held = subscribed(spark.read).groupBy("partition_id")
         skipped.replace(held.agg(F.max("record_offset").alias("skipped_to")))
-    elif not skipped.has(0):
+    elif not skipped.exists():
         skipped.clear()
     if skipped.is_empty():
         return subscribed(spark.readStream)

@@ -72,10 +72,10 @@ class ForecastJob(FramingJob):
         config: ForecastConfig,
         report: Callable[[DataFrame], None] | None = None,
     ):
-        super().__init__(spark, config.output_folder, BUFFERINGS[config.buffer])
+        super().__init__(spark, config.output_folder, BUFFERINGS[config.buffer], config.start_from)
         self.config, self.report = config, report
         self.forecaster = Forecaster(spark, config.model)
-        self.sink = TopicSink(spark, config.producer)
+        self.sink = TopicSink(spark, config.producer, publisher=self.folder)
         self.failed_batches = BatchLog(spark, f"{self.folder}/failed_batches", _FAILURE)
 
     @classmethod

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.config import ConfigError
 from tallycast.operators import frames
 from tallycast.operators.records import distinct_records
 from tallycast.sinks.tables import BatchLog, MergeTable
@@ -16,22 +17,39 @@ _ALWAYS_STORED = (
 )
 
 
+def positions_table(
+    spark: SparkSession, path: str, buffering: frames.Buffering = frames.PER_PARTITION
+) -> MergeTable:
+    """A table of where each buffer stands, as ``frames.positions_after`` gives it."""
+    keys = "".join(f"{name} {kind}, " for name, kind in buffering.keys.items())
+    schema = f"{keys}last_offset bigint, frames_done bigint, pending array<double>"
+    return MergeTable(spark, path, schema)
+
+
 class FramingJob(StreamJob):
     """Stores the frames of one topic, whose partitions come in offset order.
 
     Valid, quarantined and unfinished frames go to separate folders in one pass. The buffers'
     positions are saved after all else that a micro-batch writes. If they are missing after a
-    crash, the micro-batch is cut again from the same earlier positions into the same frames.
+    crash, the micro-batch is cut again from the same earlier positions into the same frames. A
+    job without positions of its own goes on from those in the table ``start_from``, if given.
     """
 
     also_stored = "pos int, logged_at timestamp_ntz, flows array<double>, slot13 double"
 
     def __init__(
-        self, spark: SparkSession, folder: str, buffering: frames.Buffering = frames.PER_PARTITION
+        self,
+        spark: SparkSession,
+        folder: str,
+        buffering: frames.Buffering = frames.PER_PARTITION,
+        start_from: str | None = None,
     ):
         super().__init__(spark, folder)
         self.buffering = buffering
-        self.positions = MergeTable(spark, f"{folder}/positions", frames.positions_schema(buffering))
+        self.positions = positions_table(spark, f"{folder}/positions", buffering)
+        self._inherited = positions_table(spark, start_from or self.positions.path, buffering)
+        if start_from and not self._inherited.exists():
+            raise ConfigError(f"there is no table of positions at {start_from}")
         self.frames = BatchLog(
             spark,
             f"{folder}/frames",
@@ -53,7 +71,8 @@ class FramingJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.positions.has(batch_id):
             return
-        saved = None if self.positions.is_empty() else self.positions.read()
+        earlier = self.positions if self.positions.exists() else self._inherited
+        saved = None if earlier.is_empty() else earlier.read()
         cut = frames.cut(self.admit(batch, batch_id), self.buffering, saved)
         self.frames.write(self.enrich(cut), batch_id)
         stored = self.frames.read_batch(batch_id)

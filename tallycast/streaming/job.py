@@ -16,6 +16,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast import files
+from tallycast.config import ConfigError
 from tallycast.sources.replay import Replay
 
 # These go to a query's own copy of the session. They let a micro-batch fill a few folders at once
@@ -60,13 +62,13 @@ class StreamJob(ABC):
                 after_batch(batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(handle)
-        writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer.option("checkpointLocation", self._checkpoint())
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def run_available(self, stream: DataFrame) -> DataFrame:
-        """Process what the stream holds now, and return the result."""
+    def run_available(self, stream: DataFrame, timeout: float | None = None) -> DataFrame:
+        """Process what the stream holds now, for at most ``timeout`` seconds, and give the result."""
         with running(self.start(stream, availableNow=True)) as query:
-            query.awaitTermination()
+            query.awaitTermination(timeout)
         return self.result()
 
     def open_replay(self, replay: Replay) -> DataFrame:
@@ -96,6 +98,16 @@ class StreamJob(ABC):
             if not interrupted:
                 raise
 
+    def _checkpoint(self) -> str:
+        """The checkpoint's path. A new one would number from 0, and all would look replayed."""
+        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_started"
+        if not files.exists(self.spark, marker):
+            files.make_folder(self.spark, checkpoint)
+            files.write_text(self.spark, marker, "")
+        elif not files.exists(self.spark, checkpoint):
+            raise ConfigError(f"{checkpoint} is gone: restore it, or use a new output folder")
+        return checkpoint
+
 
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:

@@ -79,7 +79,7 @@ class WordCountJob(StreamJob):
         if self.preview:
             starts = batch.select("batch_start").distinct()
             changed = lookup(counts, starts, ["batch_start"], "left_semi")
-            self.preview(words.most_frequent(changed, ["batch_start"], words.PREVIEW_PLACES))
+            self.preview(words.preview(changed))
 
     def result(self) -> DataFrame:
         return self._parts.read_sums("n")

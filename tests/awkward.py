@@ -153,11 +153,13 @@ def _sensor_readings(dice: random.Random) -> list[dict]:
         ("", EVENING + timedelta(hours=5), 30),
         ("old", ODD_TIMES[0] - timedelta(hours=2), 40),
         ("still", EVENING, 80),
+        ("stuck", EVENING + timedelta(hours=15), 50),
     ]:
         for number in range(slots):
             slot_end = start + timedelta(minutes=5 * number)
             for _ in range(dice.choices([0, 1, 2, 3], [1, 60, 10, 5])[0]):
-                flow = 0 if sensor == "still" else dice.choices([90, 900], [30, 1])[0] + number % 17
+                moving = dice.choices([90, 900], [30, 1])[0] + number % 17
+                flow = {"still": 0, "stuck": 41}.get(sensor, moving)
                 flow = dice.choice([None, -1]) if dice.random() < 0.02 else flow
                 reported = slot_end + timedelta(hours=dice.choice([0, 0, 30]))
                 rows.append((len(rows), sensor, slot_end, flow, reported))

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from tallycast.config import ConfigError
 from tallycast.operators import alignment, frames, records
-from tallycast.streaming.framing import FramingJob
+from tallycast.streaming.framing import FramingJob, positions_table
 from tests.rows import numbers, topic_rows, tuples
 
 CONTENT = ("flows", "slot13", "frame_time")
@@ -75,6 +76,19 @@ def test_a_stream_gives_the_frames_of_a_plain_loop_however_it_is_cut(spark, fold
     assert tuples(job.quarantine(), *columns) == sorted(row for row in expected if not row[-1])
 
 
+def test_a_stream_goes_on_where_a_backfill_left_off(spark, folder):
+    with pytest.raises(ConfigError, match="no table of positions"):
+        FramingJob(spark, f"{folder}/job", start_from=f"{folder}/backfill")
+
+    log = [(0, offset, 0, None, numbers(20 * offset + 1, 20 * offset + 20)) for offset in range(3)]
+    backfilled = frames.cut(records.distinct_records(topic_rows(spark, log[:1])))
+    positions_table(spark, f"{folder}/backfill").replace(frames.positions_after(backfilled))
+    job = FramingJob(spark, f"{folder}/job", start_from=f"{folder}/backfill")
+    job.process(topic_rows(spark, log[:2]), 0)
+    job.process(topic_rows(spark, log), 1)
+    assert tuples(job.result(), "frame_no", "frame_time") == [(1, 28), (2, 42), (3, 56)]
+
+
 def test_a_record_is_framed_on_its_own_or_quarantined(spark):
     given = records_of(spark, [numbers(1, 13), numbers(1, 28), f"NaN;{numbers(2, 14)}", ";", None])
     whole = alignment.whole_frames(given)

@@ -93,6 +93,13 @@ def test_output_topic_gets_one_message_per_forecast(run, name):
     assert published == sorted([row["flows_text"], row["time_text"]] for row in expected)
 
 
+@plans("unscale_forecast")
+def test_the_last_of_twelve_unscaled_outputs_is_the_raw_forecast(run, name):
+    expected = run.sql(forecasts_sql.LSTM_SCORE).drop_columns("last_output")
+    assert_same_rows(run[name].drop_columns("unscaled"), expected)
+    assert all(row["unscaled"][11:] == [row["raw"]] for row in run[name].to_pylist())
+
+
 @plans("distinct_words_approx")
 def test_vocabulary_estimates_are_within_five_percent(run, name):
     expected = run.sql(words_sql.EXACT_VOCABULARY_SIZES).to_pandas()

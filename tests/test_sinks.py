@@ -8,9 +8,11 @@ from tallycast.models.scoring import persistence
 from tallycast.operators import frames
 from tallycast.operators.records import distinct_records
 from tallycast.operators.words import add_up
+from tallycast.plans.inputs import reliable_producer
 from tallycast.sinks import text
 from tallycast.sinks.backfills import CountsTable, ForecastTable
 from tallycast.sinks.tables import BatchLog, MergeTable
+from tallycast.sinks.topic import TopicSink, header
 from tests.rows import at, deliveries, numbers, table, topic_rows, tuples
 
 SCHEMA = "day int, n bigint"
@@ -75,10 +77,24 @@ def test_text_lines_are_unescaped_and_written_once(spark, folder):
     assert lines == ["", "(,2)", "(a\r", "(x,y,1)", "b,3)"]
 
 
+def test_publishers_can_share_a_folder_topic(spark, folder):
+    for publisher in ("first", "second", "first"):
+        sink = TopicSink(spark, reliable_producer(folder, "news"), publisher)
+        sink.publish(table(spark, "message string, n int", [(publisher, 7)]), 0, "n", ["n"])
+    published = sink.published().select("topic", "key", "value", header("n", "int"))
+    assert tuples(published) == [("news", "7", "first", 7), ("news", "7", "second", 7)]
+
+
 def test_a_count_backfill_replaces_its_batches_and_keeps_the_others(spark, folder):
-    counts = CountsTable(spark, folder, 60)
-    counts.backfill(deliveries(spark, [(1, 1, 0, "a b"), (2, 1, 60, "kept"), (3, 1, 120, "gone")]))
-    counts.backfill(deliveries(spark, [(1, 1, 5, "a a"), (3, 1, 120, None), (4, 1, 7200, "new")]))
+    counts = CountsTable(spark, f"{folder}/counts", 60)
+    for rows in (
+        [(1, 1, 0, "a b"), (2, 1, 60, "kept"), (3, 1, 120, "gone")],
+        [(1, 1, 5, "a a"), (3, 1, 120, None), (4, 1, 7200, "new")],
+    ):
+        counts.backfill(deliveries(spark, rows))
+        counts.export_lines(f"{folder}/lines")
+    lines = text.read_lines(spark, f"{folder}/lines")
+    assert tuples(lines) == [("(a,2)",), ("(kept,1)",), ("(new,1)",)]
     assert tuples(counts.read(), "batch_start", "word", "n") == [
         (at(0), "a", 2),
         (at(60), "kept", 1),
