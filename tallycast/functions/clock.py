@@ -35,7 +35,7 @@ def epoch_micros(time: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970, rounded down. ``unix_timestamp`` alone rounds up before 1970."""
+    """Whole seconds since 1970, rounded down. ``unix_timestamp`` alone cuts toward 1970."""
     epoch = moment(EPOCH)
     before_epoch = F.floor((time - epoch).cast("decimal(19,6)")).cast("long")
     return F.when(time >= epoch, F.unix_timestamp(time)).otherwise(before_epoch)

@@ -132,8 +132,8 @@ def forecast_with_each(
         return _as_lists([_last_output(each, matrix * scale) for each in predictors.values()])
 
     names, layouts = (F.lit(list(labels)) for labels in zip(*predictors))
-    labelled = frames.select("*", F.posexplode(last_outputs("flows")).alias("_index", "last_output"))
-    labelled = labelled.withColumns(
+    one_by_one = F.posexplode(last_outputs("flows")).alias("_index", "last_output")
+    labelled = frames.select("*", one_by_one).withColumns(
         {"model_name": F.get(names, "_index"), "layout": F.get(layouts, "_index")}
     )
     return _with_forecast(labelled.drop("_index"), F.col("last_output"), scale, calibration)

@@ -69,7 +69,10 @@ def runs_between_marks(records: DataFrame) -> DataFrame:
     """
     # A run can be endless, so it is never collected. Its numbers go into a ring of 14 slots,
     # which holds all of them exactly when the run has the length of a frame.
-    slots = (f"max(get(numbers, int(pmod({n} - start, {FRAME_LENGTH}))))" for n in range(FRAME_LENGTH))
+    slots = [
+        F.expr(f"max(get(numbers, int(pmod({slot} - start, {FRAME_LENGTH}))))")
+        for slot in range(FRAME_LENGTH)
+    ]
     runs = (
         _pieces_between_marks(records)
         .groupBy("run_no", "partition_id")
@@ -80,7 +83,7 @@ def runs_between_marks(records: DataFrame) -> DataFrame:
             F.min_by("first_pos", "start").alias("first_pos"),
             F.max(F.struct("record_offset", "pos", "sensor")).alias("last"),
             F.bool_or("closed").alias("closed"),
-            F.array(*map(F.expr, slots)).alias("ring"),
+            F.array(*slots).alias("ring"),
         )
     )
     numbers = F.expr(f"slice(concat(ring, ring), int(start % {FRAME_LENGTH}) + 1, {FRAME_LENGTH})")

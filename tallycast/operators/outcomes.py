@@ -124,10 +124,10 @@ def anomalies(
     least_history: int = 12,
     threshold: float = 3.0,
 ) -> DataFrame:
-    """The outcomes whose error is far from the sensor's recent ones, with that distance as ``score``.
+    """The outcomes whose error is far from the sensor's recent errors.
 
-    The unit is the standard deviation of those errors, but at least one vehicle. The outcomes are
-    read twice, so pass a stored table.
+    ``score`` is that distance in standard deviations of those errors, or in vehicles if they vary
+    by less than one. The outcomes are read twice, so pass a stored table.
     """
     usual = _error_history(outcomes, history_seconds // SLOT_SECONDS)
     usual = usual.where(F.col("history") >= least_history)

@@ -42,8 +42,8 @@ def lookup(
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key. Null matches null.
 
-    The table is broadcast if its input is within the session's broadcast limit. Otherwise each of its
-    rows is copied ``salts`` times and each fact picks one copy, which divides a hot key among
+    The table is broadcast if its input is within the session's broadcast limit. Otherwise each of
+    its rows is copied ``salts`` times and each fact picks one copy, which divides a hot key among
     that many tasks. Pass ``salts=1`` if the table is about as large as the facts. The salt then
     still gives both sides a shuffle of their own, without which adaptive execution cannot split
     an oversized partition.

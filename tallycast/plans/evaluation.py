@@ -47,8 +47,9 @@ def forecast_horizon_accuracy(spark: SparkSession, data_dir: str, *, steps: int
     network = inputs.live_network(spark, data_dir)
     frames = inputs.valid_frames(spark, data_dir, "sensor")
     ahead = scoring.forecast_ahead(frames, network.sequence, steps)
-    targeted = outcomes.with_target_slot(ahead, ahead.step).select(*FRAME, *SLOT, "step", "forecast")
-    paired = outcomes.with_observed(targeted, inputs.good_readings(spark, data_dir))
+    targeted = outcomes.with_target_slot(ahead, ahead.step)
+    needed = targeted.select(*FRAME, *SLOT, "step", "forecast")
+    paired = outcomes.with_observed(needed, inputs.good_readings(spark, data_dir))
     return outcomes.accuracy(outcomes.with_error(paired), ["step"])
 
 

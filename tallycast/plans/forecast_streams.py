@@ -162,4 +162,5 @@ def _config(
 
 def _job(spark: SparkSession, config: ForecastConfig) -> ForecastJob:
     """A job set up from a configuration file, just as the command line does it."""
-    return ForecastJob.from_file(spark, config.save(spark, f"{scratch_folder(spark)}/forecast.json"))
+    config_file = config.save(spark, f"{scratch_folder(spark)}/forecast.json")
+    return ForecastJob.from_file(spark, config_file)

@@ -11,9 +11,9 @@ def _scored_live(frames: str) -> str:
 TRAFFIC_FORECAST_STREAM_RESTART = f"""{WITH_FORECASTS}
 SELECT partition_id, frame_no, flows, forecast, frame_time FROM forecasts"""
 
-_IN_ONE_BUFFER = frames_of("strict_numbers", "true", "batch_start, partition_id, record_offset, pos")
+_ONE_BUFFER = frames_of("strict_numbers", "true", "batch_start, partition_id, record_offset, pos")
 
-TRAFFIC_FORECAST_SINGLE_BUFFER = f"""{WITH_FRAMES}, {_scored_live(_IN_ONE_BUFFER)}
+TRAFFIC_FORECAST_SINGLE_BUFFER = f"""{WITH_FRAMES}, {_scored_live(_ONE_BUFFER)}
 SELECT frame_no, batch_start, flows, forecast, frame_time FROM forecasts"""
 
 TRAFFIC_FORECAST_STREAM_LATEST = f"""{WITH_FRAMES},

@@ -45,7 +45,8 @@ def lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unscale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the live network's estimate after each flow of a frame, and the one that counts."""
-    unscaled = scoring.unscaled_outputs(F.col("flows"), inputs.live_network(spark, data_dir).sequence)
+    network = inputs.live_network(spark, data_dir)
+    unscaled = scoring.unscaled_outputs(F.col("flows"), network.sequence)
     traced = inputs.valid_frames(spark, data_dir).select(*FRAME, unscaled.alias("unscaled"))
     return traced.withColumn("raw", F.get("unscaled", FLOWS - 1))
 
@@ -131,8 +132,8 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise forecast traffic per road and hour for a dashboard."""
     forecasts = inputs.live_forecasts(spark, data_dir, "sensor", "logged_at")
-    sensors = read_table(spark, data_dir, "sensors")
-    return traffic.hourly_by_road(forecasts.select(*FRAME, "sensor", "logged_at", "forecast"), sensors)
+    needed = forecasts.select(*FRAME, "sensor", "logged_at", "forecast")
+    return traffic.hourly_by_road(needed, read_table(spark, data_dir, "sensors"))
 
 
 def _rendered_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,8 @@ counted AS (
         (so_far - size) % 14 <> 0 AS shifted
     FROM records WHERE size > 0),
 grouped AS (
-    SELECT *,
-        count(*) FILTER (NOT shifted) OVER (PARTITION BY partition_id ORDER BY record_offset) AS span
+    SELECT *, count(*) FILTER (NOT shifted)
+        OVER (PARTITION BY partition_id ORDER BY record_offset) AS span
     FROM counted)
 SELECT partition_id, min(record_offset) AS first_offset, max(record_offset) AS last_offset,
     count(*) AS records, count(*) FILTER (size % 14 = 0) AS whole_records,

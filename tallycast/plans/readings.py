@@ -16,7 +16,7 @@ from tallycast.workspace import materialize, output_folder, store
 
 
 def readings_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Merge late, repeated and corrected reports, load by load, into a table of current readings."""
+    """Merge late, repeated and corrected reports, load by load, into a table of readings."""
     job = ReadingsJob(spark, output_folder(spark, out_dir, "readings"))
     return job.run_replay(inputs.replay_reports(spark, data_dir, slices=3))
 
@@ -43,7 +43,7 @@ def forecast_from_readings_stream(
 
 
 def stuck_counters(spark: SparkSession, data_dir: str, *, least_readings: int = 6) -> DataFrame:
-    """Find sensors that repeated one count for half an hour or more, which real traffic rarely does."""
+    """Find sensors that repeated one count for half an hour or more, as traffic rarely does."""
     return readings.stuck_runs(inputs.good_readings(spark, data_dir), least_readings)
 
 
@@ -71,7 +71,7 @@ def train_linear_per_sensor(
 def train_lstm(
     spark: SparkSession, data_dir: str, *, name: str = "trained", out_dir: str | None = None
 ) -> DataFrame:
-    """Train one LSTM for all sensors, store its weights, and forecast the test period from those."""
+    """Train one LSTM for all sensors, store its weights, and forecast the test period."""
     earlier, later = _split_examples(spark, data_dir)
     trained = training.train(earlier, training.new_network())
     folder = output_folder(spark, out_dir, "trained-lstm")

@@ -101,7 +101,7 @@ def frequent_words_approx_stream(
 
 
 def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Consume the posts from a spool of the archive until none is left, and return what was stored."""
+    """Consume all posts from a spool of the archive, and return what was stored."""
     brokers = max(spark.sparkContext.defaultParallelism // 2, 1)
     posts = inputs.only_posts(read_table(spark, data_dir, "queue_messages"))
     address = write_spool(posts, scratch_folder(spark), brokers)

@@ -22,7 +22,8 @@ FROM post_counts QUALIFY place <= 10"""
 
 _WITH_LINES = f"""{WITH_WORDS},
 lines AS (
-    SELECT unnest(string_split('(' || word || ',' || n || ')', chr(10))) AS line FROM post_counts)"""
+    SELECT unnest(string_split('(' || word || ',' || n || ')', chr(10))) AS line
+    FROM post_counts)"""
 
 WORD_COUNT_TEXT_SINK = f"{_WITH_LINES} SELECT line, count(*) AS copies FROM lines GROUP BY line"
 

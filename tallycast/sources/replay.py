@@ -97,7 +97,5 @@ def _with_partition_values(records: DataFrame, **aggregates: Column) -> DataFram
 
 def _stretch(first: str, last: str, count: int) -> Column:
     """Which of ``count`` equal stretches from the first to the last offset holds the record."""
-    return F.expr(
-        f"least(floor({count} * (double(record_offset) - {first}) / (double({last}) - {first} + 1)),"
-        f" {count - 1})"
-    )
+    share = f"(double(record_offset) - {first}) / (double({last}) - {first} + 1)"
+    return F.expr(f"least(floor({count} * {share}), {count - 1})")

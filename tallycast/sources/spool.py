@@ -17,9 +17,7 @@ from tallycast.sources.queue import Parcel
 _ACKNOWLEDGED = ".acknowledged"
 
 
-def write_spool(
-    deliveries: DataFrame, folder: str, brokers: int, parcel_rows: int = 10_000
-) -> str:
+def write_spool(deliveries: DataFrame, folder: str, brokers: int, parcel_rows: int = 20_000) -> str:
     """Add deliveries to a spool, shared out among brokers, and return its lookup address."""
     shared_out = deliveries.withColumn("broker", F.pmod(F.hash("message_id"), F.lit(brokers)))
     writer = gather_for_write(shared_out, "broker").write.option("maxRecordsPerFile", parcel_rows)
@@ -41,10 +39,11 @@ class SpoolClient:
     def subscribe(self, broker: str, topic: str, channel: str, slot: int, slots: int):
         system, folder = fs.FileSystem.from_uri(broker)
         paths = {entry.path for entry in _entries(system, folder, recursive=True)}
+        wanted = f"/topic={topic}/channel={channel}"
         waiting = [
             path
             for path in sorted(paths)
-            if unquote(path[len(folder) :].rpartition("/")[0]) == f"/topic={topic}/channel={channel}"
+            if unquote(path[len(folder) :].rpartition("/")[0]) == wanted
             and path.endswith(".parquet")
             and path + _ACKNOWLEDGED not in paths
             and zlib.crc32(path.encode()) % slots == slot

@@ -23,7 +23,9 @@ from tallycast.sources.replay import Replay
 from tallycast.sources.topic import open_topic
 from tallycast.streaming.framing import FramingJob
 
-_FAILURE = "batch_start timestamp_ntz, partition_id bigint, record_offset bigint, pos int, field string"
+_FAILURE = (
+    "batch_start timestamp_ntz, partition_id bigint, record_offset bigint, pos int, field string"
+)
 
 
 class Forecaster:
@@ -93,7 +95,8 @@ class ForecastJob(FramingJob):
         return open_topic(self.spark, consumer, self.folder)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        admitted = records.with_batch_start(super().admit(batch, batch_id), self.config.batch_seconds)
+        distinct = super().admit(batch, batch_id)
+        admitted = records.with_batch_start(distinct, self.config.batch_seconds)
         if self.config.bad_number == "skip_frame":
             return admitted
         self.failed_batches.write(records.failed_batches(admitted), batch_id)

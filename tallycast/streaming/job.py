@@ -66,7 +66,7 @@ class StreamJob(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run_available(self, stream: DataFrame, timeout: float | None = None) -> DataFrame:
-        """Process what the stream holds now, for at most ``timeout`` seconds, and give the result."""
+        """Process what the stream holds now, within ``timeout`` seconds, and return the result."""
         with running(self.start(stream, availableNow=True)) as query:
             query.awaitTermination(timeout)
         return self.result()

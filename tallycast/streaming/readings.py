@@ -127,8 +127,10 @@ class TuningJob(StreamJob):
         with cached(arrived):
             current = self.store.load(self.model.name)
             tuned = train(arrived.where(~held_out), current, self.training)
-            trial = self._compare(arrived.where(held_out), current, tuned).withColumns(
-                {"version": F.lit(version), "trained_on": arrived.agg(F.count_if(~held_out)).scalar()}
+            trial = (
+                self._compare(arrived.where(held_out), current, tuned)
+                .withColumn("version", F.lit(version))
+                .withColumn("trained_on", arrived.agg(F.count_if(~held_out)).scalar())
             )
             self.trials.write(trial, batch_id)
         if self.trials.read_batch(batch_id).first().published:
@@ -136,7 +138,8 @@ class TuningJob(StreamJob):
 
     def _compare(self, examples: DataFrame, current: Network, tuned: Network) -> DataFrame:
         rivals = {("before", "sequence"): current.sequence, ("after", "sequence"): tuned.sequence}
-        scored = scoring.forecast_with_each(examples, rivals, self.model.scale, self.model.calibration)
+        model = self.model
+        scored = scoring.forecast_with_each(examples, rivals, model.scale, model.calibration)
         before, after = (F.when(F.col("model_name") == name, F.col("error")) for name, _ in rivals)
         errors = outcomes.with_error(scored).agg(
             F.count(before).alias("held_out"),

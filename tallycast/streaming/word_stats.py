@@ -160,7 +160,8 @@ class TopWordsJob(StreamJob):
         needed = {(hour + later) % BUCKETS for hour in hours for later in reach}
         windowed = words.in_windows(self.minute_counts.read(needed), clock.MINUTE, self.minutes)
         counts = words.add_up(windowed.where(self.top.bucket.isin(*hours)), "n")
-        self.top.replace(words.most_frequent(counts, ["window_start"], self.places), batch_id, hours)
+        ranked = words.most_frequent(counts, ["window_start"], self.places)
+        self.top.replace(ranked, batch_id, hours)
 
     def result(self) -> DataFrame:
         return self.top.read()

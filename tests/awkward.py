@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import random
 import shutil

@@ -25,7 +25,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     flat = [field for field in expected.schema if not pa.types.is_list(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in flat]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in expected.column_names:
         _assert_same_values(name, actual[name], expected[name], tolerance)

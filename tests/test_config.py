@@ -9,7 +9,9 @@ EXAMPLES = Path(__file__).parents[1] / "examples"
 FORECAST = (EXAMPLES / "forecast.toml").read_text()
 
 
-@pytest.mark.parametrize("kind, name", [(WordCountConfig, "word_count"), (ForecastConfig, "forecast")])
+@pytest.mark.parametrize(
+    "kind, name", [(WordCountConfig, "word_count"), (ForecastConfig, "forecast")]
+)
 def test_the_examples_survive_saving_and_loading(spark, folder, kind, name):
     config = kind.load(spark, str(EXAMPLES / f"{name}.toml"))
     assert kind.load(spark, config.save(spark, f"{folder}/saved.json")) == config
@@ -32,8 +34,9 @@ def test_an_empty_file_is_refused(text):
 
 
 def test_all_missing_settings_are_named():
-    with pytest.raises(ConfigError, match="missing settings: batch_seconds, output_folder, channel"):
-        WordCountConfig.parse('{"app_name": "a", "topic": "t", "channel": "", "batch_seconds": null}')
+    text = '{"app_name": "a", "topic": "t", "channel": "", "batch_seconds": null}'
+    with pytest.raises(ConfigError, match="missing.*: batch_seconds, output_folder, channel"):
+        WordCountConfig.parse(text)
 
 
 @pytest.mark.parametrize(

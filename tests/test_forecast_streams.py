@@ -44,8 +44,8 @@ def frames_at(spark, seconds_by_offset):
 
 
 def test_a_crash_before_positions_are_saved_publishes_nothing_twice(spark, config, monkeypatch):
-    first = topic_rows(spark, [(0, 0, 0, "a", f"NA;{numbers(2, 20)}")])
-    second = topic_rows(spark, [(0, 0, 0, "a", f"NA;{numbers(2, 20)}"), (0, 1, 1, "a", numbers(21, 30))])
+    log = [(0, 0, 0, "a", f"NA;{numbers(2, 20)}"), (0, 1, 1, "a", numbers(21, 30))]
+    first, second = topic_rows(spark, log[:1]), topic_rows(spark, log)
     ForecastJob(spark, config).process(first, 0)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(MergeTable, "replace", lambda *_: 1 / 0)
@@ -59,7 +59,7 @@ def test_a_crash_before_positions_are_saved_publishes_nothing_twice(spark, confi
     assert tuples(job.sink.published(), "topic", "key", "value") == [
         ("forecasts", None, forecast.message)
     ]
-    assert [(row.predicted, row.actual, row.time) for row in reported] == [(forecast.forecast, 26, 28)]
+    assert reported == [(0, 1, forecast.forecast, 26, 28)]
     assert tuples(job.quarantine(), "frame_no", "forecast") == [(0, None)]
     assert tuples(job.positions.read()) == [(0, 1, 2, [29, 30])]
 
@@ -85,7 +85,8 @@ def test_the_recovery_drill_stops_in_the_middle_of_a_frame(spark, sample_dir, mo
     pending_at_start, process = [], ForecastJob.process
 
     def noted(job, batch, batch_id):
-        pending_at_start.append((batch_id, any(row.pending for row in job.positions.read().collect())))
+        positions = job.positions.read().collect()
+        pending_at_start.append((batch_id, any(row.pending for row in positions)))
         process(job, batch, batch_id)
 
     monkeypatch.setattr(ForecastJob, "process", noted)
@@ -94,11 +95,11 @@ def test_the_recovery_drill_stops_in_the_middle_of_a_frame(spark, sample_dir, mo
 
 
 @pytest.mark.parametrize(
-    "first_reset, second_reset, offsets", [("latest", "earliest", [1]), ("earliest", "latest", [0, 1])]
+    "first, second, offsets", [("latest", "earliest", [1]), ("earliest", "latest", [0, 1])]
 )
-def test_saved_progress_overrides_the_reset_policy(spark, config, first_reset, second_reset, offsets):
+def test_saved_progress_overrides_the_reset_policy(spark, config, first, second, offsets):
     job, consumer = LandingJob(spark, config.output_folder), config.consumer
-    for written, reset in [({0: 0}, first_reset), ({0: 0, 1: 0}, second_reset)]:
+    for written, reset in [({0: 0}, first), ({0: 0, 1: 0}, second)]:
         frames_at(spark, written).write.parquet(consumer.address, mode="append")
         landed = job.run_available(open_topic(spark, replace(consumer, reset=reset), job.folder))
     assert tuples(landed, "record_offset") == [(offset,) for offset in offsets]

@@ -51,7 +51,8 @@ def test_a_stream_gives_the_frames_of_a_plain_loop_however_it_is_cut(spark, fold
     dice = random.Random(buffer)
     log = []
     for number in range(300):
-        fields = dice.choices([*map(str, range(90)), "x", "", "0.1"], k=dice.choice([0, 1, 5, 14, 40]))
+        size = dice.choice([0, 1, 5, 14, 40])
+        fields = dice.choices([*map(str, range(90)), "x", "", "0.1"], k=size)
         sensor = dice.choice(["a", "b", None])
         log.append((dice.randrange(3), number * 500, number // 4, sensor, ";".join(fields)))
 

@@ -47,7 +47,7 @@ class Run:
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def run(request, spark):
     """The awkward tables take the paths meant for large input: salted joins and nested blocks."""
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if "run" in item.fixturenames)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     session = spark.newSession()
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
@@ -110,7 +110,8 @@ def test_vocabulary_estimates_are_within_five_percent(run, name):
 
 @plans("frequent_words_approx_stream")
 def test_frequent_words_keep_their_bounds(run, name):
-    true = {row["word"]: row["n"] for row in run.sql(word_streams_sql.WORD_TOTALS_UPSERT).to_pylist()}
+    counts = run.sql(word_streams_sql.WORD_TOTALS_UPSERT).to_pylist()
+    true = {row["word"]: row["n"] for row in counts}
     total, reported = sum(true.values()), run[name].to_pylist()
     assert {word for word in true if true[word] >= total / 200} <= {row["word"] for row in reported}
     for row in reported:
@@ -122,9 +123,10 @@ def test_frequent_words_keep_their_bounds(run, name):
 @pytest.mark.parametrize(
     "name, values_sql",
     [
-        pytest.param("queue_delay_quantiles", queue_checks_sql.DELIVERY_DELAYS, id="delays"),
-        pytest.param("forecast_error_quantiles", evaluation_sql.ABSOLUTE_ERRORS_BY_HOUR, id="errors"),
+        ("queue_delay_quantiles", queue_checks_sql.DELIVERY_DELAYS),
+        ("forecast_error_quantiles", evaluation_sql.ABSOLUTE_ERRORS_BY_HOUR),
     ],
+    ids=["delays", "errors"],
 )
 def test_percentiles_have_the_right_rank(run, name, values_sql):
     groups = {}
@@ -171,3 +173,9 @@ def test_tuning_publishes_only_what_does_better_on_held_out_examples(run, name):
     trials = run[name].to_pandas()
     assert (trials.published == (trials.rmse_after < trials.rmse_before)).all()
     assert trials.published.any()
+
+
+def test_tables_without_rows_give_no_rows(spark, empty_dir):
+    with ThreadPoolExecutor(6) as pool:
+        counts = pool.map(lambda plan: plan(spark, empty_dir).count(), PLANS.values())
+    assert dict(zip(PLANS, counts)) == dict.fromkeys(PLANS, 0)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.config import WordCountConfig
+from tallycast.config import ConfigError, WordCountConfig
 from tallycast.plans import inputs, word_streams, word_streams_sql
 from tallycast.sinks.text import read_lines
 from tallycast.sources.tables import read_table
@@ -42,7 +42,12 @@ def test_the_recovery_drill_repeats_a_micro_batch(spark, sample_dir, folder, mon
     counts = word_streams.word_count_stream_restart(spark, sample_dir, out_dir=folder)
     assert processed == [0, 0, 1]
     expected = "\n".join(f"({row.word},{row.n})" for row in counts.collect()).split("\n")
-    assert Counter(row.line for row in read_lines(spark, f"{folder}/lines").collect()) == Counter(expected)
+    lines = read_lines(spark, f"{folder}/lines").collect()
+    assert Counter(row.line for row in lines) == Counter(expected)
+
+    Path(folder, "checkpoint").rename(Path(folder, "mislaid"))
+    with pytest.raises(ConfigError, match="checkpoint is gone"):
+        word_streams.word_count_stream(spark, sample_dir, out_dir=folder)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +60,7 @@ def test_the_recovery_drill_repeats_a_micro_batch(spark, sample_dir, folder, mon
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_results_survive_any_order_and_replayed_micro_batches(spark, awkward_dir, folder, kind, sql):
+def test_results_survive_any_order_and_replays(spark, awkward_dir, folder, kind, sql):
     rows = inputs.all_deliveries(spark, awkward_dir)
     rows = rows if kind is word_stats.OncePerMessageJob else inputs.only_posts(rows)
     for batch_id in (0, 1, 1, 2, 3):
