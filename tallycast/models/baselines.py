@@ -49,7 +49,9 @@ def _solve_ridge(count: int, sums: np.ndarray, products: np.ndarray, penalty: fl
     scatter[upper] = scatter.T[upper] = products
     scatter -= np.outer(sums, sums) / count
     system = scatter[:-1, :-1] + penalty * np.eye(len(sums) - 1)
-    weights = np.linalg.lstsq(system, scatter[:-1, -1])[0]
+    # With all inputs on one scale, a wild count in one lag cannot drown the others.
+    unit = 1 / np.sqrt(np.abs(scatter.diagonal()[:-1]) + 1)
+    weights = unit * np.linalg.lstsq(system * np.outer(unit, unit), unit * scatter[:-1, -1])[0]
     return np.append(weights, (sums[-1] - weights @ sums[:-1]) / count)
 
 

@@ -41,11 +41,12 @@ class Layer:
     def step(self, x: np.ndarray, previous: dict | None) -> dict[str, np.ndarray]:
         """One time step for a (features, frames) input: the output ``h`` and what led to it."""
         activate = ACTIVATIONS[self.activation]
-        z = self.tensors["kernel"].T @ x + self.tensors["bias"][:, None]
+        terms = {"bias": np.ones(x.shape[1]), "kernel": x}
+        if previous and self.kind == "lstm":
+            terms["recurrent"] = previous["h"]
+        z = np.vstack([self.tensors[name] for name in terms]).T @ np.vstack(list(terms.values()))
         if self.kind == "dense":
             return {"x": x, "h": activate(z)}
-        if previous:
-            z += self.tensors["recurrent"].T @ previous["h"]
         i, f, g, o = z.reshape(4, self.width, -1)
         i, f, g, o = activate(i), activate(f), np.tanh(g), activate(o)
         c = f * previous["c"] + i * g if previous else i * g

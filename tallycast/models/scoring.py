@@ -20,8 +20,9 @@ from tallycast.models.network import ModelError
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-# Few enough frames per call that a small network's working set stays in the processor's cache.
-_FRAMES_PER_CALL = 2048
+# Every call gets exactly this many frames, padded with zeros. They fit the processor's cache and
+# fill whole tiles of a matrix product, so a frame's last digits do not depend on its place.
+_FRAMES_PER_CALL = 1920
 
 
 def persistence(scaled: np.ndarray) -> np.ndarray:
@@ -44,17 +45,17 @@ def _as_lists(columns: list[np.ndarray]) -> pa.Array:
 
 def _outputs(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
     """The predictor's first 12 outputs for each frame."""
-    kept = np.empty_like(scaled)
-    for start in range(0, len(scaled), _FRAMES_PER_CALL):
-        frames = scaled[start : start + _FRAMES_PER_CALL]
+    kept = [np.empty((0, FLOWS))]
+    padded = np.pad(scaled, [(0, -len(scaled) % _FRAMES_PER_CALL), (0, 0)])
+    for frames in padded.reshape(-1, _FRAMES_PER_CALL, FLOWS):
         outputs = np.asarray(predictor(frames), dtype=float)
         if outputs.shape[:1] != (len(frames),) or outputs[0].size < FLOWS:
             raise ModelError(
                 f"a predictor must give at least {FLOWS} outputs per frame, "
                 f"but gave the shape {outputs.shape} for {len(frames)} frames"
             )
-        kept[start : start + len(frames)] = outputs.reshape(len(frames), -1)[:, :FLOWS]
-    return kept
+        kept.append(outputs.reshape(len(frames), -1)[:, :FLOWS])
+    return np.concatenate(kept)[: len(scaled)]
 
 
 def _last_output(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Training a network on Spark by local descent and averaging.
 
-In each epoch every task starts from the same weights and runs Adam over its own shard of the
-examples. Spark then averages the tasks' weights by their shares of the examples (McMahan et al.,
-Communication-Efficient Learning of Deep Networks from Decentralized Data, 2017). Examples never
-leave the executors, and a task holds one Arrow batch of them at a time.
+All tasks start from the same weights and run Adam over their own shard of the examples. Spark then
+averages the tasks' weights by their shares of the examples, and the tasks go on from there (McMahan
+et al., Communication-Efficient Learning of Deep Networks from Decentralized Data, 2017). Examples
+never leave the executors, and a task holds one Arrow batch of them at a time.
 """
 
 from __future__ import annotations
@@ -36,12 +36,14 @@ _SMALLEST_SHARD, _LARGEST_SHARD = 2_000, 2_000_000
 class Training:
     """How to train.
 
-    A shard too small for ``least_steps`` steps per epoch is gone through several times. The loss
-    is the squared error of the calibrated forecast, turning linear beyond ``outlier_error`` in
-    scaled units so that a wild count cannot wreck the weights.
+    The weights are averaged ``averagings`` times. In between, a task takes at least
+    ``least_steps`` steps: a large shard is divided among the averagings, so that each example is
+    used once, and a small one is gone through repeatedly. The loss is the squared error of the
+    calibrated forecast, turning linear beyond ``outlier_error`` in scaled units so that a wild
+    count cannot wreck the weights.
     """
 
-    epochs: int = 4
+    averagings: int = 4
     learning_rate: float = 0.02
     decay: float = 0.6
     examples_per_step: int = 128
@@ -78,18 +80,20 @@ def train(examples: DataFrame, network: Network, training: Training = Training()
         return network
     cores = examples.sparkSession.sparkContext.defaultParallelism
     shards = max(min(cores, math.ceil(count / _SMALLEST_SHARD)), math.ceil(count / _LARGEST_SHARD))
-    repeats = math.ceil(training.least_steps * training.examples_per_step * shards / count)
+    least_examples = training.least_steps * training.examples_per_step * shards
+    repeats = math.ceil(least_examples / count)
+    portions = min(max(count // least_examples, 1), training.averagings)
     mixed = (
         examples.select("flows", "observed", F.xxhash64(*examples.columns).alias("lot"))
         .repartition(shards, "lot")
         .sortWithinPartitions("lot")
-        .drop("lot")
     )
     with cached(mixed):
-        for epoch in range(training.epochs):
-            rate = training.learning_rate * training.decay**epoch
+        for done in range(training.averagings):
+            rate = training.learning_rate * training.decay**done
             descend = partial(_descend, network, training, rate, repeats)
-            local = mixed.mapInArrow(descend, "position int, weight double, examples bigint")
+            portion = mixed.where(f"pmod(lot, {portions}) = {done % portions}").drop("lot")
+            local = portion.mapInArrow(descend, "position int, weight double, examples bigint")
             network = with_weights(network, _average(local))
     return network
 

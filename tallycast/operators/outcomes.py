@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.functions import clock
 from tallycast.functions.calibration import HAND_TUNED, Calibration
 from tallycast.operators.ranks import approximate_percentiles, exact_percentiles
 from tallycast.operators.readings import SLOT, SLOT_SECONDS, split_at
-from tallycast.operators.sequences import overlapping_blocks
 from tallycast.operators.skew import lookup, measured
 
 # A shifted frame can have any number as its time. Beyond this one there are no timestamps.
@@ -137,28 +136,50 @@ def anomalies(
 
 
 def _error_history(outcomes: DataFrame, slots: int) -> DataFrame:
-    """The count, mean and sample variance of the errors in the slots before each slot."""
+    """The count, mean and sample variance of the errors in the slots before each slot.
+
+    Spark evaluates a sliding window afresh for every row. So time is cut into blocks as long as
+    the history, which then is the end of the previous block plus the start of the slot's own: two
+    running aggregates, one backwards and one forwards.
+    """
     per_slot = outcomes.groupBy(*SLOT).agg(
         F.count("*").alias("n"),
-        F.sum("error").alias("total"),
         F.avg("error").alias("slot_mean"),
         (F.var_pop("error") * F.count("*")).alias("squares"),
     )
-    stepped = per_slot.withColumn("step", clock.interval_number(F.col("slot_end"), SLOT_SECONDS))
-    past = Window.partitionBy("sensor", "block").orderBy("step").rangeBetween(-slots, -1)
-
-    history = F.sum("n").over(past)
-    mean = F.sum("total").over(past) / history
+    step = clock.interval_number(F.col("slot_end"), SLOT_SECONDS)
+    placed = per_slot.withColumn("is_copy", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "block": F.floor(step / slots) + F.col("is_copy").cast("int"),
+            "place": F.pmod(step, F.lit(slots)),
+        }
+    )
+    block = Window.partitionBy("sensor", "block")
+    forwards = block.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    parts = {
+        "older": _moments(F.col("is_copy"), block.orderBy(F.desc("place"))),
+        "newer": _moments(~F.col("is_copy"), forwards),
+    }
+    both = placed.withColumns(parts).where("NOT is_copy")
+    return both.selectExpr(
+        *SLOT,
+        "older.n + newer.n AS history",
+        "try_divide(older.n * older.mean + newer.n * newer.mean, history) AS mean",
+        "try_divide(pow(older.mean - newer.mean, 2) * older.n * newer.n, history) AS apart",
+        "try_divide(older.squares + newer.squares + apart, history - 1) AS variance",
+    ).drop("apart")
+
+
+def _moments(included: Column, window: WindowSpec) -> Column:
+    """The count, mean and summed squared deviations of the errors in some slots of a window."""
+    n, slot_mean, squares = (F.when(included, F.col(c)) for c in ("n", "slot_mean", "squares"))
+    count = F.sum(n).over(window)
+    mean = F.sum(n * slot_mean).over(window) / count
     # The sum of n * (slot_mean - mean)^2, in terms of covariances. A difference of squares would
     # lose all its digits where a stuck counter makes the errors huge but steady.
-    between_slots = F.count("*").over(past) * (
-        F.covar_pop("total", "slot_mean").over(past)
-        - mean * F.covar_pop("n", "slot_mean").over(past)
-    )
-    variance = F.try_divide(F.sum("squares").over(past) + between_slots, history - 1)
-    return (
-        overlapping_blocks(stepped, "step", slots)
-        .withColumns({"history": history, "mean": mean, "variance": variance})
-        .where("NOT is_copy")
-        .select(*SLOT, "history", "mean", "variance")
+    between_slots = F.count(n).over(window) * (
+        F.covar_pop(n * slot_mean, slot_mean).over(window)
+        - mean * F.covar_pop(n, slot_mean).over(window)
     )
+    moments = {"n": count, "mean": mean, "squares": F.sum(squares).over(window) + between_slots}
+    return F.struct(*(F.zeroifnull(value).alias(name) for name, value in moments.items()))

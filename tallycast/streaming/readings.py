@@ -101,7 +101,7 @@ class TuningJob(StreamJob):
         super().__init__(spark, folder)
         self.model = model
         self.training = Training(
-            epochs=1, learning_rate=0.002, scale=model.scale, calibration=model.calibration
+            averagings=1, learning_rate=0.002, scale=model.scale, calibration=model.calibration
         )
         self.readings = ReadingsTable(spark, f"{folder}/readings")
         self.store = ModelStore(spark, f"{folder}/weights")

@@ -28,14 +28,17 @@ def test_a_cell_without_inputs_follows_its_closed_form():
     np.testing.assert_allclose(network.independent(np.ones((1, 12)))[0], expected[0])
 
 
-def test_outputs_are_finite_and_do_not_depend_on_other_frames(stored):
-    inputs = np.random.default_rng(0).random((101, 12))
-    inputs[:2] = [[1e305] * 12, [-1e305, 1e305] * 6]
+def test_outputs_are_finite_for_huge_flows(stored):
+    inputs = np.array([[1e305] * 12, [-1e305, 1e305] * 6])
     for network in weights.load_networks(stored).values():
-        together = network.sequence(inputs)
-        alone = np.vstack([network.sequence(row[None]) for row in inputs])
-        assert np.isfinite(together).all()
-        np.testing.assert_allclose(together, alone, rtol=0, atol=1e-13)
+        assert np.isfinite(network.sequence(inputs)).all()
+
+
+def test_equal_frames_get_the_very_same_forecast_wherever_they_lie(spark, stored):
+    frames = spark.range(12_345, numPartitions=2).union(spark.range(3))
+    frames = frames.selectExpr("sequence(id % 50, id % 50 + 11) AS flows")
+    for network in weights.load_networks(stored).values():
+        assert scoring.forecast(frames, network.sequence).distinct().count() == 50
 
 
 @pytest.mark.parametrize(
@@ -99,7 +102,7 @@ def test_training_does_not_depend_on_how_the_examples_lie(spark):
     examples = spark.range(5000).selectExpr(
         "id", "array_repeat(id % 200, 12) AS flows", "if(id = 7, 2e9, id % 200) AS observed"
     )
-    how = training.Training(epochs=2)
+    how = training.Training(averagings=2)
     first, second = (
         training.train(rows, training.new_network(), how)
         for rows in (examples, examples.repartition(3, "observed"))
