@@ -15,11 +15,12 @@ from tallycast.workspace import materialize
 
 
 class CountsTable(MergeTable):
-    """Word counts per subscription and batch, filed by hour."""
+    """Word counts per subscription and batch, filed by hour. Each batch length is kept apart."""
 
     def __init__(self, spark: SparkSession, path: str, batch_seconds: int):
         schema = "topic string, channel string, batch_start timestamp_ntz, word string, n bigint"
-        super().__init__(spark, path, schema, time_bucket("batch_start", clock.HOUR))
+        by_hour = time_bucket("batch_start", clock.HOUR)
+        super().__init__(spark, f"{path}/every_{batch_seconds}s", schema, by_hour)
         self.batch_seconds = batch_seconds
 
     def backfill(self, deliveries: DataFrame) -> None:

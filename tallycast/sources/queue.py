@@ -170,7 +170,11 @@ class QueueSource:
         if self._stopping:
             return
         with self._tick_done:
-            emptied, errors = self._run_consumers()
+            try:
+                emptied, errors = self._run_consumers()
+            except Exception as failure:
+                address = self.subscription.lookup_address
+                emptied, errors = False, [f"a tick for {address} failed: {failure!r}"]
             for error in errors:
                 log.error("consuming %s: %s", self.subscription.topic, error)
             self.errors.extend(errors)
@@ -181,10 +185,7 @@ class QueueSource:
     def _run_consumers(self) -> tuple[bool, list[str]]:
         """Run one task per consumer. Tell whether all ran dry, and what went wrong."""
         subscription = self.subscription
-        try:
-            brokers = subscription.client.lookup(subscription.lookup_address, subscription.topic)
-        except Exception as error:
-            return False, [f"lookup at {subscription.lookup_address} failed: {error!r}"]
+        brokers = subscription.client.lookup(subscription.lookup_address, subscription.topic)
         folder = files.to_uri(self.spark, self.folder)
         consume = partial(_consume, subscription, list(brokers), folder, self.tick_seconds)
         count = len(brokers) * subscription.consumers_per_broker

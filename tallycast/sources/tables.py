@@ -54,7 +54,10 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's files as a stream, in no particular order and without copying them."""
+    """A table's files as a stream, oldest file first and without copying them.
+
+    This suits jobs whose result does not depend on the order of rows.
+    """
     path = table_path(data_dir, name)
     if files.names(spark, path) == [f"{name}.parquet"]:
         # A file source refuses the path of a single file, but takes a pattern that matches it.

@@ -103,5 +103,5 @@ def test_repeated_starts_and_stops_do_no_harm(spark, archive, tmp_path):
 def test_lasting_failures_end_the_wait(spark, folder):
     subscription = Subscription(SpoolClient(), f"file://{folder}/absent", TOPIC, "counter")
     with QueueSource(spark, subscription, folder) as source:
-        with pytest.raises(QueueError, match="lookup at .* failed"):
+        with pytest.raises(QueueError, match="absent failed: FileNotFoundError"):
             source.wait_until_empty(tolerated_failures=1)
