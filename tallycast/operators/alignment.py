@@ -12,7 +12,7 @@ from tallycast.functions.numbers import (
     is_finite,
     parse_numbers,
 )
-from tallycast.operators.frames import PER_PARTITION, with_field_count
+from tallycast.operators.frames import PER_PARTITION
 from tallycast.operators.records import RECORD
 from tallycast.operators.sequences import sum_before
 from tallycast.operators.spans import Spans
@@ -138,7 +138,7 @@ def misaligned_spans(records: DataFrame) -> DataFrame:
     A stretch counts only if it holds a record of whole frames, which tells a real shift from a
     frame that was merely sent in parts. It is ``healed`` if framing is in step again after it.
     """
-    placed = sum_before(with_field_count(records), PER_PARTITION.order(records), first="fields")
+    placed = sum_before(records, PER_PARTITION.order(records), first="fields")
     shifted = placed.where(f"fields > 0 AND first % {FRAME_LENGTH} != 0").selectExpr(
         "partition_id",
         "first",

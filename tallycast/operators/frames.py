@@ -17,7 +17,6 @@ from tallycast.functions.numbers import (
     FRAME_LENGTH,
     SEPARATOR,
     all_finite,
-    count_fields,
     frame_fields,
     parse_numbers,
 )
@@ -72,10 +71,6 @@ PER_PARTITION = PerPartition()
 BUFFERINGS = {"partition": PER_PARTITION, "sensor": PerSensor(), "single": SingleBuffer()}
 
 
-def with_field_count(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", count_fields(F.col("message")))
-
-
 def cut(
     records: DataFrame, buffering: Buffering = PER_PARTITION, positions: DataFrame | None = None
 ) -> DataFrame:
@@ -87,10 +82,9 @@ def cut(
     an earlier cut, framing goes on from there.
     """
     order = buffering.order(records)
-    counted = with_field_count(records)
     if positions is not None:
-        counted = buffering.resume(counted, _leftovers(positions, buffering))
-    pieces = _pieces(sum_before(counted, order, before="fields"))
+        records = buffering.resume(records, _leftovers(positions, buffering))
+    pieces = _pieces(sum_before(records, order, before="fields"))
 
     in_frame = Window.partitionBy("frame_no", *buffering.keys).orderBy(*order.by)
     so_far = F.collect_list("numbers").over(in_frame.rowsBetween(Window.unboundedPreceding, 0))
@@ -100,7 +94,7 @@ def cut(
     numbers = F.col("numbers")
     finished = F.array_size(numbers) == FRAME_LENGTH
     return frames.select(
-        *(column for column in records.columns if column != "message"),
+        *(column for column in records.columns if column not in ("message", "fields")),
         "frame_no",
         "pos",
         *frame_fields(numbers),

@@ -1,7 +1,7 @@
 """Reading and checking the records of a partitioned topic.
 
 A record is identified by its partition and offset. Unless a function says otherwise, it expects
-each record once, with its payload as the text column ``message``.
+records as ``distinct_records`` gives them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallycast.functions import clock
 from tallycast.functions.numbers import (
     SEPARATOR,
+    count_fields,
     has_non_number,
     is_finite,
     parse_numbers,
@@ -33,9 +34,14 @@ class BadNumberError(ValueError):
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
-    """Each record once, with its payload as text. Copies collapse before the shuffle."""
-    records = rows.drop("topic").distinct()
-    return records.withColumn("message", decode_text(F.col("payload"))).drop("payload")
+    """Each record once, with its payload as text and its number of non-empty ``fields``.
+
+    Copies collapse before the shuffle. The count is an aggregate so that it is taken once however
+    many steps read the records, and not at all if none needs it.
+    """
+    decoded = rows.withColumn("message", decode_text(F.col("payload"))).drop("topic", "payload")
+    fields = F.max(count_fields(F.col("message")))
+    return decoded.groupBy(*decoded.columns).agg(fields.alias("fields"))
 
 
 def offset_order(records: DataFrame, *keys: Column) -> Order:
@@ -51,13 +57,13 @@ def offset_order(records: DataFrame, *keys: Column) -> Order:
 def all_fields(records: DataFrame) -> DataFrame:
     """One row per field, empty ones included."""
     fields = F.posexplode(F.split("message", SEPARATOR)).alias("pos", "field")
-    return records.select("*", fields).drop("message")
+    return records.select("*", fields).drop("message", "fields")
 
 
 def nonempty_fields(records: DataFrame) -> DataFrame:
     """One row per non-empty field, with ``pos`` counting only those."""
     fields = F.posexplode(split_fields(F.col("message"))).alias("pos", "field")
-    return records.select("*", fields).drop("message")
+    return records.select("*", fields).drop("message", "fields")
 
 
 def lenient_numbers(records: DataFrame) -> DataFrame:

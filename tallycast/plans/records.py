@@ -33,7 +33,7 @@ def topic_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each record of the flows topic as text."""
-    return inputs.flow_records(spark, data_dir)
+    return inputs.flow_records(spark, data_dir).select(*RECORD, "message")
 
 
 def field_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
