@@ -17,6 +17,12 @@ from tallycast.streaming.forecast import ForecastJob
 from tallycast.streaming.job import running
 from tallycast.streaming.word_count import WordCountJob
 
+# A job builds the same plans for every micro-batch. These settings keep all their generated code
+# compiled, and spare each column expression a look at the Python stack.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _ROWS_SHOWN = 50
 
 
@@ -95,7 +101,7 @@ def _read(config_file: Path) -> str:
 
 
 def _session(app_name: str, master: str | None) -> SparkSession:
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -133,7 +133,10 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class ConsumerSettings(TopicSettings):
-    """A subscription. ``reset`` says where to begin when there is no saved progress."""
+    """A subscription. ``reset`` says where to begin when there is no saved progress.
+
+    Kafka hands over at most ``max_records_per_batch`` at a time; the rest waits for the next batch.
+    """
 
     group_id: str
     reset: str
@@ -146,7 +149,10 @@ class ConsumerSettings(TopicSettings):
 
 @dataclass(frozen=True)
 class ProducerSettings(TopicSettings):
-    """An output topic. The sizes are in bytes; a folder has no use for them, nor for ``acks``."""
+    """An output topic, with the settings for Kafka's producer. The sizes are in bytes.
+
+    A folder needs none of them: Spark retries its writers, and a batch counts once it is committed.
+    """
 
     acks: str
     retries: int

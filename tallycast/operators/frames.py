@@ -20,9 +20,10 @@ from tallycast.functions.numbers import (
     frame_fields,
     parse_numbers,
 )
+from tallycast.operators.ranks import top_places
 from tallycast.operators.records import BLOCK_BITS, RECORD, offset_order
 from tallycast.operators.sequences import Order, sum_before
-from tallycast.operators.skew import lookup
+from tallycast.operators.skew import has_modest_input, lookup
 
 
 class PerPartition:
@@ -59,7 +60,8 @@ class SingleBuffer:
     def order(self, records: DataFrame) -> Order:
         hour = clock.interval_number(F.col("batch_start"), clock.HOUR)
         stretch = F.struct("batch_start", "partition_id", F.shiftright("record_offset", BLOCK_BITS))
-        return Order([], [hour, stretch], ["batch_start", *RECORD])
+        batch = [] if has_modest_input(records) else [F.col("batch_start")]
+        return Order([], [hour, *batch, stretch], ["batch_start", *RECORD])
 
     def resume(self, records: DataFrame, leftovers: DataFrame) -> DataFrame:
         ahead = {"batch_start": clock.moment(datetime.min), "partition_id": F.lit(-1)}
@@ -144,3 +146,27 @@ def positions_after(cut_rows: DataFrame, buffering: Buffering = PER_PARTITION) -
         )
         .where("frames_done IS NOT NULL")
     )
+
+
+def final_positions(records: DataFrame) -> DataFrame:
+    """The positions after cutting each partition, without assembling its frames.
+
+    An unfinished frame has at most 13 numbers, so it lies within the last 13 records with fields.
+    """
+    totals = records.groupBy("partition_id").agg(
+        F.max("record_offset").alias("last_offset"), F.sum("fields").alias("total")
+    )
+    newest_first = [F.desc("record_offset")]
+    tails = (
+        top_places(records.where("fields > 0"), ["partition_id"], newest_first, FRAME_LENGTH - 1)
+        .groupBy("partition_id")
+        .agg(F.sort_array(F.collect_list(F.struct("record_offset", "message"))).alias("tail"))
+    )
+    numbers = parse_numbers(F.array_join("tail.message", SEPARATOR))
+    unfinished = F.col("total") % FRAME_LENGTH
+    return totals.join(tails, "partition_id", "left").select(
+        "partition_id",
+        "last_offset",
+        F.expr(f"total DIV {FRAME_LENGTH} AS frames_done"),
+        F.slice(numbers, F.array_size(numbers) - unfinished + 1, unfinished).alias("pending"),
+    )

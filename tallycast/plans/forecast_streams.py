@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from tallycast.functions.text import decode_text
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
 from tallycast.sinks.topic import header
-from tallycast.sources.replay import Replay
+from tallycast.sources.replay import PAUSE, Replay
 from tallycast.sources.tables import read_table, read_topic
 from tallycast.streaming import monitors
 from tallycast.streaming.forecast import ForecastJob
@@ -24,11 +25,18 @@ from tallycast.workspace import output_folder, scratch_folder
 
 
 def traffic_forecast_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report: Callable[[DataFrame], None] | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the flows topic into calibrated forecasts, publish them, and return them."""
-    replay = Replay.in_offset_order(_flows(spark, data_dir))
-    forecasts = _job(spark, _config(data_dir, replay, out_dir)).run_replay(replay)
+    """Turn the flows topic into calibrated forecasts, publish them, and return them.
+
+    Each is stored with its actual flow and time, which ``report`` is also given batch by batch.
+    """
+    replay = inputs.replay_flows(spark, data_dir, out_dir)
+    forecasts = _job(spark, _config(data_dir, replay, out_dir), report=report).run_replay(replay)
     return forecasts.select(*FRAME, "flows", "forecast", "actual", "frame_time", "message")
 
 
@@ -36,7 +44,8 @@ def traffic_forecast_single_buffer(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Forecast with one frame buffer for all partitions, and let a bad number fail its batch."""
-    replay = Replay.in_order_of(_flows(spark, data_dir), clock.epoch_seconds(F.col("logged_at")))
+    second = clock.epoch_seconds(F.col("logged_at"))
+    replay = Replay.in_order_of(_flows(spark, data_dir), second, out_dir)
     config = replace(_config(data_dir, replay, out_dir), buffer="single", bad_number="skip_batch")
     forecasts = _job(spark, config).run_replay(replay)
     return forecasts.select("frame_no", "batch_start", "flows", "forecast", "frame_time")
@@ -53,10 +62,10 @@ def traffic_forecast_stream_restart(
     in_mid_frame = count_fields(decode_text(F.col("payload"))) % FRAME_LENGTH != 0
     offset = F.col("record_offset")
     resume_offset = F.coalesce(F.min(F.when(in_mid_frame, offset + 1)), F.ceil(F.avg(offset)))
-    replay, pause = Replay.with_pause(_flows(spark, data_dir), resume_offset)
+    replay = Replay.with_pause(_flows(spark, data_dir), resume_offset, out_dir)
     config = _config(data_dir, replay, out_dir)
-    if pause > 1:
-        _job(spark, config).run_replay(replay, before=pause - 1)
+    if replay.has_slice(before=PAUSE - 1):
+        _job(spark, config).run_replay(replay, before=PAUSE - 1)
     _job(spark, config).run_until_interrupted(replay)
     return _job(spark, config).run_replay(replay).select(*FRAME, "flows", "forecast", "frame_time")
 
@@ -69,9 +78,9 @@ def traffic_forecast_stream_latest(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Join the topic under the reset policy 'latest', skipping what it holds at that moment."""
-    replay, pause = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(joined_at))
-    while replay.release(before=pause):
-        pass
+    replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(joined_at), out_dir)
+    while replay.has_slice(before=PAUSE):
+        replay.release()
     forecasts = _job(spark, _config(data_dir, replay, out_dir, reset="latest")).run_replay(replay)
     return forecasts.select(*FRAME, "record_offset", "frame_time", "forecast")
 
@@ -84,9 +93,9 @@ def forecast_model_swap_stream(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Roll a new model out at a set time, by a restart that keeps offsets and partial frames."""
-    replay, pause = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(rollout.start))
+    replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(rollout.start), out_dir)
     config = _config(data_dir, replay, out_dir)
-    _job(spark, config).run_replay(replay, before=pause)
+    _job(spark, config).run_replay(replay, before=PAUSE)
     config = replace(config, model=replace(config.model, rollout=rollout))
     return _job(spark, config).run_replay(replay).select(*FRAME, "model_name", "forecast")
 
@@ -98,7 +107,7 @@ def traffic_forecast_live_topics(
 
     Both topics are folders here. With ``kafka://`` addresses the same job runs between brokers.
     """
-    replay = Replay.in_offset_order(_flows(spark, data_dir))
+    replay = inputs.replay_flows(spark, data_dir, out_dir)
     job = _job(spark, _config(data_dir, replay, out_dir))
     with running(job.start_live()) as query:
         replay.feed(query)
@@ -112,7 +121,7 @@ def latest_forecast_upsert(
     """Keep a table with each sensor's newest forecast up to date from the stream."""
     folder = output_folder(spark, out_dir, "latest-forecasts")
     job = monitors.LatestForecastJob(spark, folder, inputs.live_model(data_dir))
-    return job.run_replay(Replay.in_offset_order(_flows(spark, data_dir)))
+    return job.run_replay(inputs.replay_flows(spark, data_dir, out_dir))
 
 
 def congestion_episodes_stream(
@@ -122,20 +131,18 @@ def congestion_episodes_stream(
     folder = output_folder(spark, out_dir, "congestion")
     sensors = read_table(spark, data_dir, "sensors")
     job = monitors.CongestionJob(spark, folder, inputs.live_model(data_dir), sensors)
-    return job.run_replay(Replay.in_offset_order(_flows(spark, data_dir)))
+    return job.run_replay(inputs.replay_flows(spark, data_dir, out_dir))
 
 
 def forecast_outcomes_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Pair each streamed forecast with the count that its sensor reports for the next slot."""
-    records = Replay.in_offset_order(_flows(spark, data_dir))
-    reports = inputs.replay_reports(spark, data_dir)
+    records = inputs.replay_flows(spark, data_dir, out_dir)
+    reports = inputs.replay_reports(spark, data_dir, out_dir and f"{out_dir}/reports")
     folder = output_folder(spark, out_dir, "outcomes")
     job = monitors.OutcomeJob(spark, folder, inputs.live_model(data_dir))
-    while any([records.release(), reports.release()]):
-        job.run_available(job.combine(records.stream(), reports.stream()))
-    return job.result()
+    return job.run_in_steps(job.combine(records.stream(), reports.stream()), records, reports)
 
 
 def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +167,7 @@ def _config(
     )
 
 
-def _job(spark: SparkSession, config: ForecastConfig) -> ForecastJob:
+def _job(spark: SparkSession, config: ForecastConfig, **options) -> ForecastJob:
     """A job set up from a configuration file, just as the command line does it."""
     config_file = config.save(spark, f"{scratch_folder(spark)}/forecast.json")
-    return ForecastJob.from_file(spark, config_file)
+    return ForecastJob.from_file(spark, config_file, **options)

@@ -8,8 +8,6 @@ from tallycast.operators import alignment, frames
 from tallycast.operators.records import RECORD
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
-from tallycast.sources.replay import Replay
-from tallycast.sources.tables import read_topic
 from tallycast.streaming.framing import FramingJob, positions_table
 from tallycast.workspace import output_folder, store, store_apart
 
@@ -43,7 +41,7 @@ def frames_per_sensor_stream(
 def frames_pending(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Save each partition's position and partial frame, from which a later run can go on."""
     table = positions_table(spark, output_folder(spark, out_dir, "positions"))
-    table.replace(frames.positions_after(frames.cut(inputs.flow_records(spark, data_dir))))
+    table.replace(frames.final_positions(inputs.flow_records(spark, data_dir)))
     return table.read()
 
 
@@ -72,4 +70,4 @@ def _streamed_frames(
     spark: SparkSession, data_dir: str, out_dir: str | None, buffer: str
 ) -> DataFrame:
     job = FramingJob(spark, output_folder(spark, out_dir, "frames"), frames.BUFFERINGS[buffer])
-    return job.run_replay(Replay.in_offset_order(read_topic(spark, data_dir, inputs.FLOWS_TOPIC)))
+    return job.run_replay(inputs.replay_flows(spark, data_dir, out_dir))

@@ -73,9 +73,15 @@ def good_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.good_readings(readings.current_readings(reports))
 
 
-def replay_reports(spark: SparkSession, data_dir: str, slices: int = 2) -> Replay:
-    reports = read_table(spark, data_dir, "sensor_readings")
-    return Replay.in_order_of(reports, clock.epoch_seconds(F.col("reported_at")), slices)
+def replay_flows(spark: SparkSession, data_dir: str, keep_in: str | None) -> Replay:
+    return Replay.in_offset_order(read_topic(spark, data_dir, FLOWS_TOPIC), keep_in)
+
+
+def replay_reports(
+    spark: SparkSession, data_dir: str, keep_in: str | None, least_slices: int = 2
+) -> Replay:
+    reports, arrival = read_table(spark, data_dir, "sensor_readings"), F.col("reported_at")
+    return Replay.in_order_of(reports, clock.epoch_seconds(arrival), keep_in, least_slices)
 
 
 def observed_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tallycast.workspace import materialize, output_folder, store
 def readings_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge late, repeated and corrected reports, load by load, into a table of readings."""
     job = ReadingsJob(spark, output_folder(spark, out_dir, "readings"))
-    return job.run_replay(inputs.replay_reports(spark, data_dir, slices=3))
+    return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir, least_slices=3))
 
 
 def readings_to_messages(
@@ -39,7 +39,7 @@ def forecast_from_readings_stream(
     """Keep a rolling forecast per sensor from single reports, revised as late ones come in."""
     folder = output_folder(spark, out_dir, "rolling-forecasts")
     job = RollingForecastJob(spark, folder, inputs.live_model(data_dir))
-    return job.run_replay(inputs.replay_reports(spark, data_dir))
+    return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir))
 
 
 def stuck_counters(spark: SparkSession, data_dir: str, *, least_readings: int = 6) -> DataFrame:
@@ -85,7 +85,7 @@ def lstm_online_update_stream(
 ) -> DataFrame:
     """Keep tuning the live model on arriving reports, and show how each new version fared."""
     job = TuningJob(spark, output_folder(spark, out_dir, "tuning"), inputs.live_model(data_dir))
-    return job.run_replay(inputs.replay_reports(spark, data_dir))
+    return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir))
 
 
 def _split_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

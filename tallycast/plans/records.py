@@ -23,12 +23,10 @@ def topic_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     The consumer stops whenever it has caught up, and resumes from its saved progress.
     """
     rows = read_table(spark, data_dir, "flow_records")
-    replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")))
+    replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")), out_dir)
     consumer = ConsumerSettings(replay.inbox, inputs.FLOWS_TOPIC, "landing", reset="earliest")
     job = LandingJob(spark, output_folder(spark, out_dir, "landed-records"))
-    while replay.release():
-        job.run_available(open_topic(spark, consumer, job.folder))
-    return job.result()
+    return job.run_in_steps(open_topic(spark, consumer, job.folder), replay)
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +91,5 @@ def sensor_silences_stream(
 ) -> DataFrame:
     """Detect the times for which a sensor sent nothing for more than a quarter of an hour."""
     rows = read_topic(spark, data_dir, inputs.FLOWS_TOPIC).select("sensor", "logged_at")
-    replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")))
+    replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")), out_dir)
     return SilenceJob(spark, output_folder(spark, out_dir, "silences")).run_replay(replay)

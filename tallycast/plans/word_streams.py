@@ -44,7 +44,7 @@ def word_count_stream_restart(
     The resumed job repeats the last micro-batch, and no count is lost, doubled or split.
     """
     config_file = _word_count_config_file(spark, out_dir)
-    replay = _replay_posts(spark, data_dir)
+    replay = _replay_posts(spark, data_dir, out_dir)
     WordCountJob.from_file(spark, config_file).run_until_interrupted(replay)
     return WordCountJob.from_file(spark, config_file).run_replay(replay)
 
@@ -65,7 +65,7 @@ def word_totals_upsert(
 ) -> DataFrame:
     """Merge each micro-batch of posts into a table of running totals per word."""
     job = word_stats.WordTotalsJob(spark, output_folder(spark, out_dir, "word-totals"))
-    return job.run_replay(_replay_posts(spark, data_dir))
+    return job.run_replay(_replay_posts(spark, data_dir, out_dir))
 
 
 def word_count_once_stream(
@@ -97,7 +97,7 @@ def frequent_words_approx_stream(
 ) -> DataFrame:
     """Find the words that make up half a percent of all posts, with state of a fixed size."""
     job = word_stats.FrequentWordsJob(spark, output_folder(spark, out_dir, "frequent-words"))
-    return job.run_replay(_replay_posts(spark, data_dir))
+    return job.run_replay(_replay_posts(spark, data_dir, out_dir))
 
 
 def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -127,6 +127,6 @@ def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(stream_table(spark, data_dir, "queue_messages"))
 
 
-def _replay_posts(spark: SparkSession, data_dir: str) -> Replay:
+def _replay_posts(spark: SparkSession, data_dir: str, keep_in: str | None) -> Replay:
     posts = as_text(inputs.only_posts(read_table(spark, data_dir, "queue_messages")))
-    return Replay.in_order_of(posts, clock.epoch_micros(F.col("received_at")))
+    return Replay.in_order_of(posts, clock.epoch_micros(F.col("received_at")), keep_in)

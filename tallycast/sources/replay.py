@@ -15,84 +15,99 @@ from tallycast.operators.skew import gather_for_write, input_bytes, lookup, meas
 from tallycast.sources.tables import micro_batch_bytes
 from tallycast.workspace import scratch_folder
 
-
-def slice_count(rows: DataFrame, at_least: int = 2) -> int:
-    """Enough slices that each is a micro-batch of bounded size."""
-    return max(at_least, math.ceil(input_bytes(rows) / micro_batch_bytes(rows.sparkSession)))
+# In a replay with a pause, the slices before it have lower numbers than this.
+PAUSE = 0
 
 
 class Replay:
     """An archive's rows, unchanged, appearing in the folder ``inbox`` one slice at a time.
 
     An archive keeps no order, while a job that holds partial frames depends on one. So the rows
-    are sorted into numbered slices in shared storage, and each is released by a single rename.
+    are filed by their ``slice`` number in shared storage, and each slice is released by a single
+    rename. There are enough slices that each is a micro-batch of bounded size.
+
+    Given a job's folder to ``keep_in``, a later replay goes on where this one stopped, so the job
+    can be resumed or rerun without getting any row twice.
     """
 
-    def __init__(self, rows: DataFrame, slice_no: Column, columns: list[str] | None = None):
-        self.spark = rows.sparkSession
-        folder = scratch_folder(self.spark)
+    def __init__(self, sliced: DataFrame, keep_in: str | None = None):
+        self.spark, self.schema = sliced.sparkSession, sliced.drop("slice").schema
+        folder = f"{keep_in or scratch_folder(self.spark)}/replay"
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
-        sliced = rows.select(*(columns or rows.columns), slice_no.cast("int").alias("slice"))
-        self.schema = sliced.drop("slice").schema
-        gather_for_write(sliced, "slice").write.partitionBy("slice").parquet(self._waiting)
-        self._slices = deque(files.numbered(self.spark, self._waiting, "slice"))
+        if not files.exists(self.spark, self._waiting):
+            draft = files.OwnFolder(self.spark, folder, "draft").path
+            gather_for_write(sliced, "slice").write.parquet(draft, partitionBy="slice")
+            files.move(self.spark, draft, self._waiting)
         files.make_folder(self.spark, self.inbox)
+        self._slices = deque(files.numbered(self.spark, self._waiting, "slice"))
 
     @classmethod
-    def in_order_of(cls, rows: DataFrame, key: Column, slices: int = 2) -> Self:
+    def in_order_of(
+        cls, rows: DataFrame, key: Column, keep_in: str | None = None, least_slices: int = 2
+    ) -> Self:
         """Slices of about equal size by a numeric key. Rows with equal keys stay together."""
-        count = slice_count(rows, slices)
+        count = _slice_count(rows, least_slices)
         borders = F.percentile_approx(key, [number / count for number in range(1, count + 1)])
         bordered = spread(rows).withColumns({"_borders": rows.agg(borders).scalar(), "_key": key})
         passed = F.filter("_borders", lambda border: border < F.col("_key"))
-        return cls(bordered, F.array_size(passed), rows.columns)
+        return cls(bordered.select(*rows.columns, F.array_size(passed).alias("slice")), keep_in)
 
     @classmethod
-    def in_offset_order(cls, records: DataFrame, slices: int = 2) -> Self:
+    def in_offset_order(
+        cls, records: DataFrame, keep_in: str | None = None, least_slices: int = 2
+    ) -> Self:
         """Slices that each hold the next stretch of every partition of a topic log."""
-        count = slice_count(records, slices)
-        ranged = _with_partition_values(records, _first=F.min("record_offset"))
-        return cls(ranged, _stretch("_first", "_last", count), records.columns)
+        slice_no = _stretch("_first", "_last", _slice_count(records, least_slices)).alias("slice")
+        return cls(_with_offset_range(records).select(*records.columns, slice_no), keep_in)
 
     @classmethod
-    def with_pause(cls, records: DataFrame, resume_offset: Column) -> tuple[Self, int]:
-        """A replay in offset order, and the number of its first slice after a pause.
+    def with_pause(
+        cls, records: DataFrame, resume_offset: Column, keep_in: str | None = None
+    ) -> Self:
+        """A replay in offset order with a border between slices at ``PAUSE``.
 
         ``resume_offset`` is an aggregate that gives each partition's first offset after the pause,
         or null if all of the partition comes before it.
         """
-        count = slice_count(records, 1)
-        resume = F.coalesce(resume_offset, F.max("record_offset") + 1)
-        ranged = _with_partition_values(records, _first=F.min("record_offset"), _resume=resume)
-        slice_no = F.when(
-            F.col("record_offset") < F.col("_resume"), _stretch("_first", "_resume", count)
-        ).otherwise(count + _stretch("_resume", "_last", count))
-        return cls(ranged, slice_no, records.columns), count
+        count = _slice_count(records, 1)
+        resume = F.coalesce(resume_offset, F.max("record_offset") + 1).alias("_resume")
+        earlier, later = _stretch("_first", "_resume", count), _stretch("_resume", "_last", count)
+        from_pause = F.when(F.expr("record_offset < _resume"), earlier - count).otherwise(later)
+        ranged = _with_offset_range(records, resume)
+        return cls(ranged.select(*records.columns, (PAUSE + from_pause).alias("slice")), keep_in)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.inbox)
 
-    def release(self, before: float = math.inf) -> bool:
-        """Let the next slice appear, if there is one with a number below ``before``."""
-        if not self._slices or self._slices[0] >= before:
-            return False
-        number = self._slices.popleft()
-        files.move(self.spark, f"{self._waiting}/slice={number}", f"{self.inbox}/{number}")
-        return True
+    def has_slice(self, before: float = math.inf) -> bool:
+        """Whether a slice with a number below ``before`` is still waiting."""
+        return bool(self._slices) and self._slices[0] < before
+
+    def release(self) -> None:
+        """Let the next slice appear, if there is one."""
+        if self._slices:
+            number = self._slices.popleft()
+            files.move(self.spark, f"{self._waiting}/slice={number}", f"{self.inbox}/{number}")
 
     def feed(self, query: StreamingQuery, before: float = math.inf) -> None:
         """Release slices one by one, each once the query has dealt with all earlier ones."""
         query.processAllAvailable()
-        while self.release(before):
+        while self.has_slice(before):
+            self.release()
             query.processAllAvailable()
 
 
-def _with_partition_values(records: DataFrame, **aggregates: Column) -> DataFrame:
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    partition = ["topic", "partition_id"]
-    values = records.groupBy(*partition).agg(F.max("record_offset").alias("_last"), *named)
-    return lookup(spread(records), measured(values), partition)
+def _slice_count(rows: DataFrame, at_least: int) -> int:
+    return max(at_least, math.ceil(input_bytes(rows) / micro_batch_bytes(rows.sparkSession)))
+
+
+def _with_offset_range(records: DataFrame, *more: Column) -> DataFrame:
+    """Add the ``_first`` and ``_last`` offset of each record's partition, and more aggregates."""
+    partition, offset = ["topic", "partition_id"], F.col("record_offset")
+    ends = (F.min(offset).alias("_first"), F.max(offset).alias("_last"))
+    ranges = records.groupBy(*partition).agg(*ends, *more)
+    return lookup(spread(records), measured(ranges), partition)
 
 
 def _stretch(first: str, last: str, count: int) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ def open_topic(spark: SparkSession, consumer: ConsumerSettings, progress_folder:
     """The topic's records as a stream in the layout of ``flow_records``.
 
     Kafka needs Spark's Kafka connector on the class path. In a folder, each partition's records
-    must appear in offset order; repeats of earlier records do no harm.
+    must appear in offset order; repeats of earlier records do no harm. A folder knows no consumer
+    groups: whoever has a progress folder of their own gets the whole topic.
     """
     if consumer.kafka_servers:
         reader = spark.readStream.format(KAFKA_FORMAT).options(**kafka_consumer_options(consumer))
@@ -31,9 +30,9 @@ def open_topic(spark: SparkSession, consumer: ConsumerSettings, progress_folder:
         reader = reader.schema(SCHEMAS["flow_records"]).option("recursiveFileLookup", True)
         return reader.parquet(consumer.address).where(F.col("topic") == consumer.topic)
 
-    # What a group skips is settled when it first joins, so saved progress overrides the policy.
-    path = f"{progress_folder}/joined-{quote(consumer.group_id, safe='')}"
-    skipped = MergeTable(spark, path, "partition_id bigint, skipped_to bigint")
+    # What is skipped is settled once, at the first start, so saved progress overrides the policy.
+    schema = "partition_id bigint, skipped_to bigint"
+    skipped = MergeTable(spark, f"{progress_folder}/skipped", schema)
     if not skipped.exists() and consumer.reset == "latest":
         held = subscribed(spark.read).groupBy("partition_id")
         skipped.replace(held.agg(F.max("record_offset").alias("skipped_to")))

@@ -80,6 +80,15 @@ class StreamJob(ABC):
             replay.feed(query, before)
         return self.result()
 
+    def run_in_steps(self, stream: DataFrame, *replays: Replay) -> DataFrame:
+        """Release a slice of each replay, catch up and stop, and so on until none is left."""
+        while True:
+            for replay in replays:
+                replay.release()
+            result = self.run_available(stream)
+            if not any(replay.has_slice() for replay in replays):
+                return result
+
     def run_until_interrupted(self, replay: Replay) -> None:
         """Stop at the worst moment: when a micro-batch is stored but not yet recorded as done.
 

@@ -3,8 +3,14 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tallycast.cli import SESSION_SETTINGS
+from tests.awkward import write_awkward_tables, write_tables
+
 pytest.register_assert_rewrite("tests.compare")
 
+# Tiny tasks never repay the optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,8 +20,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         # No result may depend on the time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -37,15 +43,11 @@ def larger_sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, sample_dir):
-    from tests.awkward import write_awkward_tables
-
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), sample_dir)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, sample_dir):
-    from tests.awkward import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"), sample_dir)
 
 

@@ -20,22 +20,23 @@ def records_of(spark, *partitions):
 
 
 def test_frames_ignore_the_boundaries_of_records(spark):
-    cut = frames.cut(
-        records_of(
-            spark,
-            [numbers(1, 28)],
-            [numbers(1, 5), None, ";", numbers(6, 14), ""],
-            [numbers(1, 13), numbers(101, 114)],
-            ["1;NA;3"],
-            [None],
-        )
+    given = records_of(
+        spark,
+        [numbers(1, 28)],
+        [numbers(1, 5), None, ";", numbers(6, 14), ""],
+        [numbers(1, 13), numbers(101, 114)],
+        ["1;NA;3"],
+        [None],
+        [*map(str, range(27)), ";"],
     )
+    cut = frames.cut(given)
     flows = list(range(1, 13))
     assert tuples(frames.complete_frames(cut), "partition_id", "record_offset", *CONTENT) == [
         (0, 0, flows, 13, 14),
         (0, 0, list(range(15, 27)), 27, 28),
         (1, 3, flows, 13, 14),
         (2, 1, flows, 13, 101),
+        (5, 13, list(range(12)), 12, 13),
     ]
     assert tuples(frames.positions_after(cut)) == [
         (0, 0, 2, []),
@@ -43,7 +44,9 @@ def test_frames_ignore_the_boundaries_of_records(spark):
         (2, 1, 1, list(range(102, 115))),
         (3, 0, 0, [1, None, 3]),
         (4, 0, 0, []),
+        (5, 27, 1, list(range(14, 27))),
     ]
+    assert tuples(frames.final_positions(given)) == tuples(frames.positions_after(cut))
 
 
 @pytest.mark.parametrize("buffer", frames.BUFFERINGS)
