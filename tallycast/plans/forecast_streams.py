@@ -13,13 +13,17 @@ from tallycast.config import ConsumerSettings, ForecastConfig, Rollout
 from tallycast.functions import clock
 from tallycast.functions.numbers import FRAME_LENGTH, count_fields
 from tallycast.functions.text import decode_text
+from tallycast.operators import frames
+from tallycast.operators.records import distinct_records
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
+from tallycast.sinks.backfills import ForecastTable
 from tallycast.sinks.topic import header
 from tallycast.sources.replay import PAUSE, Replay
 from tallycast.sources.tables import read_table, read_topic
 from tallycast.streaming import monitors
 from tallycast.streaming.forecast import ForecastJob
+from tallycast.streaming.framing import positions_table
 from tallycast.streaming.job import running
 from tallycast.workspace import output_folder, scratch_folder
 
@@ -79,8 +83,7 @@ def traffic_forecast_stream_latest(
 ) -> DataFrame:
     """Join the topic under the reset policy 'latest', skipping what it holds at that moment."""
     replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(joined_at), out_dir)
-    while replay.has_slice(before=PAUSE):
-        replay.release()
+    replay.release_until_pause()
     forecasts = _job(spark, _config(data_dir, replay, out_dir, reset="latest")).run_replay(replay)
     return forecasts.select(*FRAME, "record_offset", "frame_time", "forecast")
 
@@ -100,6 +103,36 @@ def forecast_model_swap_stream(
     return _job(spark, config).run_replay(replay).select(*FRAME, "model_name", "forecast")
 
 
+def traffic_forecast_handover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    handed_over_at: datetime = datetime(2024, 3, 6),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Backfill the topic's past, then let the stream go on from the backfill's positions.
+
+    Every valid frame gets one forecast, and ``made_by`` says which of the two made it.
+    """
+    folder = output_folder(spark, out_dir, "handover")
+    replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(handed_over_at), out_dir)
+    backfill = ForecastTable(spark, f"{folder}/backfill")
+    positions = positions_table(spark, f"{folder}/backfill_positions")
+    if not positions.exists():
+        replay.release_until_pause()
+        past = distinct_records(replay.released())
+        network = inputs.live_network(spark, data_dir)
+        backfill.backfill(frames.complete_frames(frames.cut(past)), network.sequence)
+        positions.replace(frames.final_positions(past))
+
+    replay.release()
+    config = replace(_config(data_dir, replay, f"{folder}/stream"), start_from=positions.path)
+    streamed = _job(spark, config).run_replay(replay)
+    columns = (*FRAME, "frame_time", "forecast")
+    backfilled = backfill.forecasts().selectExpr(*columns, "'backfill' AS made_by")
+    return backfilled.unionByName(streamed.selectExpr(*columns, "'stream' AS made_by"))
+
+
 def traffic_forecast_live_topics(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

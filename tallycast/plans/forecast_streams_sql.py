@@ -31,6 +31,14 @@ FROM valid_frames"""
 FORECAST_MODEL_SWAP_STREAM = f"""{WITH_FRAMES}, {scored("forecasts", _FRAMES_BY_ROLLOUT)}
 SELECT partition_id, frame_no, model_name, forecast FROM forecasts"""
 
+TRAFFIC_FORECAST_HANDOVER = f"""{WITH_FORECASTS},
+starts AS (
+    SELECT partition_id, min(record_offset) AS start FROM records
+    WHERE logged_at >= '2024-03-06' GROUP BY partition_id)
+SELECT partition_id, frame_no, frame_time, forecast,
+    if(record_offset >= start, 'stream', 'backfill') AS made_by
+FROM forecasts LEFT JOIN starts USING (partition_id)"""
+
 LATEST_FORECAST_UPSERT = f"""{WITH_FORECASTS}
 SELECT sensor, partition_id, frame_no, frame_time, forecast FROM forecasts WHERE sensor IS NOT NULL
 QUALIFY row_number() OVER (

@@ -35,6 +35,12 @@ def touched(rows: DataFrame, bucket: Column) -> set[int]:
     return {row[0] for row in rows.select(bucket).distinct().collect()}
 
 
+def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows within a batch's range of a column. Parquet statistics skip the others."""
+    lowest, highest = (batch.agg(end(column)).scalar() for end in (F.min, F.max))
+    return stored.where(F.col(column).between(lowest, highest))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so removes from joins."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema)

@@ -77,8 +77,11 @@ class Replay:
         return cls(ranged.select(*records.columns, (PAUSE + from_pause).alias("slice")), keep_in)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.inbox)
+        return self._open(self.spark.readStream)
+
+    def released(self) -> DataFrame:
+        """The rows that have appeared so far, as a table."""
+        return self._open(self.spark.read)
 
     def has_slice(self, before: float = math.inf) -> bool:
         """Whether a slice with a number below ``before`` is still waiting."""
@@ -90,6 +93,10 @@ class Replay:
             number = self._slices.popleft()
             files.move(self.spark, f"{self._waiting}/slice={number}", f"{self.inbox}/{number}")
 
+    def release_until_pause(self) -> None:
+        while self.has_slice(before=PAUSE):
+            self.release()
+
     def feed(self, query: StreamingQuery, before: float = math.inf) -> None:
         """Release slices one by one, each once the query has dealt with all earlier ones."""
         query.processAllAvailable()
@@ -97,6 +104,9 @@ class Replay:
             self.release()
             query.processAllAvailable()
 
+    def _open(self, reader) -> DataFrame:
+        return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.inbox)
+
 
 def _slice_count(rows: DataFrame, at_least: int) -> int:
     return max(at_least, math.ceil(input_bytes(rows) / micro_batch_bytes(rows.sparkSession)))

@@ -9,7 +9,14 @@ from tallycast.functions import clock
 from tallycast.operators.records import RECORD, distinct_records
 from tallycast.operators.sequences import Order, max_before
 from tallycast.operators.spans import Spans
-from tallycast.sinks.tables import BatchLog, MergeTable, bucket_of, time_bucket, touched
+from tallycast.sinks.tables import (
+    BatchLog,
+    MergeTable,
+    bucket_of,
+    time_bucket,
+    touched,
+    within_range,
+)
 from tallycast.streaming.job import StreamJob
 
 
@@ -17,7 +24,7 @@ class LandingJob(StreamJob):
     """Lands each record once, as text.
 
     Copies of a record agree in ``logged_at``, so a micro-batch is compared only with the stored
-    records of its own days.
+    records of its own stretch of time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,7 +39,8 @@ class LandingJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.records.read(touched(batch, self.records.bucket), before=batch_id)
-        unseen = distinct_records(batch).join(landed, list(RECORD), "left_anti")
+        nearby = within_range(landed, batch, "logged_at")
+        unseen = distinct_records(batch).join(nearby, list(RECORD), "left_anti")
         self.records.write(unseen, batch_id)
 
     def result(self) -> DataFrame:

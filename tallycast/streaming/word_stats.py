@@ -12,7 +12,7 @@ from tallycast.functions.text import split_words
 from tallycast.operators import words
 from tallycast.operators.deliveries import DELIVERY, MESSAGE, SUBSCRIPTION, first_attempts
 from tallycast.operators.sketches import FrequentWords
-from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket
+from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket, within_range
 from tallycast.streaming.job import StreamJob
 from tallycast.workspace import cached
 
@@ -65,9 +65,7 @@ class OncePerMessageJob(StreamJob):
         return stream.select(*DELIVERY, "message")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Where ids rise with time, this bound lets Parquet statistics skip most of the ledger.
-        lowest_id = batch.agg(F.min("message_id")).scalar()
-        earlier = self.ledger.read(before=batch_id).where(F.col("message_id") >= lowest_id)
+        earlier = within_range(self.ledger.read(before=batch_id), batch, "message_id")
         counted = first_attempts(earlier, "message").withColumnsRenamed(
             {"attempt": "counted_attempt", "message": "counted_message"}
         )

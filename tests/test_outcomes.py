@@ -3,6 +3,7 @@ import statistics
 
 import pytest
 
+from tallycast.functions.numbers import frame_fields, parse_numbers
 from tallycast.operators import outcomes, readings
 from tests.rows import START_SECONDS, at, table, tuples
 
@@ -39,3 +40,10 @@ def test_windows_of_readings_cross_the_borders_of_blocks(spark):
     good = table(spark, schema, [("a", at(300 * slot), slot) for slot in slots])
     runs = [list(range(slot - 11, slot + 1)) for slot in sorted(slots)]
     assert tuples(readings.windows(good), "flows") == [(run,) for run in runs if slots >= set(run)]
+
+
+def test_a_window_sent_as_a_message_is_read_back_as_the_same_frame(spark):
+    schema = "sensor string, slot_end timestamp_ntz, flows array<int>"
+    sent = readings.as_messages(table(spark, schema, [("a", at(0.5), list(range(12)))]))
+    received = sent.select(*frame_fields(parse_numbers(sent.message)))
+    assert tuples(received) == [(list(range(12)), 0, START_SECONDS)]

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 
 from tallycast.plans import forecast_streams, forecast_streams_sql, word_streams, word_streams_sql
 from tallycast.sources import replay, tables
-from tallycast.sources.replay import PAUSE, Replay
+from tallycast.sources.replay import Replay
 from tallycast.streaming.word_stats import WordTotalsJob
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import topic_rows, tuples
 
 
 def released(playing: Replay) -> list[tuple]:
-    reader = playing.spark.read.schema(playing.schema).option("recursiveFileLookup", True)
-    return tuples(reader.parquet(playing.inbox), "partition_id", "record_offset")
+    return tuples(playing.released(), "partition_id", "record_offset")
 
 
 @pytest.fixture
@@ -35,8 +34,7 @@ def test_each_slice_holds_the_next_stretch_of_every_partition(log):
 
 def test_a_pause_falls_where_each_partition_wants_it(log):
     playing = Replay.with_pause(log, F.min(F.when(F.col("partition_id") == 0, 1)))
-    while playing.has_slice(before=PAUSE):
-        playing.release()
+    playing.release_until_pause()
     assert released(playing) == [(0, 0), (1, -(2**62)), (1, 2**62)]
 
 
