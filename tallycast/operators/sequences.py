@@ -63,10 +63,10 @@ def _scan(
         starts = scan_level(totals, enclosing[:-1], enclosing[-1:]).select(
             *group, *(F.col(name).alias(alias) for name, alias in carried.items())
         )
-        # The rows are already partitioned by block, so only the blocks' starts move for this join.
+        # The rows are already partitioned and sorted by block, so this join moves only the starts.
         return (
             level.withColumns(inside)
-            .join(starts.hint("shuffle_hash"), group)
+            .join(starts.hint("merge"), group)
             .withColumns({name: combine(name, alias) for name, alias in carried.items()})
             .drop(*carried.values())
         )

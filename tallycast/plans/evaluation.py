@@ -16,22 +16,35 @@ from tallycast.workspace import materialize
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each sensor's forecast errors against the counts that followed."""
+    """Give each sensor's mean, absolute, squared and relative forecast error.
+
+    It shows where the one model for all roads fits badly.
+    """
     return outcomes.accuracy(inputs.live_outcomes(spark, data_dir), ["sensor"])
 
 
 def calibration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each calibration rule whether it brings forecasts closer to the counts."""
+    """Set the errors before and after calibration side by side, for each of its rules.
+
+    The rules were tuned by hand, and one whose ``mae`` is above its ``raw_mae`` does harm.
+    """
     return outcomes.calibration_effect(inputs.live_outcomes(spark, data_dir))
 
 
 def fit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the calibration's two hand-tuned stretch factors to the observed counts."""
+    """Find the stretch factors that would have given the smallest squared errors.
+
+    There is a ``gain`` for the low and for the high side. If its ``rmse`` beats ``current_rmse``,
+    set it in the job's ``model.calibration``.
+    """
     return outcomes.fitted_gains(inputs.live_outcomes(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest every stored model, in both input layouts, in one pass over the same frames."""
+    """Give the errors that each stored model would have made, in each input layout.
+
+    All are scored in one pass over the same frames, so the rows can be compared before a rollout.
+    """
     networks = load_networks(read_table(spark, data_dir, "model_weights"))
     predictors = {
         (name, layout): network.predictor(layout)
@@ -54,19 +67,30 @@ def forecast_horizon_accuracy(spark: SparkSession, data_dir: str, *, steps: int
 
 
 def forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and worst-case forecast errors for each hour of the day."""
+    """Give the 50th, 90th and 99th percentile of the absolute error by hour of the day.
+
+    A daily mean hides that forecasts are hardest in the rush hours, when they matter most.
+    """
     return outcomes.hourly_error_percentiles(inputs.live_outcomes(spark, data_dir), [50, 90, 99])
 
 
 def forecast_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the counts that miss their forecast by far more than is usual for the sensor."""
+    """List the readings whose error is over three standard deviations from the recent ones.
+
+    Each sensor is judged by its own last six hours. A row suggests an incident on the road or a
+    fault in the sensor.
+    """
     needed = (*FRAME, *SLOT, "observed", "forecast", "error")
     stored = materialize(inputs.live_outcomes(spark, data_dir).select(*needed))
     return outcomes.anomalies(stored).drop("error")
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 90 percent band around each forecast of the test period, from earlier errors."""
+    """Give each forecast of the test period a range that should hold nine counts in ten.
+
+    The range comes from the 5th and 95th percentile of earlier errors under the same calibration
+    rule, as errors grow with the flow.
+    """
     needed = (*FRAME, "slot_end", "observed", "raw", "forecast", "error")
     stored = materialize(inputs.live_outcomes(spark, data_dir).select(*needed))
     banded = outcomes.with_bands(stored, inputs.TEST_PERIOD_START)
@@ -74,10 +98,17 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_sender_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the forecasts with the estimates that senders put into their frames."""
+    """Show per sensor how far the forecasts are from the estimates that it sends itself.
+
+    This check needs no readings, so it can warn at once. ``close_frames`` are within ten vehicles.
+    """
     return traffic.sender_parity(inputs.live_forecasts(spark, data_dir, "sensor"))
 
 
 def flow_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch per sensor and day whether flows leave the scaled range, and whether they drift."""
+    """Summarise each sensor's model inputs by the day, and their change from the day before.
+
+    The networks know flows from 0 to 197. Many frames outside that range, or a moving median, call
+    for a new scale or model.
+    """
     return traffic.range_drift(inputs.valid_frames(spark, data_dir, "sensor", "logged_at"))

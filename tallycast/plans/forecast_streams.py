@@ -35,9 +35,10 @@ def traffic_forecast_stream(
     report: Callable[[DataFrame], None] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the flows topic into calibrated forecasts, publish them, and return them.
+    """Run the forecast job over the flows topic, and return what it published.
 
-    Each is stored with its actual flow and time, which ``report`` is also given batch by batch.
+    Each forecast is stored with its message, the newest ``actual`` flow and its time, which
+    ``report`` is also given batch by batch.
     """
     replay = inputs.replay_flows(spark, data_dir, out_dir)
     forecasts = _job(spark, _config(data_dir, replay, out_dir), report=report).run_replay(replay)
@@ -47,7 +48,11 @@ def traffic_forecast_stream(
 def traffic_forecast_single_buffer(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast with one frame buffer for all partitions, and let a bad number fail its batch."""
+    """Run the forecast job with one buffer for all partitions, and drop spoiled seconds whole.
+
+    This is how a single consumer loop behaves. Frames may mix partitions, so it is right only while
+    every record holds whole frames.
+    """
     second = clock.epoch_seconds(F.col("logged_at"))
     replay = Replay.in_order_of(_flows(spark, data_dir), second, out_dir)
     config = replace(_config(data_dir, replay, out_dir), buffer="single", bad_number="skip_batch")
@@ -81,7 +86,11 @@ def traffic_forecast_stream_latest(
     joined_at: datetime = datetime(2024, 3, 4, 8),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Join the topic under the reset policy 'latest', skipping what it holds at that moment."""
+    """Run the forecast job as a newcomer that ignores what the topic held when it joined.
+
+    That is the reset policy 'latest'. Frames count from the first field read, even if a sender was
+    then in the middle of one.
+    """
     replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(joined_at), out_dir)
     replay.release_until_pause()
     forecasts = _job(spark, _config(data_dir, replay, out_dir, reset="latest")).run_replay(replay)
@@ -95,7 +104,11 @@ def forecast_model_swap_stream(
     rollout: Rollout = Rollout("deep", datetime(2024, 3, 5, 12)),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Roll a new model out at a set time, by a restart that keeps offsets and partial frames."""
+    """Restart the forecast job with a second model, which takes over at a set log time.
+
+    Offsets and partial frames survive the restart, so every frame is scored once, by the model in
+    its ``model_name``.
+    """
     replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(rollout.start), out_dir)
     config = _config(data_dir, replay, out_dir)
     _job(spark, config).run_replay(replay, before=PAUSE)
@@ -151,7 +164,10 @@ def traffic_forecast_live_topics(
 def latest_forecast_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table with each sensor's newest forecast up to date from the stream."""
+    """Maintain a table with one row per sensor: the forecast for its newest frame.
+
+    It answers what traffic is expected right now without a search through all forecasts.
+    """
     folder = output_folder(spark, out_dir, "latest-forecasts")
     job = monitors.LatestForecastJob(spark, folder, inputs.live_model(data_dir))
     return job.run_replay(inputs.replay_flows(spark, data_dir, out_dir))
@@ -160,7 +176,11 @@ def latest_forecast_upsert(
 def congestion_episodes_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Group the streamed forecasts above a sensor's capacity into episodes of congestion."""
+    """List the spells in which a sensor's forecasts exceeded its capacity.
+
+    One alert per spell is more useful than one per forecast. A spell ends after more than ten
+    minutes without such a forecast, and has their number and their ``peak``.
+    """
     folder = output_folder(spark, out_dir, "congestion")
     sensors = read_table(spark, data_dir, "sensors")
     job = monitors.CongestionJob(spark, folder, inputs.live_model(data_dir), sensors)
@@ -170,7 +190,11 @@ def congestion_episodes_stream(
 def forecast_outcomes_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Pair each streamed forecast with the count that its sensor reports for the next slot."""
+    """Join the stream of forecasts to the stream of readings that show what really happened.
+
+    A row has the ``observed`` count of the slot that was forecast, and the ``error``. It follows
+    later corrections of that count, and disappears if the count is withdrawn.
+    """
     records = inputs.replay_flows(spark, data_dir, out_dir)
     reports = inputs.replay_reports(spark, data_dir, out_dir and f"{out_dir}/reports")
     folder = output_folder(spark, out_dir, "outcomes")

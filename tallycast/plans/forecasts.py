@@ -22,9 +22,11 @@ from tallycast.workspace import output_folder
 def traffic_forecast(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Backfill calibrated forecasts into a table, quarantine invalid frames, and return the table.
+    """Fill a table with a forecast for every valid frame of the archive, and return it.
 
-    A rerun into the same folder replaces the earlier forecasts of the same frames.
+    ``raw`` is the network's estimate of the next five minutes and ``forecast`` its calibrated
+    value. Invalid frames are quarantined. A rerun into the same folder replaces the earlier
+    forecasts of the same frames.
     """
     network = inputs.live_network(spark, data_dir)
     table = ForecastTable(spark, output_folder(spark, out_dir, "forecasts"))
@@ -39,7 +41,11 @@ def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live network over each frame as a 12-step sequence, and unscale its last output."""
+    """Give the live network's output for each frame, before any calibration.
+
+    A frame's flows are scaled and fed in as one sequence. ``last_output`` is what the network says
+    after the twelfth, and ``raw`` is the same in vehicles.
+    """
     return inputs.live_forecasts(spark, data_dir).select(*FRAME, "last_output", "raw")
 
 
@@ -58,7 +64,11 @@ def calibrate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lstm_score_independent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a frame's flows as 12 one-step examples, beside the forecast for them as a sequence."""
+    """Forecast each frame as if its flows were 12 unrelated examples, and as a sequence.
+
+    A runtime that mistakes the time axis for the batch axis does the former, in which only the
+    newest flow matters. The two columns show how much that changes.
+    """
     network = inputs.live_network(spark, data_dir)
     in_sequence = scoring.forecast(inputs.valid_frames(spark, data_dir), network.sequence)
     frames = in_sequence.select(*FRAME, "flows", F.col("forecast").alias("sequence_forecast"))
@@ -73,14 +83,22 @@ def forecast_custom_predictor(
     predictor: scoring.Predictor = scoring.persistence,
     scale: float = SCALE,
 ) -> DataFrame:
-    """Scale, unscale and calibrate around the caller's predictor, by default the newest flow."""
+    """Forecast with the caller's own function in place of a stored network.
+
+    The function gets scaled flows, and its 12th output is unscaled and calibrated as usual. The
+    default one expects the newest flow to repeat.
+    """
     scored = scoring.forecast(inputs.valid_frames(spark, data_dir), predictor, scale)
     scaled = calibration.scale_flows(F.col("flows"), scale)
     return scored.select(*FRAME, scaled.alias("scaled"), "raw", "forecast")
 
 
 def forecast_model_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each frame with the model registered for its sensor, or else with the live one."""
+    """Forecast each frame with the model that the register names for its sensor.
+
+    This lets a model be tried on a few roads. Where the sensor or its model is unknown, the live
+    model is used, and ``model_name`` says which it was.
+    """
     networks = load_networks(read_table(spark, data_dir, "model_weights"))
     require_models(networks, [inputs.LIVE_MODEL])
     sensors = read_table(spark, data_dir, "sensors").where(F.col("model_name").isin(*networks))
@@ -94,7 +112,11 @@ def forecast_model_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_multi_step(spark: SparkSession, data_dir: str, *, steps: int = 6) -> DataFrame:
-    """Forecast half an hour ahead by feeding each forecast back as the newest flow."""
+    """Forecast several slots ahead of each frame, half an hour by default.
+
+    The network looks only one slot ahead, so each ``step`` takes the forecast before it as its
+    newest flow.
+    """
     network = inputs.live_network(spark, data_dir)
     ahead = scoring.forecast_ahead(inputs.valid_frames(spark, data_dir), network.sequence, steps)
     return ahead.select(*FRAME, "step", "forecast")
@@ -103,7 +125,11 @@ def forecast_multi_step(spark: SparkSession, data_dir: str, *, steps: int = 6) -
 def forecast_messages(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish each forecast as an unkeyed 14-field message, and read the topic back."""
+    """Publish every forecast to the output topic, without a key, and read the topic back.
+
+    A message is its frame with the forecast as the 13th field, so consumers can read it like any
+    frame. The result also shows each message's parts.
+    """
     folder = output_folder(spark, out_dir, "topics")
     sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FORECASTS_TOPIC), data_dir)
     sink.publish(_rendered_forecasts(spark, data_dir), batch_id=0, headers=FRAME)
@@ -130,7 +156,11 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise forecast traffic per road and hour for a dashboard."""
+    """Roll forecasts up by road and hour, with the number above their sensor's capacity.
+
+    This is small enough to feed a dashboard. Forecasts that cannot be placed count under the road
+    'unknown', so none is left out.
+    """
     forecasts = inputs.live_forecasts(spark, data_dir, "sensor", "logged_at")
     needed = forecasts.select(*FRAME, "sensor", "logged_at", "forecast")
     return traffic.hourly_by_road(needed, read_table(spark, data_dir, "sensors"))

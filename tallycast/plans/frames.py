@@ -16,7 +16,11 @@ _FULL_FRAME = (*FRAME, "record_offset", "sensor", "logged_at", *_CONTENT, "valid
 
 
 def frames_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each partition's numbers into frames of 14, across the boundaries of records."""
+    """Assemble each partition's numbers into frames of 14, wherever its records end.
+
+    These frames are what all forecasts start from. A frame takes its offset, sensor and log time
+    from the record that completed it, and is ``valid`` if all its numbers are finite.
+    """
     return inputs.all_frames(spark, data_dir, "sensor", "logged_at").select(*_FULL_FRAME)
 
 
@@ -33,20 +37,31 @@ def frames_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 def frames_per_sensor_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Assemble frames with a buffer per sensor, so that no sensor can shift another's frames."""
+    """Assemble frames on a stream from each sensor's own records.
+
+    When sensors share a partition and send a frame in parts, framing by partition mixes their
+    numbers. Here a sensor can only shift its own frames.
+    """
     assembled = _streamed_frames(spark, data_dir, out_dir, "sensor")
     return assembled.select(*RECORD, "pos", "sensor", "frame_no", *_CONTENT, "valid")
 
 
 def frames_pending(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Save each partition's position and partial frame, from which a later run can go on."""
+    """Store where framing stands at the end of each partition, with its unfinished frame.
+
+    A forecast job whose ``start_from`` names the folder goes on from exactly there.
+    """
     table = positions_table(spark, output_folder(spark, out_dir, "positions"))
     table.replace(frames.final_positions(inputs.flow_records(spark, data_dir)))
     return table.read()
 
 
 def frames_aligned(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Frame each record on its own, and quarantine those that are not whole, finite frames."""
+    """Take frames only from records that consist of whole, finite frames.
+
+    A faulty record then cannot shift any other, at the price of the frames that are sent in parts.
+    Other records with fields go to a quarantine table.
+    """
     records = inputs.flow_records(spark, data_dir, "sensor")
     folder = output_folder(spark, out_dir, "aligned-frames")
     store(alignment.records_of_broken_frames(records), f"{folder}/quarantine")
@@ -54,7 +69,11 @@ def frames_aligned(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def frames_resynced(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Realign each partition at its time fields, and quarantine the runs that are not frames."""
+    """Find frames by their time fields instead of by counting, which undoes any shift.
+
+    A time is far larger than any flow, so it marks the end of a frame. Runs between times that are
+    not 14 finite numbers go to a quarantine table.
+    """
     folder = output_folder(spark, out_dir, "resynced-frames")
     runs = alignment.runs_between_marks(inputs.flow_records(spark, data_dir, "sensor"))
     recovered, _ = store_apart(runs, folder, runs.reason.isNotNull())
@@ -62,7 +81,10 @@ def frames_resynced(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def frame_misalignment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the offsets at which framing was out of step, so that forecasts can be withdrawn."""
+    """List the ranges of offsets whose records began in the middle of a frame.
+
+    Forecasts made there come from jumbled numbers and should not be trusted.
+    """
     return alignment.misaligned_spans(inputs.flow_records(spark, data_dir))
 
 

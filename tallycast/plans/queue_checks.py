@@ -9,20 +9,34 @@ from tallycast.sources.tables import read_table
 
 
 def channel_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that reached some channel of their topic but not another."""
+    """List the messages that reached some channel of their topic but not another.
+
+    Every channel should get the whole topic, so each row is a hole in some app's counts.
+    """
     return deliveries.missing_messages(read_table(spark, data_dir, "queue_messages"))
 
 
 def queue_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each subscription's volume, redeliveries and undecodable bodies per minute."""
+    """Tally each subscription's deliveries per minute, and what was wrong with them.
+
+    Repeats and redeliveries inflate word counts, and empty or malformed bodies point to a faulty
+    publisher.
+    """
     return deliveries.delivery_health(read_table(spark, data_dir, "queue_messages"))
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show minute by minute how far each channel's consumer lags behind the publishers."""
+    """Track how many messages are waiting for each subscription at the end of every minute.
+
+    A backlog that keeps growing means that the consumer is too slow. A negative one means that its
+    clock and the broker's disagree.
+    """
     return deliveries.backlog(read_table(spark, data_dir, "queue_messages"))
 
 
 def queue_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of each subscription's delivery delays."""
+    """Give the 50th, 95th and 99th percentile of each subscription's delay, in microseconds.
+
+    They show how long a count by publication time has to wait for stragglers.
+    """
     return deliveries.delay_percentiles(read_table(spark, data_dir, "queue_messages"), [50, 95, 99])

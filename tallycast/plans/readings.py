@@ -16,7 +16,11 @@ from tallycast.workspace import materialize, output_folder, store
 
 
 def readings_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Merge late, repeated and corrected reports, load by load, into a table of readings."""
+    """Maintain a table with the current report for every sensor and slot, load by load.
+
+    Reports come late, twice, or as corrections, and the latest wins. A reading is ``good`` unless
+    it was withdrawn or is a fault code.
+    """
     job = ReadingsJob(spark, output_folder(spark, out_dir, "readings"))
     return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir, least_slices=3))
 
@@ -24,7 +28,10 @@ def readings_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def readings_to_messages(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish every unbroken hour of readings as a frame for the forecast job, keyed by sensor."""
+    """Publish every unbroken hour of readings as a frame, keyed by its sensor.
+
+    This gives the forecast job realistic input for any period that the archive covers.
+    """
     messages = readings.as_messages(readings.windows(inputs.good_readings(spark, data_dir)))
     folder = output_folder(spark, out_dir, "topics")
     sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FLOWS_TOPIC), data_dir)
@@ -36,7 +43,11 @@ def readings_to_messages(
 def forecast_from_readings_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a rolling forecast per sensor from single reports, revised as late ones come in."""
+    """Forecast from the reports themselves, for every reading that ends an unbroken hour.
+
+    Sensors then need not assemble frames. The stored forecasts follow late reports, corrections and
+    withdrawals.
+    """
     folder = output_folder(spark, out_dir, "rolling-forecasts")
     job = RollingForecastJob(spark, folder, inputs.live_model(data_dir))
     return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir))
@@ -48,12 +59,19 @@ def stuck_counters(spark: SparkSession, data_dir: str, *, least_readings: int =
 
 
 def fit_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the input scale from the data, per sensor and overall, to replace the fixed one."""
+    """Find the factors that would map each sensor's flows, and everyone's, onto 0 to 1.
+
+    ``above_fixed`` counts the readings that the fixed factor of 1/197 takes beyond 1.
+    """
     return readings.fitted_scales(inputs.good_readings(spark, data_dir))
 
 
 def time_of_day_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the test period by each sensor's usual flow at that hour of the day."""
+    """Forecast the test period by each sensor's earlier mean for the same hour of the day.
+
+    It needs no recent flows, so it can stand in while a sensor is silent. ``basis`` says if the
+    sensor's overall mean had to do, or if there was none.
+    """
     good = inputs.good_readings(spark, data_dir)
     earlier, later = readings.split_at(good, inputs.TEST_PERIOD_START)
     return baselines.apply_daily_profiles(later, baselines.fit_daily_profiles(earlier))
@@ -62,7 +80,10 @@ def time_of_day_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_linear_per_sensor(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store a linear 12-lag forecaster per sensor, and forecast the test period with it."""
+    """Fit and store a ridge regression per sensor, and forecast the test period with it.
+
+    It uses the same 12 flows as the LSTM at a fraction of the cost, and so sets the bar for it.
+    """
     earlier, later = _split_examples(spark, data_dir)
     folder = output_folder(spark, out_dir, "linear-models")
     return baselines.apply_ridge(later, store(baselines.fit_ridge(earlier), f"{folder}/models"))
@@ -71,7 +92,11 @@ def train_linear_per_sensor(
 def train_lstm(
     spark: SparkSession, data_dir: str, *, name: str = "trained", out_dir: str | None = None
 ) -> DataFrame:
-    """Train one LSTM for all sensors, store its weights, and forecast the test period."""
+    """Train one LSTM for all sensors, store its weights, and forecast the test period.
+
+    The forecasts come from the stored weights, which a forecast job can load. The network aims at
+    the counts themselves, so it is to be run without calibration.
+    """
     earlier, later = _split_examples(spark, data_dir)
     trained = training.train(earlier, training.new_network())
     folder = output_folder(spark, out_dir, "trained-lstm")
@@ -83,7 +108,11 @@ def train_lstm(
 def lstm_online_update_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep tuning the live model on arriving reports, and show how each new version fared."""
+    """Tune the live model on reports as they arrive, so that it keeps up with the traffic.
+
+    A row is a micro-batch's candidate ``version``, its error on held-out examples before and after
+    tuning, and whether it was ``published`` to the forecast job.
+    """
     job = TuningJob(spark, output_folder(spark, out_dir, "tuning"), inputs.live_model(data_dir))
     return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir))
 

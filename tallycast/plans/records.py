@@ -18,9 +18,10 @@ from tallycast.workspace import output_folder, store, store_apart
 
 
 def topic_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Subscribe to the flows topic and land each of its records once, as text.
+    """Copy the flows topic into a table of text, with one row per partition and offset.
 
-    The consumer stops whenever it has caught up, and resumes from its saved progress.
+    The table outlives the topic's retention and is free of replays. The consumer stops whenever it
+    has caught up, and resumes from its saved progress.
     """
     rows = read_table(spark, data_dir, "flow_records")
     replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")), out_dir)
@@ -30,7 +31,7 @@ def topic_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each record of the flows topic as text."""
+    """Show each record of the flows topic as text, with U+FFFD for malformed bytes."""
     return inputs.flow_records(spark, data_dir).select(*RECORD, "message")
 
 
@@ -45,16 +46,21 @@ def nonempty_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every non-empty field to a number, with null in the place of a bad one."""
+    """List every non-empty field with the number that it holds.
+
+    A field that holds none keeps its row, with a null ``number``, so that it cannot shift the
+    fields after it.
+    """
     return records.lenient_numbers(inputs.flow_records(spark, data_dir))
 
 
 def numbers_strict(
     spark: SparkSession, data_dir: str, *, stop_at_failure: bool = False, out_dir: str | None = None
 ) -> DataFrame:
-    """Convert fields to numbers so that a bad one fails its whole one-second batch.
+    """List the numbers of only those seconds in which every field is a number.
 
-    Failed batches are reported in a table. With ``stop_at_failure`` the first also ends the job.
+    This shows what is left when a bad field costs its whole batch. Failed batches are reported in a
+    table, and with ``stop_at_failure`` the first also ends the job.
     """
     rows = inputs.flow_records(spark, data_dir, "logged_at")
     batched = records.with_batch_start(rows, inputs.BATCH_SECONDS)
@@ -69,7 +75,11 @@ def numbers_strict(
 def flow_record_quarantine(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Sort the topic's records into an accepted and a quarantine table, and return the latter."""
+    """Sort the topic's records into an accepted and a quarantine table, and return the latter.
+
+    A record is refused if it has no payload, no fields, or a field that is not a finite number. Its
+    bytes are kept so that the sender's fault can be traced.
+    """
     folder = output_folder(spark, out_dir, "checked-records")
     rows = read_topic(spark, data_dir, inputs.FLOWS_TOPIC)
     _, refused = store_apart(records.inspect(rows.distinct()), folder, F.col("reason").isNotNull())
@@ -77,19 +87,30 @@ def flow_record_quarantine(
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per partition what restarts replayed or skipped and what senders sent twice."""
+    """Account for the offsets of every partition of every topic.
+
+    ``replayed`` rows and ``missing_offsets`` are the traces of consumers that restarted badly. A
+    payload that is ``resent`` at the next offset is the trace of a sender that retried.
+    """
     return records.offset_audit(read_table(spark, data_dir, "flow_records"))
 
 
 def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare batch lengths by peak load, partition skew and records lost to failed batches."""
+    """Work out what batches of 1, 5, 30 and 300 seconds would have held.
+
+    It helps to choose a batch length: longer batches are fewer, but have higher peaks and lose more
+    records when a bad number fails one.
+    """
     return records.load_profile(inputs.flow_records(spark, data_dir, "logged_at"), [1, 5, 30, 300])
 
 
 def sensor_silences_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Detect the times for which a sensor sent nothing for more than a quarter of an hour."""
+    """List the pauses of over 15 minutes in each sensor's records.
+
+    There are no forecasts for those times. ``heard_again`` is null while a sensor is still silent.
+    """
     rows = read_topic(spark, data_dir, inputs.FLOWS_TOPIC).select("sensor", "logged_at")
     replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")), out_dir)
     return SilenceJob(spark, output_folder(spark, out_dir, "silences")).run_replay(replay)

@@ -11,13 +11,14 @@ from tallycast.config import WordCountConfig
 from tallycast.functions import clock
 from tallycast.operators.deliveries import as_text
 from tallycast.plans import inputs
+from tallycast.sinks.tables import MergeTable
 from tallycast.sources.queue import QueueSource, Subscription
 from tallycast.sources.replay import Replay
 from tallycast.sources.spool import SpoolClient, write_spool
 from tallycast.sources.tables import read_table, stream_table
 from tallycast.streaming import apps, word_stats
 from tallycast.streaming.word_count import WordCountJob
-from tallycast.workspace import output_folder, scratch_folder, store
+from tallycast.workspace import output_folder, scratch_folder
 
 
 def word_count_stream(
@@ -28,9 +29,10 @@ def word_count_stream(
     timeout: float | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Count the words of posts in one-second batches, and write the counts as text lines.
+    """Run the word count over the stream of posts, second by second, into text files.
 
-    ``preview`` is given each batch's top ten. A run that ``timeout`` cuts short can be resumed.
+    A row is a second's ``batch_start``, a word and its count in that second alone. ``preview`` is
+    given each batch's top ten. A run that ``timeout`` cuts short can be resumed.
     """
     job = WordCountJob.from_file(spark, _word_count_config_file(spark, out_dir), preview=preview)
     return job.run_available(_delivery_stream(spark, data_dir), timeout)
@@ -52,18 +54,28 @@ def word_count_stream_restart(
 def word_count_all_apps(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Check every configured word-count app, report the refused ones and run all others."""
+    """Run a word count for every sound row of the app settings.
+
+    An app with a missing setting, a batch length below 1 or a channel that it would have to share
+    is refused first, with its reason in the table ``verdicts``. The result has the other apps'
+    counts by ``app_name``.
+    """
     folder = output_folder(spark, out_dir, "apps")
     checked = apps.check_apps(read_table(spark, data_dir, "app_settings"))
-    verdicts = store(checked, f"{folder}/verdicts")
-    configs = apps.configure_apps(verdicts, f"{folder}/output", folder_seconds=clock.HOUR)
+    verdicts = MergeTable(spark, f"{folder}/verdicts", checked.schema.toDDL())
+    verdicts.replace(checked)
+    configs = apps.configure_apps(verdicts.read(), f"{folder}/output", folder_seconds=clock.HOUR)
     return apps.run_apps(spark, configs, _delivery_stream(spark, data_dir))
 
 
 def word_totals_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge each micro-batch of posts into a table of running totals per word."""
+    """Maintain a table of how often each word has occurred in posts so far.
+
+    Per-batch counts forget the past. This table does not, and also says when each word was first
+    and last received.
+    """
     job = word_stats.WordTotalsJob(spark, output_folder(spark, out_dir, "word-totals"))
     return job.run_replay(_replay_posts(spark, data_dir, out_dir))
 
@@ -71,7 +83,11 @@ def word_totals_upsert(
 def word_count_once_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Count each message's words once per channel, however often the queue delivers it."""
+    """Total the words of each subscription without counting any redelivery.
+
+    A queue delivers at least once, which inflates plain counts. ``n`` is a word's occurrences and
+    ``messages`` the number of messages that hold it.
+    """
     job = word_stats.OncePerMessageJob(spark, output_folder(spark, out_dir, "once-per-message"))
     return job.run_available(_delivery_stream(spark, data_dir))
 
@@ -79,7 +95,11 @@ def word_count_once_stream(
 def word_count_event_time_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Count the words of posts by their minute of publication, keeping late deliveries apart."""
+    """Tally the words of posts by the minute in which they were published.
+
+    A slow consumer then does not move words into later batches. Those received two minutes or more
+    after their minute began are counted in ``late_n``, and their deliveries are stored.
+    """
     job = word_stats.EventTimeCountJob(spark, output_folder(spark, out_dir, "event-time-counts"))
     return job.run_available(inputs.only_posts(_delivery_stream(spark, data_dir)))
 
@@ -87,7 +107,11 @@ def word_count_event_time_stream(
 def top_words_sliding_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the twenty most frequent words of the last five minutes of posts, for every minute."""
+    """Rank the top twenty words of posts in five-minute windows that slide by a minute.
+
+    Overlapping windows give a steadier picture than single batches. A late delivery changes the
+    rankings of its five windows.
+    """
     job = word_stats.TopWordsJob(spark, output_folder(spark, out_dir, "top-words"))
     return job.run_available(inputs.only_posts(_delivery_stream(spark, data_dir)))
 
@@ -95,13 +119,21 @@ def top_words_sliding_stream(
 def frequent_words_approx_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Find the words that make up half a percent of all posts, with state of a fixed size."""
+    """Find the words that make up half a percent of all posts, with state of a fixed size.
+
+    It replaces exact totals where the vocabulary is too large to keep. An ``estimate`` is never too
+    high, and too low by at most a 2000th of the ``total``.
+    """
     job = word_stats.FrequentWordsJob(spark, output_folder(spark, out_dir, "frequent-words"))
     return job.run_replay(_replay_posts(spark, data_dir, out_dir))
 
 
 def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Consume all posts from a spool of the archive, and return what was stored."""
+    """Drain the posts from a spool of the archive, and return the deliveries as stored.
+
+    This exercises the queue source without a broker: parallel consumers store each delivery as text
+    and only then acknowledge it.
+    """
     brokers = max(spark.sparkContext.defaultParallelism // 2, 1)
     posts = inputs.only_posts(read_table(spark, data_dir, "queue_messages"))
     address = write_spool(posts, scratch_folder(spark), brokers)

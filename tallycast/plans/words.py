@@ -15,13 +15,20 @@ from tallycast.workspace import output_folder, store
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of all documents as one batch."""
+    """Tally how often each word occurs in the documents.
+
+    All texts form one batch, which makes this the plainest check of the word rules. A row is a word
+    and its count ``n``.
+    """
     documents = read_texts(spark, data_dir, "documents")
     return words.count_words(documents.selectExpr("text AS message"))
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every word of every delivery with its position, as the word count cuts them."""
+    """List the words of every delivery, each with its position from 0.
+
+    Use it to see why a count is what it is. Repeated deliveries are listed each time.
+    """
     deliveries = inputs.all_deliveries(spark, data_dir)
     return words.tokens(deliveries.select("message_id", *SUBSCRIPTION, "attempt", "message"))
 
@@ -33,9 +40,10 @@ def word_count_per_interval(
     batch_seconds: int = clock.MINUTE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill per-batch word counts for every subscription into a table, and return the table.
+    """Fill a table with every subscription's word counts per batch, and return the table.
 
-    A rerun into the same folder replaces the batches that its input covers and keeps the others.
+    This recovers what a live count would have written. A rerun into the same folder replaces the
+    batches that its input covers and keeps the others.
     """
     table = CountsTable(spark, output_folder(spark, out_dir, "interval-counts"), batch_seconds)
     table.backfill(inputs.all_deliveries(spark, data_dir))
@@ -43,7 +51,10 @@ def word_count_per_interval(
 
 
 def word_count_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten most frequent words of each one-second batch of posts."""
+    """Rank the top ten words in each second of posts.
+
+    It gives a quick look at a batch. Ties go by code point order, so the ranking is repeatable.
+    """
     posts = inputs.only_posts(inputs.all_deliveries(spark, data_dir))
     counts = words.count_words(words.with_batch_start(posts, inputs.BATCH_SECONDS), ["batch_start"])
     return words.preview(counts)
@@ -52,9 +63,10 @@ def word_count_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_text_sink(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the posts' per-batch counts as text, and tally the lines that the files then hold.
+    """Export the posts' counts per second as text, and tally the lines that the files hold.
 
-    A rerun into the same folder keeps the lines of other batches, and adds none for the same.
+    Words are not escaped, so one with a line feed makes several lines. A rerun into the same folder
+    keeps the lines of other batches, and adds none for the same.
     """
     lines = _written_lines(spark, data_dir, output_folder(spark, out_dir, "count-lines"))
     return lines.groupBy("line").count().withColumnRenamed("count", "copies")
@@ -63,7 +75,11 @@ def word_count_text_sink(
 def word_totals_from_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the word count's text output into totals per word, setting broken lines aside."""
+    """Export the posts' counts as text, then add the files' lines up again per word.
+
+    This is how a consumer of the text output gets totals. Lines that a line feed inside a word has
+    broken go to a quarantine table.
+    """
     folder = output_folder(spark, out_dir, "line-totals")
     lines = _written_lines(spark, data_dir, folder)
     store(words.broken_lines(lines), f"{folder}/quarantine")
@@ -71,7 +87,11 @@ def word_totals_from_files(
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each topic's ten fastest-rising words in every ten-minute interval."""
+    """Rank each topic's ten fastest-rising words in every ten minutes.
+
+    Frequent words always top a plain count, whereas ``lift`` against the ten minutes before shows
+    what people have just begun to say.
+    """
     deliveries = inputs.all_deliveries(spark, data_dir)
     counted = deliveries.where(deliveries.channel == inputs.COUNTER_CHANNEL)
     return words.trending(counted, interval_seconds=10 * clock.MINUTE, places=10)
@@ -80,7 +100,11 @@ def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_words_approx(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each subscription's vocabulary per hour and overall, from stored hourly sketches."""
+    """Gauge how many different words each subscription saw, by the hour and in all.
+
+    Exact distinct counts cannot be added up. The hourly sketches that this stores can, so any
+    longer period needs no second pass over the text.
+    """
     hourly = sketches.hourly_vocabulary(inputs.all_deliveries(spark, data_dir))
     folder = output_folder(spark, out_dir, "vocabulary")
     return sketches.vocabulary_sizes(store(hourly, f"{folder}/hourly_sketches"))

@@ -70,6 +70,13 @@ def test_results_survive_any_order_and_replays(spark, awkward_dir, folder, kind,
     assert_same_rows(job.result().toArrow(), run_sql(sql, awkward_dir))
 
 
+def test_a_job_leaves_the_callers_session_as_it_was(spark, sample_dir):
+    before = spark.conf.getAll
+    word_streams.word_count_once_stream(spark, sample_dir)
+    assert spark.conf.getAll == before
+    assert spark.streams.active == [] and not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_late_deliveries_go_to_a_side_output(spark, folder):
     job = word_stats.EventTimeCountJob(spark, folder)
     job.process(deliveries(spark, [(1, 1, -5, "a"), (2, 1, 119.9, "a"), (3, 1, 120, "a")]), 0)
