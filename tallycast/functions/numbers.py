@@ -36,18 +36,18 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < math.inf, F.lit(False))
 
 
-def all_finite(numbers: Column) -> Column:
-    """Whether a non-empty array holds finite numbers only.
+# The next two stay in generated code, unlike ``forall`` and ``exists``. Both rely on
+# ``array_contains`` giving null instead of false when the array holds a null.
+
 
-    Unlike ``forall``, this stays in generated code. It relies on ``array_contains`` giving null
-    instead of false when the array holds a null.
-    """
+def all_finite(numbers: Column) -> Column:
+    """Whether a non-empty array holds finite numbers only."""
     no_null_or_lowest = F.array_contains(numbers, -math.inf).eqNullSafe(False)
     return no_null_or_lowest & (F.array_max(numbers) < math.inf)
 
 
 def has_non_number(numbers: Column) -> Column:
-    return F.exists(numbers, lambda number: number.isNull())
+    return F.array_contains(F.array_remove(numbers, 0.0), 0.0).isNull()
 
 
 def frame_fields(numbers: Column) -> list[Column]:

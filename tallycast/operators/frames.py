@@ -153,6 +153,8 @@ def final_positions(records: DataFrame) -> DataFrame:
 
     An unfinished frame has at most 13 numbers, so it lies within the last 13 records with fields.
     """
+    # The join would infer this filter for one side only, and Spark would read the records twice.
+    records = records.where("partition_id IS NOT NULL")
     totals = records.groupBy("partition_id").agg(
         F.max("record_offset").alias("last_offset"), F.sum("fields").alias("total")
     )

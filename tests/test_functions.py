@@ -60,6 +60,8 @@ def test_only_finite_numbers_pass(spark):
     assert applied(spark, numbers.is_finite, "double", [-1e308, *odd]) == [True] + [False] * 4
     arrays = [[1.0, number] for number in (-1e308, *odd)]
     assert applied(spark, numbers.all_finite, "array<double>", arrays) == [True] + [False] * 4
+    arrays = [[0.0, None], [-0.0, None], [0.0, math.nan], []]
+    assert applied(spark, numbers.has_non_number, "array<double>", arrays) == [1, 1, 0, 0]
 
 
 def test_numbers_are_printed_with_the_fewest_digits(spark):
