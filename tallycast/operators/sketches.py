@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions import clock
-from tallycast.operators.words import add_up, tokens
+from tallycast.operators.counts import add_up
+from tallycast.operators.words import tokens
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions import clock
 from tallycast.functions.text import COUNT_LINE, split_words
+from tallycast.operators.counts import add_up
 from tallycast.operators.ranks import top_places
 
 
@@ -28,12 +29,6 @@ def with_batch_start(deliveries: DataFrame, batch_seconds: int) -> DataFrame:
     return deliveries.withColumn("batch_start", start)
 
 
-def add_up(partial_counts: DataFrame, *counts: str) -> DataFrame:
-    """Sum the given columns over the rows that agree in all the others."""
-    keys = [column for column in partial_counts.columns if column not in counts]
-    return partial_counts.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
-
-
 def most_frequent(counts: DataFrame, keys: Sequence[str], places: int) -> DataFrame:
     """The most frequent words of each group, with ties settled by code point order."""
     return top_places(counts, keys, [F.desc("n"), F.asc("word")], places)

@@ -20,7 +20,7 @@ from tallycast.plans.inputs import FRAME
 from tallycast.sinks.backfills import ForecastTable
 from tallycast.sinks.topic import header
 from tallycast.sources.replay import PAUSE, Replay
-from tallycast.sources.tables import read_table, read_topic
+from tallycast.sources.tables import read_table, read_topic, table_path
 from tallycast.streaming import monitors
 from tallycast.streaming.forecast import ForecastJob
 from tallycast.streaming.framing import positions_table
@@ -40,8 +40,8 @@ def traffic_forecast_stream(
     Each forecast is stored with its message, the newest ``actual`` flow and its time, which
     ``report`` is also given batch by batch.
     """
-    replay = inputs.replay_flows(spark, data_dir, out_dir)
-    forecasts = _job(spark, _config(data_dir, replay, out_dir), report=report).run_replay(replay)
+    job = _job(spark, _config(spark, data_dir, out_dir), report=report)
+    forecasts = job.run_replay(inputs.replay_flows(spark, data_dir, out_dir))
     return forecasts.select(*FRAME, "flows", "forecast", "actual", "frame_time", "message")
 
 
@@ -53,10 +53,9 @@ def traffic_forecast_single_buffer(
     This is how a single consumer loop behaves. Frames may mix partitions, so it is right only while
     every record holds whole frames.
     """
-    second = clock.epoch_seconds(F.col("logged_at"))
-    replay = Replay.in_order_of(_flows(spark, data_dir), second, out_dir)
-    config = replace(_config(data_dir, replay, out_dir), buffer="single", bad_number="skip_batch")
-    forecasts = _job(spark, config).run_replay(replay)
+    config = replace(_config(spark, data_dir, out_dir), buffer="single", bad_number="skip_batch")
+    job, second = _job(spark, config), clock.epoch_seconds(F.col("logged_at"))
+    forecasts = job.run_replay(Replay.in_order_of(_flows(spark, data_dir), second, out_dir))
     return forecasts.select("frame_no", "batch_start", "flows", "forecast", "frame_time")
 
 
@@ -70,9 +69,10 @@ def traffic_forecast_stream_restart(
     """
     in_mid_frame = count_fields(decode_text(F.col("payload"))) % FRAME_LENGTH != 0
     offset = F.col("record_offset")
-    resume_offset = F.coalesce(F.min(F.when(in_mid_frame, offset + 1)), F.ceil(F.avg(offset)))
+    after_first = F.try_add(F.min(F.when(in_mid_frame, offset)), F.lit(1))
+    resume_offset = F.coalesce(after_first, F.ceil(F.avg(offset)))
     replay = Replay.with_pause(_flows(spark, data_dir), resume_offset, out_dir)
-    config = _config(data_dir, replay, out_dir)
+    config = _config(spark, data_dir, out_dir)
     if replay.has_slice(before=PAUSE - 1):
         _job(spark, config).run_replay(replay, before=PAUSE - 1)
     _job(spark, config).run_until_interrupted(replay)
@@ -93,7 +93,7 @@ def traffic_forecast_stream_latest(
     """
     replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(joined_at), out_dir)
     replay.release_until_pause()
-    forecasts = _job(spark, _config(data_dir, replay, out_dir, reset="latest")).run_replay(replay)
+    forecasts = _job(spark, _config(spark, data_dir, out_dir, reset="latest")).run_replay(replay)
     return forecasts.select(*FRAME, "record_offset", "frame_time", "forecast")
 
 
@@ -110,7 +110,7 @@ def forecast_model_swap_stream(
     its ``model_name``.
     """
     replay = Replay.with_pause(_flows(spark, data_dir), _first_offset_from(rollout.start), out_dir)
-    config = _config(data_dir, replay, out_dir)
+    config = _config(spark, data_dir, out_dir)
     _job(spark, config).run_replay(replay, before=PAUSE)
     config = replace(config, model=replace(config.model, rollout=rollout))
     return _job(spark, config).run_replay(replay).select(*FRAME, "model_name", "forecast")
@@ -139,7 +139,7 @@ def traffic_forecast_handover(
         positions.replace(frames.final_positions(past))
 
     replay.release()
-    config = replace(_config(data_dir, replay, f"{folder}/stream"), start_from=positions.path)
+    config = replace(_config(spark, data_dir, f"{folder}/stream"), start_from=positions.path)
     streamed = _job(spark, config).run_replay(replay)
     columns = (*FRAME, "frame_time", "forecast")
     backfilled = backfill.forecasts().selectExpr(*columns, "'backfill' AS made_by")
@@ -154,7 +154,8 @@ def traffic_forecast_live_topics(
     Both topics are folders here. With ``kafka://`` addresses the same job runs between brokers.
     """
     replay = inputs.replay_flows(spark, data_dir, out_dir)
-    job = _job(spark, _config(data_dir, replay, out_dir))
+    config = _config(spark, data_dir, out_dir)
+    job = _job(spark, replace(config, consumer=replace(config.consumer, address=replay.inbox)))
     with running(job.start_live()) as query:
         replay.feed(query)
     identity = (header(name, "bigint") for name in FRAME)
@@ -211,14 +212,15 @@ def _first_offset_from(time: datetime) -> Column:
 
 
 def _config(
-    data_dir: str, replay: Replay, out_dir: str | None, reset: str = "earliest"
+    spark: SparkSession, data_dir: str, out_dir: str | None, reset: str = "earliest"
 ) -> ForecastConfig:
-    folder = output_folder(replay.spark, out_dir, "forecast-stream")
+    folder = output_folder(spark, out_dir, "forecast-stream")
+    log = table_path(data_dir, "flow_records")
     return ForecastConfig(
         app_name="traffic_forecast",
         batch_seconds=inputs.BATCH_SECONDS,
         output_folder=folder,
-        consumer=ConsumerSettings(replay.inbox, inputs.FLOWS_TOPIC, "forecasters", reset),
+        consumer=ConsumerSettings(log, inputs.FLOWS_TOPIC, "forecasters", reset),
         producer=inputs.reliable_producer(f"{folder}/topics", inputs.FORECASTS_TOPIC),
         model=inputs.live_model(data_dir),
     )

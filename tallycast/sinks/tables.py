@@ -6,7 +6,6 @@ Both kinds of table expect one writer at a time.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tallycast import files
 from tallycast.functions import clock
+from tallycast.operators.counts import add_up
 from tallycast.operators.skew import gather_for_write, lookup
-from tallycast.operators.words import add_up
 
 # Bucket numbers wrap around here, which bounds every list of buckets whatever the data holds.
 BUCKETS = 4096
@@ -103,12 +102,17 @@ class BatchLog(_FiledTable):
         draft.remove()
         return set(buckets)
 
-    def read(self, buckets: Collection[int] | None = None, before: float = math.inf) -> DataFrame:
-        """All rows, or those of some buckets, or those written before a micro-batch."""
-        parts = self._batches(buckets).items()
-        return self._read_folders(
-            [self._part(bucket, n) for bucket, batches in parts for n in batches if n < before]
-        )
+    def read(
+        self, buckets: Collection[int] | None = None, batches: Collection[int] | None = None
+    ) -> DataFrame:
+        """All rows, or only those of some buckets or of some micro-batches."""
+        parts = [
+            self._part(bucket, batch_id)
+            for bucket, written in self._batches(buckets).items()
+            for batch_id in written
+            if batches is None or batch_id in batches
+        ]
+        return self._read_folders(parts)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one micro-batch wrote to a table with a single bucket."""

@@ -70,10 +70,10 @@ class Replay:
         or null if all of the partition comes before it.
         """
         count = _slice_count(records, 1)
-        resume = F.coalesce(resume_offset, F.max("record_offset") + 1).alias("_resume")
-        earlier, later = _stretch("_first", "_resume", count), _stretch("_resume", "_last", count)
-        from_pause = F.when(F.expr("record_offset < _resume"), earlier - count).otherwise(later)
-        ranged = _with_offset_range(records, resume)
+        earlier = _stretch("_first", "coalesce(_resume, _last)", count) - count
+        later = _stretch("_resume", "_last", count)
+        from_pause = F.when(F.expr("record_offset >= _resume"), later).otherwise(earlier)
+        ranged = _with_offset_range(records, resume_offset.alias("_resume"))
         return cls(ranged.select(*records.columns, (PAUSE + from_pause).alias("slice")), keep_in)
 
     def stream(self) -> DataFrame:

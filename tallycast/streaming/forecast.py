@@ -74,7 +74,8 @@ class ForecastJob(FramingJob):
         config: ForecastConfig,
         report: Callable[[DataFrame], None] | None = None,
     ):
-        super().__init__(spark, config.output_folder, BUFFERINGS[config.buffer], config.start_from)
+        buffering, folder = BUFFERINGS[config.buffer], config.output_folder
+        super().__init__(spark, folder, buffering, config.start_from, config.batch_seconds)
         self.config, self.report = config, report
         self.forecaster = Forecaster(spark, config.model)
         self.sink = TopicSink(spark, config.producer, publisher=self.folder)
@@ -94,9 +95,14 @@ class ForecastJob(FramingJob):
         consumer = replace(self.config.consumer, address=replay.inbox)
         return open_topic(self.spark, consumer, self.folder)
 
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "topic": self.config.consumer.topic}
+
+    def offsets_reveal_repeats(self) -> bool:
+        return super().offsets_reveal_repeats() and self.config.bad_number != "skip_batch"
+
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        distinct = super().admit(batch, batch_id)
-        admitted = records.with_batch_start(distinct, self.config.batch_seconds)
+        admitted = super().admit(batch, batch_id)
         if self.config.bad_number == "skip_frame":
             return admitted
         self.failed_batches.write(records.failed_batches(admitted), batch_id)

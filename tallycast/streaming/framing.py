@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ConfigError
+from tallycast.functions.numbers import count_fields
 from tallycast.operators import frames
-from tallycast.operators.records import distinct_records
+from tallycast.operators.records import distinct_records, with_batch_start
 from tallycast.sinks.tables import BatchLog, MergeTable
 from tallycast.streaming.job import StreamJob
+from tallycast.streaming.records import RecordLog
 
 _ALWAYS_STORED = (
     "partition_id bigint, frame_no bigint, record_offset bigint, sensor string, frame_time double, "
@@ -43,9 +45,10 @@ class FramingJob(StreamJob):
         folder: str,
         buffering: frames.Buffering = frames.PER_PARTITION,
         start_from: str | None = None,
+        batch_seconds: int = 1,
     ):
         super().__init__(spark, folder)
-        self.buffering = buffering
+        self.buffering, self.batch_seconds = buffering, batch_seconds
         self.positions = positions_table(spark, f"{folder}/positions", buffering)
         self._inherited = positions_table(spark, start_from or self.positions.path, buffering)
         if start_from and not self._inherited.exists():
@@ -57,9 +60,21 @@ class FramingJob(StreamJob):
             section=F.expr("if(valid, 'valid', if(pending IS NULL, 'quarantine', 'unfinished'))"),
         )
 
+    def fixed_settings(self) -> dict:
+        return {"buffer": list(self.buffering.keys)}
+
+    def offsets_reveal_repeats(self) -> bool:
+        """Whether the buffers' last offsets cover all records read. If not, those are logged."""
+        return "partition_id" in self.buffering.keys
+
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records of a micro-batch that go into the buffers."""
-        return distinct_records(batch)
+        """The records of a micro-batch that go into the buffers, each with its ``batch_start``."""
+        if self.offsets_reveal_repeats():
+            admitted = distinct_records(batch)
+        else:
+            unseen = RecordLog(self.spark, f"{self.folder}/records").add_unseen(batch, batch_id)
+            admitted = unseen.withColumn("fields", count_fields(F.col("message")))
+        return with_batch_start(admitted, self.batch_seconds)
 
     def enrich(self, cut: DataFrame) -> DataFrame:
         """Add columns to the frames before they are stored."""

@@ -7,6 +7,7 @@ micro-batch into Parquet tables with the same operators that serve whole tables.
 
 from __future__ import annotations
 
+import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -34,6 +35,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def fixed_settings(self) -> dict:
+        """The settings that the stored state depends on, and that a restart must not change."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and project the stream, early enough for that to reach the source."""
         return stream
@@ -108,12 +113,16 @@ class StreamJob(ABC):
                 raise
 
     def _checkpoint(self) -> str:
-        """The checkpoint's path. A new one would number from 0, and all would look replayed."""
-        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_started"
+        """The checkpoint's path, once it is clear that this job can go on from its folder."""
+        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_job.json"
+        job = json.dumps({"job": type(self).__name__, **self.fixed_settings()})
         if not files.exists(self.spark, marker):
             files.make_folder(self.spark, checkpoint)
-            files.write_text(self.spark, marker, "")
+            files.write_text(self.spark, marker, job)
+        elif (owner := files.read_text(self.spark, marker)) != job:
+            raise ConfigError(f"{self.folder} belongs to {owner}: use a new output folder")
         elif not files.exists(self.spark, checkpoint):
+            # A new checkpoint would number micro-batches from 0, and they would look like replays.
             raise ConfigError(f"{checkpoint} is gone: restore it, or use a new output folder")
         return checkpoint
 

@@ -20,28 +20,36 @@ from tallycast.sinks.tables import (
 from tallycast.streaming.job import StreamJob
 
 
-class LandingJob(StreamJob):
-    """Lands each record once, as text.
+class RecordLog(BatchLog):
+    """A topic's records as text, each once, in whatever order they and their copies come."""
 
-    Copies of a record agree in ``logged_at``, so a micro-batch is compared only with the stored
-    records of its own stretch of time.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "partition_id bigint, record_offset bigint, logged_at timestamp_ntz, sensor string, "
+            "message string"
+        )
+        super().__init__(spark, path, schema, time_bucket("logged_at", clock.DAY))
+
+    def add_unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add the records that earlier micro-batches did not bring, and return them as stored.
+
+        Copies agree in ``logged_at``, so only the batch's own stretch of time is searched.
+        """
+        earlier = self.read(touched(batch, self.bucket), batches=range(batch_id))
+        nearby = within_range(earlier, batch, "logged_at")
+        unseen = distinct_records(batch).join(nearby, list(RECORD), "left_anti")
+        return self.read(self.write(unseen, batch_id), batches=[batch_id])
+
+
+class LandingJob(StreamJob):
+    """Lands each record once, as text."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = BatchLog(
-            spark,
-            f"{folder}/records",
-            "partition_id bigint, record_offset bigint, logged_at timestamp_ntz, sensor string, "
-            "message string",
-            time_bucket("logged_at", clock.DAY),
-        )
+        self.records = RecordLog(spark, f"{folder}/records")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.records.read(touched(batch, self.records.bucket), before=batch_id)
-        nearby = within_range(landed, batch, "logged_at")
-        unseen = distinct_records(batch).join(nearby, list(RECORD), "left_anti")
-        self.records.write(unseen, batch_id)
+        self.records.add_unseen(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.records.read()

@@ -67,6 +67,10 @@ class WordCountJob(StreamJob):
         ):
             yield source, query
 
+    def fixed_settings(self) -> dict:
+        names = ("topic", "channel", "batch_seconds", "batches_per_folder")
+        return {name: getattr(self.config, name) for name in names}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         deliveries = subscribe(stream, self.config.topic, self.config.channel)
         batched = words.with_batch_start(deliveries, self.config.batch_seconds)

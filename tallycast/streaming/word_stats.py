@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.functions import clock
 from tallycast.functions.text import split_words
 from tallycast.operators import words
+from tallycast.operators.counts import add_up
 from tallycast.operators.deliveries import DELIVERY, MESSAGE, SUBSCRIPTION, first_attempts
 from tallycast.operators.sketches import FrequentWords
 from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket, within_range
@@ -65,7 +66,7 @@ class OncePerMessageJob(StreamJob):
         return stream.select(*DELIVERY, "message")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = within_range(self.ledger.read(before=batch_id), batch, "message_id")
+        earlier = within_range(self.ledger.read(batches=range(batch_id)), batch, "message_id")
         counted = first_attempts(earlier, "message").withColumnsRenamed(
             {"attempt": "counted_attempt", "message": "counted_message"}
         )
@@ -88,7 +89,7 @@ class OncePerMessageJob(StreamJob):
             "stack(2, words, sign, 0, array_distinct(words), 0, sign) AS (words, n, messages)",
         )
         entries = lists.withColumn("word", F.explode("words")).drop("words")
-        return words.add_up(entries, "n", "messages")
+        return add_up(entries, "n", "messages")
 
     def result(self) -> DataFrame:
         return self.changes.read_sums("n", "messages").where("n > 0")
@@ -157,7 +158,7 @@ class TopWordsJob(StreamJob):
         hours = {(hour - earlier) % BUCKETS for hour in counted for earlier in reach}
         needed = {(hour + later) % BUCKETS for hour in hours for later in reach}
         windowed = words.in_windows(self.minute_counts.read(needed), clock.MINUTE, self.minutes)
-        counts = words.add_up(windowed.where(self.top.bucket.isin(*hours)), "n")
+        counts = add_up(windowed.where(self.top.bucket.isin(*hours)), "n")
         ranked = words.most_frequent(counts, ["window_start"], self.places)
         self.top.replace(ranked, batch_id, hours)
 

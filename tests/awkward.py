@@ -122,7 +122,7 @@ def _payloads(dice: random.Random, frame_time: float) -> list[bytes | None]:
 
 def _flow_records(dice: random.Random) -> list[dict]:
     rows = [("flows", 9, offset, EVENING, None, b";") for offset in (3, 4)]
-    rows.append(("flows", 8, 0, ODD_TIMES[0], "north", b"1;NA;3"))
+    rows.append(("flows", 8, 2**63 - 1, ODD_TIMES[0], "north", b"1;NA;3"))
     shifts = {30: b"1;2;3", 37: b";".join([b"4"] * 11), 85: b"5"}
     for topic, partition, offset, strides in [
         ("flows", 0, 2**40 - 50, [1, 1, 2]),

@@ -1,6 +1,7 @@
 """Both live jobs from configuration file to output, with a stand-in for the Kafka connector."""
 
 import json
+import re
 import sys
 from datetime import UTC
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast import cli
+from tallycast.plans.catalog import PLANS
 from tallycast.sources.spool import write_spool
 from tallycast.sources.tables import table_path
 from tests.rows import START, deliveries, numbers
@@ -146,8 +148,13 @@ def test_a_missing_or_empty_configuration_ends_with_an_error(tmp_path, command,
     assert "is empty" in capsys.readouterr().err
 
 
+def test_every_archive_job_is_documented():
+    listing = (EXAMPLES.parent / "JOBS.md").read_text()
+    assert re.findall(r"(?m)^- `(\w+)`", listing) == list(PLANS)
+
+
 def test_archive_jobs_can_be_listed_and_run(spark, sample_dir, folder, capsys):
     assert cli.main(["list"]) == 0
-    assert "fit_scale: Derive the input scale" in capsys.readouterr().out
+    assert "fit_scale: Find the factors that would map" in capsys.readouterr().out
     assert cli.main(["run", "fit_scale", "--data", sample_dir, "--out", f"{folder}/scales"]) == 0
     assert spark.read.parquet(f"{folder}/scales").count() > 0

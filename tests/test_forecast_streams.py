@@ -76,6 +76,13 @@ def test_a_bad_number_can_cost_its_batch_or_stop_the_job(spark, config):
     assert tuples(job.failed_batches.read()) == [(at(1), 1, 0, 0, "NA")]
 
 
+def test_a_repeat_does_not_bring_back_a_record_of_a_failed_batch(spark, config):
+    job, good = ForecastJob(spark, replace(config, bad_number="skip_batch")), numbers(1, 14)
+    job.process(topic_rows(spark, [(0, 0, 0, None, good), (1, 0, 0, None, "NA")]), 0)
+    job.process(topic_rows(spark, [(0, 0, 0, None, good), (0, 1, 5, None, good)]), 1)
+    assert tuples(job.result(), "record_offset", "frame_no") == [(1, 0)]
+
+
 def test_the_model_is_loaded_before_any_record_is_read(spark, config):
     with pytest.raises(ModelError, match="no model 'absent'"):
         ForecastJob(spark, replace(config, model=replace(config.model, name="absent")))

@@ -69,9 +69,8 @@ def test_a_stream_gives_the_frames_of_a_plain_loop_however_it_is_cut(spark, fold
                 frame = (seen[-14:-2], *seen[-2:], None not in seen[-14:])
                 expected.append((offset, pos, len(seen) // 14 - 1, *frame))
 
-    replayed = [] if buffer == "single" else log[:120]
-    for batch_id, rows in enumerate([log[:100] * 2, [], log[100:120], replayed + log[120:]]):
-        batch = records.with_batch_start(topic_rows(spark, rows), 1)
+    for batch_id, rows in enumerate([log[:100] * 2, [], log[100:120], log]):
+        batch = topic_rows(spark, rows)
         job = FramingJob(spark, folder, frames.BUFFERINGS[buffer])
         job.process(batch, batch_id)
         job.process(batch, batch_id)

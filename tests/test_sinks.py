@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tallycast.models.scoring import persistence
 from tallycast.operators import frames
+from tallycast.operators.counts import add_up
 from tallycast.operators.records import distinct_records
-from tallycast.operators.words import add_up
 from tallycast.plans.inputs import reliable_producer
 from tallycast.sinks import text
 from tallycast.sinks.backfills import CountsTable, ForecastTable
@@ -29,7 +29,7 @@ def test_a_log_holds_each_micro_batch_once(spark, folder):
     for _ in range(2):
         assert log.write(table(spark, SCHEMA, [(2, 5)]), 1) == {2}
     assert tuples(log.read({2, 3})) == [(2, 2), (2, 5)]
-    assert tuples(log.read(before=1)) == [(1, 1), (2, 2)]
+    assert tuples(log.read(batches=[0])) == [(1, 1), (2, 2)]
     assert tuples(log.read_sums("n")) == [(1, 1), (2, 7)]
 
 

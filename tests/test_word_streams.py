@@ -45,6 +45,8 @@ def test_the_recovery_drill_repeats_a_micro_batch(spark, sample_dir, folder, mon
     lines = read_lines(spark, f"{folder}/lines").collect()
     assert Counter(row.line for row in lines) == Counter(expected)
 
+    with pytest.raises(ConfigError, match="belongs to .*WordCountJob"):
+        word_streams.word_totals_upsert(spark, sample_dir, out_dir=folder)
     Path(folder, "checkpoint").rename(Path(folder, "mislaid"))
     with pytest.raises(ConfigError, match="checkpoint is gone"):
         word_streams.word_count_stream(spark, sample_dir, out_dir=folder)
