@@ -55,10 +55,17 @@ def whole_frames(records: DataFrame) -> DataFrame:
 
 
 def records_of_broken_frames(records: DataFrame) -> DataFrame:
-    """The records with fields that ``whole_frames`` leaves out, each with the ``reason``."""
-    # A filter would parse the message again for each use of its numbers. The lambda shares them.
-    reason = F.transform(F.array(parse_numbers(F.col("message"))), _flaw)[0]
-    return records.withColumn("reason", reason).where("reason IS NOT NULL")
+    """The records with fields that ``whole_frames`` leaves out, each once and with the ``reason``.
+
+    The records may still be repeated, so that only the few refused ones are shuffled.
+    """
+    flaw = _flaw(F.col("numbers"))
+    return (
+        records.withColumn("numbers", parse_numbers(F.col("message")))
+        .withColumn("reason", F.explode(F.when(flaw.isNotNull(), F.array(flaw))))
+        .drop("numbers")
+        .distinct()
+    )
 
 
 def runs_between_marks(records: DataFrame) -> DataFrame:

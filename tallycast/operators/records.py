@@ -33,13 +33,18 @@ class BadNumberError(ValueError):
     """A field was not a number, and the job was told to stop at such a field."""
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """One topic's rows with each ``payload`` replaced by its text, ``message``."""
+    return rows.withColumn("message", decode_text(F.col("payload"))).drop("topic", "payload")
+
+
 def distinct_records(rows: DataFrame) -> DataFrame:
     """Each record once, with its payload as text and its number of non-empty ``fields``.
 
     Copies collapse before the shuffle. The count is an aggregate so that it is taken once however
     many steps read the records, and not at all if none needs it.
     """
-    decoded = rows.withColumn("message", decode_text(F.col("payload"))).drop("topic", "payload")
+    decoded = as_text(rows)
     fields = F.max(count_fields(F.col("message")))
     return decoded.groupBy(*decoded.columns).agg(fields.alias("fields"))
 
@@ -77,11 +82,15 @@ def with_batch_start(records: DataFrame, batch_seconds: int) -> DataFrame:
 
 
 def failed_batches(records: DataFrame) -> DataFrame:
-    """One row per ``batch_start`` that holds a non-number, naming the first one and its record."""
-    spoiled = records.where(has_non_number(parse_numbers(F.col("message"))))
+    """One row per ``batch_start`` that holds a non-number, naming the first one and its record.
+
+    Repeated records do no harm here.
+    """
+    message = F.col("message")
+    of_spoiled_records = F.when(has_non_number(parse_numbers(message)), split_fields(message))
     return (
-        lenient_numbers(spoiled)
-        .where("number IS NULL")
+        records.select("*", F.posexplode(of_spoiled_records).alias("pos", "field"))
+        .where(F.col("field").try_cast("double").isNull())
         .groupBy("batch_start")
         .agg(F.min(F.struct(*RECORD, "pos", "field")).alias("first"))
         .select("batch_start", "first.*")

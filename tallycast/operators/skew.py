@@ -13,7 +13,6 @@ SALTS = 16
 # Input up to this size makes so few tasks and blocks that they need no bundling of their own.
 MODEST_INPUT_BYTES = 1 << 30
 _FEW_FOLDERS = 16
-_LEAST_BYTES_PER_TASK = 256 << 10
 _TYPICAL_ROW_GROUP_BYTES = 128 << 20
 
 
@@ -61,18 +60,20 @@ def lookup(
     return joined.drop("_salt", *renamed.values())
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores if they come from a few small files, and else leave them.
+def spread(rows: DataFrame, like: DataFrame | None = None, light_work: bool = False) -> DataFrame:
+    """Deal the rows of a Parquet scan out to all cores if they lie in a few small files.
 
-    A Parquet row group is read by one task, so such files would leave most cores idle. For a
-    stream, pass the same files as a table in ``like``.
+    A row group is read by one task, so such files would leave most cores idle. Dealing by row
+    index is repeatable without the sort that dealing in turn needs. For a stream, pass the same
+    files as a table in ``like``. For ``light_work`` the files must be larger to repay the shuffle.
     """
     table = rows if like is None else like
     size = input_bytes(table)
-    wanted = min(table.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    if size >= wanted * _TYPICAL_ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > wanted:
-        return rows
-    return rows.repartition(wanted)
+    least_per_task = 4 << 20 if light_work else 256 << 10
+    wanted = min(table.sparkSession.sparkContext.defaultParallelism, size // least_per_task)
+    if size < wanted * _TYPICAL_ROW_GROUP_BYTES and 0 < 2 * len(table.inputFiles()) <= wanted:
+        return rows.repartition(wanted, "_metadata.row_index")
+    return rows
 
 
 def gather_for_write(rows: DataFrame, folder_column: str, folders: int = 0) -> DataFrame:

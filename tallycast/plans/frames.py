@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import alignment, frames
-from tallycast.operators.records import RECORD
+from tallycast.operators.records import RECORD, as_text, distinct_records
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
 from tallycast.streaming.framing import FramingJob, positions_table
@@ -62,10 +62,10 @@ def frames_aligned(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     A faulty record then cannot shift any other, at the price of the frames that are sent in parts.
     Other records with fields go to a quarantine table.
     """
-    records = inputs.flow_records(spark, data_dir, "sensor")
+    rows = inputs.flow_rows(spark, data_dir, "sensor")
     folder = output_folder(spark, out_dir, "aligned-frames")
-    store(alignment.records_of_broken_frames(records), f"{folder}/quarantine")
-    return alignment.whole_frames(records)
+    store(alignment.records_of_broken_frames(as_text(rows)), f"{folder}/quarantine")
+    return alignment.whole_frames(distinct_records(rows))
 
 
 def frames_resynced(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

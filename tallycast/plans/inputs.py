@@ -14,8 +14,9 @@ from tallycast.models.network import Network
 from tallycast.models.weights import load_network
 from tallycast.operators import deliveries, frames, outcomes, readings
 from tallycast.operators.records import RECORD, distinct_records
+from tallycast.operators.skew import spread
 from tallycast.sources.replay import Replay
-from tallycast.sources.tables import read_table, read_texts, read_topic, table_path
+from tallycast.sources.tables import read_table, read_topic, table_path
 
 POSTS_TOPIC, COUNTER_CHANNEL = "posts", "counter"
 FLOWS_TOPIC, FORECASTS_TOPIC = "flows", "forecasts"
@@ -28,17 +29,21 @@ FRAME = ("partition_id", "frame_no")
 
 
 def all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.as_text(read_texts(spark, data_dir, "queue_messages"))
+    return deliveries.as_text(spread(read_table(spark, data_dir, "queue_messages")))
 
 
 def only_posts(rows: DataFrame) -> DataFrame:
     return deliveries.subscribe(rows, POSTS_TOPIC, COUNTER_CHANNEL)
 
 
+def flow_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of the flows topic, repeats included, with the other columns asked for."""
+    rows = spread(read_topic(spark, data_dir, FLOWS_TOPIC), light_work=True)
+    return rows.select(*RECORD, *columns, "payload")
+
+
 def flow_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each record of the flows topic once, with its text and the other columns asked for."""
-    rows = read_topic(spark, data_dir, FLOWS_TOPIC)
-    return distinct_records(rows.select(*RECORD, *columns, "payload"))
+    return distinct_records(flow_rows(spark, data_dir, *columns))
 
 
 def all_frames(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -69,7 +74,7 @@ def live_forecasts(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def good_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = read_table(spark, data_dir, "sensor_readings")
+    reports = spread(read_table(spark, data_dir, "sensor_readings"), light_work=True)
     return readings.good_readings(readings.current_readings(reports))
 
 

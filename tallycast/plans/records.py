@@ -62,14 +62,14 @@ def numbers_strict(
     This shows what is left when a bad field costs its whole batch. Failed batches are reported in a
     table, and with ``stop_at_failure`` the first also ends the job.
     """
-    rows = inputs.flow_records(spark, data_dir, "logged_at")
+    rows = inputs.flow_rows(spark, data_dir, "logged_at")
     batched = records.with_batch_start(rows, inputs.BATCH_SECONDS)
     folder = output_folder(spark, out_dir, "strict-numbers")
-    failed = store(records.failed_batches(batched), f"{folder}/failed_batches")
+    failed = store(records.failed_batches(records.as_text(batched)), f"{folder}/failed_batches")
     if stop_at_failure:
         records.stop_at_failure(failed)
-    numbers = records.lenient_numbers(records.without_batches(batched, failed))
-    return numbers.select(*RECORD, "pos", "batch_start", "number")
+    passed = records.without_batches(records.distinct_records(batched), failed)
+    return records.lenient_numbers(passed).select(*RECORD, "pos", "batch_start", "number")
 
 
 def flow_record_quarantine(
@@ -81,7 +81,7 @@ def flow_record_quarantine(
     bytes are kept so that the sender's fault can be traced.
     """
     folder = output_folder(spark, out_dir, "checked-records")
-    rows = read_topic(spark, data_dir, inputs.FLOWS_TOPIC)
+    rows = inputs.flow_rows(spark, data_dir, "logged_at", "sensor")
     _, refused = store_apart(records.inspect(rows.distinct()), folder, F.col("reason").isNotNull())
     return refused.select(*RECORD, "sensor", "reason", "field_count", "bad_count", "first_bad_pos")
 

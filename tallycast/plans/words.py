@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.functions import clock
 from tallycast.operators import sketches, words
 from tallycast.operators.deliveries import SUBSCRIPTION
+from tallycast.operators.skew import spread
 from tallycast.plans import inputs
 from tallycast.sinks.backfills import CountsTable
 from tallycast.sinks.text import read_lines
-from tallycast.sources.tables import read_texts
+from tallycast.sources.tables import read_table
 from tallycast.workspace import output_folder, store
 
 
@@ -20,7 +21,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     All texts form one batch, which makes this the plainest check of the word rules. A row is a word
     and its count ``n``.
     """
-    documents = read_texts(spark, data_dir, "documents")
+    documents = spread(read_table(spark, data_dir, "documents"))
     return words.count_words(documents.selectExpr("text AS message"))
 
 

@@ -48,11 +48,6 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return read_table(spark, data_dir, "flow_records").where(F.col("topic") == topic)
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process, spread over all cores if its files are too few."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream, oldest file first and without copying them.
 

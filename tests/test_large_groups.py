@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.operators import ranks, skew
 from tallycast.operators.sequences import Order, max_before, sum_before
 from tallycast.operators.spans import Spans
+from tallycast.workspace import store
 from tests.rows import executed_plan, table, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -101,6 +102,15 @@ def test_an_unsalted_lookup_into_an_aggregate_can_still_be_split(spark, settings
     assert "skew=true" in executed_plan(totals)
 
 
+def test_only_a_table_of_few_files_is_dealt_out(spark, folder):
+    rows = spark.range(200_000).selectExpr("xxhash64(id) AS value")
+    for files in (1, 16):
+        stored = store(rows.repartition(files), f"{folder}/{files}")
+        dealt = skew.spread(stored)
+        assert (dealt is stored) == (files > 1 or spark.sparkContext.defaultParallelism == 1)
+        assert dealt.distinct().count() == 200_000
+
+
 def test_top_places_are_limited_before_the_shuffle(spark):
     rows = spark.range(1000).selectExpr("id % 2 AS key", "id")
     top = ranks.top_places(rows, ["key"], [F.desc("id")], 2)
