@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def word_count_stream(
     data_dir: str,
     *,
     preview: Callable[[DataFrame], None] | None = None,
-    timeout: float | None = None,
+    timeout: float = math.inf,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run the word count over the stream of posts, second by second, into text files.
@@ -35,7 +36,7 @@ def word_count_stream(
     given each batch's top ten. A run that ``timeout`` cuts short can be resumed.
     """
     job = WordCountJob.from_file(spark, _word_count_config_file(spark, out_dir), preview=preview)
-    return job.run_available(_delivery_stream(spark, data_dir), timeout)
+    return job.run_replay(_replay_posts(spark, data_dir, out_dir), timeout=timeout)
 
 
 def word_count_stream_restart(
@@ -65,7 +66,7 @@ def word_count_all_apps(
     verdicts = MergeTable(spark, f"{folder}/verdicts", checked.schema.toDDL())
     verdicts.replace(checked)
     configs = apps.configure_apps(verdicts.read(), f"{folder}/output", folder_seconds=clock.HOUR)
-    return apps.run_apps(spark, configs, _delivery_stream(spark, data_dir))
+    return apps.run_apps(spark, configs, _as_received(_deliveries(spark, data_dir), out_dir))
 
 
 def word_totals_upsert(
@@ -89,7 +90,7 @@ def word_count_once_stream(
     ``messages`` the number of messages that hold it.
     """
     job = word_stats.OncePerMessageJob(spark, output_folder(spark, out_dir, "once-per-message"))
-    return job.run_available(_delivery_stream(spark, data_dir))
+    return job.run_replay(_as_received(_deliveries(spark, data_dir), out_dir))
 
 
 def word_count_event_time_stream(
@@ -101,7 +102,9 @@ def word_count_event_time_stream(
     after their minute began are counted in ``late_n``, and their deliveries are stored.
     """
     job = word_stats.EventTimeCountJob(spark, output_folder(spark, out_dir, "event-time-counts"))
-    return job.run_available(inputs.only_posts(_delivery_stream(spark, data_dir)))
+    # The job only appends, so it gains nothing from order and can take the files as they lie.
+    deliveries = as_text(stream_table(spark, data_dir, "queue_messages"))
+    return job.run_available(inputs.only_posts(deliveries))
 
 
 def top_words_sliding_stream(
@@ -113,7 +116,7 @@ def top_words_sliding_stream(
     rankings of its five windows.
     """
     job = word_stats.TopWordsJob(spark, output_folder(spark, out_dir, "top-words"))
-    return job.run_available(inputs.only_posts(_delivery_stream(spark, data_dir)))
+    return job.run_replay(_replay_posts(spark, data_dir, out_dir))
 
 
 def frequent_words_approx_stream(
@@ -155,10 +158,13 @@ def _word_count_config_file(spark: SparkSession, out_dir: str | None) -> str:
     return config.save(spark, f"{scratch_folder(spark)}/word_count.json")
 
 
-def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_text(stream_table(spark, data_dir, "queue_messages"))
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_text(read_table(spark, data_dir, "queue_messages"))
+
+
+def _as_received(deliveries: DataFrame, keep_in: str | None) -> Replay:
+    return Replay.in_order_of(deliveries, clock.epoch_micros(F.col("received_at")), keep_in)
 
 
 def _replay_posts(spark: SparkSession, data_dir: str, keep_in: str | None) -> Replay:
-    posts = as_text(inputs.only_posts(read_table(spark, data_dir, "queue_messages")))
-    return Replay.in_order_of(posts, clock.epoch_micros(F.col("received_at")), keep_in)
+    return _as_received(inputs.only_posts(_deliveries(spark, data_dir)), keep_in)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import deque
 from typing import Self
 
@@ -97,12 +98,20 @@ class Replay:
         while self.has_slice(before=PAUSE):
             self.release()
 
-    def feed(self, query: StreamingQuery, before: float = math.inf) -> None:
-        """Release slices one by one, each once the query has dealt with all earlier ones."""
-        query.processAllAvailable()
-        while self.has_slice(before):
+    def feed(
+        self, *queries: StreamingQuery, before: float = math.inf, seconds: float = math.inf
+    ) -> None:
+        """Release slices one by one, each once the queries have dealt with all earlier ones.
+
+        This ends at the slice numbered ``before``, or at the first border after ``seconds``.
+        """
+        deadline = time.monotonic() + seconds
+        while True:
+            for query in queries:
+                query.processAllAvailable()
+            if not self.has_slice(before) or time.monotonic() > deadline:
+                return
             self.release()
-            query.processAllAvailable()
 
     def _open(self, reader) -> DataFrame:
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.inbox)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallycast.config import ConfigError, WordCountConfig
 from tallycast.sinks.tables import no_rows
+from tallycast.sources.replay import Replay
 from tallycast.streaming.job import running
 from tallycast.streaming.word_count import WordCountJob
 
@@ -66,17 +67,15 @@ def _relative_folder(app: Row) -> str:
     """A folder of the app's own inside its output folder, which no setting can lead out of."""
     own = f"{app.app_name[:64]}-{hashlib.sha256(app.app_name.encode()).hexdigest()[:8]}"
     parts = [*filter(None, app.output_folder.split("/")), own]
-    return "/".join(re.sub(r"^[._]|[^\w.-]", "-", part, flags=re.ASCII) for part in parts)
+    return "/".join(re.sub(r"^[._]|[^\w.-]", "-", part[:99], flags=re.ASCII) for part in parts)
 
 
-def run_apps(
-    spark: SparkSession, configs: Sequence[WordCountConfig], deliveries: DataFrame
-) -> DataFrame:
-    """Let all apps process what the stream holds now, and return their counts by ``app_name``."""
+def run_apps(spark: SparkSession, configs: Sequence[WordCountConfig], replay: Replay) -> DataFrame:
+    """Play deliveries to all apps at once, and return their counts by ``app_name``."""
     jobs = [WordCountJob(spark, config) for config in configs]
     with ExitStack() as stack:
-        started = (job.start(deliveries, availableNow=True) for job in jobs)
-        for query in [stack.enter_context(running(query)) for query in started]:
-            query.awaitTermination()
+        # Without a trigger interval, the apps that are done would poll at the others' expense.
+        started = (job.start(replay.stream(), processingTime="200 milliseconds") for job in jobs)
+        replay.feed(*(stack.enter_context(running(query)) for query in started))
     counts = (job.result().withColumn("app_name", F.lit(job.config.app_name)) for job in jobs)
     return reduce(DataFrame.unionByName, counts, no_rows(spark, StructType.fromDDL(_COUNTS)))

@@ -79,10 +79,12 @@ class StreamJob(ABC):
     def open_replay(self, replay: Replay) -> DataFrame:
         return replay.stream()
 
-    def run_replay(self, replay: Replay, before: float = math.inf) -> DataFrame:
-        """Process a replay's slices, up to the one numbered ``before``, and return the result."""
+    def run_replay(
+        self, replay: Replay, before: float = math.inf, timeout: float = math.inf
+    ) -> DataFrame:
+        """Process a replay's slices and return the result. See ``Replay.feed`` for the limits."""
         with running(self.start(self.open_replay(replay))) as query:
-            replay.feed(query, before)
+            replay.feed(query, before=before, seconds=timeout)
         return self.result()
 
     def run_in_steps(self, stream: DataFrame, *replays: Replay) -> DataFrame:

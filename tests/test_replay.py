@@ -54,6 +54,12 @@ def test_a_replayed_job_can_be_resumed_and_rerun(spark, sample_dir, folder, monk
         assert_same_rows(totals.toArrow(), expected)
 
 
+def test_a_run_that_is_out_of_time_can_be_finished_later(spark, sample_dir, folder):
+    assert word_streams.word_count_stream(spark, sample_dir, timeout=0, out_dir=folder).isEmpty()
+    counts = word_streams.word_count_stream(spark, sample_dir, out_dir=folder)
+    assert_same_rows(counts.toArrow(), run_sql(word_streams_sql.WORD_COUNT_STREAM, sample_dir))
+
+
 def test_a_larger_archive_is_replayed_in_more_slices(spark, sample_dir, folder, monkeypatch):
     size = Path(tables.table_path(sample_dir, "flow_records")).stat().st_size
     monkeypatch.setattr(replay, "micro_batch_bytes", lambda _: size * 0.6)
@@ -67,6 +73,7 @@ def test_a_table_of_several_files_is_streamed_file_by_file(spark, sample_dir, fo
     deliveries = tables.read_table(spark, sample_dir, "queue_messages")
     deliveries.repartition(3).write.parquet(tables.table_path(folder, "queue_messages"))
     monkeypatch.setattr(tables, "micro_batch_bytes", lambda _: 1)
-    counts = word_streams.word_count_stream(spark, folder, out_dir=f"{folder}/job")
-    assert_same_rows(counts.toArrow(), run_sql(word_streams_sql.WORD_COUNT_STREAM, sample_dir))
+    counts = word_streams.word_count_event_time_stream(spark, folder, out_dir=f"{folder}/job")
+    expected = run_sql(word_streams_sql.WORD_COUNT_EVENT_TIME_STREAM, sample_dir)
+    assert_same_rows(counts.toArrow(), expected)
     assert len(list(Path(folder).glob("job/checkpoint/commits/[0-9]"))) == 3
