@@ -86,7 +86,8 @@ def cut(
     order = buffering.order(records)
     if positions is not None:
         records = buffering.resume(records, _leftovers(positions, buffering))
-    pieces = _pieces(sum_before(records, order, before="fields"))
+    # Without the records that hold nothing, a frame has at most one piece per field.
+    pieces = _pieces(sum_before(records.where("fields > 0"), order, before="fields"))
 
     in_frame = Window.partitionBy("frame_no", *buffering.keys).orderBy(*order.by)
     so_far = F.collect_list("numbers").over(in_frame.rowsBetween(Window.unboundedPreceding, 0))
@@ -136,7 +137,7 @@ def complete_frames(cut_rows: DataFrame) -> DataFrame:
 
 
 def positions_after(cut_rows: DataFrame, buffering: Buffering = PER_PARTITION) -> DataFrame:
-    """Where each buffer stands after a cut, with the numbers of its unfinished frame."""
+    """Each buffer's last offset with fields, its count of frames and its unfinished frame."""
     return (
         cut_rows.groupBy(*buffering.keys)
         .agg(
@@ -149,7 +150,7 @@ def positions_after(cut_rows: DataFrame, buffering: Buffering = PER_PARTITION) -
 
 
 def final_positions(records: DataFrame) -> DataFrame:
-    """The positions after cutting each partition, without assembling its frames.
+    """The position at the very end of each partition, found without assembling its frames.
 
     An unfinished frame has at most 13 numbers, so it lies within the last 13 records with fields.
     """

@@ -52,10 +52,10 @@ def distinct_records(rows: DataFrame) -> DataFrame:
 def offset_order(records: DataFrame, *keys: Column) -> Order:
     """Sequences in offset order, in blocks of 4096 offsets.
 
-    For large input the blocks' summaries are themselves cut into blocks.
+    For large input the blocks' summaries are themselves cut into blocks, of a million each.
     """
-    levels = [1] if has_modest_input(records) else [2, 1]
-    blocks = [F.shiftright("record_offset", level * BLOCK_BITS) for level in levels]
+    levels = [BLOCK_BITS] if has_modest_input(records) else [BLOCK_BITS + 20, BLOCK_BITS]
+    blocks = [F.shiftright("record_offset", bits) for bits in levels]
     return Order(keys, blocks, ["record_offset"])
 
 

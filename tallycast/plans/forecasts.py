@@ -131,7 +131,7 @@ def forecast_messages(
     frame. The result also shows each message's parts.
     """
     folder = output_folder(spark, out_dir, "topics")
-    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FORECASTS_TOPIC), data_dir)
+    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FORECASTS_TOPIC), str(data_dir))
     sink.publish(_rendered_forecasts(spark, data_dir), batch_id=0, headers=FRAME)
     message = F.col("value")
     return sink.published().select(

@@ -34,7 +34,7 @@ def readings_to_messages(
     """
     messages = readings.as_messages(readings.windows(inputs.good_readings(spark, data_dir)))
     folder = output_folder(spark, out_dir, "topics")
-    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FLOWS_TOPIC), data_dir)
+    sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FLOWS_TOPIC), str(data_dir))
     sink.publish(messages, batch_id=0, key="sensor", headers=["slot_end"])
     published = sink.published().select("key", header("slot_end", "timestamp_ntz"), "value")
     return published.toDF(*SLOT, "message")

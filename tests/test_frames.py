@@ -38,7 +38,7 @@ def test_frames_ignore_the_boundaries_of_records(spark):
         (2, 1, flows, 13, 101),
         (5, 13, list(range(12)), 12, 13),
     ]
-    assert tuples(frames.positions_after(cut)) == [
+    assert tuples(frames.final_positions(given)) == [
         (0, 0, 2, []),
         (1, 4, 1, []),
         (2, 1, 1, list(range(102, 115))),
@@ -46,7 +46,20 @@ def test_frames_ignore_the_boundaries_of_records(spark):
         (4, 0, 0, []),
         (5, 27, 1, list(range(14, 27))),
     ]
-    assert tuples(frames.final_positions(given)) == tuples(frames.positions_after(cut))
+    assert tuples(frames.positions_after(cut)) == [
+        (0, 0, 2, []),
+        (1, 3, 1, []),
+        (2, 1, 1, list(range(102, 115))),
+        (3, 0, 0, [1, None, 3]),
+        (5, 26, 1, list(range(14, 27))),
+    ]
+
+
+def test_a_flood_of_empty_records_inside_a_frame_does_not_pile_up(spark):
+    half = f"if(id IN (0, 299999), binary('{numbers(1, 7)}'), NULL) AS payload"
+    rows = spark.range(300_000).selectExpr("0L AS partition_id", "id AS record_offset", half)
+    cut = frames.cut(records.distinct_records(rows))
+    assert tuples(cut, "record_offset", "frame_time") == [(299_999, 7)]
 
 
 @pytest.mark.parametrize("buffer", frames.BUFFERINGS)
