@@ -75,5 +75,7 @@ class TopicSink:
 
     def published(self) -> DataFrame:
         """All publishers' records in a topic that is kept in a folder."""
+        if self.producer.kafka_servers:
+            raise ValueError("a Kafka topic is read through Spark's Kafka source, not this sink")
         files.make_folder(self.spark, self._folder)
         return self.spark.read.schema(_RECORD).parquet(self._folder, recursiveFileLookup=True)
