@@ -1,6 +1,8 @@
 """Ready-made jobs over a folder of archived tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write something also take
-``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules
-state the same results in DuckDB's SQL, and the tests compare the two.
+``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Backfills and streams
+can be run into the same folder again; the other jobs refuse to overwrite their earlier tables.
+
+The ``*_sql`` modules state the same results in DuckDB's SQL, and the tests compare the two.
 """

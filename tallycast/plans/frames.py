@@ -76,7 +76,7 @@ def frames_resynced(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """
     folder = output_folder(spark, out_dir, "resynced-frames")
     runs = alignment.runs_between_marks(inputs.flow_records(spark, data_dir, "sensor"))
-    recovered, _ = store_apart(runs, folder, runs.reason.isNotNull())
+    recovered, _ = store_apart(runs, f"{folder}/runs", runs.reason.isNotNull())
     return alignment.recovered_frames(recovered)
 
 

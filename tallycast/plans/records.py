@@ -82,7 +82,8 @@ def flow_record_quarantine(
     """
     folder = output_folder(spark, out_dir, "checked-records")
     rows = inputs.flow_rows(spark, data_dir, "logged_at", "sensor")
-    _, refused = store_apart(records.inspect(rows.distinct()), folder, F.col("reason").isNotNull())
+    inspected = records.inspect(rows.distinct())
+    _, refused = store_apart(inspected, f"{folder}/records", F.col("reason").isNotNull())
     return refused.select(*RECORD, "sensor", "reason", "field_count", "bad_count", "first_bad_pos")
 
 
