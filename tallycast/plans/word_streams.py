@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast import files
 from tallycast.config import WordCountConfig
 from tallycast.functions import clock
 from tallycast.operators.deliveries import as_text
@@ -137,11 +138,14 @@ def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     This exercises the queue source without a broker: parallel consumers store each delivery as text
     and only then acknowledge it.
     """
-    brokers = max(spark.sparkContext.defaultParallelism // 2, 1)
-    posts = inputs.only_posts(read_table(spark, data_dir, "queue_messages"))
-    address = write_spool(posts, scratch_folder(spark), brokers)
+    spool = f"{out_dir or scratch_folder(spark)}/spool"
+    if not files.exists(spark, f"{spool}/_SUCCESS"):
+        posts = inputs.only_posts(read_table(spark, data_dir, "queue_messages"))
+        write_spool(posts, spool, brokers=max(spark.sparkContext.defaultParallelism // 2, 1))
+    address = files.to_uri(spark, spool)
     subscription = Subscription(SpoolClient(), address, inputs.POSTS_TOPIC, inputs.COUNTER_CHANNEL)
-    with QueueSource(spark, subscription, output_folder(spark, out_dir, "received")) as source:
+    folder = output_folder(spark, out_dir, "queue")
+    with QueueSource(spark, subscription, f"{folder}/received") as source:
         source.wait_until_empty()
     return source.stored().select("message_id", "attempt", "received_at", "message")
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
+from tallycast.plans import word_streams
 from tallycast.sources.queue import QueueError, QueueSource, Subscription
 from tallycast.sources.spool import SpoolClient, write_spool
 from tallycast.sources.tables import SCHEMAS
@@ -100,6 +101,11 @@ def test_repeated_starts_and_stops_do_no_harm(spark, archive, tmp_path):
         source.wait_until_empty()
 
 
+def test_draining_an_archive_again_adds_nothing(spark, sample_dir, folder):
+    first = word_streams.queue_source(spark, sample_dir, out_dir=folder).count()
+    assert word_streams.queue_source(spark, sample_dir, out_dir=folder).count() == first > 0
+
+
 def test_lasting_failures_end_the_wait(spark, folder):
     subscription = Subscription(SpoolClient(), f"file://{folder}/absent", TOPIC, "counter")
     with QueueSource(spark, subscription, folder) as source:
