@@ -56,12 +56,14 @@ class FrequentWords:
         return largest.unionByName(total, allowMissingColumns=True)
 
     def report(self, summary: DataFrame, share: float) -> DataFrame:
-        """Every word that may make up the given share of all words."""
+        """Every word that may make up the given share of all words, and none below half of it."""
+        if share * self.counters < 2:
+            raise ValueError(f"a share of {share} needs {2 / share:.0f} counters or more")
         total = summary.where("word IS NULL").agg(F.sum("n")).scalar()
         words = self._estimates(summary).select(
             "word", F.col("n").alias("estimate"), total.alias("total")
         )
-        return words.where(F.col("estimate") + 1 > F.col("total") * (share - 1 / self.counters))
+        return words.where(F.col("estimate") >= F.col("total") * share / 2)
 
     def _estimates(self, summary: DataFrame) -> DataFrame:
         words = summary.where("word IS NOT NULL")

@@ -29,10 +29,14 @@ class Spans:
         return F.rint(F.col("first") / self.block_width)
 
     def from_points(self, rows: DataFrame, point: Column) -> DataFrame:
-        """Collapse points into cells narrower than the gap, ahead of any shuffle."""
+        """Collapse points into cells narrower than the gap, ahead of any shuffle.
+
+        No cell crosses the border of a block, or a later point inside it would hide from
+        ``stitch`` which span is the next block's first.
+        """
         cell = F.rint(F.col("first") / (0.9 * self.gap)).alias("_cell")
         points = rows.withColumn("first", point).withColumn("last", F.col("first"))
-        return self._combine(points, [cell])
+        return self._combine(points, [cell, self.block().alias("_block")])
 
     def merge(self, spans: DataFrame) -> DataFrame:
         return self._merge_within(spans.withColumn("_group", self.block()))
