@@ -16,7 +16,7 @@ from tallycast.plans import inputs
 from tallycast.sinks.tables import MergeTable
 from tallycast.sources.queue import QueueSource, Subscription
 from tallycast.sources.replay import Replay
-from tallycast.sources.spool import SpoolClient, write_spool
+from tallycast.sources.spool import SpoolClient, not_yet_spooled, write_spool
 from tallycast.sources.tables import read_table, stream_table
 from tallycast.streaming import apps, word_stats
 from tallycast.streaming.word_count import WordCountJob
@@ -136,13 +136,12 @@ def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     """Drain the posts from a spool of the archive, and return the deliveries as stored.
 
     This exercises the queue source without a broker: parallel consumers store each delivery as text
-    and only then acknowledge it.
+    and only then acknowledge it. A rerun takes in what the archive has gained.
     """
     spool = f"{out_dir or scratch_folder(spark)}/spool"
-    if not files.exists(spark, f"{spool}/_SUCCESS"):
-        posts = inputs.only_posts(read_table(spark, data_dir, "queue_messages"))
-        write_spool(posts, spool, brokers=max(spark.sparkContext.defaultParallelism // 2, 1))
-    address = files.to_uri(spark, spool)
+    posts = inputs.only_posts(read_table(spark, data_dir, "queue_messages"))
+    brokers = max(spark.sparkContext.defaultParallelism // 2, 1)
+    address = write_spool(not_yet_spooled(posts, spool), spool, brokers)
     subscription = Subscription(SpoolClient(), address, inputs.POSTS_TOPIC, inputs.COUNTER_CHANNEL)
     folder = output_folder(spark, out_dir, "queue")
     with QueueSource(spark, subscription, f"{folder}/received") as source:

@@ -98,7 +98,8 @@ class QueueSource:
     """Moves a channel's deliveries into a folder, as text, at every tick of the wall clock.
 
     Brokers are looked up again at each tick. A consumer that fails is logged, listed in
-    ``errors`` and replaced at the next tick, when its broker delivers again what it left.
+    ``errors`` and replaced at the next tick, when its broker delivers again what it left. A lookup
+    that finds no broker is such an error too, and not an empty channel.
     """
 
     def __init__(
@@ -186,10 +187,12 @@ class QueueSource:
         """Run one task per consumer. Tell whether all ran dry, and what went wrong."""
         subscription = self.subscription
         brokers = subscription.client.lookup(subscription.lookup_address, subscription.topic)
+        if not brokers:
+            return False, [f"{subscription.lookup_address} knows no broker with this topic"]
         folder = files.to_uri(self.spark, self.folder)
         consume = partial(_consume, subscription, list(brokers), folder, self.tick_seconds)
         count = len(brokers) * subscription.consumers_per_broker
-        tasks = self.spark.range(count, numPartitions=max(count, 1))
+        tasks = self.spark.range(count, numPartitions=count)
         reports = tasks.mapInArrow(consume, "emptied boolean, error string").collect()
         return all(row.emptied for row in reports), [row.error for row in reports if row.error]
 

@@ -22,9 +22,20 @@ def write_spool(deliveries: DataFrame, folder: str, brokers: int, parcel_rows: i
     shared_out = deliveries.withColumn("broker", F.pmod(F.hash("message_id"), F.lit(brokers)))
     writer = gather_for_write(shared_out, "broker").write.option("maxRecordsPerFile", parcel_rows)
     writer.mode("append").partitionBy("broker", "topic", "channel").parquet(folder)
+    for broker in range(brokers):
+        files.make_folder(deliveries.sparkSession, f"{folder}/broker={broker}")
     return files.to_uri(deliveries.sparkSession, folder)
 
 
+def not_yet_spooled(deliveries: DataFrame, folder: str) -> DataFrame:
+    """The deliveries that a spool has never held. Repeated rows count one by one."""
+    spark = deliveries.sparkSession
+    if not files.exists(spark, folder):
+        return deliveries
+    spooled = spark.read.schema(deliveries.schema).parquet(folder, pathGlobFilter="*.parquet")
+    return deliveries.exceptAll(spooled.select(*deliveries.columns))
+
+
 def _entries(system: fs.FileSystem, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(folder, recursive=recursive))
 
