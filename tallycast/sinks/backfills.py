@@ -10,7 +10,7 @@ from tallycast.models.scoring import Predictor, forecast
 from tallycast.operators import words
 from tallycast.operators.deliveries import SUBSCRIPTION
 from tallycast.sinks.tables import MergeTable, bucket_of, time_bucket
-from tallycast.sinks.text import write_lines
+from tallycast.sinks.text import empty_stretches, write_lines
 from tallycast.workspace import materialize
 
 
@@ -21,17 +21,21 @@ class CountsTable(MergeTable):
         schema = "topic string, channel string, batch_start timestamp_ntz, word string, n bigint"
         by_hour = time_bucket("batch_start", clock.HOUR)
         super().__init__(spark, f"{path}/every_{batch_seconds}s", schema, by_hour)
-        self.batch_seconds = batch_seconds
+        self.batch_seconds, self._covered = batch_seconds, None
 
     def backfill(self, deliveries: DataFrame) -> None:
         """Replace the batches in which there are deliveries, and keep all others."""
         batch = [*SUBSCRIPTION, "batch_start"]
         batched = words.with_batch_start(deliveries, self.batch_seconds)
-        self.upsert(words.count_words(batched, batch), batched.select(*batch).distinct())
+        self._covered = batched.select(*batch).distinct()
+        self.upsert(words.count_words(batched, batch), self._covered)
 
     def export_lines(self, folder: str) -> None:
         """Bring a folder of ``(word,count)`` lines up to date with the last backfill."""
-        write_lines(self.read(self.last_rewritten()), folder, clock.HOUR)
+        counts = self.read(self.last_rewritten())
+        if self._covered is not None:
+            empty_stretches(self._covered, counts, folder, clock.HOUR)
+        write_lines(counts, folder, clock.HOUR)
 
 
 class ForecastTable(MergeTable):

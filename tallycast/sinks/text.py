@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast import files
 from tallycast.functions import clock
 from tallycast.functions.text import count_line
 from tallycast.operators.skew import gather_for_write
@@ -29,6 +30,16 @@ def write_lines(counts: DataFrame, folder: str, folder_seconds: int) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder, lineSep="\n")
 
 
+def empty_stretches(batches: DataFrame, counts: DataFrame, folder: str, folder_seconds: int) -> None:
+    """Leave no earlier lines in those stretches of the batches that now have no counts."""
+    spark, number = batches.sparkSession, stretch(folder_seconds)
+    if written := files.numbered(spark, folder, "stretch"):
+        wordless = batches.where(number.isin(written)).select(number).subtract(counts.select(number))
+        no_lines = spark.range(0).select(F.lit("").alias("line"))
+        for (emptied,) in wordless.collect():
+            no_lines.write.mode("overwrite").text(f"{folder}/stretch={emptied}")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of the text files below a folder, cut at line feeds only."""
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("line")
