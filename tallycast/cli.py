@@ -6,6 +6,8 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from functools import partial
+from itertools import islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_ROWS_SHOWN = 50
+_ROWS_PER_TABLE = 1000
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    for live in (command("word-count", _word_count), command("forecast", _forecast)):
+    live_commands = (command("word-count", _word_count), command("forecast", _forecast))
+    for live in live_commands:
         live.add_argument("--config", required=True, type=Path, help="a TOML or JSON file")
         live.add_argument("--timeout", type=float, help="stop after this many seconds")
     command("list", _list_plans)
@@ -54,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=PLANS, metavar="name", help="a name that 'list' shows")
     run.add_argument("--data", required=True, help="the folder of archived tables")
     run.add_argument("--out", help="where to store the job's tables")
+    for showing in (*live_commands, run):
+        showing.add_argument("--limit", type=int, help="print at most so many rows of each result")
     return parser
 
 
@@ -63,7 +68,7 @@ def _word_count(options: argparse.Namespace) -> None:
     job = WordCountJob(
         _session(config.app_name, options.master),
         config,
-        preview=lambda top: _show(top.orderBy("batch_start", "place")),
+        preview=lambda top: _show(top.orderBy("batch_start", "place"), options.limit),
     )
     with job.live() as (_, query):
         query.awaitTermination(options.timeout)
@@ -72,7 +77,8 @@ def _word_count(options: argparse.Namespace) -> None:
 def _forecast(options: argparse.Namespace) -> None:
     """forecast traffic from one live topic to another"""
     config = ForecastConfig.parse(_read(options.config))
-    job = ForecastJob(_session(config.app_name, options.master), config, report=_show)
+    report = partial(_show, limit=options.limit)
+    job = ForecastJob(_session(config.app_name, options.master), config, report=report)
     with running(job.start_live()) as query:
         query.awaitTermination(options.timeout)
 
@@ -87,11 +93,11 @@ def _run_plan(options: argparse.Namespace) -> None:
     """run a job over an archive"""
     spark, plan = _session(options.name, options.master), PLANS[options.name]
     if "out_dir" in inspect.signature(plan).parameters:
-        _show(plan(spark, options.data, out_dir=options.out))
+        _show(plan(spark, options.data, out_dir=options.out), options.limit)
     elif options.out:
         plan(spark, options.data).write.parquet(options.out)
     else:
-        _show(plan(spark, options.data))
+        _show(plan(spark, options.data), options.limit)
 
 
 def _read(config_file: Path) -> str:
@@ -105,5 +111,11 @@ def _session(app_name: str, master: str | None) -> SparkSession:
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=100)
+def _show(rows: DataFrame, limit: int | None) -> None:
+    """Print all rows, or the first ``limit``. They are fetched one partition at a time."""
+    fetched = (rows if limit is None else rows.limit(limit)).toLocalIterator()
+    while some := list(islice(fetched, _ROWS_PER_TABLE)):
+        lines = [rows.columns, *([str(value) for value in row] for row in some)]
+        widths = [min(max(map(len, column)), 100) for column in zip(*lines)]
+        for line in lines:
+            print("", *map(str.rjust, line, widths), "", sep="|")
