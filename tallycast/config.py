@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tallycast import files
 from tallycast.functions.calibration import HAND_TUNED, SCALE, Calibration
+from tallycast.functions.numbers import FLOWS
 
 KAFKA_SCHEME = "kafka://"
 
@@ -175,16 +176,28 @@ class Rollout:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """A model in the weights table, or the folder of versions of it, at the path ``weights``."""
+    """The model ``name`` in the weights table, or folder of versions, at the path ``weights``.
 
-    weights: str
-    name: str
+    A scale or the lack of a calibration that was stored with the model overrides these settings.
+    In place of a stored model, ``predictor`` may give the ``module:name`` of a function.
+    """
+
+    weights: str | None = None
+    name: str | None = None
+    predictor: str | None = None
     layout: str = "sequence"
     scale: float = SCALE
     calibration: Calibration = HAND_TUNED
     rollout: Rollout | None = None
 
     def __post_init__(self):
+        if self.predictor:
+            _require(":" in self.predictor, "model.predictor must have the form module:name")
+            alone = not (self.weights or self.rollout)
+            _require(alone, "model.predictor leaves no use for model.weights or model.rollout")
+        else:
+            missing = [f"model.{name}" for name in ("weights", "name") if not getattr(self, name)]
+            _require(not missing, f"missing settings: {', '.join(missing)}")
         _require_choice("model.layout", self.layout, "sequence", "independent")
         _require(self.scale > 0, "model.scale must be positive")
 
@@ -196,6 +209,7 @@ class ForecastConfig(JobConfig):
     ``buffer`` says what fills a frame: each partition, each sensor, or a single buffer for all.
     ``bad_number`` says what a non-number costs: its frame, its whole batch, or the job.
     ``start_from`` names a table of the positions at which a backfill left off.
+    ``lag`` is the number of flows in a frame.
     """
 
     consumer: ConsumerSettings
@@ -204,8 +218,10 @@ class ForecastConfig(JobConfig):
     buffer: str = "partition"
     bad_number: str = "skip_frame"
     start_from: str | None = None
+    lag: int = FLOWS
 
     def __post_init__(self):
         super().__post_init__()
+        _require(self.lag >= 1, "lag must be at least 1")
         _require_choice("buffer", self.buffer, "partition", "sensor", "single")
         _require_choice("bad_number", self.bad_number, "skip_frame", "skip_batch", "stop")

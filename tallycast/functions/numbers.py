@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A frame is 12 flows, oldest first, then the sender's own estimate of the next, then a time.
+# A frame is its flows, oldest first, then the sender's own estimate of the next, then a time. The
+# number of flows is the lag, which is 12 unless a job is given another.
 SEPARATOR = ";"
 FLOWS = 12
 FRAME_LENGTH = FLOWS + 2
@@ -50,12 +51,12 @@ def has_non_number(numbers: Column) -> Column:
     return F.array_contains(F.array_remove(numbers, 0.0), 0.0).isNull()
 
 
-def frame_fields(numbers: Column) -> list[Column]:
+def frame_fields(numbers: Column, lag: int = FLOWS) -> list[Column]:
     """The columns ``flows``, ``slot13`` and ``frame_time`` of one frame's numbers."""
     return [
-        F.slice(numbers, 1, FLOWS).alias("flows"),
-        F.get(numbers, FLOWS).alias("slot13"),
-        F.get(numbers, FLOWS + 1).alias("frame_time"),
+        F.slice(numbers, 1, lag).alias("flows"),
+        F.get(numbers, lag).alias("slot13"),
+        F.get(numbers, lag + 1).alias("frame_time"),
     ]
 
 
@@ -63,7 +64,13 @@ def format_number(number: Column) -> Column:
     """The fewest digits that read back exactly, like ``100.0`` or ``1.7040672E9``."""
     printed = F.java_method(F.lit(_SHORTEST_PRINTER), F.lit("toString"), number, F.lit(True))
     refusal = F.raise_error(F.lit("a missing number would shift the fields of its message"))
-    return F.when(number.isNull(), refusal).otherwise(printed)
+    # Nearly every flow is a small whole number, for which the much faster cast is right as well.
+    small_and_whole = (F.rint(number) == number) & (F.abs(number) < 1e7)
+    return (
+        F.when(small_and_whole, number.cast("string"))
+        .when(number.isNull(), refusal)
+        .otherwise(printed)
+    )
 
 
 def forecast_message(flows: Column, forecast: Column, frame_time: Column) -> Column:

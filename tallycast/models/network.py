@@ -12,9 +12,15 @@ ACTIVATIONS = {
     "sigmoid": lambda x: 0.5 + 0.5 * np.tanh(0.5 * x),
     "hard_sigmoid": lambda x: np.clip(0.2 * x + 0.5, 0.0, 1.0),
     "linear": lambda x: x,
+    "relu": lambda x: np.maximum(x, 0.0),
+    "tanh": np.tanh,
 }
 LAYOUTS = ("sequence", "independent")
 
+# A network takes exactly this many frames at a time, padded with zeros. They fit the processor's
+# cache and fill whole tiles of a matrix product, so no frame's last digits depend on its place.
+_FRAMES_PER_TILE = 1920
+
 
 class ModelError(ValueError):
     """A model is missing or malformed, or gives too few outputs."""
@@ -83,16 +89,21 @@ class Network:
 
     def sequence(self, inputs: np.ndarray) -> np.ndarray:
         """The output after each step, taking a row of inputs as one sequence from zero state."""
-        outputs, values = np.empty(inputs.T.shape), None
-        for time, x in enumerate(np.ascontiguousarray(inputs.T)):
-            values = self.step(x, values)
-            outputs[time] = values[-1]["h"][0]
-        return outputs.T
+        padded = np.pad(inputs, [(0, -len(inputs) % _FRAMES_PER_TILE), (0, 0)])
+        outputs = np.empty(padded.shape)
+        for first in range(0, len(padded), _FRAMES_PER_TILE):
+            tile, values = slice(first, first + _FRAMES_PER_TILE), None
+            for time, x in enumerate(np.ascontiguousarray(padded[tile].T)):
+                values = self.step(x, values)
+                outputs[tile, time] = values[-1]["h"][0]
+        return outputs[: len(inputs)]
 
     def independent(self, inputs: np.ndarray) -> np.ndarray:
         """The output for each input, taking it as a one-step example of its own."""
         return np.hstack([self.sequence(column[:, None]) for column in inputs.T])
 
+    independent.ignores_history = True
+
     def predictor(self, layout: str):
         if layout not in LAYOUTS:
             raise ModelError(f"the layout must be one of {LAYOUTS}, not {layout!r}")

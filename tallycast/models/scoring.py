@@ -1,12 +1,15 @@
 """Applying models to the ``flows`` of frames, in Arrow batches on the executors.
 
-A predictor is any picklable function from an array of scaled flows, 12 per row, to an array with
-at least 12 outputs per row. The 12th output, unscaled, is the ``raw`` forecast.
+A predictor is any picklable function from an array of scaled flows, one frame per row, to an array
+with at least as many outputs per row. The output for the newest flow, unscaled, is the ``raw``
+forecast. A predictor sees real frames only, and one that gives too few outputs fails the job. If
+its attribute ``ignores_history`` is set, a forecast hands it just the newest flow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.calibration import HAND_TUNED, SCALE, Calibration
-from tallycast.functions.numbers import FLOWS
 from tallycast.models.network import ModelError
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-# Every call gets exactly this many frames, padded with zeros. They fit the processor's cache and
-# fill whole tiles of a matrix product, so a frame's last digits do not depend on its place.
-_FRAMES_PER_CALL = 1920
+
+@dataclass(frozen=True)
+class Model:
+    """A predictor with the scale of its inputs and the calibration of its outputs."""
+
+    predictor: Predictor
+    scale: float = SCALE
+    calibration: Calibration = HAND_TUNED
 
 
 def persistence(scaled: np.ndarray) -> np.ndarray:
@@ -30,12 +37,18 @@ def persistence(scaled: np.ndarray) -> np.ndarray:
     return scaled
 
 
-def flow_matrix(flows: pa.Array) -> np.ndarray:
-    """A list column of flows as one row per frame, with zeros for a null list."""
-    matrix = np.zeros((len(flows), FLOWS))
-    present = np.asarray(flows.is_valid())
-    matrix[present] = np.asarray(flows.flatten()).reshape(present.sum(), FLOWS)
-    return matrix
+def smoothing(scaled: np.ndarray) -> np.ndarray:
+    """The predictor that starts at the oldest flow and moves halfway towards each later one."""
+    outputs = scaled.copy()
+    for time in range(1, scaled.shape[1]):
+        outputs[:, time] = (scaled[:, time] + outputs[:, time - 1]) / 2
+    return outputs
+
+
+def flow_matrix(flows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list column of flows as one row per frame. A null list gives no row."""
+    values, frames = np.asarray(pc.list_flatten(flows), float), len(flows) - flows.null_count
+    return values.reshape(frames, -1 if frames else 1)
 
 
 def _as_lists(columns: list[np.ndarray]) -> pa.Array:
@@ -44,22 +57,22 @@ def _as_lists(columns: list[np.ndarray]) -> pa.Array:
 
 
 def _outputs(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
-    """The predictor's first 12 outputs for each frame."""
-    kept = [np.empty((0, FLOWS))]
-    padded = np.pad(scaled, [(0, -len(scaled) % _FRAMES_PER_CALL), (0, 0)])
-    for frames in padded.reshape(-1, _FRAMES_PER_CALL, FLOWS):
-        outputs = np.asarray(predictor(frames), dtype=float)
-        if outputs.shape[:1] != (len(frames),) or outputs[0].size < FLOWS:
-            raise ModelError(
-                f"a predictor must give at least {FLOWS} outputs per frame, "
-                f"but gave the shape {outputs.shape} for {len(frames)} frames"
-            )
-        kept.append(outputs.reshape(len(frames), -1)[:, :FLOWS])
-    return np.concatenate(kept)[: len(scaled)]
+    """The predictor's output for each flow of each frame."""
+    frames, lag = scaled.shape
+    if not frames:
+        return scaled
+    outputs = np.asarray(predictor(scaled), dtype=float)
+    if outputs.shape[:1] != (frames,) or outputs[0].size < lag:
+        raise ModelError(
+            f"a predictor must give at least {lag} outputs per frame, "
+            f"but gave the shape {outputs.shape} for {frames} frames"
+        )
+    return outputs.reshape(frames, -1)[:, :lag]
 
 
 def _last_output(predictor: Predictor, scaled: np.ndarray) -> np.ndarray:
-    return _outputs(predictor, scaled)[:, -1]
+    needed = scaled[:, -1:] if getattr(predictor, "ignores_history", False) else scaled
+    return _outputs(predictor, needed)[:, -1]
 
 
 def _if_valid(frames: DataFrame, value: Column) -> Column:
@@ -88,35 +101,36 @@ def forecast(
 ) -> DataFrame:
     """Add ``last_output``, ``raw`` and the calibrated ``forecast`` to frames of finite flows.
 
-    Frames that are marked as not ``valid`` get nulls. The predictor is first tried on one frame,
-    so that an unfit one is refused before any work.
+    Frames that are marked as not ``valid`` get nulls.
     """
-    _last_output(predictor, np.zeros((1, FLOWS)))
 
     @F.arrow_udf("double")
     def last_output(flows: pa.Array) -> pa.Array:
-        return pa.array(_last_output(predictor, flow_matrix(flows) * scale))
+        last = np.zeros(len(flows))
+        last[np.asarray(flows.is_valid())] = _last_output(predictor, flow_matrix(flows) * scale)
+        return pa.array(last)
 
     return _with_forecast(frames, last_output(_flows(frames)), scale, calibration)
 
 
-def forecast_by_model(
-    frames: DataFrame,
-    predictors: Mapping[str, Predictor],
-    scale: float = SCALE,
-    calibration: Calibration = HAND_TUNED,
-) -> DataFrame:
-    """Like ``forecast``, with the predictor that each frame's ``model_name`` names."""
+def forecast_by_model(frames: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add ``raw`` and ``forecast`` by the model that each frame's ``model_name`` names."""
 
     @F.arrow_udf("double")
-    def last_output(flows: pa.Array, names: pa.Array) -> pa.Array:
-        scaled, last = flow_matrix(flows) * scale, np.empty(len(flows))
+    def raw_forecast(flows: pa.Array, names: pa.Array) -> pa.Array:
+        raw = np.zeros(len(flows))
         for name in names.unique().to_pylist():
-            chosen = np.asarray(pc.equal(names, name))
-            last[chosen] = _last_output(predictors[name], scaled[chosen])
-        return pa.array(last)
-
-    return _with_forecast(frames, last_output(_flows(frames), "model_name"), scale, calibration)
+            model, chosen = models[name], pc.and_(pc.equal(names, name), flows.is_valid())
+            scaled = flow_matrix(flows.filter(chosen)) * model.scale
+            raw[np.asarray(chosen)] = _last_output(model.predictor, scaled) / model.scale
+        return pa.array(raw)
+
+    calibrated = (
+        F.when(F.col("model_name") == name, model.calibration.apply(F.col("raw")))
+        for name, model in models.items()
+    )
+    scored = frames.withColumn("raw", _if_valid(frames, raw_forecast(_flows(frames), "model_name")))
+    return scored.withColumn("forecast", F.coalesce(*calibrated))
 
 
 def forecast_with_each(
@@ -141,7 +155,7 @@ def forecast_with_each(
 
 
 def unscaled_outputs(flows: Column, predictor: Predictor, scale: float = SCALE) -> Column:
-    """All 12 outputs in vehicles, which shows how the estimate moves as the flows come in."""
+    """All outputs in vehicles, which shows how the estimate moves as the flows come in."""
 
     @F.arrow_udf("array<double>")
     def unscaled(frames: pa.Array) -> pa.Array:

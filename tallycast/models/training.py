@@ -28,6 +28,8 @@ _SLOPES = {
     "sigmoid": lambda y: y * (1.0 - y),
     "hard_sigmoid": lambda y: 0.2 * ((y > 0.0) & (y < 1.0)),
     "linear": lambda y: 1.0,
+    "relu": lambda y: y > 0.0,
+    "tanh": lambda y: 1.0 - y**2,
 }
 _SMALLEST_SHARD, _LARGEST_SHARD = 2_000, 2_000_000
 

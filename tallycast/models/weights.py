@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,11 +15,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast import files
+from tallycast.config import ModelSettings
+from tallycast.functions.calibration import UNCALIBRATED
 from tallycast.models.network import Layer, ModelError, Network
+from tallycast.models.scoring import Model
 from tallycast.sources.tables import SCHEMAS
 
 # Every scoring task gets a copy of the models, so their joint size is limited, to 128 MB.
 MAX_WEIGHTS = 1 << 24
+_USAGE_FILE = "_usage.json"
 
 
 def load_networks(weights: DataFrame) -> dict[str, Network]:
@@ -72,6 +78,14 @@ def to_weights_table(spark: SparkSession, name: str, network: Network) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(rows), SCHEMAS["model_weights"]).coalesce(1)
 
 
+@dataclass(frozen=True)
+class Usage:
+    """How a stored network is to be run: the scale of its inputs, and whether to calibrate it."""
+
+    scale: float
+    calibrated: bool
+
+
 class ModelStore:
     """A weights table, or a folder of numbered versions of one that is added to over time."""
 
@@ -85,14 +99,37 @@ class ModelStore:
         versions = self.versions()
         return f"{self.path}/version={versions[-1]}" if versions else self.path
 
-    def load(self, name: str) -> Network:
-        path = self.current_path()
+    def load(self, name: str, path: str | None = None) -> Network:
+        path = path or self.current_path()
         if not files.exists(self.spark, path):
             raise ModelError(f"there is no weights table at {path}")
         return load_network(self.spark.read.schema(SCHEMAS["model_weights"]).parquet(path), name)
 
-    def publish(self, name: str, network: Network, version: int) -> None:
+    def usage(self, name: str, path: str | None = None) -> Usage | None:
+        """What was published with a network, if anything."""
+        file = f"{path or self.current_path()}/{_USAGE_FILE}"
+        if not files.exists(self.spark, file):
+            return None
+        stated = json.loads(files.read_text(self.spark, file)).get(name)
+        return stated and Usage(**stated)
+
+    def model(self, settings: ModelSettings) -> Model:
+        """The named network, ready to run. Its stored usage overrides the settings."""
+        path = self.current_path()
+        predictor = self.load(settings.name, path).predictor(settings.layout)
+        usage = self.usage(settings.name, path) or Usage(settings.scale, calibrated=True)
+        calibration = settings.calibration if usage.calibrated else UNCALIBRATED
+        return Model(predictor, usage.scale, calibration)
+
+    def publish(self, name: str, network: Network, version: int, usage: Usage | None = None) -> None:
         """Add a version, which readers see only once it is whole."""
         draft = files.OwnFolder(self.spark, self.path, "_draft").path
         to_weights_table(self.spark, name, network).write.parquet(draft)
+        if usage:
+            files.write_text(self.spark, f"{draft}/{_USAGE_FILE}", json.dumps({name: asdict(usage)}))
         files.move(self.spark, draft, f"{self.path}/version={version}")
+
+    def release(self, name: str, network: Network, usage: Usage) -> ModelSettings:
+        """Publish the next version, and return the settings with which a job runs it."""
+        self.publish(name, network, max(self.versions(), default=-1) + 1, usage)
+        return ModelSettings(self.path, name)

@@ -74,20 +74,23 @@ BUFFERINGS = {"partition": PER_PARTITION, "sensor": PerSensor(), "single": Singl
 
 
 def cut(
-    records: DataFrame, buffering: Buffering = PER_PARTITION, positions: DataFrame | None = None
+    records: DataFrame,
+    buffering: Buffering = PER_PARTITION,
+    positions: DataFrame | None = None,
+    lag: int = FLOWS,
 ) -> DataFrame:
-    """One row per frame, including each buffer's unfinished one.
+    """One row per frame of ``lag`` + 2 fields, including each buffer's unfinished one.
 
     A row has the ``frame_no``, the frame's fields, the ``pos`` of the last of them and the columns
-    of the record that holds it. A frame is ``valid`` if it has 14 finite numbers. An unfinished
+    of the record that holds it. A frame is ``valid`` if all its numbers are finite. An unfinished
     one has its numbers in ``pending``, which is null for all others. Given the ``positions`` after
     an earlier cut, framing goes on from there.
     """
-    order = buffering.order(records)
+    length, order = lag + 2, buffering.order(records)
     if positions is not None:
-        records = buffering.resume(records, _leftovers(positions, buffering))
+        records = buffering.resume(records, _leftovers(positions, buffering, length))
     # Without the records that hold nothing, a frame has at most one piece per field.
-    pieces = _pieces(sum_before(records.where("fields > 0"), order, before="fields"))
+    pieces = _pieces(sum_before(records.where("fields > 0"), order, before="fields"), length)
 
     in_frame = Window.partitionBy("frame_no", *buffering.keys).orderBy(*order.by)
     so_far = F.collect_list("numbers").over(in_frame.rowsBetween(Window.unboundedPreceding, 0))
@@ -95,38 +98,38 @@ def cut(
     frames = pieces.withColumns({"numbers": F.flatten(so_far), "is_last": is_last}).where("is_last")
 
     numbers = F.col("numbers")
-    finished = F.array_size(numbers) == FRAME_LENGTH
+    finished = F.array_size(numbers) == length
     return frames.select(
         *(column for column in records.columns if column not in ("message", "fields")),
         "frame_no",
         "pos",
-        *frame_fields(numbers),
+        *frame_fields(numbers, lag),
         (finished & all_finite(numbers)).alias("valid"),
         F.when(~finished, numbers).alias("pending"),
     )
 
 
-def _leftovers(positions: DataFrame, buffering: Buffering) -> DataFrame:
+def _leftovers(positions: DataFrame, buffering: Buffering, length: int) -> DataFrame:
     """Saved positions as records that count all earlier fields but hold only the pending ones."""
     return positions.select(
         *buffering.keys,
         F.col("last_offset").alias("record_offset"),
         F.array_join(F.col("pending").cast("array<string>"), SEPARATOR, "?").alias("message"),
-        (F.col("frames_done") * FRAME_LENGTH + F.array_size("pending")).alias("fields"),
+        (F.col("frames_done") * length + F.array_size("pending")).alias("fields"),
     )
 
 
-def _pieces(placed: DataFrame) -> DataFrame:
+def _pieces(placed: DataFrame, length: int) -> DataFrame:
     """Divide each record's numbers among the frames that they fall into."""
-    frames = f"sequence(start DIV {FRAME_LENGTH}, greatest(start, end - 1) DIV {FRAME_LENGTH})"
+    frames = f"sequence(start DIV {length}, greatest(start, end - 1) DIV {length})"
     return (
         placed.withColumn("numbers", parse_numbers(F.col("message")))
         .selectExpr("*", "before + fields AS end", "end - array_size(numbers) AS start")
         .selectExpr("*", f"explode({frames}) AS frame_no")
         .selectExpr(
             "*",
-            f"int(greatest(frame_no * {FRAME_LENGTH}, start) - start) AS first_pos",
-            f"int(least((frame_no + 1) * {FRAME_LENGTH}, end) - start - 1) AS pos",
+            f"int(greatest(frame_no * {length}, start) - start) AS first_pos",
+            f"int(least((frame_no + 1) * {length}, end) - start - 1) AS pos",
         )
         .withColumn("numbers", F.expr("slice(numbers, first_pos + 1, pos - first_pos + 1)"))
     )

@@ -20,7 +20,7 @@ def with_sensor_details(rows: DataFrame, sensors: DataFrame, *details: str) -> D
 
 def report(forecasts: DataFrame) -> DataFrame:
     """Each forecast as ``predicted``, beside the newest flow that it was made from and its time."""
-    shown = {"predicted": "forecast", "actual": f"flows[{FLOWS - 1}]", "time": "frame_time"}
+    shown = {"predicted": "forecast", "actual": "element_at(flows, -1)", "time": "frame_time"}
     kept = [column for column in ("partition_id", "frame_no") if column in forecasts.columns]
     return forecasts.selectExpr(*kept, *(f"{value} AS {name}" for name, value in shown.items()))
 

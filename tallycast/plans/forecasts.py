@@ -106,7 +106,7 @@ def forecast_model_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     named = traffic.with_sensor_details(frames, sensors, "model_name")
     scored = scoring.forecast_by_model(
         named.fillna(inputs.LIVE_MODEL, "model_name"),
-        {name: network.sequence for name, network in networks.items()},
+        {name: scoring.Model(network.sequence) for name, network in networks.items()},
     )
     return scored.select(*FRAME, "sensor", "model_name", "forecast")
 

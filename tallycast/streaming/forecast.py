@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from pkgutil import resolve_name
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.config import ForecastConfig, ModelSettings
 from tallycast.functions import clock
-from tallycast.functions.numbers import FLOWS, forecast_message
-from tallycast.models.scoring import forecast_by_model
+from tallycast.functions.numbers import forecast_message
+from tallycast.models.scoring import Model, Predictor, forecast_by_model
 from tallycast.models.weights import ModelStore
 from tallycast.operators import records, traffic
 from tallycast.operators.frames import BUFFERINGS
@@ -23,36 +24,47 @@ from tallycast.sources.replay import Replay
 from tallycast.sources.topic import open_topic
 from tallycast.streaming.framing import FramingJob
 
+_OWN_MODEL = "predictor"
 _FAILURE = (
     "batch_start timestamp_ntz, partition_id bigint, record_offset bigint, pos int, field string"
 )
 
 
 class Forecaster:
-    """The configured models. They are loaded at once, and again when a new version appears."""
+    """The configured models. Stored ones are loaded at once, and again when a new version appears.
 
-    def __init__(self, spark: SparkSession, settings: ModelSettings):
+    A ``predictor`` takes the place of the one that the settings name, or of the stored models.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: ModelSettings, predictor: Predictor | None = None
+    ):
         self.settings, self.store = settings, ModelStore(spark, settings.weights)
+        self._own = predictor or (settings.predictor and resolve_name(settings.predictor))
         self._loaded_from = None
-        self._refresh()
+        if self._own:
+            self._models = {_OWN_MODEL: Model(self._own, settings.scale, settings.calibration)}
+        else:
+            self._refresh()
+
+    def __call__(self, frames: DataFrame) -> DataFrame:
+        """Add each frame's ``model_name``, ``raw`` forecast and ``forecast``."""
+        name = F.lit(_OWN_MODEL)
+        if not self._own:
+            self._refresh()
+            name = F.lit(self.settings.name)
+            if rollout := self.settings.rollout:
+                taken_over = F.col("logged_at") >= clock.moment(rollout.start)
+                name = F.when(taken_over, rollout.name).otherwise(name)
+        return forecast_by_model(frames.withColumn("model_name", name), self._models)
 
     def _refresh(self) -> None:
         settings, path = self.settings, self.store.current_path()
         if path != self._loaded_from:
             names = {settings.name, (settings.rollout or settings).name}
-            self._predictors = {n: self.store.load(n).predictor(settings.layout) for n in names}
+            self._models = {name: self.store.model(replace(settings, name=name)) for name in names}
             self._loaded_from = path
 
-    def __call__(self, frames: DataFrame) -> DataFrame:
-        """Add each frame's ``model_name`` and ``forecast``."""
-        self._refresh()
-        settings, name = self.settings, F.lit(self.settings.name)
-        if settings.rollout:
-            taken_over = F.col("logged_at") >= clock.moment(settings.rollout.start)
-            name = F.when(taken_over, settings.rollout.name).otherwise(name)
-        named = frames.withColumn("model_name", name)
-        return forecast_by_model(named, self._predictors, settings.scale, settings.calibration)
-
 
 class ForecastJob(FramingJob):
     """Scores every valid frame, stores the forecast and publishes it as an unkeyed message.
@@ -65,7 +77,7 @@ class ForecastJob(FramingJob):
 
     also_stored = (
         "batch_start timestamp_ntz, flows array<double>, slot13 double, model_name string, "
-        "forecast double, actual double, message string"
+        "raw double, forecast double, actual double, message string"
     )
 
     def __init__(
@@ -73,11 +85,14 @@ class ForecastJob(FramingJob):
         spark: SparkSession,
         config: ForecastConfig,
         report: Callable[[DataFrame], None] | None = None,
+        predictor: Predictor | None = None,
     ):
-        buffering, folder = BUFFERINGS[config.buffer], config.output_folder
-        super().__init__(spark, folder, buffering, config.start_from, config.batch_seconds)
+        buffering, seconds = BUFFERINGS[config.buffer], config.batch_seconds
+        super().__init__(
+            spark, config.output_folder, buffering, config.start_from, seconds, config.lag
+        )
         self.config, self.report = config, report
-        self.forecaster = Forecaster(spark, config.model)
+        self.forecaster = Forecaster(spark, config.model, predictor)
         self.sink = TopicSink(spark, config.producer, publisher=self.folder)
         self.failed_batches = BatchLog(spark, f"{self.folder}/failed_batches", _FAILURE)
 
@@ -113,7 +128,7 @@ class ForecastJob(FramingJob):
 
     def enrich(self, cut: DataFrame) -> DataFrame:
         message = forecast_message(F.col("flows"), F.col("forecast"), F.col("frame_time"))
-        rendered = {"actual": F.get("flows", FLOWS - 1), "message": F.when(F.col("valid"), message)}
+        rendered = {"actual": F.element_at("flows", -1), "message": F.when(F.col("valid"), message)}
         return self.forecaster(cut).withColumns(rendered)
 
     def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:

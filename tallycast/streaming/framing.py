@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ConfigError
-from tallycast.functions.numbers import count_fields
+from tallycast.functions.numbers import FLOWS, count_fields
 from tallycast.operators import frames
 from tallycast.operators.records import distinct_records, with_batch_start
 from tallycast.sinks.tables import BatchLog, MergeTable
@@ -46,9 +46,10 @@ class FramingJob(StreamJob):
         buffering: frames.Buffering = frames.PER_PARTITION,
         start_from: str | None = None,
         batch_seconds: int = 1,
+        lag: int = FLOWS,
     ):
         super().__init__(spark, folder)
-        self.buffering, self.batch_seconds = buffering, batch_seconds
+        self.buffering, self.batch_seconds, self.lag = buffering, batch_seconds, lag
         self.positions = positions_table(spark, f"{folder}/positions", buffering)
         self._inherited = positions_table(spark, start_from or self.positions.path, buffering)
         if start_from and not self._inherited.exists():
@@ -61,7 +62,7 @@ class FramingJob(StreamJob):
         )
 
     def fixed_settings(self) -> dict:
-        return {"buffer": list(self.buffering.keys)}
+        return {"buffer": list(self.buffering.keys), "lag": self.lag}
 
     def offsets_reveal_repeats(self) -> bool:
         """Whether the buffers' last offsets cover all records read. If not, those are logged."""
@@ -88,7 +89,7 @@ class FramingJob(StreamJob):
             return
         earlier = self.positions if self.positions.exists() else self._inherited
         saved = None if earlier.is_empty() else earlier.read()
-        cut = frames.cut(self.admit(batch, batch_id), self.buffering, saved)
+        cut = frames.cut(self.admit(batch, batch_id), self.buffering, saved, self.lag)
         self.frames.write(self.enrich(cut), batch_id)
         stored = self.frames.read_batch(batch_id)
         self.pass_on(stored.where("valid"), batch_id)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallycast.functions.calibration import HAND_TUNED, SCALE
@@ -50,7 +51,7 @@ def test_equal_frames_get_the_very_same_forecast_wherever_they_lie(spark, stored
         (lambda rows: rows.where("kind <> 'dense'"), "one output"),
         (lambda rows: rows.withColumn("shape", F.reverse("shape")), "shapes"),
         (lambda rows: rows.withColumn("weights", F.slice("weights", 1, 3)), "does not fill"),
-        (lambda rows: rows.withColumn("activation", F.lit("relu")), "unsupported"),
+        (lambda rows: rows.withColumn("activation", F.lit("swish")), "unsupported"),
     ],
 )
 def test_a_missing_or_malformed_model_is_refused(stored, change, complaint):
@@ -78,8 +79,8 @@ def test_a_callers_predictor_gets_scaled_flows_and_must_give_twelve_outputs(spar
     frames = table(spark, "valid boolean, flows array<double>", rows).coalesce(1)
     scored = scoring.forecast(frames, lambda scaled: np.hstack([scaled, -scaled]), scale=0.5)
     assert tuples(scored, "last_output", "raw", "forecast") == [(None,) * 3, (60, 120, 165)]
-    with pytest.raises(ModelError, match="at least 12 outputs"):
-        scoring.forecast(frames, lambda scaled: scaled[:, :11])
+    with pytest.raises(PythonException, match="at least 12 outputs"):
+        scoring.forecast(frames, lambda scaled: scaled[:, :11]).collect()
 
 
 @pytest.mark.parametrize("name", ["live", "deep", "compact"])
