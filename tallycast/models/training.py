@@ -3,15 +3,13 @@
 All tasks start from the same weights and run Adam over their own shard of the examples. Spark then
 averages the tasks' weights by their shares of the examples, and the tasks go on from there (McMahan
 et al., Communication-Efficient Learning of Deep Networks from Decentralized Data, 2017). Examples
-never leave the executors, and a task holds one Arrow batch of them at a time.
+never leave the executors, and a task holds one shard of them at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +29,24 @@ _SLOPES = {
     "relu": lambda y: y > 0.0,
     "tanh": lambda y: 1.0 - y**2,
 }
-_SMALLEST_SHARD, _LARGEST_SHARD = 2_000, 2_000_000
 
 
 @dataclass(frozen=True)
 class Training:
     """How to train.
 
-    The weights are averaged ``averagings`` times. In between, a task takes at least
-    ``least_steps`` steps: a large shard is divided among the averagings, so that each example is
-    used once, and a small one is gone through repeatedly. The loss is the squared error of the
-    calibrated forecast, turning linear beyond ``outlier_error`` in scaled units so that a wild
-    count cannot wreck the weights.
+    The examples are dealt into shards of about ``shard_size``, and the weights are averaged
+    ``averagings`` times. In between, each shard is gone through ``passes`` times, in
+    ``steps_per_pass`` steps each. The loss is the squared error of the calibrated forecast, turning
+    linear beyond ``outlier_error`` in scaled units so that a wild count cannot wreck the weights.
     """
 
     averagings: int = 4
+    passes: int = 2
+    steps_per_pass: int = 40
+    shard_size: int = 8192
     learning_rate: float = 0.02
     decay: float = 0.6
-    examples_per_step: int = 128
-    least_steps: int = 80
     outlier_error: float = 0.5
     scale: float = SCALE
     calibration: Calibration = UNCALIBRATED
@@ -74,32 +71,33 @@ def new_network(width: int = 8, seed: int = 0) -> Network:
 def train(examples: DataFrame, network: Network, training: Training = Training()) -> Network:
     """Fit the network to forecast ``observed`` from ``flows``.
 
-    The same examples give the same weights, in whatever order they lie. They are read twice, so
-    pass a stored or cached table.
+    The same examples give the same weights, in whatever order they lie and on a cluster of any
+    size. They are read twice, so pass a stored or cached table.
     """
     count = examples.count()
     if not count:
         return network
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(cores, math.ceil(count / _SMALLEST_SHARD)), math.ceil(count / _LARGEST_SHARD))
-    least_examples = training.least_steps * training.examples_per_step * shards
-    repeats = math.ceil(least_examples / count)
-    portions = min(max(count // least_examples, 1), training.averagings)
-    mixed = (
-        examples.select("flows", "observed", F.xxhash64(*examples.columns).alias("lot"))
-        .repartition(shards, "lot")
-        .sortWithinPartitions("lot")
-    )
-    with cached(mixed):
+    lot = F.xxhash64(*examples.columns)
+    shard = F.pmod(lot, F.lit(math.ceil(count / training.shard_size)))
+    dealt = examples.select("flows", "observed", lot.alias("lot"), shard.alias("shard"))
+    # Descent costs far more than the shards' bytes suggest, so no core is to be left without one.
+    tasks = examples.sparkSession.sparkContext.defaultParallelism
+    with cached(dealt.repartition(tasks, "shard")) as shards:
         for done in range(training.averagings):
-            rate = training.learning_rate * training.decay**done
-            descend = partial(_descend, network, training, rate, repeats)
-            portion = mixed.where(f"pmod(lot, {portions}) = {done % portions}").drop("lot")
-            local = portion.mapInArrow(descend, "position int, weight double, examples bigint")
-            network = with_weights(network, _average(local))
+            network = with_weights(network, _average(_descend_each(shards, network, training, done)))
     return network
 
 
+def _descend_each(shards: DataFrame, network: Network, training: Training, done: int) -> DataFrame:
+    def descend(shard: pa.Table) -> pa.Table:
+        weights = _descend(network, training, done, shard.sort_by("lot"))
+        sizes = np.full(len(weights), len(shard))
+        return pa.table({"position": np.arange(len(weights)), "weight": weights, "examples": sizes})
+
+    schema = "position bigint, weight double, examples bigint"
+    return shards.groupBy("shard").applyInArrow(descend, schema)
+
+
 def _average(local: DataFrame) -> np.ndarray:
     # Decimals add up to the same value in any order, which doubles do not.
     total = F.sum((F.col("weight") * F.col("examples")).cast("decimal(32,14)")).cast("double")
@@ -107,19 +105,20 @@ def _average(local: DataFrame) -> np.ndarray:
     return np.array([mean for _, mean in sorted(means.collect())])
 
 
-def _descend(
-    network: Network, training: Training, rate: float, repeats: int, shard: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Run Adam (Kingma and Ba, 2015) over one shard and give the weights that it ends with."""
-    weights, random = weights_of(network), np.random.default_rng(0)
+def _descend(network: Network, training: Training, done: int, shard: pa.Table) -> np.ndarray:
+    """Run Adam (Kingma and Ba, 2015) over one shard, and give the last pass's mean weights.
+
+    That mean is free of the jitter that the few examples of single steps cause.
+    """
+    inputs = flow_matrix(shard["flows"]) * training.scale
+    observed = np.asarray(shard["observed"], dtype=float)
+    weights, random = weights_of(network), np.random.default_rng(done)
+    rate = training.learning_rate * training.decay**done
     momentum = variance = 0.0
-    steps = seen = 0
-    for batch in shard:
-        inputs = flow_matrix(batch["flows"]) * training.scale
-        observed = np.asarray(batch["observed"], dtype=float)
-        seen += len(batch)
-        order = np.concatenate([random.permutation(len(batch)) for _ in range(repeats)])
-        for chosen in np.array_split(order, math.ceil(len(order) / training.examples_per_step)):
+    steps = 0
+    for _ in range(training.passes):
+        order, visited = random.permutation(len(shard)), []
+        for chosen in filter(len, np.array_split(order, training.steps_per_pass)):
             slope = loss_gradient(network, training, inputs[chosen], observed[chosen])
             steps += 1
             momentum = 0.9 * momentum + 0.1 * slope
@@ -127,11 +126,8 @@ def _descend(
             spread = np.sqrt(variance / (1 - 0.999**steps)) + 1e-8
             weights = weights - rate * momentum / (1 - 0.9**steps) / spread
             network = with_weights(network, weights)
-    if seen:
-        positions = np.arange(len(weights), dtype=np.int32)
-        yield pa.record_batch(
-            {"position": positions, "weight": weights, "examples": np.full(len(weights), seen)}
-        )
+            visited.append(weights)
+    return np.mean(visited, axis=0)
 
 
 def weights_of(network: Network) -> np.ndarray:
