@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, as code outside the JVM needs it."""
     system, location = _resolve(spark, path)
@@ -31,6 +36,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def count(spark: SparkSession, folder: str) -> int:
+    """The number of a folder's entries, which is much cheaper to fetch than their names."""
+    system, location = _resolve(spark, folder)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
 def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers N of the entries called ``name=N`` in a folder, ascending."""
     entries = (entry.partition("=") for entry in names(spark, folder))

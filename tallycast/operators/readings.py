@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions import clock
@@ -17,6 +17,11 @@ SLOT = ("sensor", "slot_end")
 SLOT_SECONDS = 5 * clock.MINUTE
 
 
+def slot_number() -> Column:
+    """Which five minutes since 1970 hold ``slot_end``."""
+    return clock.interval_number(F.col("slot_end"), SLOT_SECONDS)
+
+
 def current_readings(reports: DataFrame) -> DataFrame:
     """The latest report for each sensor and slot, with ties going to the highest reading_id."""
     newest = F.max(F.struct("reported_at", "reading_id", "flow")).alias("newest")
@@ -41,7 +46,7 @@ def windows(good: DataFrame, length: int = FLOWS) -> DataFrame:
 
     Gaps are never filled. Readings off the five-minute grid form runs with those of equal phase.
     """
-    stepped = good.withColumn("step", clock.interval_number(F.col("slot_end"), SLOT_SECONDS))
+    stepped = good.withColumn("step", slot_number())
     phase = F.col("slot_end") - clock.from_epoch_seconds(F.col("step") * SLOT_SECONDS)
     ordered = Window.partitionBy("sensor", "block", "phase").orderBy("step")
     flows = F.array(*(F.lag("flow", back).over(ordered) for back in reversed(range(length))))

@@ -1,6 +1,6 @@
 """Appends and upserts on plain Parquet that are safe to repeat after a failure.
 
-Both kinds of table expect one writer at a time.
+All these tables expect one writer at a time.
 """
 
 from __future__ import annotations
@@ -34,12 +34,6 @@ def touched(rows: DataFrame, bucket: Column) -> set[int]:
     return {row[0] for row in rows.select(bucket).distinct().collect()}
 
 
-def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within a batch's range of a column. Parquet statistics skip the others."""
-    lowest, highest = (batch.agg(end(column)).scalar() for end in (F.min, F.max))
-    return stored.where(F.col(column).between(lowest, highest))
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so removes from joins."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema)
@@ -102,17 +96,11 @@ class BatchLog(_FiledTable):
         draft.remove()
         return set(buckets)
 
-    def read(
-        self, buckets: Collection[int] | None = None, batches: Collection[int] | None = None
-    ) -> DataFrame:
-        """All rows, or only those of some buckets or of some micro-batches."""
-        parts = [
-            self._part(bucket, batch_id)
-            for bucket, written in self._batches(buckets).items()
-            for batch_id in written
-            if batches is None or batch_id in batches
-        ]
-        return self._read_folders(parts)
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or only those of some buckets."""
+        held = files.numbered(self.spark, self.path, "bucket") if buckets is None else buckets
+        folders = (f"bucket={bucket}" for bucket in held)
+        return self._read_folders([f for f in folders if files.exists(self.spark, f"{self.path}/{f}")])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one micro-batch wrote to a table with a single bucket."""
@@ -120,41 +108,72 @@ class BatchLog(_FiledTable):
 
     def read_sums(self, *counts: str, buckets: Collection[int] | None = None) -> DataFrame:
         """Add up the micro-batches' counts. A bucket that only one wrote to needs no shuffle."""
-        parts = self._batches(buckets)
-        shared = {bucket for bucket, batches in parts.items() if len(batches) > 1}
-        return self.read(parts.keys() - shared).unionByName(add_up(self.read(shared), *counts))
+        held = set(files.numbered(self.spark, self.path, "bucket") if buckets is None else buckets)
+        shared = {n for n in held if files.count(self.spark, f"{self.path}/bucket={n}") > 1}
+        return self.read(held - shared).unionByName(add_up(self.read(shared), *counts))
 
     @staticmethod
     def _part(bucket: int, batch_id: int) -> str:
         return f"bucket={bucket}/micro_batch={batch_id}"
 
-    def _batches(self, buckets: Collection[int] | None) -> dict[int, list[int]]:
-        chosen = files.numbered(self.spark, self.path, "bucket") if buckets is None else buckets
-        return {
-            bucket: files.numbered(self.spark, f"{self.path}/bucket={bucket}", "micro_batch")
-            for bucket in chosen
-        }
-
 
-class MergeTable(_FiledTable):
-    """A table that is updated by rewriting only the buckets that a change touches.
+class VersionedTable(_FiledTable):
+    """A table that changes in whole versions.
 
     Each version is a new folder. Its manifest, written last, says which folder holds each bucket,
     so a reader sees whole versions only. A change that names a version which the table already
-    has is a replay and is ignored. Use ``bucket_of`` to keep the manifest small.
+    has is a replay and is ignored.
     """
 
     _written: Sequence[files.OwnFolder] = ()
 
+    def version(self) -> int:
+        """The newest version, or -1."""
+        return self._current()[0]
+
     def exists(self) -> bool:
         return self.has(0)
 
     def has(self, version: int | None) -> bool:
-        return version is not None and version <= self._current()[0]
+        return version is not None and version <= self.version()
 
     def is_empty(self) -> bool:
         return not self._current()[1]
 
+    def _next_folder(self, version: int | None) -> files.OwnFolder:
+        version = self._current()[0] + 1 if version is None else version
+        return files.OwnFolder(self.spark, self.path, f"{version:012d}")
+
+    def _current(self) -> tuple[int, dict[int, str]]:
+        """The newest whole version and where its buckets lie."""
+        for name in sorted(files.names(self.spark, self.path), reverse=True):
+            manifest = f"{self.path}/{name}/_manifest.json"
+            if files.exists(self.spark, manifest):
+                places = json.loads(files.read_text(self.spark, manifest))
+                return _version_of(name), {int(n): place for n, place in places.items()}
+        return -1, {}
+
+    def _commit(
+        self, folder: files.OwnFolder, written: list[int], replaced: Collection[int] | None
+    ) -> None:
+        before = self._current()[1]
+        places = {n: before[n] for n in before if replaced is not None and n not in replaced}
+        places |= {bucket: f"{folder.name}/bucket={bucket}" for bucket in written}
+        files.write_text(self.spark, f"{folder.path}/_manifest.json", json.dumps(places))
+
+        # Free the space of this writer's own older versions. The previous one stays for readers.
+        in_use = {place.partition("/")[0] for place in (*before.values(), *places.values())}
+        for superseded in (old for old in self._written if old.name not in in_use):
+            superseded.remove()
+        self._written = [*(old for old in self._written if old.name in in_use), folder]
+
+
+class MergeTable(VersionedTable):
+    """A table that is updated by rewriting the buckets that a change touches.
+
+    That suits backfills and small state. Use ``bucket_of`` to keep the manifest small.
+    """
+
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         places = self._current()[1]
         return self._read_folders([places[n] for n in places if buckets is None or n in buckets])
@@ -200,30 +219,3 @@ class MergeTable(_FiledTable):
 
     def _buckets_to_rewrite(self, changes: DataFrame) -> set[int] | None:
         return None if self.bucket is None else touched(changes, self.bucket)
-
-    def _next_folder(self, version: int | None) -> files.OwnFolder:
-        version = self._current()[0] + 1 if version is None else version
-        return files.OwnFolder(self.spark, self.path, f"{version:012d}")
-
-    def _current(self) -> tuple[int, dict[int, str]]:
-        """The newest whole version and where its buckets lie."""
-        for name in sorted(files.names(self.spark, self.path), reverse=True):
-            manifest = f"{self.path}/{name}/_manifest.json"
-            if files.exists(self.spark, manifest):
-                places = json.loads(files.read_text(self.spark, manifest))
-                return _version_of(name), {int(n): place for n, place in places.items()}
-        return -1, {}
-
-    def _commit(
-        self, folder: files.OwnFolder, written: list[int], replaced: Collection[int] | None
-    ) -> None:
-        before = self._current()[1]
-        places = {n: before[n] for n in before if replaced is not None and n not in replaced}
-        places |= {bucket: f"{folder.name}/bucket={bucket}" for bucket in written}
-        files.write_text(self.spark, f"{folder.path}/_manifest.json", json.dumps(places))
-
-        # Free the space of this writer's own older versions. The previous one stays for readers.
-        in_use = {place.partition("/")[0] for place in (*before.values(), *places.values())}
-        for superseded in (old for old in self._written if old.name not in in_use):
-            superseded.remove()
-        self._written = [*(old for old in self._written if old.name in in_use), folder]

@@ -95,6 +95,10 @@ class FramingJob(StreamJob):
         self.pass_on(stored.where("valid"), batch_id)
         self.positions.replace(frames.positions_after(stored, self.buffering), batch_id)
 
+    def newest_frames(self) -> DataFrame:
+        """The valid frames that were cut last."""
+        return self.frames.read_batch(self.positions.version()).where("valid")
+
     def result(self) -> DataFrame:
         return frames.complete_frames(self.frames.read())
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tallycast.config import ModelSettings
 from tallycast.functions import clock
 from tallycast.operators import outcomes
-from tallycast.operators.readings import good_readings
+from tallycast.operators.readings import SLOT, slot_number
+from tallycast.operators.skew import lookup
 from tallycast.operators.spans import Spans
 from tallycast.operators.traffic import with_sensor_details
-from tallycast.sinks.tables import BatchLog, MergeTable, bucket_of
+from tallycast.sinks.changes import ChangeTable, RevisedTable
+from tallycast.sinks.tables import MergeTable, bucket_of
 from tallycast.streaming.forecast import Forecaster
 from tallycast.streaming.framing import FramingJob
-from tallycast.streaming.readings import ReadingsTable, slot_day
+from tallycast.streaming.readings import ReadingsTable
 
 
 class ScoringJob(FramingJob):
@@ -35,15 +37,16 @@ class LatestForecastJob(ScoringJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
         super().__init__(spark, folder, model)
-        self.latest = MergeTable(
+        self.latest = ChangeTable(
             spark,
             f"{folder}/latest",
             "sensor string, partition_id bigint, frame_no bigint, frame_time double, "
             "forecast double",
+            self._newest,
         )
 
     def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
-        self.latest.merge(valid_frames.where("sensor IS NOT NULL"), self._newest, batch_id)
+        self.latest.add(self._newest(valid_frames.where("sensor IS NOT NULL")), batch_id)
 
     @staticmethod
     def _newest(forecasts: DataFrame) -> DataFrame:
@@ -96,8 +99,8 @@ class CongestionJob(ScoringJob):
 class OutcomeJob(ScoringJob):
     """Pairs forecasts with the readings that follow them, whichever comes first and however late.
 
-    Both sides are stored by the day of their slot. After a micro-batch, the days that either side
-    touched are paired again, which also revises or removes the outcomes of changed readings.
+    A micro-batch pairs its new forecasts, and the earlier ones whose slot it reports on. A pair
+    whose reading is not good is stored too, since it hides an earlier outcome.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
@@ -108,8 +111,9 @@ class OutcomeJob(ScoringJob):
             "forecast double"
         )
         outcome = f"{forecast}, observed int, error double"
-        self.forecasts = BatchLog(spark, f"{folder}/forecasts", forecast, slot_day())
-        self.outcomes = MergeTable(spark, f"{folder}/outcomes", outcome, slot_day())
+        self.forecasts = ChangeTable(spark, f"{folder}/forecasts", forecast, order=slot_number())
+        frame = ["partition_id", "frame_no"]
+        self.outcomes = RevisedTable(spark, f"{folder}/outcomes", outcome, frame)
 
     @staticmethod
     def combine(records: DataFrame, reports: DataFrame) -> DataFrame:
@@ -120,14 +124,14 @@ class OutcomeJob(ScoringJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch.where("record IS NOT NULL").select("record.*"), batch_id)
-        targeted = outcomes.with_target_slot(self.frames.read_batch(batch_id).where("valid"))
+        self.forecasts.add(outcomes.with_target_slot(self.newest_frames()), batch_id)
         reports = batch.where("report IS NOT NULL").select("report.*")
-        self.readings.apply(reports, batch_id)
+        reported = self.readings.apply(reports, batch_id)
 
-        days = self.forecasts.write(targeted, batch_id) | self.readings.last_rewritten()
-        good = good_readings(self.readings.read(days))
-        paired = outcomes.with_observed(self.forecasts.read(days), good)
-        self.outcomes.replace(outcomes.with_error(paired), batch_id, days)
+        earlier = self.forecasts.near(reported, before=batch_id)
+        due = self.forecasts.newest().union(lookup(earlier, reported, SLOT, "left_semi", salts=1))
+        paired = outcomes.with_observed(due, self.readings.around(due).select(*SLOT, "flow"))
+        self.outcomes.add(outcomes.with_error(paired), batch_id)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read()
+        return self.outcomes.read().where("observed >= 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ModelSettings
@@ -13,31 +13,35 @@ from tallycast.models.network import Network
 from tallycast.models.training import Training, train
 from tallycast.models.weights import ModelStore
 from tallycast.operators import outcomes, readings
+from tallycast.operators.readings import SLOT, SLOT_SECONDS
 from tallycast.operators.skew import lookup
-from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket, touched
+from tallycast.sinks.changes import ChangeTable, RevisedTable
+from tallycast.sinks.tables import BatchLog
 from tallycast.sources.tables import SCHEMAS
 from tallycast.streaming.forecast import Forecaster
 from tallycast.streaming.job import StreamJob
 from tallycast.workspace import cached
 
 
-def slot_day() -> Column:
-    return time_bucket("slot_end", clock.DAY)
-
-
-class ReadingsTable(MergeTable):
-    """The current report for each sensor and slot, filed by the day of the slot."""
+class ReadingsTable(ChangeTable):
+    """The current report for each sensor and slot."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["sensor_readings"], slot_day())
+        schema = SCHEMAS["sensor_readings"]
+        super().__init__(spark, path, schema, readings.current_readings, readings.slot_number())
 
-    def apply(self, reports: DataFrame, version: int | None = None) -> None:
-        """Merge reports in. An older report never replaces a newer one, so order is irrelevant."""
-        self.merge(reports, readings.current_readings, version)
+    def apply(self, reports: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge reports in and return their slots. An older report never replaces a newer one."""
+        self.add(readings.current_readings(reports), version)
+        return self.newest().select(*SLOT)
 
-    def good_with_history(self, days: set[int]) -> DataFrame:
-        """The good readings of some days and of the days before, into which their windows reach."""
-        return readings.good_readings(self.read(days | {(day - 1) % BUCKETS for day in days}))
+    def around(self, slots: DataFrame, steps: int = 0) -> DataFrame:
+        """The readings of those clock hours of each sensor that lie within steps of its slots."""
+        per_hour, step = clock.HOUR // SLOT_SECONDS, self.order
+        hours = F.sequence(F.floor((step - steps) / per_hour), F.floor((step + steps) / per_hour))
+        wanted = slots.select("sensor", F.explode(hours).alias("hour")).distinct()
+        nearby = self.near(slots, steps).withColumn("hour", F.floor(step / per_hour))
+        return self.combine(lookup(nearby, wanted, wanted.columns, "left_semi", salts=1))
 
 
 class ReadingsJob(StreamJob):
@@ -57,8 +61,8 @@ class ReadingsJob(StreamJob):
 class RollingForecastJob(StreamJob):
     """Keeps a forecast for every unbroken hour of readings, revising those that a report touches.
 
-    A report is in the windows that end up to 55 minutes after it. The job scores its sensor's
-    windows in those clock hours again, and drops the forecasts whose window is now broken.
+    A report is in the windows that end up to 55 minutes after it. Just those are scored again, and
+    one that is now broken is stored without a forecast, which hides its earlier one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
@@ -66,27 +70,20 @@ class RollingForecastJob(StreamJob):
         self.forecaster = Forecaster(spark, model)
         self.readings = ReadingsTable(spark, f"{folder}/readings")
         schema = "sensor string, slot_end timestamp_ntz, flows array<double>, forecast double"
-        self.forecasts = MergeTable(spark, f"{folder}/forecasts", schema, slot_day())
+        self.forecasts = RevisedTable(spark, f"{folder}/forecasts", schema, SLOT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.apply(batch, batch_id)
-        furthest = clock.add_seconds(F.col("slot_end"), (FLOWS - 1) * readings.SLOT_SECONDS)
-        reached = batch.withColumn("slot_end", F.explode(F.array("slot_end", furthest)))
-        days = touched(reached, self.forecasts.bucket)
-
-        hour = clock.interval_number(F.col("slot_end"), clock.HOUR)
-        stale = reached.select("sensor", hour.alias("hour")).distinct()
-
-        def against_stale(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(rows.withColumn("hour", hour), stale, stale.columns, how, salts=1)
-
-        windows = readings.windows(self.readings.good_with_history(days))
-        revised = self.forecaster(against_stale(windows, "left_semi")).to(self.forecasts.schema)
-        kept = against_stale(self.forecasts.read(days), "left_anti").drop("hour")
-        self.forecasts.replace(revised.unionByName(kept), batch_id, days)
+        reported = self.readings.apply(batch, batch_id)
+        later = (clock.add_seconds(F.col("slot_end"), n * SLOT_SECONDS) for n in range(FLOWS))
+        reached = reported.withColumn("slot_end", F.explode(F.array(*later))).distinct()
+        nearby = self.readings.around(reported, FLOWS - 1)
+        stale = nearby.select(*SLOT).join(reached, list(SLOT), "left_semi")
+        windows = stale.join(readings.windows(readings.good_readings(nearby)), list(SLOT), "left")
+        scored = self.forecaster(windows.withColumn("valid", F.isnotnull("flows")))
+        self.forecasts.add(scored, batch_id)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.read().where("flows IS NOT NULL")
 
 
 class TuningJob(StreamJob):
@@ -99,14 +96,15 @@ class TuningJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
         super().__init__(spark, folder)
-        self.model = model
+        deployed = ModelStore(spark, model.weights)
+        self.name, self.usage, run_as = model.name, deployed.usage(model.name), deployed.model(model)
         self.training = Training(
-            averagings=1, learning_rate=0.002, scale=model.scale, calibration=model.calibration
+            averagings=1, learning_rate=0.002, scale=run_as.scale, calibration=run_as.calibration
         )
         self.readings = ReadingsTable(spark, f"{folder}/readings")
         self.store = ModelStore(spark, f"{folder}/weights")
         if not self.store.versions():
-            self.store.publish(model.name, ModelStore(spark, model.weights).load(model.name), 0)
+            self.store.publish(self.name, deployed.load(self.name), 0, self.usage)
         self.trials = BatchLog(
             spark,
             f"{folder}/trials",
@@ -118,14 +116,13 @@ class TuningJob(StreamJob):
         version = batch_id + 1
         if version in self.store.versions():
             return
-        self.readings.apply(batch, batch_id)
-        good = self.readings.good_with_history(self.readings.last_rewritten())
-        reported = batch.select(*readings.SLOT).distinct()
-        arrived = readings.examples(good).join(reported, list(readings.SLOT), "left_semi")
-        held_out = F.pmod(F.xxhash64(*readings.SLOT), F.lit(5)) == 0
+        reported = self.readings.apply(batch, batch_id)
+        good = readings.good_readings(self.readings.around(reported, FLOWS))
+        arrived = readings.examples(good).join(reported, list(SLOT), "left_semi")
+        held_out = F.pmod(F.xxhash64(*SLOT), F.lit(5)) == 0
 
         with cached(arrived):
-            current = self.store.load(self.model.name)
+            current = self.store.load(self.name)
             tuned = train(arrived.where(~held_out), current, self.training)
             trial = (
                 self._compare(arrived.where(held_out), current, tuned)
@@ -134,12 +131,12 @@ class TuningJob(StreamJob):
             )
             self.trials.write(trial, batch_id)
         if self.trials.read_batch(batch_id).first().published:
-            self.store.publish(self.model.name, tuned, version)
+            self.store.publish(self.name, tuned, version, self.usage)
 
     def _compare(self, examples: DataFrame, current: Network, tuned: Network) -> DataFrame:
         rivals = {("before", "sequence"): current.sequence, ("after", "sequence"): tuned.sequence}
-        model = self.model
-        scored = scoring.forecast_with_each(examples, rivals, model.scale, model.calibration)
+        how = self.training
+        scored = scoring.forecast_with_each(examples, rivals, how.scale, how.calibration)
         before, after = (F.when(F.col("model_name") == name, F.col("error")) for name, _ in rivals)
         errors = outcomes.with_error(scored).agg(
             F.count(before).alias("held_out"),

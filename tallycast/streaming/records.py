@@ -9,18 +9,12 @@ from tallycast.functions import clock
 from tallycast.operators.records import RECORD, distinct_records
 from tallycast.operators.sequences import Order, max_before
 from tallycast.operators.spans import Spans
-from tallycast.sinks.tables import (
-    BatchLog,
-    MergeTable,
-    bucket_of,
-    time_bucket,
-    touched,
-    within_range,
-)
+from tallycast.sinks.changes import ChangeTable
+from tallycast.sinks.tables import MergeTable, bucket_of
 from tallycast.streaming.job import StreamJob
 
 
-class RecordLog(BatchLog):
+class RecordLog(ChangeTable):
     """A topic's records as text, each once, in whatever order they and their copies come."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,17 +22,16 @@ class RecordLog(BatchLog):
             "partition_id bigint, record_offset bigint, logged_at timestamp_ntz, sensor string, "
             "message string"
         )
-        super().__init__(spark, path, schema, time_bucket("logged_at", clock.DAY))
+        super().__init__(spark, path, schema, order=clock.epoch_seconds(F.col("logged_at")))
 
-    def add_unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add the records that earlier micro-batches did not bring, and return them as stored.
+    def add_unseen(self, batch: DataFrame, version: int | None = None) -> DataFrame:
+        """Add the records that the log lacks, and return them as stored.
 
-        Copies agree in ``logged_at``, so only the batch's own stretch of time is searched.
+        Copies agree in ``logged_at``, so only the batch's own stretches of time are searched.
         """
-        earlier = self.read(touched(batch, self.bucket), batches=range(batch_id))
-        nearby = within_range(earlier, batch, "logged_at")
-        unseen = distinct_records(batch).join(nearby, list(RECORD), "left_anti")
-        return self.read(self.write(unseen, batch_id), batches=[batch_id])
+        if not self.has(version):
+            self.add(distinct_records(batch).join(self.near(batch), list(RECORD), "anti"), version)
+        return self.newest()
 
 
 class LandingJob(StreamJob):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,10 @@ from tallycast.operators import words
 from tallycast.operators.counts import add_up
 from tallycast.operators.deliveries import DELIVERY, MESSAGE, SUBSCRIPTION, first_attempts
 from tallycast.operators.sketches import FrequentWords
-from tallycast.sinks.tables import BUCKETS, BatchLog, MergeTable, time_bucket, within_range
+from tallycast.operators.skew import lookup
+from tallycast.sinks.changes import ChangeTable, RevisedTable
+from tallycast.sinks.tables import BatchLog, MergeTable
 from tallycast.streaming.job import StreamJob
-from tallycast.workspace import cached
 
 _DELIVERY = "topic string, channel string, message_id bigint, attempt int"
 
@@ -26,7 +25,7 @@ class WordTotalsJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "word string, n bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
-        self.totals = MergeTable(spark, f"{folder}/totals", schema)
+        self.totals = ChangeTable(spark, f"{folder}/totals", schema, self._combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("received_at", "message")
@@ -35,7 +34,7 @@ class WordTotalsJob(StreamJob):
         sightings = words.tokens(batch).selectExpr(
             "word", "1 AS n", "received_at AS first_seen", "received_at AS last_seen"
         )
-        self.totals.merge(sightings, self._combine, batch_id)
+        self.totals.add(self._combine(sightings), batch_id)
 
     @staticmethod
     def _combine(sightings: DataFrame) -> DataFrame:
@@ -53,46 +52,46 @@ class OncePerMessageJob(StreamJob):
     """Counts the words of each message once per channel, as its lowest attempt has them.
 
     A ledger lists the deliveries that were counted. If a lower attempt of one of them turns up
-    later, the words counted before are taken back.
+    later, the words counted before are taken back. Only then is a stored body read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = BatchLog(spark, f"{folder}/counted", f"{_DELIVERY}, message string")
+        entry = f"{_DELIVERY}, message string, replaces int"
+        self.ledger = ChangeTable(spark, f"{folder}/counted", entry, order=F.col("message_id"))
         schema = "topic string, channel string, word string, n bigint, messages bigint"
-        self.changes = BatchLog(spark, f"{folder}/changes", schema)
+        self.totals = ChangeTable(spark, f"{folder}/totals", schema, self._combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*DELIVERY, "message")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = within_range(self.ledger.read(batches=range(batch_id)), batch, "message_id")
-        counted = first_attempts(earlier, "message").withColumnsRenamed(
-            {"attempt": "counted_attempt", "message": "counted_message"}
-        )
-        accepted = (
-            first_attempts(batch, "message")
-            .join(counted, list(MESSAGE), "left")
-            .where("counted_attempt IS NULL OR attempt < counted_attempt")
-        )
-        with cached(accepted):
-            self.changes.write(self._word_changes(accepted), batch_id)
-            self.ledger.write(accepted, batch_id)
+        earlier = self.ledger.near(batch, before=batch_id)
+        counted = earlier.groupBy(*MESSAGE).agg(F.min("attempt").alias("replaces"))
+        matched = first_attempts(batch, "message").join(counted, list(MESSAGE), "left")
+        self.ledger.add(matched.where("replaces IS NULL OR attempt < replaces"), batch_id)
+
+        accepted = self.ledger.newest()
+        replaced = accepted.selectExpr(*MESSAGE, "replaces AS attempt").dropna(subset="attempt")
+        stored = self.ledger.near(replaced, before=batch_id)
+        taken_back = lookup(stored, replaced, DELIVERY, "left_semi", salts=1)
+        signed = accepted.selectExpr("*", "1 AS sign").union(taken_back.selectExpr("*", "-1"))
+        self.totals.add(self._combine(self._word_changes(signed)), batch_id)
 
     @staticmethod
-    def _word_changes(accepted: DataFrame) -> DataFrame:
-        signed = accepted.selectExpr(
-            *SUBSCRIPTION, "stack(2, message, 1, counted_message, -1) AS (message, sign)"
-        )
+    def _word_changes(signed: DataFrame) -> DataFrame:
         lists = signed.withColumn("words", split_words(F.col("message"))).selectExpr(
             *SUBSCRIPTION,
             "stack(2, words, sign, 0, array_distinct(words), 0, sign) AS (words, n, messages)",
         )
-        entries = lists.withColumn("word", F.explode("words")).drop("words")
-        return add_up(entries, "n", "messages")
+        return lists.withColumn("word", F.explode("words")).drop("words")
+
+    @staticmethod
+    def _combine(changes: DataFrame) -> DataFrame:
+        return add_up(changes, "n", "messages")
 
     def result(self) -> DataFrame:
-        return self.changes.read_sums("n", "messages").where("n > 0")
+        return self.totals.read().where("n > 0")
 
 
 class EventTimeCountJob(StreamJob):
@@ -129,38 +128,37 @@ class EventTimeCountJob(StreamJob):
 class TopWordsJob(StreamJob):
     """Keeps the most frequent words of the windows that start at every minute.
 
-    Words are counted once, per minute. A micro-batch then ranks anew the windows that start in
-    the hours that it touches, or just before them.
+    Words are counted once, per minute. A micro-batch then ranks anew the windows that hold one of
+    its minutes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 5, places: int = 20):
         super().__init__(spark, folder)
         self.minutes, self.places = minutes, places
-        self.minute_counts = BatchLog(
+        self.minute_counts = ChangeTable(
             spark,
             f"{folder}/minutes",
             "batch_start timestamp_ntz, word string, n bigint",
-            time_bucket("batch_start", clock.HOUR),
-        )
-        self.top = MergeTable(
-            spark,
-            f"{folder}/top",
-            "window_start timestamp_ntz, place int, word string, n bigint",
-            time_bucket("window_start", clock.HOUR),
+            combine=lambda counts: add_up(counts, "n"),
+            order=clock.interval_number(F.col("batch_start"), clock.MINUTE),
         )
+        schema = "window_start timestamp_ntz, place int, word string, n bigint"
+        self.top = RevisedTable(spark, f"{folder}/top", schema, ["window_start", "place"])
+
+    def fixed_settings(self) -> dict:
+        return {"minutes": self.minutes, "places": self.places}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return words.with_batch_start(stream, clock.MINUTE).select("batch_start", "message")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.minute_counts.write(words.count_words(batch, ["batch_start"]), batch_id)
-        reach = range(math.ceil(self.minutes / 60) + 1)
-        hours = {(hour - earlier) % BUCKETS for hour in counted for earlier in reach}
-        needed = {(hour + later) % BUCKETS for hour in hours for later in reach}
-        windowed = words.in_windows(self.minute_counts.read(needed), clock.MINUTE, self.minutes)
-        counts = add_up(windowed.where(self.top.bucket.isin(*hours)), "n")
+        self.minute_counts.add(words.count_words(batch, ["batch_start"]), batch_id)
+        counted = self.minute_counts.newest().select("batch_start")
+        changed = words.in_windows(counted.distinct(), clock.MINUTE, self.minutes).distinct()
+        nearby = self.minute_counts.near(counted, margin=self.minutes - 1)
+        counts = add_up(words.in_windows(nearby, clock.MINUTE, self.minutes), "n")
         ranked = words.most_frequent(counts, ["window_start"], self.places)
-        self.top.replace(ranked, batch_id, hours)
+        self.top.add(ranked.join(changed, "window_start", "left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.top.read()

@@ -29,7 +29,7 @@ def test_a_log_holds_each_micro_batch_once(spark, folder):
     for _ in range(2):
         assert log.write(table(spark, SCHEMA, [(2, 5)]), 1) == {2}
     assert tuples(log.read({2, 3})) == [(2, 2), (2, 5)]
-    assert tuples(log.read(batches=[0])) == [(1, 1), (2, 2)]
+    assert tuples(log.read()) == [(1, 1), (2, 2), (2, 5)]
     assert tuples(log.read_sums("n")) == [(1, 1), (2, 7)]
 
 
