@@ -137,11 +137,14 @@ class ConsumerSettings(TopicSettings):
     """A subscription. ``reset`` says where to begin when there is no saved progress.
 
     Kafka hands over at most ``max_records_per_batch`` at a time; the rest waits for the next batch.
+    ``max_bytes_per_batch`` does the same for a folder, by whole files. For framing, set it only if
+    each partition's offsets rise from file to file, and not just from one write to the next.
     """
 
     group_id: str
     reset: str
     max_records_per_batch: int = 100_000_000
+    max_bytes_per_batch: int | None = None
 
     def __post_init__(self):
         _require_choice("consumer.reset", self.reset, "earliest", "latest")

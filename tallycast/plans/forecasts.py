@@ -128,13 +128,13 @@ def forecast_messages(
     """Publish every forecast to the output topic, without a key, and read the topic back.
 
     A message is its frame with the forecast as the 13th field, so consumers can read it like any
-    frame. The result also shows each message's parts.
+    frame. The result also shows each message's parts. A rerun publishes only new frames.
     """
     folder = output_folder(spark, out_dir, "topics")
     sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FORECASTS_TOPIC), str(data_dir))
-    sink.publish(_rendered_forecasts(spark, data_dir), batch_id=0, headers=FRAME)
+    published = sink.catch_up(_rendered_forecasts(spark, data_dir), headers=FRAME)
     message = F.col("value")
-    return sink.published().select(
+    return published.select(
         *(header(name, "bigint") for name in FRAME),
         "topic",
         message.alias("message"),

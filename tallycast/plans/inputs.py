@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,14 @@ from tallycast.operators import deliveries, frames, outcomes, readings
 from tallycast.operators.records import RECORD, distinct_records
 from tallycast.operators.skew import spread
 from tallycast.sources.replay import Replay
-from tallycast.sources.tables import read_table, read_topic, table_path
+from tallycast.sources.tables import (
+    read_table,
+    read_topic,
+    rewritten_rows,
+    stream_table,
+    table_path,
+)
+from tallycast.streaming.job import StreamJob
 
 POSTS_TOPIC, COUNTER_CHANNEL = "posts", "counter"
 FLOWS_TOPIC, FORECASTS_TOPIC = "flows", "forecasts"
@@ -36,6 +44,31 @@ def only_posts(rows: DataFrame) -> DataFrame:
     return deliveries.subscribe(rows, POSTS_TOPIC, COUNTER_CHANNEL)
 
 
+def only_flows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("topic") == FLOWS_TOPIC)
+
+
+def run_on_files(
+    job: StreamJob,
+    data_dir: str,
+    table: str,
+    subscribe: Callable[[DataFrame], DataFrame],
+    resumable: bool,
+    stream: DataFrame | None = None,
+) -> DataFrame:
+    """Run a job that takes rows in any order over a table's own files, or a ``stream`` of them.
+
+    A ``resumable`` run also hands the job the files that were rewritten since an earlier run.
+    """
+    if stream is None:
+        stream = subscribe(stream_table(job.spark, data_dir, table))
+    rewritten = rewritten_rows(job.spark, data_dir, table, job.folder) if resumable else None
+    job.run_available(stream)
+    if rewritten is not None:
+        job.take_again(job.prepare(subscribe(rewritten)))
+    return job.result()
+
+
 def flow_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The rows of the flows topic, repeats included, with the other columns asked for."""
     rows = spread(read_topic(spark, data_dir, FLOWS_TOPIC), light_work=True)

@@ -30,14 +30,15 @@ def readings_to_messages(
 ) -> DataFrame:
     """Publish every unbroken hour of readings as a frame, keyed by its sensor.
 
-    This gives the forecast job realistic input for any period that the archive covers.
+    This gives the forecast job realistic input for any period that the archive covers. A rerun
+    publishes only the frames that are new or that a correction has changed.
     """
     messages = readings.as_messages(readings.windows(inputs.good_readings(spark, data_dir)))
     folder = output_folder(spark, out_dir, "topics")
     sink = TopicSink(spark, inputs.reliable_producer(folder, inputs.FLOWS_TOPIC), str(data_dir))
-    sink.publish(messages, batch_id=0, key="sensor", headers=["slot_end"])
-    published = sink.published().select("key", header("slot_end", "timestamp_ntz"), "value")
-    return published.toDF(*SLOT, "message")
+    published = sink.catch_up(messages, key="sensor", headers=["slot_end"], revisable=True)
+    identified = published.select("key", header("slot_end", "timestamp_ntz"), "value")
+    return identified.toDF(*SLOT, "message")
 
 
 def forecast_from_readings_stream(

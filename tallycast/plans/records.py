@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ConsumerSettings
-from tallycast.functions import clock
 from tallycast.operators import records
 from tallycast.operators.records import RECORD
 from tallycast.plans import inputs
-from tallycast.sources.replay import Replay
-from tallycast.sources.tables import read_table, read_topic
+from tallycast.sources.tables import micro_batch_bytes, read_table, table_path
 from tallycast.sources.topic import open_topic
 from tallycast.streaming.records import LandingJob, SilenceJob
 from tallycast.workspace import output_folder, store, store_apart
@@ -20,14 +18,21 @@ from tallycast.workspace import output_folder, store, store_apart
 def topic_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Copy the flows topic into a table of text, with one row per partition and offset.
 
-    The table outlives the topic's retention and is free of replays. The consumer stops whenever it
-    has caught up, and resumes from its saved progress.
+    The table outlives the topic's retention and is free of replays. The consumer stops when it has
+    caught up, and a rerun resumes from its saved progress.
     """
-    rows = read_table(spark, data_dir, "flow_records")
-    replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")), out_dir)
-    consumer = ConsumerSettings(replay.inbox, inputs.FLOWS_TOPIC, "landing", reset="earliest")
+    consumer = ConsumerSettings(
+        address=table_path(data_dir, "flow_records"),
+        topic=inputs.FLOWS_TOPIC,
+        group_id="landing",
+        reset="earliest",
+        max_bytes_per_batch=micro_batch_bytes(spark),
+    )
     job = LandingJob(spark, output_folder(spark, out_dir, "landed-records"))
-    return job.run_in_steps(open_topic(spark, consumer, job.folder), replay)
+    stream = open_topic(spark, consumer, job.folder)
+    inputs.run_on_files(job, data_dir, "flow_records", inputs.only_flows, bool(out_dir), stream)
+    # Catching up can take long, so resume once for what has been logged meanwhile.
+    return job.run_available(stream)
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +117,5 @@ def sensor_silences_stream(
 
     There are no forecasts for those times. ``heard_again`` is null while a sensor is still silent.
     """
-    rows = read_topic(spark, data_dir, inputs.FLOWS_TOPIC).select("sensor", "logged_at")
-    replay = Replay.in_order_of(rows, clock.epoch_seconds(F.col("logged_at")), out_dir)
-    return SilenceJob(spark, output_folder(spark, out_dir, "silences")).run_replay(replay)
+    job = SilenceJob(spark, output_folder(spark, out_dir, "silences"))
+    return inputs.run_on_files(job, data_dir, "flow_records", inputs.only_flows, bool(out_dir))

@@ -19,6 +19,7 @@ from tallycast.sources.replay import Replay
 from tallycast.sources.spool import SpoolClient, not_yet_spooled, write_spool
 from tallycast.sources.tables import read_table, stream_table
 from tallycast.streaming import apps, word_stats
+from tallycast.streaming.job import StreamJob
 from tallycast.streaming.word_count import WordCountJob
 from tallycast.workspace import output_folder, scratch_folder
 
@@ -103,9 +104,7 @@ def word_count_event_time_stream(
     after their minute began are counted in ``late_n``, and their deliveries are stored.
     """
     job = word_stats.EventTimeCountJob(spark, output_folder(spark, out_dir, "event-time-counts"))
-    # The job only appends, so it gains nothing from order and can take the files as they lie.
-    deliveries = as_text(stream_table(spark, data_dir, "queue_messages"))
-    return job.run_available(inputs.only_posts(deliveries))
+    return _run_on_posts(job, data_dir, out_dir)
 
 
 def top_words_sliding_stream(
@@ -129,7 +128,7 @@ def frequent_words_approx_stream(
     high, and too low by at most a 2000th of the ``total``.
     """
     job = word_stats.FrequentWordsJob(spark, output_folder(spark, out_dir, "frequent-words"))
-    return job.run_replay(_replay_posts(spark, data_dir, out_dir))
+    return _run_on_posts(job, data_dir, out_dir)
 
 
 def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -161,6 +160,15 @@ def _word_count_config_file(spark: SparkSession, out_dir: str | None) -> str:
     return config.save(spark, f"{scratch_folder(spark)}/word_count.json")
 
 
+def _run_on_posts(job: StreamJob, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Run a job that gains nothing from order, and so can take the files as they lie."""
+
+    def posts(rows: DataFrame) -> DataFrame:
+        return inputs.only_posts(as_text(rows))
+
+    return inputs.run_on_files(job, data_dir, "queue_messages", posts, bool(out_dir))
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(read_table(spark, data_dir, "queue_messages"))
 

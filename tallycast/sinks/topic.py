@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast import files
-from tallycast.config import ProducerSettings
+from tallycast.config import ConfigError, ProducerSettings
 from tallycast.sinks.tables import BatchLog
+from tallycast.workspace import materialize
 
 KAFKA_FORMAT = "kafka"
 _HEADERS = "array<struct<key: string, value: binary>>"
@@ -73,6 +74,31 @@ class TopicSink:
         else:
             self._log.write(records, batch_id)
 
+    def catch_up(
+        self,
+        messages: DataFrame,
+        key: str | None = None,
+        headers: Sequence[str] = (),
+        revisable: bool = False,
+    ) -> DataFrame:
+        """Publish what a folder lacks of this publisher's messages, and return all their records.
+
+        Nothing can be taken back. If a published message is no longer among the given ones, that
+        is refused, unless consumers take messages as ``revisable`` by later ones.
+        """
+        if self.producer.kafka_servers:
+            raise ValueError("only a topic in a folder can be compared with what it should hold")
+        batches = files.count(self.spark, f"{self._log.path}/bucket=0")
+        records = to_records(messages, self.producer.topic, key, headers)
+        if not batches:
+            self._log.write(records, 0)
+            return self._log.read()
+        records, held = materialize(records), self._log.read()
+        if not revisable and (outdated := held.exceptAll(records).count()):
+            raise ConfigError(f"{outdated} published messages are outdated: use a new topic")
+        self._log.write(records.exceptAll(held), batches)
+        return records
+
     def published(self) -> DataFrame:
         """All publishers' records in a topic that is kept in a folder."""
         if self.producer.kafka_servers:

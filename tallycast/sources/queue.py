@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast import files
-from tallycast.sources.tables import stream_folder
+from tallycast.sources.tables import micro_batch_bytes, stream_files
 from tallycast.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -158,7 +158,8 @@ class QueueSource:
 
     def stream(self) -> DataFrame:
         """The stored deliveries as a stream. Any number of jobs may read it."""
-        return self._labelled(stream_folder(self.spark, self.folder, _STORED))
+        bound = micro_batch_bytes(self.spark)
+        return self._labelled(stream_files(self.spark, self.folder, _STORED, bound))
 
     def stored(self) -> DataFrame:
         return self._labelled(self.spark.read.schema(_STORED).parquet(self.folder))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import time
 from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +14,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast import files
+from tallycast.config import ConfigError
 from tallycast.operators.skew import gather_for_write, input_bytes, lookup, measured, spread
 from tallycast.sources.tables import micro_batch_bytes
-from tallycast.workspace import scratch_folder
+from tallycast.workspace import materialize, scratch_folder
 
 # In a replay with a pause, the slices before it have lower numbers than this.
 PAUSE = 0
+_PARTITION = ("topic", "partition_id")
+
+
+@dataclass(frozen=True)
+class StrictOrder:
+    """A job's need to get the rows with equal ``keys`` by rising ``place``, each place whole."""
+
+    keys: Sequence[str]
+    place: Column
+
+    def refuse_latecomers(self, new: DataFrame, released: DataFrame) -> None:
+        ends = released.groupBy(*self.keys).agg(F.max(self.place).alias("_end"))
+        passed = lookup(new, measured(ends), self.keys).where(self.place <= F.col("_end"))
+        if late := passed.drop("_end").subtract(released).count():
+            raise ConfigError(
+                f"the archive has gained {late} rows in places that the job has already passed: "
+                "use a new output folder"
+            )
 
 
 class Replay:
@@ -27,39 +48,64 @@ class Replay:
     are filed by their ``slice`` number in shared storage, and each slice is released by a single
     rename. There are enough slices that each is a micro-batch of bounded size.
 
-    Given a job's folder to ``keep_in``, a later replay goes on where this one stopped, so the job
-    can be resumed or rerun without getting any row twice.
+    Given a job's folder to ``keep_in``, a later replay holds the rows that were not released yet,
+    those that the archive has gained included. A job can so be resumed or rerun without getting
+    any row twice. A new row that would break its ``strict`` order is refused.
     """
 
-    def __init__(self, sliced: DataFrame, keep_in: str | None = None):
-        self.spark, self.schema = sliced.sparkSession, sliced.drop("slice").schema
+    def __init__(
+        self,
+        rows: DataFrame,
+        with_slice: Callable[[DataFrame], DataFrame],
+        keep_in: str | None = None,
+        strict: StrictOrder | None = None,
+    ):
+        self.spark, self.schema = rows.sparkSession, rows.schema
         folder = f"{keep_in or scratch_folder(self.spark)}/replay"
-        self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
-        if not files.exists(self.spark, self._waiting):
-            draft = files.OwnFolder(self.spark, folder, "draft").path
-            gather_for_write(sliced, "slice").write.parquet(draft, partitionBy="slice")
-            files.move(self.spark, draft, self._waiting)
+        self.inbox = f"{folder}/inbox"
         files.make_folder(self.spark, self.inbox)
+        if files.count(self.spark, self.inbox):
+            rows = materialize(rows.exceptAll(self.released()))
+            if strict:
+                strict.refuse_latecomers(rows, self.released())
+        own = files.OwnFolder(self.spark, folder, "waiting")
+        own.remove_at_exit()
+        self._waiting = f"{own.path}/slices"
+        sliced = with_slice(rows).select(*rows.columns, "slice")
+        gather_for_write(sliced, "slice").write.parquet(self._waiting, partitionBy="slice")
         self._slices = deque(files.numbered(self.spark, self._waiting, "slice"))
 
     @classmethod
     def in_order_of(
-        cls, rows: DataFrame, key: Column, keep_in: str | None = None, least_slices: int = 2
+        cls,
+        rows: DataFrame,
+        key: Column,
+        keep_in: str | None = None,
+        least_slices: int = 2,
+        strict: StrictOrder | None = None,
     ) -> Self:
         """Slices of about equal size by a numeric key. Rows with equal keys stay together."""
-        count = _slice_count(rows, least_slices)
-        borders = F.percentile_approx(key, [number / count for number in range(1, count + 1)])
-        bordered = spread(rows).withColumns({"_borders": rows.agg(borders).scalar(), "_key": key})
-        passed = F.filter("_borders", lambda border: border < F.col("_key"))
-        return cls(bordered.select(*rows.columns, F.array_size(passed).alias("slice")), keep_in)
+
+        def with_slice(rows: DataFrame) -> DataFrame:
+            count = slice_count(rows, least_slices)
+            borders = F.percentile_approx(key, [number / count for number in range(1, count + 1)])
+            keyed = spread(rows).withColumns({"_borders": rows.agg(borders).scalar(), "_key": key})
+            passed = F.filter("_borders", lambda border: border < F.col("_key"))
+            return keyed.withColumn("slice", F.array_size(passed))
+
+        return cls(rows, with_slice, keep_in, strict)
 
     @classmethod
     def in_offset_order(
         cls, records: DataFrame, keep_in: str | None = None, least_slices: int = 2
     ) -> Self:
         """Slices that each hold the next stretch of every partition of a topic log."""
-        slice_no = _stretch("_first", "_last", _slice_count(records, least_slices)).alias("slice")
-        return cls(_with_offset_range(records).select(*records.columns, slice_no), keep_in)
+
+        def with_slice(rows: DataFrame) -> DataFrame:
+            number = _stretch("_first", "_last", slice_count(rows, least_slices))
+            return _with_offset_range(rows).withColumn("slice", number)
+
+        return cls(records, with_slice, keep_in, StrictOrder(_PARTITION, F.col("record_offset")))
 
     @classmethod
     def with_pause(
@@ -70,12 +116,16 @@ class Replay:
         ``resume_offset`` is an aggregate that gives each partition's first offset after the pause,
         or null if all of the partition comes before it.
         """
-        count = _slice_count(records, 1)
-        earlier = _stretch("_first", "coalesce(_resume, _last)", count) - count
-        later = _stretch("_resume", "_last", count)
-        from_pause = F.when(F.expr("record_offset >= _resume"), later).otherwise(earlier)
-        ranged = _with_offset_range(records, resume_offset.alias("_resume"))
-        return cls(ranged.select(*records.columns, (PAUSE + from_pause).alias("slice")), keep_in)
+
+        def with_slice(rows: DataFrame) -> DataFrame:
+            count = slice_count(rows, 1)
+            earlier = _stretch("_first", "coalesce(_resume, _last)", count) - count
+            later = _stretch("_resume", "_last", count)
+            from_pause = F.when(F.expr("record_offset >= _resume"), later).otherwise(earlier)
+            ranged = _with_offset_range(rows, resume_offset.alias("_resume"))
+            return ranged.withColumn("slice", PAUSE + from_pause)
+
+        return cls(records, with_slice, keep_in, StrictOrder(_PARTITION, F.col("record_offset")))
 
     def stream(self) -> DataFrame:
         return self._open(self.spark.readStream)
@@ -91,8 +141,8 @@ class Replay:
     def release(self) -> None:
         """Let the next slice appear, if there is one."""
         if self._slices:
-            number = self._slices.popleft()
-            files.move(self.spark, f"{self._waiting}/slice={number}", f"{self.inbox}/{number}")
+            number, turn = self._slices.popleft(), files.count(self.spark, self.inbox)
+            files.move(self.spark, f"{self._waiting}/slice={number}", f"{self.inbox}/{turn}")
 
     def release_until_pause(self) -> None:
         while self.has_slice(before=PAUSE):
@@ -117,16 +167,15 @@ class Replay:
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
 
-def _slice_count(rows: DataFrame, at_least: int) -> int:
+def slice_count(rows: DataFrame, at_least: int = 2) -> int:
     return max(at_least, math.ceil(input_bytes(rows) / micro_batch_bytes(rows.sparkSession)))
 
 
 def _with_offset_range(records: DataFrame, *more: Column) -> DataFrame:
     """Add the ``_first`` and ``_last`` offset of each record's partition, and more aggregates."""
-    partition, offset = ["topic", "partition_id"], F.col("record_offset")
-    ends = (F.min(offset).alias("_first"), F.max(offset).alias("_last"))
-    ranges = records.groupBy(*partition).agg(*ends, *more)
-    return lookup(spread(records), measured(ranges), partition)
+    ends = (F.min("record_offset").alias("_first"), F.max("record_offset").alias("_last"))
+    ranges = records.groupBy(*_PARTITION).agg(*ends, *more)
+    return lookup(spread(records), measured(ranges), _PARTITION)
 
 
 def _stretch(first: str, last: str, count: int) -> Column:

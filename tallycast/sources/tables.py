@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycast import files
 from tallycast.operators.skew import spread
+from tallycast.sinks.tables import MergeTable
 
 SCHEMAS = {
     "flow_records": (
@@ -53,17 +54,34 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     This suits jobs whose result does not depend on the order of rows.
     """
-    path = table_path(data_dir, name)
-    if files.names(spark, path) == [f"{name}.parquet"]:
-        # A file source refuses the path of a single file, but takes a pattern that matches it.
-        path = table_path(data_dir, "{" + name + "}")
-    return spread(stream_folder(spark, path, SCHEMAS[name]), like=read_table(spark, data_dir, name))
+    stream = stream_files(spark, table_path(data_dir, name), SCHEMAS[name], micro_batch_bytes(spark))
+    return spread(stream, like=read_table(spark, data_dir, name))
 
 
-def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet files in and below a folder as they appear, in micro-batches of bounded size."""
+def stream_files(spark: SparkSession, path: str, schema: str, max_bytes: int | None) -> DataFrame:
+    """A Parquet file, or those below a folder as they appear, at most ``max_bytes`` at a time."""
+    if files.is_file(spark, path):
+        # A file source refuses the path of a single file, but takes a pattern that matches it.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
+
+
+def rewritten_rows(
+    spark: SparkSession, data_dir: str, name: str, progress_folder: str
+) -> DataFrame | None:
+    """The rows of a table's files that have changed since an earlier call, or None.
+
+    A stream remembers the files that it has read by name, and would overlook such a change.
+    """
+    schema = "path string, length bigint, modificationTime timestamp"
+    seen = MergeTable(spark, f"{progress_folder}/files_seen", schema)
+    listing = spark.read.load(table_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
+    seen.merge(listing, lambda states: states.distinct())
+    changed = seen.read().groupBy("path").count().where("count > 1").join(listing, "path", "semi")
+    paths = [row.path for row in changed.collect()]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else None
 
 
 def micro_batch_bytes(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from tallycast.functions import clock
 from tallycast.functions.text import decode_text
 from tallycast.operators.skew import lookup
 from tallycast.sinks.tables import MergeTable
-from tallycast.sources.tables import SCHEMAS
+from tallycast.sources.tables import SCHEMAS, stream_files
 
 KAFKA_FORMAT = "kafka"
 
@@ -26,21 +26,21 @@ def open_topic(spark: SparkSession, consumer: ConsumerSettings, progress_folder:
         reader = spark.readStream.format(KAFKA_FORMAT).options(**kafka_consumer_options(consumer))
         return from_kafka(reader.load())
 
-    def subscribed(reader) -> DataFrame:
-        reader = reader.schema(SCHEMAS["flow_records"]).option("recursiveFileLookup", True)
-        return reader.parquet(consumer.address).where(F.col("topic") == consumer.topic)
-
+    layout, subscribed = SCHEMAS["flow_records"], F.col("topic") == consumer.topic
+    stream = stream_files(spark, consumer.address, layout, consumer.max_bytes_per_batch)
+    stream = stream.where(subscribed)
     # What is skipped is settled once, at the first start, so saved progress overrides the policy.
     schema = "partition_id bigint, skipped_to bigint"
     skipped = MergeTable(spark, f"{progress_folder}/skipped", schema)
     if not skipped.exists() and consumer.reset == "latest":
-        held = subscribed(spark.read).groupBy("partition_id")
+        held = spark.read.schema(layout).parquet(consumer.address, recursiveFileLookup=True)
+        held = held.where(subscribed).groupBy("partition_id")
         skipped.replace(held.agg(F.max("record_offset").alias("skipped_to")))
     elif not skipped.exists():
         skipped.clear()
     if skipped.is_empty():
-        return subscribed(spark.readStream)
-    marked = lookup(subscribed(spark.readStream), skipped.read(), ["partition_id"], "left")
+        return stream
+    marked = lookup(stream, skipped.read(), ["partition_id"], "left")
     return marked.where("skipped_to IS NULL OR record_offset > skipped_to").drop("skipped_to")
 
 

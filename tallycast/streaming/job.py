@@ -51,6 +51,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def take_again(self, rows: DataFrame) -> None:
+        """Store the effect of prepared rows, some of which the job may have had before."""
+        raise ConfigError(f"input that {self.folder} has read was rewritten: use a new output folder")
+
+    def finish(self) -> None:
+        """Deal with the rows that were waiting for more input, now that there is none."""
+
     def start(
         self, stream: DataFrame, after_batch: Callable[[int], None] | None = None, **trigger
     ) -> StreamingQuery:
@@ -85,6 +92,8 @@ class StreamJob(ABC):
         """Process a replay's slices and return the result. See ``Replay.feed`` for the limits."""
         with running(self.start(self.open_replay(replay))) as query:
             replay.feed(query, before=before, seconds=timeout)
+        if not replay.has_slice():
+            self.finish()
         return self.result()
 
     def run_in_steps(self, stream: DataFrame, *replays: Replay) -> DataFrame:

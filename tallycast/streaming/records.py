@@ -42,7 +42,10 @@ class LandingJob(StreamJob):
         self.records = RecordLog(spark, f"{folder}/records")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.add_unseen(batch, batch_id)
+        self.take_again(batch)
+
+    def take_again(self, rows: DataFrame) -> None:
+        self.records.add_unseen(rows)
 
     def result(self) -> DataFrame:
         return self.records.read()
@@ -66,8 +69,11 @@ class SilenceJob(StreamJob):
         return stream.select("sensor", "logged_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        heard = self.spans.from_points(batch, clock.epoch_micros(F.col("logged_at")))
-        self.spells.merge(heard, self.spans.merge, batch_id)
+        self.take_again(batch)
+
+    def take_again(self, rows: DataFrame) -> None:
+        heard = self.spans.from_points(rows, clock.epoch_micros(F.col("logged_at")))
+        self.spells.merge(heard, self.spans.merge)
 
     def result(self) -> DataFrame:
         spells = self.spells.read()
