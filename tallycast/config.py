@@ -15,6 +15,7 @@ from tallycast.functions.calibration import HAND_TUNED, SCALE, Calibration
 from tallycast.functions.numbers import FLOWS
 
 KAFKA_SCHEME = "kafka://"
+WAIT_SECONDS = 5
 
 
 class ConfigError(ValueError):
@@ -213,6 +214,7 @@ class ForecastConfig(JobConfig):
     ``bad_number`` says what a non-number costs: its frame, its whole batch, or the job.
     ``start_from`` names a table of the positions at which a backfill left off.
     ``lag`` is the number of flows in a frame.
+    ``wait_seconds`` is how far partitions may trail each other where batches must be whole.
     """
 
     consumer: ConsumerSettings
@@ -222,9 +224,11 @@ class ForecastConfig(JobConfig):
     bad_number: str = "skip_frame"
     start_from: str | None = None
     lag: int = FLOWS
+    wait_seconds: int = WAIT_SECONDS
 
     def __post_init__(self):
         super().__post_init__()
         _require(self.lag >= 1, "lag must be at least 1")
+        _require(self.wait_seconds >= 0, "wait_seconds must not be negative")
         _require_choice("buffer", self.buffer, "partition", "sensor", "single")
         _require_choice("bad_number", self.bad_number, "skip_frame", "skip_batch", "stop")

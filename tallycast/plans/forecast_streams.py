@@ -19,7 +19,7 @@ from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
 from tallycast.sinks.backfills import ForecastTable
 from tallycast.sinks.topic import header
-from tallycast.sources.replay import PAUSE, Replay
+from tallycast.sources.replay import PAUSE, Replay, StrictOrder
 from tallycast.sources.tables import read_table, read_topic, table_path
 from tallycast.streaming import monitors
 from tallycast.streaming.forecast import ForecastJob
@@ -54,8 +54,10 @@ def traffic_forecast_single_buffer(
     every record holds whole frames.
     """
     config = replace(_config(spark, data_dir, out_dir), buffer="single", bad_number="skip_batch")
-    job, second = _job(spark, config), clock.epoch_seconds(F.col("logged_at"))
-    forecasts = job.run_replay(Replay.in_order_of(_flows(spark, data_dir), second, out_dir))
+    second = clock.epoch_seconds(F.col("logged_at"))
+    whole_seconds = StrictOrder(["topic"], second)
+    replay = Replay.in_order_of(_flows(spark, data_dir), second, out_dir, strict=whole_seconds)
+    forecasts = _job(spark, config).run_replay(replay)
     return forecasts.select("frame_no", "batch_start", "flows", "forecast", "frame_time")
 
 

@@ -69,10 +69,10 @@ class Forecaster:
 class ForecastJob(FramingJob):
     """Scores every valid frame, stores the forecast and publishes it as an unkeyed message.
 
-    Frames with anything but finite numbers are quarantined. If a bad number is to cost its
-    whole batch, such batches are listed in ``failed_batches``; a batch is then an interval of
-    ``logged_at`` within one micro-batch. ``report`` is given each micro-batch's predicted and
-    actual flows and their times.
+    Frames with anything but finite numbers are quarantined. If a bad number is to cost its whole
+    batch, an interval of ``logged_at``, such batches are listed in ``failed_batches``. Then, and
+    with a single buffer, records wait until their batch is complete. ``report`` is given each
+    micro-batch's predicted and actual flows and their times.
     """
 
     also_stored = (
@@ -87,9 +87,14 @@ class ForecastJob(FramingJob):
         report: Callable[[DataFrame], None] | None = None,
         predictor: Predictor | None = None,
     ):
-        buffering, seconds = BUFFERINGS[config.buffer], config.batch_seconds
         super().__init__(
-            spark, config.output_folder, buffering, config.start_from, seconds, config.lag
+            spark,
+            config.output_folder,
+            BUFFERINGS[config.buffer],
+            config.start_from,
+            config.batch_seconds,
+            config.lag,
+            config.wait_seconds,
         )
         self.config, self.report = config, report
         self.forecaster = Forecaster(spark, config.model, predictor)
@@ -113,26 +118,25 @@ class ForecastJob(FramingJob):
     def fixed_settings(self) -> dict:
         return {**super().fixed_settings(), "topic": self.config.consumer.topic}
 
-    def offsets_reveal_repeats(self) -> bool:
-        return super().offsets_reveal_repeats() and self.config.bad_number != "skip_batch"
+    def needs_whole_batches(self) -> bool:
+        return super().needs_whole_batches() or self.config.bad_number != "skip_frame"
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        admitted = super().admit(batch, batch_id)
+    def admit(self, due: DataFrame, step: int) -> DataFrame:
         if self.config.bad_number == "skip_frame":
-            return admitted
-        self.failed_batches.write(records.failed_batches(admitted), batch_id)
-        failed = self.failed_batches.read_batch(batch_id)
+            return due
+        self.failed_batches.write(records.failed_batches(due), step)
+        failed = self.failed_batches.read_batch(step)
         if self.config.bad_number == "stop":
             records.stop_at_failure(failed)
-        return records.without_batches(admitted, failed)
+        return records.without_batches(due, failed)
 
     def enrich(self, cut: DataFrame) -> DataFrame:
         message = forecast_message(F.col("flows"), F.col("forecast"), F.col("frame_time"))
         rendered = {"actual": F.element_at("flows", -1), "message": F.when(F.col("valid"), message)}
         return self.forecaster(cut).withColumns(rendered)
 
-    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
-        self.sink.publish(valid_frames, batch_id, headers=[*self.buffering.keys, "frame_no"])
+    def pass_on(self, valid_frames: DataFrame, step: int) -> None:
+        self.sink.publish(valid_frames, step, headers=[*self.buffering.keys, "frame_no"])
         if self.report:
             self.report(traffic.report(valid_frames))
 

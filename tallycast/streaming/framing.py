@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallycast.config import ConfigError
+from tallycast.config import WAIT_SECONDS, ConfigError
 from tallycast.functions.numbers import FLOWS, count_fields
 from tallycast.operators import frames
 from tallycast.operators.records import distinct_records, with_batch_start
-from tallycast.sinks.tables import BatchLog, MergeTable
+from tallycast.sinks.tables import BatchLog, MergeTable, no_rows
+from tallycast.sources.tables import SCHEMAS
+from tallycast.streaming.batches import WholeBatches
 from tallycast.streaming.job import StreamJob
-from tallycast.streaming.records import RecordLog
 
 _ALWAYS_STORED = (
     "partition_id bigint, frame_no bigint, record_offset bigint, sensor string, frame_time double, "
@@ -35,6 +37,9 @@ class FramingJob(StreamJob):
     positions are saved after all else that a micro-batch writes. If they are missing after a
     crash, the micro-batch is cut again from the same earlier positions into the same frames. A
     job without positions of its own goes on from those in the table ``start_from``, if given.
+
+    Its tables are versioned by steps. Micro-batch n is step 2n, which leaves the odd numbers for
+    closing the last batches whenever the input ends.
     """
 
     also_stored = "pos int, logged_at timestamp_ntz, flows array<double>, slot13 double"
@@ -47,12 +52,14 @@ class FramingJob(StreamJob):
         start_from: str | None = None,
         batch_seconds: int = 1,
         lag: int = FLOWS,
+        wait_seconds: int = WAIT_SECONDS,
     ):
         super().__init__(spark, folder)
         self.buffering, self.batch_seconds, self.lag = buffering, batch_seconds, lag
+        self._batches = WholeBatches(spark, folder, batch_seconds, wait_seconds)
         self.positions = positions_table(spark, f"{folder}/positions", buffering)
-        self._inherited = positions_table(spark, start_from or self.positions.path, buffering)
-        if start_from and not self._inherited.exists():
+        self.inherited = positions_table(spark, start_from or self.positions.path, buffering)
+        if start_from and not self.inherited.exists():
             raise ConfigError(f"there is no table of positions at {start_from}")
         self.frames = BatchLog(
             spark,
@@ -64,36 +71,48 @@ class FramingJob(StreamJob):
     def fixed_settings(self) -> dict:
         return {"buffer": list(self.buffering.keys), "lag": self.lag}
 
-    def offsets_reveal_repeats(self) -> bool:
-        """Whether the buffers' last offsets cover all records read. If not, those are logged."""
-        return "partition_id" in self.buffering.keys
+    def needs_whole_batches(self) -> bool:
+        """Whether frames depend on all records of a batch, and not on each partition's alone."""
+        return "partition_id" not in self.buffering.keys
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records of a micro-batch that go into the buffers, each with its ``batch_start``."""
-        if self.offsets_reveal_repeats():
-            admitted = distinct_records(batch)
-        else:
-            unseen = RecordLog(self.spark, f"{self.folder}/records").add_unseen(batch, batch_id)
-            admitted = unseen.withColumn("fields", count_fields(F.col("message")))
-        return with_batch_start(admitted, self.batch_seconds)
+    def admit(self, due: DataFrame, step: int) -> DataFrame:
+        """Those of a step's records, each with its ``batch_start``, that go into the buffers."""
+        return due
 
     def enrich(self, cut: DataFrame) -> DataFrame:
         """Add columns to the frames before they are stored."""
         return cut
 
-    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
-        """Act on a micro-batch's valid frames once they are stored."""
+    def pass_on(self, valid_frames: DataFrame, step: int) -> None:
+        """Act on a step's valid frames once they are stored."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.positions.has(batch_id):
+        if self.positions.has(step := 2 * batch_id):
             return
-        earlier = self.positions if self.positions.exists() else self._inherited
+        # A job that has held records back under earlier settings must not forget them.
+        if self.needs_whole_batches() or self._batches.records.exists():
+            self._cut(self._whole_batches(batch, step), step)
+        else:
+            self._cut(distinct_records(batch), step)
+
+    def finish(self) -> None:
+        step = self.positions.version() + 1
+        if step % 2 and self._batches.records.exists():
+            nothing = no_rows(self.spark, StructType.fromDDL(SCHEMAS["flow_records"]))
+            self._cut(self._whole_batches(nothing, step, close_all=True), step)
+
+    def _whole_batches(self, arrived: DataFrame, step: int, close_all: bool = False) -> DataFrame:
+        due = self._batches.release(arrived, step, close_all)
+        return due.withColumn("fields", count_fields(F.col("message")))
+
+    def _cut(self, records: DataFrame, step: int) -> None:
+        earlier = self.positions if self.positions.exists() else self.inherited
         saved = None if earlier.is_empty() else earlier.read()
-        cut = frames.cut(self.admit(batch, batch_id), self.buffering, saved, self.lag)
-        self.frames.write(self.enrich(cut), batch_id)
-        stored = self.frames.read_batch(batch_id)
-        self.pass_on(stored.where("valid"), batch_id)
-        self.positions.replace(frames.positions_after(stored, self.buffering), batch_id)
+        admitted = self.admit(with_batch_start(records, self.batch_seconds), step)
+        self.frames.write(self.enrich(frames.cut(admitted, self.buffering, saved, self.lag)), step)
+        stored = self.frames.read_batch(step)
+        self.pass_on(stored.where("valid"), step)
+        self.positions.replace(frames.positions_after(stored, self.buffering), step)
 
     def newest_frames(self) -> DataFrame:
         """The valid frames that were cut last."""

@@ -45,8 +45,8 @@ class LatestForecastJob(ScoringJob):
             self._newest,
         )
 
-    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
-        self.latest.add(self._newest(valid_frames.where("sensor IS NOT NULL")), batch_id)
+    def pass_on(self, valid_frames: DataFrame, step: int) -> None:
+        self.latest.add(self._newest(valid_frames.where("sensor IS NOT NULL")), step)
 
     @staticmethod
     def _newest(forecasts: DataFrame) -> DataFrame:
@@ -82,14 +82,14 @@ class CongestionJob(ScoringJob):
             bucket_of(self.spans.block()),
         )
 
-    def pass_on(self, valid_frames: DataFrame, batch_id: int) -> None:
+    def pass_on(self, valid_frames: DataFrame, step: int) -> None:
         congested = (
             with_sensor_details(valid_frames, self.sensors, "capacity")
             .where("forecast > capacity")
             .selectExpr("sensor", "frame_time", "1 AS forecasts", "forecast AS peak")
         )
         cells = self.spans.from_points(congested, F.col("frame_time"))
-        self.episodes.merge(cells, self.spans.merge, batch_id)
+        self.episodes.merge(cells, self.spans.merge, step)
 
     def result(self) -> DataFrame:
         episodes = self.spans.stitch(self.episodes.read())

@@ -67,11 +67,14 @@ def test_a_crash_before_positions_are_saved_publishes_nothing_twice(spark, confi
 def test_a_bad_number_can_cost_its_batch_or_stop_the_job(spark, config):
     rows = [(0, 0, 0, None, numbers(1, 7)), (0, 1, 1, None, "0"), (1, 0, 1, None, "NA")]
     batch = topic_rows(spark, [*rows, (1, 1, 2, None, numbers(8, 14))])
+    job = ForecastJob(spark, replace(config, buffer="single", bad_number="stop"))
+    job.process(batch, 0)
     with pytest.raises(BadNumberError, match="'NA'"):
-        ForecastJob(spark, replace(config, buffer="single", bad_number="stop")).process(batch, 0)
+        job.finish()
 
     job = ForecastJob(spark, replace(config, buffer="single", bad_number="skip_batch"))
     job.process(batch, 0)
+    job.finish()
     assert tuples(job.result(), "batch_start", "flows") == [(at(2), list(range(1, 13)))]
     assert tuples(job.failed_batches.read()) == [(at(1), 1, 0, 0, "NA")]
 
@@ -80,6 +83,7 @@ def test_a_repeat_does_not_bring_back_a_record_of_a_failed_batch(spark, config):
     job, good = ForecastJob(spark, replace(config, bad_number="skip_batch")), numbers(1, 14)
     job.process(topic_rows(spark, [(0, 0, 0, None, good), (1, 0, 0, None, "NA")]), 0)
     job.process(topic_rows(spark, [(0, 0, 0, None, good), (0, 1, 5, None, good)]), 1)
+    job.finish()
     assert tuples(job.result(), "record_offset", "frame_no") == [(1, 0)]
 
 
