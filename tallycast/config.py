@@ -140,12 +140,15 @@ class ConsumerSettings(TopicSettings):
     Kafka hands over at most ``max_records_per_batch`` at a time; the rest waits for the next batch.
     ``max_bytes_per_batch`` does the same for a folder, by whole files. For framing, set it only if
     each partition's offsets rise from file to file, and not just from one write to the next.
+    To go on from a backfill that saw no record of its last partitions, Kafka needs the topic's
+    number of ``partitions``.
     """
 
     group_id: str
     reset: str
     max_records_per_batch: int = 100_000_000
     max_bytes_per_batch: int | None = None
+    partitions: int | None = None
 
     def __post_init__(self):
         _require_choice("consumer.reset", self.reset, "earliest", "latest")
@@ -232,3 +235,5 @@ class ForecastConfig(JobConfig):
         _require(self.wait_seconds >= 0, "wait_seconds must not be negative")
         _require_choice("buffer", self.buffer, "partition", "sensor", "single")
         _require_choice("bad_number", self.bad_number, "skip_frame", "skip_batch", "stop")
+        has_offsets = self.buffer != "single" or not self.start_from
+        _require(has_offsets, "start_from needs offsets by partition, which a single buffer lacks")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,44 +16,77 @@ from tallycast.sinks.tables import MergeTable
 from tallycast.sources.tables import SCHEMAS, stream_files
 
 KAFKA_FORMAT = "kafka"
+_SCAN_FILTERS = 32
 
 
-def open_topic(spark: SparkSession, consumer: ConsumerSettings, progress_folder: str) -> DataFrame:
+def open_topic(
+    spark: SparkSession,
+    consumer: ConsumerSettings,
+    progress_folder: str,
+    positions: DataFrame | None = None,
+) -> DataFrame:
     """The topic's records as a stream in the layout of ``flow_records``.
 
+    A first start begins after the ``last_offset`` that ``positions`` give for each ``partition_id``
+    and at the beginning of other partitions. Without positions it follows the reset policy. Saved
+    progress overrides both.
+
     Kafka needs Spark's Kafka connector on the class path. In a folder, each partition's records
     must appear in offset order; repeats of earlier records do no harm. A folder knows no consumer
     groups: whoever has a progress folder of their own gets the whole topic.
     """
     if consumer.kafka_servers:
-        reader = spark.readStream.format(KAFKA_FORMAT).options(**kafka_consumer_options(consumer))
-        return from_kafka(reader.load())
+        done = None if positions is None else dict(_ends(positions, "last_offset").collect())
+        options = kafka_consumer_options(consumer, done)
+        return from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     layout, subscribed = SCHEMAS["flow_records"], F.col("topic") == consumer.topic
-    stream = stream_files(spark, consumer.address, layout, consumer.max_bytes_per_batch)
-    stream = stream.where(subscribed)
-    # What is skipped is settled once, at the first start, so saved progress overrides the policy.
     schema = "partition_id bigint, skipped_to bigint"
     skipped = MergeTable(spark, f"{progress_folder}/skipped", schema)
-    if not skipped.exists() and consumer.reset == "latest":
-        held = spark.read.schema(layout).parquet(consumer.address, recursiveFileLookup=True)
-        held = held.where(subscribed).groupBy("partition_id")
-        skipped.replace(held.agg(F.max("record_offset").alias("skipped_to")))
-    elif not skipped.exists():
-        skipped.clear()
-    if skipped.is_empty():
-        return stream
-    marked = lookup(stream, skipped.read(), ["partition_id"], "left")
+    if not skipped.exists():
+        if positions is not None:
+            skipped.replace(_ends(positions, "last_offset"))
+        elif consumer.reset == "latest":
+            held = spark.read.schema(layout).parquet(consumer.address, recursiveFileLookup=True)
+            skipped.replace(_ends(held.where(subscribed), "record_offset"))
+        else:
+            skipped.clear()
+    stream = stream_files(spark, consumer.address, layout, consumer.max_bytes_per_batch)
+    stream = stream.where(subscribed)
+    return stream if skipped.is_empty() else _beyond(stream, skipped.read())
+
+
+def _ends(rows: DataFrame, offset: str) -> DataFrame:
+    return rows.groupBy("partition_id").agg(F.max(offset).alias("skipped_to"))
+
+
+def _beyond(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """The records after their partition's end. A few coarse filters let the scan skip the past."""
+    by_offset = ends.orderBy("skipped_to").collect()
+    size = len(by_offset) // _SCAN_FILTERS + 1
+    for first in range(0, len(by_offset), size):
+        partitions, offsets = zip(*by_offset[first : first + size])
+        past = F.col("partition_id").isin(*partitions) & (F.col("record_offset") <= offsets[0])
+        records = records.where(~past)
+    marked = lookup(records, ends, ["partition_id"], "left")
     return marked.where("skipped_to IS NULL OR record_offset > skipped_to").drop("skipped_to")
 
 
-def kafka_consumer_options(consumer: ConsumerSettings) -> dict[str, str]:
+def kafka_consumer_options(
+    consumer: ConsumerSettings, last_offsets: Mapping[int, int] | None = None
+) -> dict[str, str]:
     """Options for Spark's Kafka source, which keeps offsets in its checkpoint and commits none."""
+    start = consumer.reset if last_offsets is None else "earliest"
+    if last_offsets:
+        # Spark wants an offset for every partition, and takes -2 for the earliest.
+        offsets = dict.fromkeys(range(consumer.partitions or max(last_offsets)), -2)
+        offsets |= {partition: last + 1 for partition, last in last_offsets.items()}
+        start = json.dumps({consumer.topic: offsets})
     return {
         "kafka.bootstrap.servers": consumer.kafka_servers,
         "kafka.group.id": consumer.group_id,
         "subscribe": consumer.topic,
-        "startingOffsets": consumer.reset,
+        "startingOffsets": start,
         "maxOffsetsPerTrigger": str(consumer.max_records_per_batch),
     }
 

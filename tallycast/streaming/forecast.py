@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.config import ForecastConfig, ModelSettings
+from tallycast.config import ConsumerSettings, ForecastConfig, ModelSettings
 from tallycast.functions import clock
 from tallycast.functions.numbers import forecast_message
 from tallycast.models.scoring import Model, Predictor, forecast_by_model
@@ -107,13 +107,18 @@ class ForecastJob(FramingJob):
 
     def start_live(self) -> StreamingQuery:
         """Subscribe to the configured topic, and take a micro-batch every ``batch_seconds``."""
-        stream = open_topic(self.spark, self.config.consumer, self.folder)
+        stream = self.subscribe(self.config.consumer)
         return self.start(stream, processingTime=f"{self.config.batch_seconds} seconds")
 
     def open_replay(self, replay: Replay) -> DataFrame:
         """Subscribe to a replayed log in place of the configured address."""
-        consumer = replace(self.config.consumer, address=replay.inbox)
-        return open_topic(self.spark, consumer, self.folder)
+        unsplit = replace(self.config.consumer, address=replay.inbox, max_bytes_per_batch=None)
+        return self.subscribe(unsplit)
+
+    def subscribe(self, consumer: ConsumerSettings) -> DataFrame:
+        """The topic's records, from where the backfill left off if the job goes on from one."""
+        positions = self.inherited.read() if self.config.start_from else None
+        return open_topic(self.spark, consumer, self.folder, positions)
 
     def fixed_settings(self) -> dict:
         return {**super().fixed_settings(), "topic": self.config.consumer.topic}
