@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tallycast.operators.deliveries import as_text
 from tallycast.plans import inputs
 from tallycast.sinks.tables import MergeTable
 from tallycast.sources.queue import QueueSource, Subscription
-from tallycast.sources.replay import Replay
+from tallycast.sources.replay import Replay, slice_count
 from tallycast.sources.spool import SpoolClient, not_yet_spooled, write_spool
 from tallycast.sources.tables import read_table, stream_table
 from tallycast.streaming import apps, word_stats
@@ -37,7 +39,8 @@ def word_count_stream(
     A row is a second's ``batch_start``, a word and its count in that second alone. ``preview`` is
     given each batch's top ten. A run that ``timeout`` cuts short can be resumed.
     """
-    job = WordCountJob.from_file(spark, _word_count_config_file(spark, out_dir), preview=preview)
+    config_file = _word_count_config_file(spark, data_dir, out_dir)
+    job = WordCountJob.from_file(spark, config_file, preview=preview)
     return job.run_replay(_replay_posts(spark, data_dir, out_dir), timeout=timeout)
 
 
@@ -48,7 +51,7 @@ def word_count_stream_restart(
 
     The resumed job repeats the last micro-batch, and no count is lost, doubled or split.
     """
-    config_file = _word_count_config_file(spark, out_dir)
+    config_file = _word_count_config_file(spark, data_dir, out_dir)
     replay = _replay_posts(spark, data_dir, out_dir)
     WordCountJob.from_file(spark, config_file).run_until_interrupted(replay)
     return WordCountJob.from_file(spark, config_file).run_replay(replay)
@@ -67,8 +70,10 @@ def word_count_all_apps(
     checked = apps.check_apps(read_table(spark, data_dir, "app_settings"))
     verdicts = MergeTable(spark, f"{folder}/verdicts", checked.schema.toDDL())
     verdicts.replace(checked)
-    configs = apps.configure_apps(verdicts.read(), f"{folder}/output", folder_seconds=clock.HOUR)
-    return apps.run_apps(spark, configs, _as_received(_deliveries(spark, data_dir), out_dir))
+    configs = apps.configure_apps(verdicts.read(), f"{folder}/output")
+    deliveries = _deliveries(spark, data_dir)
+    job = apps.AppsJob(spark, folder, configs, _folder_seconds(deliveries, folder))
+    return job.run_replay(_as_received(deliveries, out_dir))
 
 
 def word_totals_upsert(
@@ -148,14 +153,31 @@ def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return source.stored().select("message_id", "attempt", "received_at", "message")
 
 
-def _word_count_config_file(spark: SparkSession, out_dir: str | None) -> str:
+def _folder_seconds(deliveries: DataFrame, job_folder: str) -> int:
+    """How many seconds share a folder of lines: those that typically fill a third of a slice.
+
+    A micro-batch then writes again only a fraction of the one before, however dense the archive
+    is. The choice is kept for reruns.
+    """
+    spark, note = deliveries.sparkSession, f"{job_folder}/_folder_seconds"
+    if not files.exists(spark, note):
+        parts, second = 3 * slice_count(deliveries), clock.epoch_seconds(F.col("received_at"))
+        borders = deliveries.agg(F.percentile_approx(second, [n / parts for n in range(parts + 1)]))
+        lengths = [end - start for start, end in pairwise(borders.first()[0] or [0, 0])]
+        files.write_text(spark, note, str(max(median_low(lengths), 1)))
+    return int(files.read_text(spark, note))
+
+
+def _word_count_config_file(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    folder = output_folder(spark, out_dir, "word-count")
+    folder_seconds = _folder_seconds(inputs.only_posts(_deliveries(spark, data_dir)), folder)
     config = WordCountConfig(
         app_name="post_words",
         topic=inputs.POSTS_TOPIC,
         channel=inputs.COUNTER_CHANNEL,
         batch_seconds=inputs.BATCH_SECONDS,
-        batches_per_folder=clock.HOUR // inputs.BATCH_SECONDS,
-        output_folder=output_folder(spark, out_dir, "word-count"),
+        batches_per_folder=math.ceil(folder_seconds / inputs.BATCH_SECONDS),
+        output_folder=folder,
     )
     return config.save(spark, f"{scratch_folder(spark)}/word_count.json")
 

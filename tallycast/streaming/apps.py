@@ -1,4 +1,4 @@
-"""Running a table of word-count configurations side by side."""
+"""Running a table of word-count configurations in one stream."""
 
 from __future__ import annotations
 
@@ -6,25 +6,26 @@ import hashlib
 import logging
 import re
 from collections.abc import Sequence
-from contextlib import ExitStack
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallycast.config import ConfigError, WordCountConfig
-from tallycast.sinks.tables import no_rows
-from tallycast.sources.replay import Replay
-from tallycast.streaming.job import running
-from tallycast.streaming.word_count import WordCountJob
+from tallycast.config import WordCountConfig
+from tallycast.functions import clock
+from tallycast.operators import words
+from tallycast.operators.deliveries import SUBSCRIPTION
+from tallycast.operators.skew import lookup
+from tallycast.sinks import text
+from tallycast.sinks.tables import BatchLog
+from tallycast.streaming.job import StreamJob
+from tallycast.workspace import cached
 
 log = logging.getLogger(__name__)
 
-# Every app is a streaming query of its own, and a session can run only so many.
-MAX_APPS = 500
 _SETTINGS = ("topic", "channel", "batch_seconds", "output_folder")
 _COUNTS = "app_name string, batch_start timestamp_ntz, word string, n bigint"
+_ROUTES = {"app_name": "string", "topic": "string", "channel": "string", "batch_seconds": "int64"}
 
 
 def check_apps(settings: DataFrame) -> DataFrame:
@@ -42,40 +43,67 @@ def check_apps(settings: DataFrame) -> DataFrame:
     )
 
 
-def configure_apps(checked: DataFrame, root: str, folder_seconds: int) -> list[WordCountConfig]:
+def configure_apps(checked: DataFrame, root: str) -> list[WordCountConfig]:
     """Log each refused app, and configure the others to write below ``root``."""
-    if checked.count() > MAX_APPS:
-        raise ConfigError(f"one session runs at most {MAX_APPS} apps")
     configs = []
-    for app in checked.collect():
+    for app in checked.toLocalIterator():
         if app.reason:
             log.warning("app %s is refused: %s", app.app_name, app.reason)
-            continue
-        config = WordCountConfig(
-            app_name=app.app_name,
-            topic=app.topic,
-            channel=app.channel,
-            batch_seconds=app.batch_seconds,
-            output_folder=f"{root}/{_relative_folder(app)}",
-            batches_per_folder=max(folder_seconds // app.batch_seconds, 1),
-        )
-        configs.append(config)
+        else:
+            route = {name: app[name] for name in _ROUTES}
+            configs.append(WordCountConfig(**route, output_folder=f"{root}/{_own_folder(app)}"))
     return configs
 
 
-def _relative_folder(app: Row) -> str:
+def _own_folder(app: Row) -> str:
     """A folder of the app's own inside its output folder, which no setting can lead out of."""
     own = f"{app.app_name[:64]}-{hashlib.sha256(app.app_name.encode()).hexdigest()[:8]}"
     parts = [*filter(None, app.output_folder.split("/")), own]
     return "/".join(re.sub(r"^[._]|[^\w.-]", "-", part[:99], flags=re.ASCII) for part in parts)
 
 
-def run_apps(spark: SparkSession, configs: Sequence[WordCountConfig], replay: Replay) -> DataFrame:
-    """Play deliveries to all apps at once, and return their counts by ``app_name``."""
-    jobs = [WordCountJob(spark, config) for config in configs]
-    with ExitStack() as stack:
-        # Without a trigger interval, the apps that are done would poll at the others' expense.
-        started = (job.start(replay.stream(), processingTime="200 milliseconds") for job in jobs)
-        replay.feed(*(stack.enter_context(running(query)) for query in started))
-    counts = (job.result().withColumn("app_name", F.lit(job.config.app_name)) for job in jobs)
-    return reduce(DataFrame.unionByName, counts, no_rows(spark, StructType.fromDDL(_COUNTS)))
+class AppsJob(StreamJob):
+    """Counts for any number of apps with one scan, by joining the deliveries to their settings.
+
+    Each app's lines go below its own output folder, in one subfolder per ``folder_seconds``. A
+    micro-batch writes again only the subfolders of those apps for which it has deliveries there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        configs: Sequence[WordCountConfig],
+        folder_seconds: int,
+    ):
+        super().__init__(spark, folder)
+        self.configs = {config.app_name: config for config in configs}
+        self.folder_seconds = folder_seconds
+        routes = pa.Table.from_pylist(list(map(vars, configs)), pa.schema(_ROUTES))
+        self._routes = spark.createDataFrame(routes)
+        self._parts = BatchLog(spark, f"{folder}/counts", _COUNTS, text.stretch(folder_seconds))
+
+    def fixed_settings(self) -> dict:
+        apps = hashlib.sha256(repr(sorted(self.configs.items())).encode()).hexdigest()
+        return {"apps": apps, "folder_seconds": self.folder_seconds}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*SUBSCRIPTION, "received_at", "message")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        start = clock.round_down(clock.epoch_seconds(F.col("received_at")), F.col("batch_seconds"))
+        routed = lookup(batch, self._routes, SUBSCRIPTION)
+        routed = routed.withColumn("batch_start", clock.from_epoch_seconds(start))
+        written = self._parts.write(words.count_words(routed, ["app_name", "batch_start"]), batch_id)
+
+        stretch = text.stretch(self.folder_seconds)
+        changed = routed.groupBy("app_name").agg(F.collect_set(stretch))
+        summed = self._parts.read_sums("n", buckets=written).sortWithinPartitions("app_name")
+        with cached(summed) as counts:
+            for name, stretches in changed.collect():
+                own = counts.where((F.col("app_name") == name) & stretch.isin(stretches))
+                lines_folder = f"{self.configs[name].output_folder}/lines"
+                text.write_lines(own, lines_folder, self.folder_seconds)
+
+    def result(self) -> DataFrame:
+        return self._parts.read_sums("n")

@@ -106,7 +106,7 @@ def test_apps_are_refused_with_a_reason_and_kept_inside_their_root(spark, awkwar
         ("broken rival", "batch_seconds must be at least 1"),
         ("rival", "another app names the same topic and channel"),
     ]
-    configs = apps.configure_apps(checked, "/counts", 60)
+    configs = apps.configure_apps(checked, "/counts")
     folders = {Path(config.output_folder).resolve() for config in configs}
     assert len(folders) == 4 and all(folder.is_relative_to("/counts") for folder in folders)
     assert "app rival is refused" in caplog.text
