@@ -59,6 +59,12 @@ class Layer:
         return {"x": x, "i": i, "f": f, "g": g, "o": o, "c": c, "h": o * np.tanh(c)}
 
 
+def dense(activation: str, kernel: Sequence[Sequence[float]], bias: Sequence[float]) -> Layer:
+    """A dense layer whose kernel has a row per input."""
+    tensors = {"bias": np.array(bias, float), "kernel": np.array(kernel, float)}
+    return Layer("dense", activation, tensors)
+
+
 @dataclass(frozen=True)
 class Network:
     """Layers that turn one input into one output per time step."""

@@ -72,10 +72,11 @@ def split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(earlier), rows.where(~earlier)
 
 
-def as_messages(window_rows: DataFrame) -> DataFrame:
+def as_messages(window_rows: DataFrame, whole_seconds: bool = True) -> DataFrame:
     """Each window as the frame that a sensor without an estimate of its own would send."""
-    fields = F.concat("flows", F.array(F.lit(0), clock.epoch_seconds(F.col("slot_end"))))
-    message = F.array_join(fields.cast("array<string>"), SEPARATOR)
+    exact = (F.col("slot_end") - clock.moment(clock.EPOCH)).cast("decimal(19,6)")
+    time = clock.epoch_seconds(F.col("slot_end")) if whole_seconds else exact
+    message = F.concat_ws(SEPARATOR, F.col("flows").cast("array<string>"), F.lit("0"), time)
     return window_rows.select(*SLOT, message.alias("message"))
 
 
@@ -97,6 +98,17 @@ def stuck_runs(good: DataFrame, least_readings: int) -> DataFrame:
     )
 
 
+def without_runs(good: DataFrame, runs: DataFrame) -> DataFrame:
+    """The readings outside the runs that ``stuck_runs`` found, which are matched day by day."""
+    first, last, own = (
+        clock.epoch_seconds(F.col(name)) for name in ("first_slot_end", "last_slot_end", "slot_end")
+    )
+    days = F.explode(F.sequence(F.floor(first / clock.DAY), F.floor(last / clock.DAY)))
+    by_day = runs.withColumn("day", days).withColumnsRenamed({"sensor": "stuck", "flow": "at"})
+    same = F.expr("sensor = stuck AND flow = at") & (F.floor(own / clock.DAY) == F.col("day"))
+    return good.join(by_day, same & own.between(first, last), "left_anti")
+
+
 def fitted_scales(good: DataFrame) -> DataFrame:
     """The scales that map each sensor's flows, and those of all sensors, onto 0 to 1."""
     sensors = good.groupBy("sensor").agg(

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.config import ConsumerSettings, ForecastConfig, Rollout
+from tallycast.config import ConsumerSettings, ForecastConfig, ModelSettings, Rollout
 from tallycast.functions import clock
 from tallycast.functions.numbers import FRAME_LENGTH, count_fields
 from tallycast.functions.text import decode_text
-from tallycast.operators import frames
+from tallycast.models.network import Layer, Network, dense
+from tallycast.models.scoring import Predictor
+from tallycast.models.weights import ModelStore, Usage
+from tallycast.operators import frames, readings
 from tallycast.operators.records import distinct_records
 from tallycast.plans import inputs
 from tallycast.plans.inputs import FRAME
 from tallycast.sinks.backfills import ForecastTable
-from tallycast.sinks.topic import header
+from tallycast.sinks.topic import header, log_messages
 from tallycast.sources.replay import PAUSE, Replay, StrictOrder
 from tallycast.sources.tables import read_table, read_topic, table_path
 from tallycast.streaming import monitors
@@ -27,6 +30,14 @@ from tallycast.streaming.framing import positions_table
 from tallycast.streaming.job import running
 from tallycast.workspace import output_folder, scratch_folder
 
+# Layers that stretch the live network's output outside a middle band, in place of a calibration.
+_STRETCHING_LAYERS = (
+    dense("relu", [[1, -1]], [-0.5, 0.4]),
+    dense("tanh", [[0.4], [-0.25]], [0.05]),
+    dense("linear", [[8]], [0.06]),
+)
+_READINGS_PARTITIONS = 16
+
 
 def traffic_forecast_stream(
     spark: SparkSession,
@@ -118,6 +129,52 @@ def forecast_model_swap_stream(
     return _job(spark, config).run_replay(replay).select(*FRAME, "model_name", "forecast")
 
 
+def forecast_own_network_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layers: Sequence[Layer] | None = None,
+    usage: Usage = Usage(scale=0.005, calibrated=False),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store a network of the caller's with its usage, and run the forecast job on what is stored.
+
+    Unknown activations and mismatched shapes are refused before any record is read. The default
+    ``layers`` are those of the live model with a relu, a tanh and a linear one on top.
+    """
+    layers = layers or [*inputs.live_network(spark, data_dir).layers, *_STRETCHING_LAYERS]
+    config = _config(spark, data_dir, out_dir)
+    store = ModelStore(spark, f"{config.output_folder}/weights")
+    job = _job(spark, replace(config, model=store.release("own", Network(layers), usage)))
+    forecasts = job.run_replay(inputs.replay_flows(spark, data_dir, out_dir))
+    return forecasts.select(*FRAME, "frame_time", "forecast")
+
+
+def forecast_any_lag_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lag: int = 24,
+    predictor: Predictor | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Send the archived readings through the forecast job in frames of ``lag`` flows.
+
+    This tries a predictor that wants more or less history than sensors send. Every unbroken run of
+    that many readings becomes a message. The default predictor smooths the flows.
+    """
+    smoothing = ModelSettings(predictor="tallycast.models.scoring:smoothing")
+    config = replace(_config(spark, data_dir, out_dir), lag=lag, model=smoothing)
+    windows = readings.windows(inputs.good_readings(spark, data_dir), lag)
+    messages = readings.as_messages(windows, whole_seconds=False)
+    messages = messages.withColumnRenamed("slot_end", "logged_at")
+    folder = f"{config.output_folder}/input_topic"
+    logged = log_messages(messages, folder, inputs.FLOWS_TOPIC, _READINGS_PARTITIONS)
+    job = _job(spark, config, predictor=predictor)
+    forecasts = job.run_replay(Replay.in_offset_order(logged, out_dir))
+    return forecasts.select("sensor", "frame_time", "flows", "raw", "forecast")
+
+
 def traffic_forecast_handover(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,14 @@
 """The final results of the jobs in ``forecast_streams``, in DuckDB SQL."""
 
-from tallycast.plans.inputs_sql import WITH_FORECASTS, WITH_FRAMES, frames_of, scored
+from tallycast.plans.inputs_sql import (
+    SCALE,
+    WITH_FORECASTS,
+    WITH_FRAMES,
+    calibrated,
+    frames_of,
+    scored,
+    windows_of,
+)
 
 
 def _scored_live(frames: str) -> str:
@@ -59,3 +67,22 @@ FROM numbered GROUP BY sensor, episode"""
 
 FORECAST_OUTCOMES_STREAM = f"""{WITH_FORECASTS}
 SELECT partition_id, frame_no, sensor, slot_end, forecast, observed, error FROM outcomes"""
+
+_OWN_INPUTS = "SELECT *, 'live' AS model_name, flows AS inputs FROM valid_frames"
+
+FORECAST_OWN_NETWORK_STREAM = f"""{WITH_FRAMES},
+last_layer AS (SELECT max(depth) AS depth FROM layers WHERE model_name = 'live'),
+own_layers AS (
+    FROM layers UNION ALL
+    SELECT 'live', 'dense', activation, depth + step, kernel::DOUBLE[], NULL, bias::DOUBLE[]
+    FROM last_layer, (VALUES (1, 'relu', [1, -1], [-0.5, 0.4]), (2, 'tanh', [0.4, -0.25], [0.05]),
+        (3, 'linear', [8], [0.06])) added(step, activation, kernel, bias)),
+{scored("forecasts", _OWN_INPUTS, "own_layers", "0.005::DOUBLE")}
+SELECT partition_id, frame_no, frame_time, raw AS forecast FROM forecasts"""
+
+FORECAST_ANY_LAG_STREAM = f"""{WITH_FRAMES}
+SELECT sensor, epoch_us(slot_end) / 1e6 AS frame_time, flows::DOUBLE[] AS flows,
+    list_reduce(list_transform(flows, lambda flow: flow * {SCALE}),
+        lambda earlier, newer: (earlier + newer) / 2) / {SCALE} AS raw,
+    {calibrated("raw")} AS forecast
+FROM ({windows_of(24)})"""

@@ -1,5 +1,7 @@
 """DuckDB SQL for the derived tables that the jobs share, written for clarity and not for scale."""
 
+SCALE = "0.005076142131979695::DOUBLE"
+
 # In hexadecimal: well-formed UTF-8, and the longest beginnings of a sequence, which count as one.
 _TAIL = "(?:[89AB].)"
 _OF_TWO = "(?:C[2-9A-F]|D.)"
@@ -22,13 +24,13 @@ def calibrated(raw: str) -> str:
         WHEN {raised} > 400 THEN {raised} - 20 ELSE {raised} END"""
 
 
-def scored(name: str, rows: str) -> str:
+def scored(name: str, rows: str, layers: str = "layers", scale: str = SCALE) -> str:
     """Tables ending in ``name``: the rows, with forecasts from their model_name and inputs."""
     return f"""
 {name}_rows AS MATERIALIZED ({rows}),
 {name}_steps(model_name, inputs, depth, xs, hs, c) AS (
     SELECT DISTINCT model_name, inputs, 1,
-        list_transform(inputs, lambda flow: [flow * 0.005076142131979695::DOUBLE]),
+        list_transform(inputs, lambda flow: [flow * {scale}]),
         []::DOUBLE[][], []::DOUBLE[]
     FROM {name}_rows
     UNION ALL (
@@ -39,10 +41,11 @@ def scored(name: str, rows: str) -> str:
                         xs[len(hs) + 1], lambda x, k: x * kernel[(k - 1) * len(bias) + j]))
                     + coalesce(list_sum(list_transform(
                         hs[-1], lambda h, k: h * recurrent[(k - 1) * len(bias) + j])), 0)) AS z
-            FROM {name}_steps JOIN layers USING (model_name, depth)),
+            FROM {name}_steps JOIN {layers} USING (model_name, depth)),
         activated AS (
             SELECT *, list_transform(z, lambda v: CASE activation
                 WHEN 'sigmoid' THEN 1 / (1 + exp(least(-v, 700)))
+                WHEN 'relu' THEN greatest(v, 0) WHEN 'tanh' THEN tanh(v)
                 WHEN 'hard_sigmoid' THEN least(greatest(0.2 * v + 0.5, 0), 1) ELSE v END) AS a
             FROM summed),
         remembered AS (
@@ -58,9 +61,9 @@ def scored(name: str, rows: str) -> str:
         FROM stepped)),
 {name} AS MATERIALIZED (
     SELECT {name}_rows.*, xs[-1][1] AS last_output,
-        last_output / 0.005076142131979695::DOUBLE AS raw, {calibrated("raw")} AS forecast
+        last_output / {scale} AS raw, {calibrated("raw")} AS forecast
     FROM {name}_rows JOIN {name}_steps USING (model_name, inputs)
-    ANTI JOIN layers USING (model_name, depth))"""
+    ANTI JOIN {layers} USING (model_name, depth))"""
 
 
 WITH_WORDS = f"""

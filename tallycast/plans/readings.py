@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallycast.functions.calibration import UNCALIBRATED
+from tallycast.functions import clock
+from tallycast.functions.calibration import SCALE, UNCALIBRATED
 from tallycast.models import baselines, scoring, training
-from tallycast.models.weights import load_network, to_weights_table
-from tallycast.operators import readings
+from tallycast.models.release import CANDIDATE, LIVE, RELEASED, Release
+from tallycast.models.weights import Usage, load_network, to_weights_table
+from tallycast.operators import alignment, readings, repair
 from tallycast.operators.readings import SLOT
 from tallycast.plans import inputs
+from tallycast.sinks.tables import MergeTable
 from tallycast.sinks.topic import TopicSink, header
 from tallycast.streaming.readings import ReadingsJob, RollingForecastJob, TuningJob
 from tallycast.workspace import materialize, output_folder, store
 
+# A counter is stuck once it has given the same count this many times in a row.
+_STUCK_READINGS = 6
+
 
 def readings_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Maintain a table with the current report for every sensor and slot, load by load.
@@ -25,6 +34,21 @@ def readings_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir, least_slices=3))
 
 
+def readings_repair(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Write a table of readings with as few gaps as the evidence allows, each with its ``source``.
+
+    A good reading comes from the 'archive'. Without one, the frames sent to the 'topic' vote on
+    the slot. Gaps of up to three slots that remain are 'interpolated', and longer ones stay open.
+    """
+    runs = alignment.runs_between_marks(inputs.flow_records(spark, data_dir, "sensor"))
+    voted = repair.votes(alignment.recovered_frames(runs))
+    known = repair.best_known(inputs.good_readings(spark, data_dir), voted)
+    schema = "sensor string, slot_end timestamp_ntz, flow double, source string"
+    repaired = MergeTable(spark, output_folder(spark, out_dir, "repaired-readings"), schema)
+    repaired.replace(repair.bridge_gaps(known))
+    return repaired.read()
+
+
 def readings_to_messages(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,7 +78,9 @@ def forecast_from_readings_stream(
     return job.run_replay(inputs.replay_reports(spark, data_dir, out_dir))
 
 
-def stuck_counters(spark: SparkSession, data_dir: str, *, least_readings: int = 6) -> DataFrame:
+def stuck_counters(
+    spark: SparkSession, data_dir: str, *, least_readings: int = _STUCK_READINGS
+) -> DataFrame:
     """Find sensors that repeated one count for half an hour or more, as traffic rarely does."""
     return readings.stuck_runs(inputs.good_readings(spark, data_dir), least_readings)
 
@@ -106,6 +132,47 @@ def train_lstm(
     return scored.select(*SLOT, "observed", "forecast")
 
 
+def retrain_and_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trial_start: datetime = datetime(2024, 3, 5),
+    trial_end: datetime = inputs.TEST_PERIOD_START,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Train a candidate without stuck counters, and release it if it beats the live model.
+
+    It learns from the examples before the trial and is judged on those within. A row is an example
+    of the ``phase`` 'trial' or, after that, 'served', with both models' forecasts and that of the
+    one ``released``. Without anything to learn from there is no candidate.
+    """
+    good = materialize(inputs.good_readings(spark, data_dir))
+    sound = readings.without_runs(good, readings.stuck_runs(good, _STUCK_READINGS))
+    earlier, later = readings.split_at(materialize(readings.examples(sound)), trial_start)
+
+    release = Release(spark, output_folder(spark, out_dir, "release"))
+    release.enter(LIVE, inputs.live_network(spark, data_dir), Usage(SCALE, calibrated=True))
+    tried = release.with_forecast(later, LIVE, "live_forecast")
+    if earlier.isEmpty():
+        tried = tried.withColumn("candidate_forecast", F.lit(None).cast("double"))
+    else:
+        trained = training.train(earlier, training.new_network())
+        release.enter(CANDIDATE, trained, Usage(SCALE, calibrated=False))
+        tried = release.with_forecast(tried, CANDIDATE, "candidate_forecast")
+
+    tried, on_trial = materialize(tried), F.col("slot_end") < clock.moment(trial_end)
+    winner = release.decide(tried.where(on_trial))
+    return release.with_forecast(tried, RELEASED, "forecast").select(
+        *SLOT,
+        "observed",
+        F.when(on_trial, "trial").otherwise("served").alias("phase"),
+        "live_forecast",
+        "candidate_forecast",
+        F.lit(winner).alias("released"),
+        "forecast",
+    )
+
+
 def lstm_online_update_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

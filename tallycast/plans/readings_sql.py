@@ -1,5 +1,6 @@
 """The results of the jobs in ``readings``, in DuckDB SQL."""
 
+from tallycast.plans.frames_sql import FRAMES_RESYNCED
 from tallycast.plans.inputs_sql import WITH_FRAMES, scored, windows_of
 
 READINGS_UPSERT = f"{WITH_FRAMES} FROM readings"
@@ -47,3 +48,42 @@ LEARNING_EXAMPLES = f"""{WITH_FRAMES}
 SELECT sensor, slot_end, flows[13] AS observed, flows[1:12] AS flows,
     slot_end < '2024-03-06' AS for_training
 FROM ({windows_of(13)})"""
+
+READINGS_REPAIR = f"""{WITH_FRAMES},
+stated AS (
+    SELECT sensor, unnest(flows) AS flow, generate_subscripts(flows, 1) AS k, frame_time
+    FROM ({FRAMES_RESYNCED})
+    WHERE sensor IS NOT NULL AND frame_time % 300 = 0 AND frame_time < 253402300800),
+voted AS (
+    SELECT sensor, make_timestamp((frame_time::BIGINT - 300 * (12 - k)) * 1000000) AS slot_end,
+        flow, count(*) AS votes
+    FROM stated WHERE flow >= 0 GROUP BY ALL),
+known AS (
+    SELECT sensor, slot_end, flow::DOUBLE AS flow, 'archive' AS source FROM good_readings
+    UNION ALL
+    SELECT sensor, slot_end, first(flow ORDER BY votes DESC, flow), 'topic'
+    FROM voted ANTI JOIN good_readings USING (sensor, slot_end) GROUP BY sensor, slot_end),
+gaps AS (
+    SELECT *, lead(flow) OVER later AS next_flow,
+        epoch(lead(slot_end) OVER later - slot_end) / 300 AS slots
+    FROM known WINDOW later AS (PARTITION BY sensor ORDER BY slot_end))
+FROM known UNION ALL
+SELECT sensor, slot_end + to_minutes(5 * step), flow + (next_flow - flow) * (step / slots),
+    'interpolated'
+FROM (SELECT *, unnest(range(1, slots::INT)) AS step FROM gaps WHERE slots IN (2, 3, 4))"""
+
+_SOUND_EXAMPLES = f"""
+    SELECT *, 'live' AS model_name, flows[1:12]::DOUBLE[] AS inputs FROM ({windows_of(13)}) e
+    WHERE slot_end >= '2024-03-05' AND NOT EXISTS (
+        FROM stuck WHERE stuck.sensor = e.sensor
+            AND list_contains(range(0, 3601, 300)::DOUBLE[], epoch(e.slot_end - stuck.slot_end)))"""
+
+EXAMPLES_FOR_RELEASE = f"""{WITH_FRAMES},
+stuck AS (
+    SELECT sensor, slot_end FROM good_readings JOIN ({STUCK_COUNTERS}) USING (sensor, flow)
+    WHERE date_trunc('second', slot_end) BETWEEN first_slot_end AND last_slot_end),
+{scored("forecasts", _SOUND_EXAMPLES)}
+SELECT sensor, slot_end, flows[13] AS observed,
+    if(slot_end < '2024-03-06', 'trial', 'served') AS phase, forecast AS live_forecast,
+    flows[12] AS newest
+FROM forecasts"""

@@ -109,9 +109,13 @@ class BatchLog(_FiledTable):
     def read_sums(self, *counts: str, buckets: Collection[int] | None = None) -> DataFrame:
         """Add up the micro-batches' counts. A bucket that only one wrote to needs no shuffle."""
         held = set(files.numbered(self.spark, self.path, "bucket") if buckets is None else buckets)
-        shared = {n for n in held if files.count(self.spark, f"{self.path}/bucket={n}") > 1}
+        shared = {n for n in held if self.batches(n) > 1}
         return self.read(held - shared).unionByName(add_up(self.read(shared), *counts))
 
+    def batches(self, bucket: int = 0) -> int:
+        """How many micro-batches have written to a bucket."""
+        return files.count(self.spark, f"{self.path}/bucket={bucket}")
+
     @staticmethod
     def _part(bucket: int, batch_id: int) -> str:
         return f"bucket={bucket}/micro_batch={batch_id}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast import files
 from tallycast.config import ConfigError, ProducerSettings
 from tallycast.sinks.tables import BatchLog
+from tallycast.sources.tables import SCHEMAS
 from tallycast.workspace import materialize
 
 KAFKA_FORMAT = "kafka"
@@ -47,6 +48,26 @@ def header(name: str, kind: str) -> Column:
     return value.cast("string").cast(kind).alias(name)
 
 
+def log_messages(messages: DataFrame, folder: str, topic: str, partitions: int) -> DataFrame:
+    """Append to a folder that jobs can subscribe to the messages that it lacks, and return it all.
+
+    The rows have a ``message``, its ``sensor``, which picks the partition, and ``logged_at``. New
+    records get higher offsets than all earlier ones, in no particular order and with gaps.
+    """
+    log = BatchLog(messages.sparkSession, folder, SCHEMAS["flow_records"])
+    content = messages.select("sensor", "logged_at", F.encode("message", "UTF-8").alias("payload"))
+    held = log.read().where(F.col("topic") == topic)
+    end = held.agg(F.max("record_offset")).first()[0]
+    new = content if end is None else content.exceptAll(held.select(*content.columns))
+    placed = {
+        "topic": F.lit(topic),
+        "partition_id": F.pmod(F.hash("sensor"), F.lit(partitions)),
+        "record_offset": F.monotonically_increasing_id() + (0 if end is None else end + 1),
+    }
+    log.write(new.withColumns(placed), log.batches())
+    return log.read().where(F.col("topic") == topic)
+
+
 class TopicSink:
     """Publishes batches of messages, and fails the batch if they cannot be delivered.
 
@@ -88,7 +109,7 @@ class TopicSink:
         """
         if self.producer.kafka_servers:
             raise ValueError("only a topic in a folder can be compared with what it should hold")
-        batches = files.count(self.spark, f"{self._log.path}/bucket=0")
+        batches = self._log.batches()
         records = to_records(messages, self.producer.topic, key, headers)
         if not batches:
             self._log.write(records, 0)

@@ -87,6 +87,7 @@ def test_a_stream_gives_the_frames_of_a_plain_loop_however_it_is_cut(spark, fold
         job = FramingJob(spark, folder, frames.BUFFERINGS[buffer])
         job.process(batch, batch_id)
         job.process(batch, batch_id)
+    job.finish()
     columns = ("record_offset", "pos", "frame_no", *CONTENT, "valid")
     assert tuples(job.result(), *columns) == sorted(expected)
     assert tuples(job.quarantine(), *columns) == sorted(row for row in expected if not row[-1])

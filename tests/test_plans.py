@@ -168,6 +168,19 @@ def test_trained_network_forecasts_every_later_example(run, name):
     assert np.isfinite(run[name]["forecast"]).all()
 
 
+@plans("retrain_and_release")
+def test_the_model_with_the_lower_trial_error_is_served(run, name):
+    expected = run.sql(readings_sql.EXAMPLES_FOR_RELEASE).drop_columns("newest")
+    assert_same_rows(run[name].select(expected.column_names), expected)
+    rows = run[name].to_pandas()
+    trial = rows[rows.phase == "trial"]
+    live, candidate = (
+        ((trial[f"{model}_forecast"] - trial.observed) ** 2).mean() for model in ("live", "candidate")
+    )
+    winner = "candidate" if candidate < live else "live"
+    assert (rows.released == winner).all() and rows.forecast.equals(rows[f"{winner}_forecast"])
+
+
 @plans("lstm_online_update_stream")
 def test_tuning_publishes_only_what_does_better_on_held_out_examples(run, name):
     trials = run[name].to_pandas()
