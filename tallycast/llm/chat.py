@@ -49,15 +49,15 @@ def format_chats(
     needs a huge conversation whole; ``first_turn`` counts the turns in its earlier rows.
 
     Rows without ``conv_id`` are left out and repeated rows count once. A null role is ``unknown``,
-    a null text is empty and a null turn comes last. Different rows with the same turn all stay, in
-    the order of their digests. Other columns are ignored.
+    a null text is empty, and a null turn comes last in the range that starts at 0. Different rows
+    with the same turn all stay, in the order of their digests. Other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    number = F.col("turn").cast("long")
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.call_function("div", number, F.lit(turns_per_part)).alias("part"),
-        number.alias("turn"),
+        F.zeroifnull(F.call_function("div", number, F.lit(turns_per_part))).alias("part"),
+        F.coalesce(number, F.lit(_LAST_TURN)).alias("turn"),
         F.unhex(F.md5(F.concat_ws(":", F.length(role), role, whole_text()))).alias("digest"),
         role.alias("role"),
         whole_text().alias("text"),
