@@ -26,7 +26,7 @@ from tallycast.llm.rows import bitmap, ids_and_texts, join_few, one_per_id, whol
 from tallycast.operators.skew import lookup
 from tallycast.workspace import materialize
 
-# English words that stand for a number, and names of units.
+# English words that stand for a number, names of units, and words that open sentences but no names.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
     eighty ninety hundred thousand million billion dozen"""
@@ -35,6 +35,8 @@ UNITS = """mm cm km meter meters metre metres kilometer kilometers kilometre kil
     ton tons ml liter liters litre litres cup cups gallon gallons second seconds minute minutes
     hour hours day days week weeks month months year years mph degree degrees percent cent cents
     dollar dollars euro euros yen"""
+OPENERS = """after an and at before but does each every find for given he her his how if in is it
+    on she suppose the then there they this what when where which while who why"""
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _WINDOWS = (
@@ -197,8 +199,9 @@ class _Reading:
 def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Reading]:
     """Both readings of batches of an id and a text."""
     alphabet = arrays.Alphabet()
-    number_words, units = (
-        pa.array(arrays.Terms([listed], alphabet).hashes()) for listed in (NUMBER_WORDS, UNITS)
+    number_words, units, openers = (
+        pa.array(arrays.Terms([listed], alphabet).hashes())
+        for listed in (NUMBER_WORDS, UNITS, OPENERS)
     )
     for batch in arrays.slices(batches):
         terms = arrays.Terms(batch["text"].to_pylist(), alphabet)
@@ -208,7 +211,8 @@ def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Reading]:
         first, second = terms.points[terms.starts], terms.points[terms.starts + 1]
         capitalised = alphabet.is_upper[first] & ~alphabet.is_upper[second]
         kinds = np.zeros(len(values), np.uint8)
-        kinds[capitalised & (terms.ends - terms.starts > 1)] = _NAME
+        names = np.flatnonzero(capitalised & (terms.ends - terms.starts > 1))
+        kinds[names[~np.asarray(pc.is_in(values[names], openers))]] = _NAME
         kinds[np.asarray(pc.is_in(values, units))] = _UNIT
         kinds[np.asarray(pc.is_in(values, number_words))] = _NUMBER
         kinds[alphabet.classes[first] == alphabet.DIGIT] = _NUMBER
