@@ -28,8 +28,11 @@ _CODE_BYTES, _STEM_LETTERS, _WINDOW_CODES, _LEVEL = 8, 5, 128, 6
 # Zeros before each window keep zstandard from storing it raw, which would hide a small saving.
 _LEADING_ZERO_CODES = 12
 _FOLDS = 4
-# Cross-validation chooses among these numbers of codes, and of bytes that a window must save.
-_DICTIONARY_SIZES = (32, 128, 512, 4096)
+# A dictionary holds at most so many codes, each so many times as common in its class as elsewhere.
+_DICTIONARY_CODES, _MIN_RATIO = 4096, 8
+# Cross-validation chooses among these for the log-likelihood by which a code must tell the classes
+# apart, and for the bytes that a window must save.
+_MIN_GAINS = (3, 6, 12, 24, 48)
 _WINDOW_THRESHOLDS = (2, 6, 12)
 
 
@@ -70,7 +73,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 5000
         for whole, fold in ((b, fold) for b in arrays.slices(batches) for fold in range(_FOLDS)):
             batch = whole.filter(pc.equal(whole["fold"], fold))
             windows = _Windows(batch["text"], alphabet)
-            savings = (windows.savings(*_dictionaries(ranked, fold, n)) for n in _DICTIONARY_SIZES)
+            savings = (windows.savings(*_dictionaries(ranked, fold, n)) for n in _MIN_GAINS)
             tried = np.hstack([windows.evidence(*x) for x in product(savings, _WINDOW_THRESHOLDS)])
             evidence = arrays.lists(tried.ravel(), np.arange(len(batch) + 1) * tried.shape[1])
             yield batch.select(["doc_id", "toxic"]).append_column("evidence", evidence)
@@ -80,11 +83,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 5000
     truth = validated["toxic"].to_numpy()
     totals = np.array(classes.agg(*(F.count_if(F.col("toxic") == n) for n in (0, 1))).first())
     importance = totals[truth] / np.bincount(truth, minlength=2)[truth]
-    options = list(product(_DICTIONARY_SIZES, _WINDOW_THRESHOLDS))
+    options = list(product(_MIN_GAINS, _WINDOW_THRESHOLDS))
     evidence = arrays.flat(validated["evidence"]).reshape(-1, len(options), _Windows.FEATURES)
     fits = [_fit_logistic(evidence[:, n], truth, importance) for n in range(len(options))]
-    (_, weights), (size, threshold) = min(zip(fits, options))
-    return ToxicityModel(*_dictionaries(ranked, _FOLDS, size), threshold, weights)
+    (_, weights), (min_gain, threshold) = min(zip(fits, options))
+    return ToxicityModel(*_dictionaries(ranked, _FOLDS, min_gain), threshold, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,13 +153,14 @@ class _Windows:
         return np.fromiter(map(len, map(compress, self._windows)), np.int64, len(self._windows))
 
 
-def _dictionaries(ranked: pa.Table, left_out: int, size: int) -> tuple[bytes, bytes]:
+def _dictionaries(ranked: pa.Table, left_out: int, min_gain: float) -> tuple[bytes, bytes]:
     """The ordinary and the toxic content, with the most telling codes last, nearest to the text."""
+    telling = ranked.filter((pc.field("left_out") == left_out) & (pc.field("gain") >= min_gain))
+    margin = b"\xff" * _CODE_BYTES
 
     def content(label: int) -> bytes:
-        own = ranked.filter((pc.field("left_out") == left_out) & (pc.field("label") == label))
-        margin = b"\xff" * _CODE_BYTES
-        return margin + own["code"].to_numpy()[:size][::-1].astype("<i8").tobytes() + margin
+        codes = telling.filter(pc.field("label") == label).sort_by([("rank", "descending")])["code"]
+        return margin + codes.to_numpy().astype("<i8").tobytes() + margin
 
     return content(0), content(1)
 
@@ -187,14 +191,15 @@ def _telling_codes(examples: DataFrame) -> pa.Table:
         among = [sum(sizes.get(cell, 0) for cell in own) + 0.2 for own in classes]
         gain = sum(map(_log_likelihood, held, among)) - _log_likelihood(sum(held), sum(among))
         ratio = held[1] / among[1] / (held[0] / among[0])
-        label = F.when(ratio >= 4, 1).when(ratio <= 1 / 4, 0)
+        label = F.when(ratio >= _MIN_RATIO, 1).when(ratio <= 1 / _MIN_RATIO, 0)
         return F.struct(F.lit(left_out).alias("left_out"), label.alias("label"), gain.alias("gain"))
 
     recurring = holders.where(sum(map(F.col, cells.values())) > 1)
     contrasts = recurring.select("code", F.inline(F.array(*map(contrast, range(_FOLDS + 1)))))
     by_gain = Window.partitionBy("left_out", "label").orderBy(F.desc("gain"), "code")
-    ranked = contrasts.dropna().withColumn("rank", F.row_number().over(by_gain))
-    return ranked.where(F.col("rank") <= max(_DICTIONARY_SIZES)).toArrow().sort_by("rank")
+    telling = contrasts.dropna().where(F.col("gain") >= min(_MIN_GAINS))
+    ranked = telling.withColumn("rank", F.row_number().over(by_gain))
+    return ranked.where(F.col("rank") <= _DICTIONARY_CODES).toArrow()
 
 
 def _log_likelihood(hits: Column, trials: float) -> Column:
