@@ -1,12 +1,14 @@
-"""Cutting a topic's numbers into frames of 14, whatever the boundaries of its records.
+"""Cutting a topic's numbers into frames, of 14 by default, whatever the boundaries of its records.
 
-A field's frame follows from the number of fields before it. That count is a running sum, taken
-block by block so that a busy partition is spread over many tasks. Each record then hands its
-numbers to the frames that they fall into.
+A field's frame follows from the number of fields before it. Records are dealt into blocks, so that
+a busy partition is spread over many tasks. A block passes on only its count and its last few
+numbers, from which each learns where it starts and what is left unfinished there. Frames are then
+put together within the block in which they end, and no record is shuffled again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions import clock
 from tallycast.functions.numbers import (
+    FLOWS,
     FRAME_LENGTH,
     SEPARATOR,
     all_finite,
@@ -25,6 +28,8 @@ from tallycast.operators.records import BLOCK_BITS, RECORD, offset_order
 from tallycast.operators.sequences import Order, sum_before
 from tallycast.operators.skew import has_modest_input, lookup
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 class PerPartition:
     """Each partition fills its own frames, in offset order."""
@@ -89,16 +94,30 @@ def cut(
     length, order = lag + 2, buffering.order(records)
     if positions is not None:
         records = buffering.resume(records, _leftovers(positions, buffering, length))
+    keys = {f"_buffer{number}": key for number, key in enumerate(order.keys)}
+    levels = {f"_stretch{number}": level for number, level in enumerate(order.blocks)}
+    block = [*reversed(levels), *keys]
     # Without the records that hold nothing, a frame has at most one piece per field.
-    pieces = _pieces(sum_before(records.where("fields > 0"), order, before="fields"), length)
-
-    in_frame = Window.partitionBy("frame_no", *buffering.keys).orderBy(*order.by)
-    so_far = F.collect_list("numbers").over(in_frame.rowsBetween(Window.unboundedPreceding, 0))
+    wanted = " AND ".join(["fields > 0", *(f"{name} IS NOT NULL" for name in block)])
+    # Both sides of the join below get the same filter and, by this order, the same columns, so
+    # that they share one shuffle.
+    by = [*order.by, *(column for column in records.columns if column not in order.by)]
+    in_block = Window.partitionBy(*block).orderBy(*by)
+    places = {
+        "within": F.sum("fields").over(in_block.rowsBetween(*_SO_FAR)) - F.col("fields"),
+        "near_end": F.lead("fields", length).over(in_block).isNull(),
+    }
+    placed = records.withColumns(keys | levels).where(wanted).withColumns(places)
+    starts = _block_starts(placed.where("near_end"), list(keys), list(levels), length)
+    pieces = _pieces(placed.join(starts.hint("merge"), block), length)
+
+    in_frame = Window.partitionBy("frame_no", *block).orderBy("within")
+    so_far = F.flatten(F.collect_list("numbers").over(in_frame.rowsBetween(*_SO_FAR)))
     is_last = F.lead("pos").over(in_frame).isNull()
-    frames = pieces.withColumns({"numbers": F.flatten(so_far), "is_last": is_last}).where("is_last")
-
     numbers = F.col("numbers")
     finished = F.array_size(numbers) == length
+    frames = pieces.withColumns({"numbers": so_far, "is_last": is_last})
+    frames = frames.where(F.col("is_last") & (finished | F.col("ends_buffer")))
     return frames.select(
         *(column for column in records.columns if column not in ("message", "fields")),
         "frame_no",
@@ -119,19 +138,57 @@ def _leftovers(positions: DataFrame, buffering: Buffering, length: int) -> DataF
     )
 
 
+def _block_starts(
+    last_records: DataFrame, keys: Sequence[str], levels: Sequence[str], length: int
+) -> DataFrame:
+    """Per block: the fields ``before`` it, those ``carried`` into it, and if it ``ends_buffer``."""
+    block = [*reversed(levels), *keys]
+    messages = F.sort_array(F.collect_list(F.struct("within", "message")))["message"]
+    summaries = last_records.groupBy(*block).agg(
+        F.max(F.col("within") + F.col("fields")).alias("fields"),
+        parse_numbers(F.array_join(messages, SEPARATOR)).alias("tail"),
+    )
+    order = Order([*map(F.col, keys)], [*map(F.col, levels[:-1])], levels[-1:])
+    size = F.array_size("tail")
+    left = F.least((F.col("before") + F.col("fields")) % length, size)
+    borders = (
+        sum_before(summaries, order, before="fields")
+        .withColumn("is_end", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("frame_no", F.expr(f"(before + if(is_end, fields, 0)) DIV {length}"))
+        .withColumn("left", F.when(F.col("is_end"), F.slice("tail", size - left + 1, left)))
+    )
+    in_frame = Window.partitionBy("frame_no", *keys).orderBy("before", "is_end")
+    handed_on = {
+        "carried": F.flatten(F.collect_list("left").over(in_frame.rowsBetween(*_SO_FAR))),
+        "is_last": F.lead("before").over(in_frame).isNull(),
+    }
+    return (
+        borders.withColumns(handed_on)
+        .groupBy(*block)
+        .agg(
+            F.max("before").alias("before"),
+            F.min_by("carried", "is_end").alias("carried"),
+            F.max_by("is_last", "is_end").alias("ends_buffer"),
+        )
+    )
+
+
 def _pieces(placed: DataFrame, length: int) -> DataFrame:
-    """Divide each record's numbers among the frames that they fall into."""
+    """Divide each record's numbers among their frames. A block's first also has those carried."""
+    own = parse_numbers(F.col("message"))
     frames = f"sequence(start DIV {length}, greatest(start, end - 1) DIV {length})"
     return (
-        placed.withColumn("numbers", parse_numbers(F.col("message")))
-        .selectExpr("*", "before + fields AS end", "end - array_size(numbers) AS start")
+        placed.withColumn("carried", F.expr("if(within = 0, carried, array())"))
+        .withColumn("numbers", F.concat("carried", own))
+        .selectExpr("*", "before + within + fields AS end", "end - array_size(numbers) AS start")
         .selectExpr("*", f"explode({frames}) AS frame_no")
         .selectExpr(
             "*",
-            f"int(greatest(frame_no * {length}, start) - start) AS first_pos",
-            f"int(least((frame_no + 1) * {length}, end) - start - 1) AS pos",
+            f"int(greatest(frame_no * {length}, start) - start) AS skipped",
+            f"int(least((frame_no + 1) * {length}, end) - start) AS used",
+            "used - array_size(carried) - 1 AS pos",
         )
-        .withColumn("numbers", F.expr("slice(numbers, first_pos + 1, pos - first_pos + 1)"))
+        .withColumn("numbers", F.expr("slice(numbers, skipped + 1, used - skipped)"))
     )
 
 

@@ -37,6 +37,13 @@ def test_framing_scans_once_and_gives_no_task_a_whole_partition(spark, sample_di
     assert sum("," not in keys for keys in shuffle_keys) == 1
 
 
+@pytest.mark.parametrize("columns", [["*"], ["frame_time"]])
+def test_records_are_not_shuffled_again_once_they_are_in_blocks(spark, sample_dir, columns):
+    plan = executed_plan(frames.frames_table(spark, sample_dir).select(*columns))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+    assert re.search(r"ReusedExchange .*message.*Exchange hashpartitioning\(_stretch0", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [
