@@ -19,7 +19,7 @@ from tallycast.sinks.tables import MergeTable
 from tallycast.sources.queue import QueueSource, Subscription
 from tallycast.sources.replay import Replay, slice_count
 from tallycast.sources.spool import SpoolClient, not_yet_spooled, write_spool
-from tallycast.sources.tables import read_table, stream_table
+from tallycast.sources.tables import read_table
 from tallycast.streaming import apps, word_stats
 from tallycast.streaming.job import StreamJob
 from tallycast.streaming.word_count import WordCountJob
@@ -72,7 +72,8 @@ def word_count_all_apps(
     verdicts.replace(checked)
     configs = apps.configure_apps(verdicts.read(), f"{folder}/output")
     deliveries = _deliveries(spark, data_dir)
-    job = apps.AppsJob(spark, folder, configs, _folder_seconds(deliveries, folder))
+    folder_seconds = _folder_seconds(deliveries, folder, slice_count(deliveries))
+    job = apps.AppsJob(spark, folder, configs, folder_seconds)
     return job.run_replay(_as_received(deliveries, out_dir))
 
 
@@ -153,7 +154,7 @@ def queue_source(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return source.stored().select("message_id", "attempt", "received_at", "message")
 
 
-def _folder_seconds(deliveries: DataFrame, job_folder: str) -> int:
+def _folder_seconds(deliveries: DataFrame, job_folder: str, slices: int) -> int:
     """How many seconds share a folder of lines: those that typically fill a third of a slice.
 
     A micro-batch then writes again only a fraction of the one before, however dense the archive
@@ -161,7 +162,7 @@ def _folder_seconds(deliveries: DataFrame, job_folder: str) -> int:
     """
     spark, note = deliveries.sparkSession, f"{job_folder}/_folder_seconds"
     if not files.exists(spark, note):
-        parts, second = 3 * slice_count(deliveries), clock.epoch_seconds(F.col("received_at"))
+        parts, second = 3 * slices, clock.epoch_seconds(F.col("received_at"))
         borders = deliveries.agg(F.percentile_approx(second, [n / parts for n in range(parts + 1)]))
         lengths = [end - start for start, end in pairwise(borders.first()[0] or [0, 0])]
         files.write_text(spark, note, str(max(median_low(lengths), 1)))
@@ -170,7 +171,8 @@ def _folder_seconds(deliveries: DataFrame, job_folder: str) -> int:
 
 def _word_count_config_file(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     folder = output_folder(spark, out_dir, "word-count")
-    folder_seconds = _folder_seconds(inputs.only_posts(_deliveries(spark, data_dir)), folder)
+    posts = inputs.only_posts(_deliveries(spark, data_dir))
+    folder_seconds = _folder_seconds(posts, folder, slice_count(posts))
     config = WordCountConfig(
         app_name="post_words",
         topic=inputs.POSTS_TOPIC,

@@ -32,7 +32,7 @@ class ChangeTable(VersionedTable):
         order: Column | None = None,
     ):
         super().__init__(spark, path, f"{schema}, _order bigint")
-        self.columns, self.combine, self.order = self.schema.names[:-1], combine, order
+        self.combine, self.order = combine, order
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Store a load, whose rows are already combined among themselves."""
@@ -50,7 +50,8 @@ class ChangeTable(VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The combined rows. ``before`` leaves out the newest version if it is that one."""
         loads = self._loads(before)
-        return self.combine(self._scan(loads)) if len(loads) > 1 else self._scan(loads)
+        rows = self._scan(loads)
+        return self.combine(rows).select(*rows.columns) if len(loads) > 1 else rows
 
     def newest(self) -> DataFrame:
         """The last load, as stored."""

@@ -158,3 +158,11 @@ def test_archive_jobs_can_be_listed_and_run(spark, sample_dir, folder, capsys):
     assert "fit_scale: Find the factors that would map" in capsys.readouterr().out
     assert cli.main(["run", "fit_scale", "--data", sample_dir, "--out", f"{folder}/scales"]) == 0
     assert spark.read.parquet(f"{folder}/scales").count() > 0
+
+
+@pytest.mark.parametrize("limit", [None, 3])
+def test_results_are_printed_whole_unless_a_limit_is_given(spark, sample_dir, capsys, limit):
+    options = ["--limit", str(limit)] if limit else []
+    assert cli.main(["run", "forecast_report", "--data", sample_dir, *options]) == 0
+    rows = [line for line in capsys.readouterr().out.splitlines() if "predicted" not in line]
+    assert len(rows) == (limit or PLANS["forecast_report"](spark, sample_dir).count())

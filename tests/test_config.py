@@ -47,6 +47,9 @@ def test_all_missing_settings_are_named():
         ("retries = 5", 'retries = "5"', "producer.retries must be of type int"),
         ("retries = 5", "retries = ", "cannot be read"),
         ("batch_seconds = 1", "batch_seconds = 0", "at least 1"),
+        ("lag = 12", "lag = 0", "lag must be at least 1"),
+        ('name = "live"', "", "missing settings: model.name"),
+        ('name = "live"', 'predictor = "own:function"', "no use for model.weights"),
         ('reset = "earliest"', 'reset = "oldest"', "one of earliest, latest"),
         ("2024-03-05T12:00:00Z", '"noon"', "model.rollout.start must be a date"),
     ],

@@ -1,17 +1,20 @@
+import json
 from dataclasses import replace
 
 import pytest
 
-from tallycast.config import ConsumerSettings, ForecastConfig
+from tallycast.config import ConsumerSettings, ForecastConfig, ModelSettings
 from tallycast.models.network import ModelError
 from tallycast.models.weights import ModelStore
-from tallycast.operators.records import BadNumberError
+from tallycast.operators.frames import final_positions
+from tallycast.operators.records import BadNumberError, distinct_records
 from tallycast.plans import forecast_streams, inputs
 from tallycast.sinks.tables import MergeTable
 from tallycast.sources.tables import read_table
-from tallycast.sources.topic import open_topic
+from tallycast.sources.topic import kafka_consumer_options, open_topic
 from tallycast.streaming import monitors
 from tallycast.streaming.forecast import Forecaster, ForecastJob
+from tallycast.streaming.framing import positions_table
 from tallycast.streaming.readings import RollingForecastJob, TuningJob
 from tallycast.streaming.records import LandingJob, SilenceJob
 from tests.rows import START_SECONDS, at, numbers, reports, table, topic_rows, tuples
@@ -87,6 +90,68 @@ def test_a_repeat_does_not_bring_back_a_record_of_a_failed_batch(spark, config):
     assert tuples(job.result(), "record_offset", "frame_no") == [(1, 0)]
 
 
+@pytest.mark.parametrize("later_text, oldest_flows", [("NA", [41]), (numbers(21, 34), [21, 1, 41])])
+def test_a_second_stays_whole_across_micro_batches(spark, config, later_text, oldest_flows):
+    config = replace(config, buffer="single", bad_number="skip_batch")
+    log = [(1, 0, 0.1, None, numbers(1, 14)), (0, 0, 0.9, None, later_text)]
+    for batch_id, record in enumerate([*log, (0, 1, 60, None, numbers(41, 54))]):
+        job = ForecastJob(spark, config)
+        assert job.sink.published().isEmpty()
+        job.process(topic_rows(spark, [record]), batch_id)
+    assert job.sink.published().count() == len(oldest_flows) - 1
+    job.finish()
+    job.finish()
+    assert [flows[0] for _, flows in tuples(job.result(), "frame_no", "flows")] == oldest_flows
+    assert job.sink.published().count() == len(oldest_flows)
+
+
+def test_a_record_of_a_closed_batch_is_reported_and_not_lost(spark, config, caplog):
+    job = ForecastJob(spark, replace(config, buffer="single"))
+    job.process(topic_rows(spark, [(0, 0, 60, None, "")]), 0)
+    job.process(topic_rows(spark, [(1, 0, 0, None, numbers(1, 14))]), 1)
+    assert job.result().count() == 1 and "1 records came after their batch" in caplog.text
+
+
+@pytest.mark.parametrize("reset", ["earliest", "latest"])
+def test_a_handover_starts_at_the_saved_offsets_under_either_policy(spark, config, folder, reset):
+    log = [(0, n, n, None, numbers(7 * n + 1, 7 * n + 7)) for n in range(4)]
+    past, since = topic_rows(spark, log[:1]), [*log[1:], (1, 0, 0, None, numbers(51, 64))]
+    positions = positions_table(spark, f"{folder}/backfill")
+    positions.replace(final_positions(distinct_records(past)))
+    for rows in (past, topic_rows(spark, since)):
+        rows.write.parquet(config.consumer.address, mode="append")
+
+    consumer = replace(config.consumer, reset=reset)
+    job = ForecastJob(spark, replace(config, consumer=consumer, start_from=positions.path))
+    assert tuples(job.run_available(job.subscribe(consumer)), "frame_time") == [(14,), (28,), (64,)]
+    read = LandingJob(spark, f"{folder}/read").run_available(job.subscribe(consumer))
+    assert tuples(read, "partition_id", "record_offset") == [row[:2] for row in since]
+
+
+def test_kafka_is_given_a_starting_offset_for_every_partition():
+    consumer = ConsumerSettings("kafka://broker:9092", "flows", "testers", "latest", partitions=4)
+    start = kafka_consumer_options(consumer, {0: 41, 2: 7})["startingOffsets"]
+    assert json.loads(start) == {"flows": {"0": 42, "1": -2, "2": 8, "3": -2}}
+    assert kafka_consumer_options(consumer, {})["startingOffsets"] == "earliest"
+
+
+def test_a_folders_backlog_can_be_taken_in_bounded_micro_batches(spark, config):
+    for offset in range(2):
+        frames_at(spark, {offset: 0}).coalesce(1).write.parquet(config.consumer.address, "append")
+    job, consumer = LandingJob(spark, config.output_folder), config.consumer
+    job.run_available(open_topic(spark, replace(consumer, max_bytes_per_batch=1), job.folder))
+    assert job.records.version() == 1 and job.result().count() == 2
+
+
+def test_the_job_takes_a_lag_and_a_callers_predictor(spark, config):
+    own = ModelSettings(predictor="tallycast.models.scoring:smoothing", scale=0.5)
+    job = ForecastJob(spark, replace(config, lag=2, model=own))
+    job.process(topic_rows(spark, [(0, 0, 0, None, "80;100;0;7;90")]), 0)
+    job = ForecastJob(spark, job.config, predictor=lambda scaled: scaled + 1)
+    job.process(topic_rows(spark, [(0, 1, 0, None, "94;0;8")]), 1)
+    assert tuples(job.sink.published(), "value") == [("80.0;100.0;90.0;7.0",), ("90.0;94.0;96.0;8.0",)]
+
+
 def test_the_model_is_loaded_before_any_record_is_read(spark, config):
     with pytest.raises(ModelError, match="no model 'absent'"):
         ForecastJob(spark, replace(config, model=replace(config.model, name="absent")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.calibration import HAND_TUNED, SCALE
 from tallycast.models import scoring, training, weights
-from tallycast.models.network import Layer, ModelError, Network
+from tallycast.models.network import Layer, ModelError, Network, dense
+from tallycast.models.release import Release
 from tallycast.plans import readings, readings_sql
 from tallycast.sources.tables import read_table
 from tests.compare import run_sql
@@ -83,9 +84,18 @@ def test_a_callers_predictor_gets_scaled_flows_and_must_give_twelve_outputs(spar
         scoring.forecast(frames, lambda scaled: scaled[:, :11]).collect()
 
 
+def test_a_callers_predictor_sees_the_real_frames_and_no_others(spark):
+    rows = [(True, [2.0] * 3), (False, [0.0]), (True, [4.0] * 3)]
+    frames = table(spark, "valid boolean, flows array<double>", rows).coalesce(1)
+    scored = scoring.forecast(frames, lambda scaled: scaled / scaled.mean(), scale=1.0)
+    assert tuples(scored, "raw") == [(None,), (2 / 3,), (4 / 3,)]
+
+
 @pytest.mark.parametrize("name", ["live", "deep", "compact"])
 def test_the_gradient_matches_finite_differences(stored, name):
-    network, dice = weights.load_network(stored, name), np.random.default_rng(1)
+    head = [dense("relu", [[1, -1]], [0.1, 0.4]), dense("tanh", [[0.9], [-0.2]], [0])]
+    network = Network([*weights.load_network(stored, name).layers, *head * (name == "deep")])
+    dice = np.random.default_rng(1)
     inputs, observed = dice.random((9, 12)), dice.random(9) * 200
     how = training.Training(outlier_error=math.inf, calibration=HAND_TUNED)
 
@@ -99,15 +109,14 @@ def test_the_gradient_matches_finite_differences(stored, name):
         assert (loss(start + step) - loss(start - step)) / 2 == pytest.approx(gradient @ step, 1e-5)
 
 
-def test_training_does_not_depend_on_how_the_examples_lie(spark):
+def test_training_does_not_depend_on_how_the_examples_lie_or_on_the_cores(spark, monkeypatch):
     examples = spark.range(5000).selectExpr(
         "id", "array_repeat(id % 200, 12) AS flows", "if(id = 7, 2e9, id % 200) AS observed"
     )
-    how = training.Training(averagings=2)
-    first, second = (
-        training.train(rows, training.new_network(), how)
-        for rows in (examples, examples.repartition(3, "observed"))
-    )
+    how = training.Training(averagings=2, shard_size=2000)
+    first = training.train(examples, training.new_network(), how)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    second = training.train(examples.repartition(3, "observed"), training.new_network(), how)
     assert (training.weights_of(first) == training.weights_of(second)).all()
     assert first.sequence(np.full((1, 12), 100 * SCALE))[0, -1] / SCALE == pytest.approx(100, 0.1)
 
@@ -120,3 +129,17 @@ def test_a_trained_network_beats_the_newest_flow_on_held_out_days(spark, larger_
     assert len(both) == (~examples.for_training).sum() > 1000
     assert math.dist(both.forecast, both.observed) < 0.95 * math.dist(newest, both.observed)
     assert list(weights.load_networks(read_table(spark, folder, "model_weights"))) == ["trained"]
+
+
+def test_a_better_candidate_is_released_with_its_own_usage(spark, larger_sample_dir, folder):
+    served = readings.retrain_and_release(spark, larger_sample_dir, out_dir=folder)
+    examples = run_sql(readings_sql.LEARNING_EXAMPLES, larger_sample_dir).to_pandas()
+    trial = served.where("phase = 'trial'").toArrow().to_pandas().merge(examples)
+    error = math.dist(trial.candidate_forecast, trial.observed)
+    assert error < 0.95 * math.dist(np.stack(trial.flows)[:, -1], trial.observed)
+
+    release = Release(spark, folder)
+    [decision] = release.decisions.read().collect()
+    assert decision.candidate_rmse == pytest.approx(error / math.sqrt(len(trial)))
+    assert decision.released == "candidate" and decision.candidate_rmse < decision.live_rmse
+    assert release.stores["released"].usage("released") == weights.Usage(SCALE, calibrated=False)

@@ -111,3 +111,10 @@ def test_lasting_failures_end_the_wait(spark, folder):
     with QueueSource(spark, subscription, folder) as source:
         with pytest.raises(QueueError, match="absent failed: FileNotFoundError"):
             source.wait_until_empty(tolerated_failures=1)
+
+
+def test_a_lookup_without_brokers_is_an_error_and_not_an_empty_channel(spark, folder):
+    subscription = Subscription(SpoolClient(), f"file://{folder}", TOPIC, "counter")
+    with QueueSource(spark, subscription, f"{folder}/stored") as source:
+        with pytest.raises(QueueError, match="knows no broker"):
+            source.wait_until_empty(tolerated_failures=0)

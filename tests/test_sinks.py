@@ -9,11 +9,11 @@ from tallycast.operators import frames
 from tallycast.operators.counts import add_up
 from tallycast.operators.records import distinct_records
 from tallycast.plans.inputs import reliable_producer
-from tallycast.sinks import text
+from tallycast.sinks import changes, text
 from tallycast.sinks.backfills import CountsTable, ForecastTable
 from tallycast.sinks.tables import BatchLog, MergeTable
 from tallycast.sinks.topic import TopicSink, header
-from tests.rows import at, deliveries, numbers, table, topic_rows, tuples
+from tests.rows import at, deliveries, executed_plan, numbers, table, topic_rows, tuples
 
 SCHEMA = "day int, n bigint"
 
@@ -68,6 +68,33 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, folder):
     assert kept == ["", "3", "4", "notes.txt"]
 
 
+def test_changes_are_folded_in_tiers_and_no_row_is_lost(spark, folder, monkeypatch):
+    monkeypatch.setattr(changes, "_LOADS_PER_TIER", 2)
+    totals = changes.ChangeTable(spark, folder, SCHEMA, summed, order=F.col("day"))
+    for version in [*range(9), 8]:
+        totals.add(table(spark, SCHEMA, [(version % 3, 2**version)]).coalesce(1), version)
+    assert tuples(totals.read()) == [(0, 73), (1, 146), (2, 292)]
+    assert tuples(totals.read(before=8)) == [(0, 73), (1, 146), (2, 36)]
+    assert tuples(totals.newest()) == [(2, 256)]
+    assert len(totals.read().inputFiles()) == 3 and len(list(Path(folder).iterdir())) <= 4
+
+
+def test_a_stray_row_does_not_widen_the_search_for_stored_ones(spark, folder):
+    stored = changes.ChangeTable(spark, folder, SCHEMA, order=F.col("day"))
+    stored.add(table(spark, SCHEMA, [(day, 0) for day in range(1000)]))
+    nearby = stored.near(table(spark, "day int", [(3,), (990,), (992,)]), margin=1)
+    assert tuples(nearby, "day") == [(day,) for day in (2, 3, 4, *range(989, 994))]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(_order," in executed_plan(nearby)
+
+
+def test_an_hour_that_a_backfill_leaves_without_words_keeps_no_lines(spark, folder):
+    for rows in ([(1, 1, 0, "gone"), (2, 1, 7200, "kept")], [(1, 1, 0, None)]):
+        counts = CountsTable(spark, f"{folder}/counts", 60)
+        counts.backfill(deliveries(spark, rows))
+        counts.export_lines(f"{folder}/lines")
+    assert tuples(text.read_lines(spark, f"{folder}/lines")) == [("(kept,1)",)]
+
+
 def test_text_lines_are_unescaped_and_written_once(spark, folder):
     schema = "batch_start timestamp_ntz, word string, n bigint"
     text.write_lines(table(spark, schema, [(at(0), "x,y", 1), (at(0), "", 2)]), folder, 1)

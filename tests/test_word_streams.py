@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallycast.config import ConfigError, WordCountConfig
 from tallycast.plans import inputs, word_streams, word_streams_sql
 from tallycast.sinks.text import read_lines
-from tallycast.sources.tables import read_table
+from tallycast.sources.tables import SCHEMAS, read_table
 from tallycast.streaming import apps, word_stats
 from tallycast.streaming.word_count import WordCountJob
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, deliveries, tuples
+from tests.rows import at, deliveries, table, tuples
 
 
 def test_counts_start_again_in_each_batch_and_a_batch_in_parts_gets_one_line(spark, folder):
@@ -99,6 +99,21 @@ def test_the_summary_of_frequent_words_stays_small_and_close(spark, folder):
     assert all(0 <= true[word] - reported[word] <= 9000 / 50 for word in reported)
 
 
+def test_words_that_occur_once_in_420_are_not_frequent(spark, folder):
+    job = word_stats.FrequentWordsJob(spark, folder)
+    job.process(job.prepare(deliveries(spark, [(0, 1, 0, " ".join(map(str, range(420))))])), 0)
+    assert tuples(job.result()) == []
+
+
+def test_any_number_of_apps_runs(spark, folder):
+    rows = [(f"app{n}", "posts", f"channel{n}", n % 2, "counts") for n in range(1200)]
+    settings = table(spark, SCHEMAS["app_settings"], [*rows, ("busy", "posts", "counter", 7, "a")])
+    configs = apps.configure_apps(apps.check_apps(settings), folder)
+    job = apps.AppsJob(spark, f"{folder}/job", configs, folder_seconds=60)
+    job.process(job.prepare(deliveries(spark, [(1, 1, 0, "a a")])), 0)
+    assert len(configs) == 601 and tuples(job.result(), "app_name", "n") == [("busy", 2)]
+
+
 def test_apps_are_refused_with_a_reason_and_kept_inside_their_root(spark, awkward_dir, caplog):
     checked = apps.check_apps(read_table(spark, awkward_dir, "app_settings"))
     assert tuples(checked.where("reason IS NOT NULL"), "app_name", "reason") == [
