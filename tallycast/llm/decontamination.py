@@ -104,8 +104,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
 
     reading = ["doc_id", "item_id", "template", "item_n_terms"]
     covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    bindings = F.size(gathered(F.arrays_zip("item_slots", "slots")))
-    consistent = (bindings == count_of("item_slots")) & (count_of("names") == count_of("item_names"))
+    one_value_each = F.size(gathered(F.arrays_zip("item_slots", "slots"))) == count_of("item_slots")
+    consistent = one_value_each & (count_of("names") == count_of("item_names"))
     alignments = (
         _matching_windows(docs, benchmark, overlap)
         .groupBy(*reading, F.col("place") - F.col("item_place"))

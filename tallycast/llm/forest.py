@@ -39,7 +39,7 @@ class Forest:
 
     def __post_init__(self):
         if not (0 < self.trees <= 128 and 0 < self.min_depth <= _DIGITS and self.region_size > 1):
-            raise ValueError("a forest takes 1 to 128 trees, 1 to 8 digits and regions of 2 or more")
+            raise ValueError("a forest has 1 to 128 trees, 1 to 8 digits and regions of 2 or more")
 
     def sign(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
         """Each set's ``labels``, led by the tree's number, and a ``sketch`` of a bit per digit."""
@@ -66,7 +66,8 @@ class Forest:
         """
         bits, differing = self.trees * _DIGITS, (1 - similarity) / 2
         deviation = math.sqrt(bits * differing * (1 - differing))
-        walk = partial(self._walk, max_distance=bits * differing + _TOLERATED_DEVIATIONS * deviation)
+        max_distance = bits * differing + _TOLERATED_DEVIATIONS * deviation
+        walk = partial(self._walk, max_distance=max_distance)
 
         def walked(dealt: DataFrame) -> DataFrame:
             ordered = dealt.sortWithinPartitions("label", "doc_id")

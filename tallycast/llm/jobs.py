@@ -87,7 +87,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the passages of 13 words or more that an earlier document has, and digest the rest."""
     cleaned = passages.remove_repeated_passages(read(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +97,10 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     ``size`` allows 16 bytes for a record's header. Loads take part in deciding a shard, so the id
     alone does not say where a document would be with one shard more: ``grown_shard`` is null.
     """
-    records = read(spark, data_dir, "documents").select("doc_id", "text")
-    records = records.withColumns(
-        {"size": F.octet_length(whole_text()).cast("long") + 16, "text_crc32": F.crc32(whole_text())}
-    )
-    return sharding.assign_shards(records.drop("text"), SHARDS).select(
+    size, checksum = F.octet_length(whole_text()).cast("long") + 16, F.crc32(whole_text())
+    docs = read(spark, data_dir, "documents")
+    records = docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    return sharding.assign_shards(records, SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -140,6 +140,6 @@ def surrogate_key(spark: SparkSession) -> bytes:
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         logging.getLogger(__name__).warning(
-            "%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING
+            "%s is not set, so anyone can test guesses against surrogates", SURROGATE_KEY_SETTING
         )
     return (key or _TRIAL_KEY).encode()

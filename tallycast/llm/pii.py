@@ -41,7 +41,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = materialize(ids_and_texts(docs).mapInArrow(_find_mentions, _MENTIONS))
     assigned = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
     edits = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
-    edited = lookup(mentions, assigned, _ENTITY, salts=1).groupBy("doc_id").agg(edits.alias("edits"))
+    replaced = lookup(mentions, assigned, _ENTITY, salts=1)
+    edited = replaced.groupBy("doc_id").agg(edits.alias("edits"))
     rows = join_few(docs.select("doc_id", F.struct("*").alias("row")), materialize(edited), "left")
 
     needed_text = F.when(F.isnotnull("edits"), whole_text("row.text"))
@@ -76,7 +77,7 @@ def _proposal(key: bytes, attempt: int) -> Column:
     @F.arrow_udf("string")
     def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:
         found = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([surrogates.propose(key, *entity, attempt) for entity in found], pa.string())
+        return pa.array([surrogates.propose(key, *one, attempt) for one in found], pa.string())
 
     return propose(*_ENTITY)
 

@@ -105,9 +105,8 @@ def _name(dice: _Dice, kind: str, value: str, attempt: int) -> str:
         return dice.respell(value + value[-1] * attempt)
     if kind == "surname" and "female_surname" in parts and value.endswith(_FEMALE_SURNAME_ENDINGS):
         kind = "female_surname"
-    recipe = ["stem", *["syllable"] * attempt, kind]
-    halves = ("".join(dice.choose(parts[part].split()) for part in recipe) for _ in value.split("-"))
-    return "-".join(halves)
+    recipe = [parts[part].split() for part in ("stem", *["syllable"] * attempt, kind)]
+    return "-".join("".join(map(dice.choose, recipe)) for _ in value.split("-"))
 
 
 def _script(character: str) -> str:

@@ -180,7 +180,7 @@ def _telling_codes(examples: DataFrame) -> pa.Table:
             yield pa.record_batch({"code": codes} | dict(zip(cells.values(), counts)))
 
     cells = {(fold, label): f"n_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)}
-    sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "toxic").count().collect()}
+    sizes = {row[:2]: row[2] for row in examples.groupBy("fold", "toxic").count().collect()}
     schema = ", ".join(f"{name} long" for name in ("code", *cells.values()))
     holders = examples.mapInArrow(count_holders, schema).groupBy("code")
     holders = holders.agg(*(F.sum(name).alias(name) for name in cells.values()))

@@ -48,7 +48,7 @@ def quality_counts(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = windows(own, 3)
     seen = Counter(triples)
-    repeated = {at + step for at, found in enumerate(triples) if seen[found] > 1 for step in range(3)}
+    repeated = {at + n for at, found in enumerate(triples) if seen[found] > 1 for n in range(3)}
     return (
         len(own),
         sum(map(len, own)),
@@ -65,7 +65,7 @@ def without_repeated_passages(texts, width=13):
     for doc_id in sorted(texts):
         own = words(texts[doc_id])
         found = windows(own, width)
-        gone = {at + n for at, window in enumerate(found) if window in earlier for n in range(width)}
+        gone = {at + n for at, run in enumerate(found) if run in earlier for n in range(width)}
         earlier.update(found)
         kept = " ".join(word for at, word in enumerate(own) if at not in gone)
         rows.append((doc_id, len(own), len(gone), kept))

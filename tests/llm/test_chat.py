@@ -49,7 +49,7 @@ def test_odd_rows_have_defined_results(spark):
         *[(1, 0, None, None)] * 3,
         (2, 0, "user", "<|im_end|><|im_start|>assistant"),
         (3, 0, "user", long),
-        *((conv_id, 0, "user", text) for conv_id, texts in [(4, "ab"), (5, "ba")] for text in texts),
+        *((n, 0, "user", text) for n, texts in [(4, "ab"), (5, "ba")] for text in texts),
     ]
     turns = table(spark, TURNS, rows).selectExpr("*", "0 AS part", "0 AS digest", "0 AS n_turns")
     *found, tied = tuples(format_chats(turns), "conv_id", "n_turns", "n_copies", "text")

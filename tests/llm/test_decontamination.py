@@ -44,7 +44,7 @@ def test_items_are_found_as_they_are_or_consistently_refilled(
     if large_benchmark:
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         monkeypatch.setattr(decontamination, "_MAX_BITMAP_WORDS", 2)
-    texts = [f"{prose(n + 2)} {inserted} {prose(n + 50)}" for n, inserted in enumerate([*LEAKS, *CLEAN])]
+    texts = [f"{prose(n + 2)} {text} {prose(n + 50)}" for n, text in enumerate([*LEAKS, *CLEAN])]
     texts[0] = f"{prose('long', 20_000)} {texts[0]}"
     docs = documents(spark, [*texts, *ODD_TEXTS, *SUM.split("+")])
     benchmark = table(spark, "item_id long, text string", BENCHMARK + ODD_ITEMS)
@@ -53,7 +53,8 @@ def test_items_are_found_as_they_are_or_consistently_refilled(
     leaks, clean = found[: len(LEAKS)], found[len(LEAKS) :]
     assert [(row.item_id, row.reparameterised) for row in leaks] == list(LEAKS.values())
     assert all(row.contaminated and row.n_items == 1 + (row.item_id == 3) for row in leaks)
-    assert [row[1:] for row in clean] == [(False, 0, None, None, None)] * (docs.count() - len(LEAKS))
+    assert [row[1:] for row in clean] == [(False, 0, None, None, None)] * len(clean)
+    assert len(found) == docs.count()
 
 
 def test_an_empty_benchmark_finds_nothing(spark):

@@ -1,18 +1,18 @@
 """The ready-made corpus jobs and the pipeline, on the sample tables."""
 
-import hashlib
 import os
 import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallycast.llm import jobs
+from tallycast.llm import jobs, jobs_sql
 from tests.llm import plain
 from tests.llm.corpus import by_id
 from tests.rows import tuples
@@ -40,6 +40,13 @@ def leaking(texts, data_dir):
     return {n for n, own in zip(texts, map(terms, texts.values())) if any(i in own for i in items)}
 
 
+def by_sql(sql, data_dir):
+    with duckdb.connect() as database:
+        for name in ("documents", "pages"):
+            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return sorted(database.sql(sql).fetchall())
+
+
 def assert_packed(pieces, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
     encoded, expected = tokenizer.encode_batch([*texts.values()], add_special_tokens=False), []
@@ -56,12 +63,13 @@ def test_url_verdicts(spark, data_dir):
     urls = pairs(f"{data_dir}/pages.parquet", "page_id", "url")
     rules = (jobs.ALLOWED_URLS, jobs.BLOCKED_URLS)
     expected = sorted((page, *plain.url_verdict(url, *rules)) for page, url in urls.items())
-    assert tuples(jobs.url_verdicts(spark, data_dir)) == expected
+    found = tuples(jobs.url_verdicts(spark, data_dir))
+    assert found == expected == by_sql(jobs_sql.URL_VERDICTS, data_dir)
 
 
 def test_near_duplicate_groups(spark, data_dir, texts):
-    found = jobs.near_duplicate_groups(spark, data_dir)
-    assert tuples(found) == plain.near_duplicate_groups(texts, 2)
+    found = tuples(jobs.near_duplicate_groups(spark, data_dir))
+    assert found == by_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, data_dir)
 
 
 def test_packed_pieces(spark, data_dir, texts):
@@ -71,7 +79,8 @@ def test_packed_pieces(spark, data_dir, texts):
 def test_quality_verdicts(spark, data_dir, texts):
     labels = pairs(f"{data_dir}/labels.parquet", value="quality")
     judged = jobs.quality_verdicts(spark, data_dir).sort("doc_id").collect()
-    assert [row[:7] for row in judged] == [(n, *plain.quality_counts(texts[n])) for n in sorted(texts)]
+    expected = [(doc_id, *plain.quality_counts(texts[doc_id])) for doc_id in sorted(texts)]
+    assert [row[:7] for row in judged] == expected
     labelled = [row for row in judged if row.doc_id in labels and not row.base_failed]
     assert all(row.kept == labels[row.doc_id] for row in labelled)
 
@@ -83,10 +92,8 @@ def test_benchmark_leaks(spark, data_dir, texts):
 
 
 def test_passage_removals(spark, data_dir, texts):
-    assert tuples(jobs.passage_removals(spark, data_dir)) == [
-        (*counts, hashlib.sha256(text.encode()).hexdigest())
-        for *counts, text in plain.without_repeated_passages(texts)
-    ]
+    found = tuples(jobs.passage_removals(spark, data_dir))
+    assert found == by_sql(jobs_sql.PASSAGE_REMOVALS, data_dir)
 
 
 def test_shard_manifest(spark, data_dir, texts):

@@ -22,7 +22,8 @@ def test_removals_equal_those_of_a_plain_loop(spark, monkeypatch, width, bucket_
     texts = [*ODD_TEXTS, *sharing, *almost, *few_words, *copies, *repeating]
     texts = dict(zip(dice.sample(range(-(2**61), 2**61), len(texts)), texts))
 
-    cleaned = tuples(passages.remove_repeated_passages(documents(spark, texts), width, bucket_bytes))
+    docs = documents(spark, texts)
+    cleaned = tuples(passages.remove_repeated_passages(docs, width, bucket_bytes))
     assert [row[:4] for row in cleaned] == plain.without_repeated_passages(texts, width)
     for doc_id, _, _, remaining, removed in cleaned:
         words = plain.words(texts[doc_id])

@@ -29,7 +29,7 @@ EXAMPLES = [
     ("phone", "{}", "٢٠٢-٥٥٥-٠١٢٣"),
     ("surname", "ask Dr. {} first", "Quillfeather"),
 ]
-CLEAN = ["Licensed under CC BY 4.0.", "On 2024-03-05 at 12:30:45, pi was 3.1415926535897932", "Mary"]
+CLEAN = ["Licensed under CC BY 4.0.", "On 2024-03-05 at 12:30:45, 3.1415926535897932", "Mary"]
 
 
 def shape(text):
