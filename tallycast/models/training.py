@@ -84,7 +84,8 @@ def train(examples: DataFrame, network: Network, training: Training = Training()
     tasks = examples.sparkSession.sparkContext.defaultParallelism
     with cached(dealt.repartition(tasks, "shard")) as shards:
         for done in range(training.averagings):
-            network = with_weights(network, _average(_descend_each(shards, network, training, done)))
+            reached = _descend_each(shards, network, training, done)
+            network = with_weights(network, _average(reached))
     return network
 
 

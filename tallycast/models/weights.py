@@ -121,12 +121,15 @@ class ModelStore:
         calibration = settings.calibration if usage.calibrated else UNCALIBRATED
         return Model(predictor, usage.scale, calibration)
 
-    def publish(self, name: str, network: Network, version: int, usage: Usage | None = None) -> None:
+    def publish(
+        self, name: str, network: Network, version: int, usage: Usage | None = None
+    ) -> None:
         """Add a version, which readers see only once it is whole."""
         draft = files.OwnFolder(self.spark, self.path, "_draft").path
         to_weights_table(self.spark, name, network).write.parquet(draft)
         if usage:
-            files.write_text(self.spark, f"{draft}/{_USAGE_FILE}", json.dumps({name: asdict(usage)}))
+            stated = json.dumps({name: asdict(usage)})
+            files.write_text(self.spark, f"{draft}/{_USAGE_FILE}", stated)
         files.move(self.spark, draft, f"{self.path}/version={version}")
 
     def release(self, name: str, network: Network, usage: Usage) -> ModelSettings:

@@ -1,4 +1,4 @@
-"""Filling the gaps in the readings from what sensors sent to the topic, or from their neighbours."""
+"""Filling gaps in the readings from what sensors sent to the topic, or from their neighbours."""
 
 from __future__ import annotations
 

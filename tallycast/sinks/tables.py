@@ -99,8 +99,8 @@ class BatchLog(_FiledTable):
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """All rows, or only those of some buckets."""
         held = files.numbered(self.spark, self.path, "bucket") if buckets is None else buckets
-        folders = (f"bucket={bucket}" for bucket in held)
-        return self._read_folders([f for f in folders if files.exists(self.spark, f"{self.path}/{f}")])
+        written = (n for n in held if files.exists(self.spark, f"{self.path}/bucket={n}"))
+        return self._read_folders([f"bucket={n}" for n in written])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one micro-batch wrote to a table with a single bucket."""

@@ -30,13 +30,15 @@ def write_lines(counts: DataFrame, folder: str, folder_seconds: int) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder, lineSep="\n")
 
 
-def empty_stretches(batches: DataFrame, counts: DataFrame, folder: str, folder_seconds: int) -> None:
+def empty_stretches(
+    batches: DataFrame, counts: DataFrame, folder: str, folder_seconds: int
+) -> None:
     """Leave no earlier lines in those stretches of the batches that now have no counts."""
     spark, number = batches.sparkSession, stretch(folder_seconds)
     if written := files.numbered(spark, folder, "stretch"):
-        wordless = batches.where(number.isin(written)).select(number).subtract(counts.select(number))
+        covered = batches.where(number.isin(written)).select(number)
         no_lines = spark.range(0).select(F.lit("").alias("line"))
-        for (emptied,) in wordless.collect():
+        for (emptied,) in covered.subtract(counts.select(number)).collect():
             no_lines.write.mode("overwrite").text(f"{folder}/stretch={emptied}")
 
 

@@ -54,7 +54,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     This suits jobs whose result does not depend on the order of rows.
     """
-    stream = stream_files(spark, table_path(data_dir, name), SCHEMAS[name], micro_batch_bytes(spark))
+    path = table_path(data_dir, name)
+    stream = stream_files(spark, path, SCHEMAS[name], micro_batch_bytes(spark))
     return spread(stream, like=read_table(spark, data_dir, name))
 
 

@@ -94,7 +94,8 @@ class AppsJob(StreamJob):
         start = clock.round_down(clock.epoch_seconds(F.col("received_at")), F.col("batch_seconds"))
         routed = lookup(batch, self._routes, SUBSCRIPTION)
         routed = routed.withColumn("batch_start", clock.from_epoch_seconds(start))
-        written = self._parts.write(words.count_words(routed, ["app_name", "batch_start"]), batch_id)
+        counted = words.count_words(routed, ["app_name", "batch_start"])
+        written = self._parts.write(counted, batch_id)
 
         stretch = text.stretch(self.folder_seconds)
         changed = routed.groupBy("app_name").agg(F.collect_set(stretch))

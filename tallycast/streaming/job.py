@@ -53,7 +53,7 @@ class StreamJob(ABC):
 
     def take_again(self, rows: DataFrame) -> None:
         """Store the effect of prepared rows, some of which the job may have had before."""
-        raise ConfigError(f"input that {self.folder} has read was rewritten: use a new output folder")
+        raise ConfigError(f"the input of {self.folder} was rewritten: use a new output folder")
 
     def finish(self) -> None:
         """Deal with the rows that were waiting for more input, now that there is none."""

@@ -97,7 +97,8 @@ class TuningJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
         super().__init__(spark, folder)
         deployed = ModelStore(spark, model.weights)
-        self.name, self.usage, run_as = model.name, deployed.usage(model.name), deployed.model(model)
+        self.name, self.usage = model.name, deployed.usage(model.name)
+        run_as = deployed.model(model)
         self.training = Training(
             averagings=1, learning_rate=0.002, scale=run_as.scale, calibration=run_as.calibration
         )

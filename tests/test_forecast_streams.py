@@ -149,7 +149,8 @@ def test_the_job_takes_a_lag_and_a_callers_predictor(spark, config):
     job.process(topic_rows(spark, [(0, 0, 0, None, "80;100;0;7;90")]), 0)
     job = ForecastJob(spark, job.config, predictor=lambda scaled: scaled + 1)
     job.process(topic_rows(spark, [(0, 1, 0, None, "94;0;8")]), 1)
-    assert tuples(job.sink.published(), "value") == [("80.0;100.0;90.0;7.0",), ("90.0;94.0;96.0;8.0",)]
+    published = tuples(job.sink.published(), "value")
+    assert published == [("80.0;100.0;90.0;7.0",), ("90.0;94.0;96.0;8.0",)]
 
 
 def test_the_model_is_loaded_before_any_record_is_read(spark, config):

@@ -51,8 +51,9 @@ def scattered(seed, gap):
 
 
 def records_at(spark, batch_id, times):
+    flows, noon = numbers(101, 113), START_SECONDS + NOON
     rows = [
-        (0, 100 * batch_id + n, NOON + time, "a", f"{numbers(101, 113)};{START_SECONDS + NOON + time}")
+        (0, 100 * batch_id + n, NOON + time, "a", f"{flows};{noon + time}")
         for n, time in enumerate(times)
     ]
     return topic_rows(spark, rows)

@@ -175,7 +175,8 @@ def test_the_model_with_the_lower_trial_error_is_served(run, name):
     rows = run[name].to_pandas()
     trial = rows[rows.phase == "trial"]
     live, candidate = (
-        ((trial[f"{model}_forecast"] - trial.observed) ** 2).mean() for model in ("live", "candidate")
+        ((forecasts - trial.observed) ** 2).mean()
+        for forecasts in (trial.live_forecast, trial.candidate_forecast)
     )
     winner = "candidate" if candidate < live else "live"
     assert (rows.released == winner).all() and rows.forecast.equals(rows[f"{winner}_forecast"])
