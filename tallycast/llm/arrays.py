@@ -66,6 +66,14 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each followed by a space, and the bounds between the texts."""
+    nothing, space = pa.array([b"", b" "], pa.large_binary())
+    spaced = pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space)
+    offsets = bounds_of(pc.binary_length(spaced).to_numpy())
+    return np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), offsets
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of an array. Short spans advance together, 8 bytes at a time."""
     starts, lengths = starts * data.itemsize, (ends - starts) * data.itemsize
@@ -108,10 +116,7 @@ class Words:
     """The runs of bytes between ASCII white space. Text i has words ``bounds[i:i + 2]``."""
 
     def __init__(self, texts: pa.Array):
-        nothing, space = pa.array([b"", b" "], pa.large_binary())
-        spaced = pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space)
-        offsets = bounds_of(pc.binary_length(spaced).to_numpy())
-        self.data = np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1])
+        self.data, offsets = spaced_bytes(texts)
         in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,10 @@ from tallycast.llm import arrays
 from tallycast.llm.rows import ids_and_texts, one_per_id
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1 << 20
-_BYTES_PER_CALL = 64 << 10
-_PROBE = " It's  a\ttest,\r\n\n12 3.5 ... -- ́a ÄΣ σ\x0b漢 字\x0c(end) "
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_WORDS = 1 << 19
+_BYTES_PER_CALL, _WORDS_PER_LINE = 16 << 10, 128
+_PROBE = " It's  a\ttest,\r\n\n12 3.5 so... -- ́a ÄΣ σ\x0b漢 字\x0c(end) x.y,z "
 
 
 def cut_into_pieces(
@@ -35,10 +35,15 @@ def cut_into_pieces(
     A null or empty text gives one piece with just ``end_id``. Each id counts once and rows without
     one are left out. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_buffer(definition.value))
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = _Encoder(shared.value)
         for batch in arrays.slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
@@ -60,31 +65,55 @@ def cut_into_pieces(
     return ids_and_texts(one_per_id(docs)).mapInArrow(cut, _PIECES)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts at ASCII white space, and between a small letter and a full stop or comma."""
+    data, offsets = arrays.spaced_bytes(texts)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    bounds = offsets + np.searchsorted(marks, offsets)
+    spaced = arrays.byte_strings(np.insert(data, marks, ord(" ")), bounds, pa.string())
+    return pc.ascii_split_whitespace(spaced)
+
+
 class _Encoder:
-    """Encodes each distinct word only once if the tokenizer cuts at white space and drops it."""
+    """Encodes each distinct word only once, if the tokenizer marks word ends and cuts there too."""
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        whole, apart = (self._encode_each(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.flatten() == apart.flatten()
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        ids = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
+        probe = pa.array([_PROBE])
+        whole, apart = self._encode_each(probe), self._encode_each(_words(probe).flatten())
+        self._by_word = suffix and whole.flatten() == apart.flatten()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         if not self._by_word:
             encoded = self._encode_each(texts)
             return arrays.flat(encoded), encoded.offsets.to_numpy().astype(np.int64)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
+        words, known = _words(texts), len(self._words)
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
         self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         encoded = ids.take(coded.indices[known:])
         return arrays.flat(encoded), encoded.offsets.take(words.offsets).to_numpy().astype(np.int64)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters are encoded many to a line, which is faster, and cut at the marks."""
+        of_letters = np.asarray(pc.utf8_is_alpha(words))
+        plain = words.filter(of_letters)
+        bounds = np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain))
+        ids = arrays.flat(self._encode_each(pc.binary_join(arrays.lists(plain, bounds), " ")))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            return self._encode_each(words)
+        both = [arrays.lists(ids, np.append(0, ends)), self._encode_each(words.filter(~of_letters))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~of_letters, kind="stable")))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
         for part in arrays.slices([pa.record_batch({"text": texts})], _BYTES_PER_CALL):
