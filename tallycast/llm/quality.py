@@ -6,16 +6,19 @@ over the n-grams of trusted text explains it about as well as one over the raw c
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from string import punctuation, whitespace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.rows import sample_ids, shared_array, whole_text, with_settled
 from tallycast.workspace import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACE, _NOT_SPACE = f"[{whitespace}]", f"[^{whitespace}]"
 _SYMBOL = r"[#*$%&|<>]"
-# A run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"[^\x00-/:-@\[-`{-~]+|\p{Punct}+"
+_MARKS = f"[{re.escape(punctuation)}{whitespace.strip(' ')}]+"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RESULTS = (*_COUNTS, "base_failed", "kept", "log_ratio")
 
@@ -32,7 +35,7 @@ def assess_quality(
     min_log_ratio: float = -0.2,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    buckets: int = 1 << 17,
+    bucket_bits: int = 17,
     prior_count: float = 5.0,
 ) -> DataFrame:
     """Add counts, ``base_failed``, ``kept`` and ``log_ratio`` to each row. No text is shuffled.
@@ -43,20 +46,26 @@ def assess_quality(
     occur more than once. A text fails the base rules with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` of them repeated.
 
-    Tokens and pairs of tokens are hashed into ``buckets`` and counted over all of ``docs`` and all
-    of ``trusted``. ``log_ratio`` is a text's mean of log(trusted share / raw share), in nats. It
-    is kept if it passes the base rules and that mean is at least ``min_log_ratio``. Both sides of
-    a ratio get ``prior_count`` trusted occurrences on top, so rare buckets stay neutral, and
+    Tokens and pairs of tokens are hashed to ``bucket_bits`` and counted over all of ``docs`` and
+    all of ``trusted``. ``log_ratio`` is a text's mean of log(trusted share / raw share), in nats.
+    It is kept if it passes the base rules and that mean is at least ``min_log_ratio``. Both sides
+    of a ratio get ``prior_count`` trusted occurrences on top, so rare buckets stay neutral, and
     without any trusted text the base rules decide alone.
 
     A null or blank text has counts and a ratio of 0. Each row is judged on its own, with or
     without an id, repeated ones too. Input columns with the names of the results are replaced.
     """
-    ratios = shared_array(_log_ratios(docs, trusted, buckets, prior_count), buckets)
+
+    def bucket(feature: Column) -> Column:
+        return feature.bitwiseAND((1 << bucket_bits) - 1)
+
+    ratios = shared_array(_log_ratios(docs, trusted, bucket, prior_count), 1 << bucket_bits)
     rows = docs.drop(*_RESULTS).select(F.struct("*").alias("row"), whole_text().alias("text"))
-    rows = with_settled(_with_counts(rows), tokens=_matches(_TOKEN)).withColumn("ratios", ratios)
-    total = F.aggregate(_features(buckets), F.lit(0.0), lambda sum_, at: sum_ + F.col("ratios")[at])
-    mean = total / F.greatest(2 * F.size("tokens"), F.lit(1))
+    rows = with_settled(_with_counts(rows), hashes=F.transform(_tokens(), lambda one: F.hash(one)))
+    # Named only once, the array is looked up in place. Named twice, it is copied into every row.
+    total = F.aggregate(_features(), F.lit(0.0), lambda sum_, n: sum_ + F.col("ratios")[bucket(n)])
+    mean = total / F.greatest(2 * F.size("hashes"), F.lit(1))
+    rows = rows.withColumn("ratios", ratios)
     scored = with_settled(rows.select("row", *_COUNTS, mean.alias("mean")), log_ratio=F.col("mean"))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repetitive
@@ -72,11 +81,15 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **settings) -> DataFra
     return assess_quality(wrapped, trusted, **settings).where("kept").select("document.*")
 
 
-def _log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int, prior: float) -> DataFrame:
+def _log_ratios(
+    raw: DataFrame, trusted: DataFrame, bucket: Callable[[Column], Column], prior: float
+) -> DataFrame:
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        tokens = with_settled(docs.select(whole_text().alias("text")), tokens=_matches(_TOKEN))
-        features = tokens.select(F.explode(_features(buckets)).alias("index"))
-        return features.groupBy("index").agg(F.count("*").alias(name))
+        tokens = docs.select(whole_text().alias("text")).select(_tokens().alias("token"))
+        pairs = tokens.select(F.inline(F.arrays_zip("token", _following("token").alias("next"))))
+        alone, following = F.hash("token"), F.hash("next")
+        features = pairs.select(F.explode(F.array(alone, _together(alone, following))).alias("n"))
+        return features.groupBy(bucket(F.col("n")).alias("index")).agg(F.count("*").alias(name))
 
     counts = counted(raw, "raw").join(counted(trusted, "trusted"), "index", "full")
     counts = materialize(counts.fillna(0))
@@ -86,43 +99,68 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int, prior: float)
     return counts.select("index", F.log(ratio).alias("value"))
 
 
-def _matches(pattern: str) -> Column:
-    return F.regexp_extract_all("text", F.lit(pattern), 0)
-
+def _tokens() -> Column:
+    """The runs of ASCII punctuation and line breaks in ``text``, and the words between them."""
+    return F.array_remove(F.split(F.regexp_replace("text", _MARKS, " $0 "), " "), "")
 
-def _features(buckets: int) -> Column:
-    """The bucket of each of the ``tokens``, and of each with its successor or the text's end."""
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(*parts), F.lit(buckets))
+def _following(array: str) -> Column:
+    return F.slice(array, 2, F.size(array))
 
-    singles = F.transform("tokens", lambda token: bucket(token))
-    pairs = F.transform("tokens", lambda token, i: bucket(token, F.lit(0), F.get("tokens", i + 1)))
-    return F.concat(singles, pairs)
 
+def _together(first_hash: Column, second_hash: Column) -> Column:
+    return F.shiftrightunsigned(first_hash, 8).bitwiseXOR(second_hash)
 
-def _with_counts(rows: DataFrame) -> DataFrame:
-    words, triples = F.col("words"), F.col("triples")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
 
-    def triple(word: Column, place: Column) -> Column:
-        joined = F.concat_ws(" ", word, words[place + 1], words[place + 2])
-        return F.struct(joined.alias("words"), place.alias("place"))
+def _features() -> Column:
+    """The tokens' ``hashes``, and each together with the next one's, or at the end with null's."""
+    following = F.slice(F.array_append("hashes", F.hash(F.lit(None))), 2, F.size("hashes"))
+    return F.concat("hashes", F.zip_with("hashes", following, _together))
 
-    def equals_neighbour(found: Column, rank: Column) -> Column:
-        before, after = (F.get(triples, rank + step)["words"] for step in (-1, 1))
-        return (found["words"] == before) | (found["words"] == after)
 
-    repeats = F.filter(triples, equals_neighbour)["place"]
-    covered = F.flatten(F.transform(repeats, lambda place: F.array(place, place + 1, place + 2)))
+def _with_counts(rows: DataFrame) -> DataFrame:
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_SPACE))
+    rows = with_settled(rows, words=F.array_remove(F.split("text", _SPACE), ""))
+    rows = with_settled(_with_repeats(rows), lines=lines)
+    covered = F.flatten(F.transform("repeats", lambda place: F.array(place, place + 1, place + 2)))
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(covered)),
     }
-    rows = with_settled(rows, words=_matches(_WORD), lines=lines)
-    rows = with_settled(rows, triples=F.sort_array(F.transform(openers, triple)))
     return with_settled(rows, **{name: count.cast("long") for name, count in counts.items()})
+
+
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add as ``repeats`` the places of the runs of three ``words`` that occur more than once.
+
+    Sorting numbers made of a hash and a place finds the suspects. Only they are sorted as text.
+    """
+
+    def run_at(place: Column) -> list[Column]:
+        return [F.get("words", place + step) for step in range(3)]
+
+    def hashed(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, *run_at(place)[1:]).bitwiseAND(-1 << 32).bitwiseOR(place)
+
+    def spelled(suspect: Column) -> Column:
+        place = suspect.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("place"))
+
+    openers = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    rows = with_settled(rows, unsorted=F.transform(openers, hashed))
+    rows = with_settled(rows, numbers=F.sort_array("unsorted"))
+    suspects = _twins("numbers", lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    rows = with_settled(rows, runs=F.sort_array(F.transform(F.array_distinct(suspects), spelled)))
+    return rows.withColumn("repeats", _twins("runs", lambda a, b: a["run"] == b["run"])["place"])
+
+
+def _twins(ordered: str, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both elements of each pair of neighbours in an array that are alike."""
+
+    def if_alike(one: Column, other: Column) -> Column:
+        return F.when(alike(one, other), F.array(one, other)).otherwise(F.array())
+
+    return F.flatten(F.zip_with(ordered, _following(ordered), if_alike))
