@@ -1,4 +1,4 @@
-"""The results of those jobs in ``jobs`` that DuckDB SQL can state, for clarity and not for scale."""
+"""The results of some of the ``jobs`` in DuckDB SQL, written for clarity and not for scale."""
 
 from string import ascii_lowercase, ascii_uppercase
 
