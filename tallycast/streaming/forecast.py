@@ -137,7 +137,8 @@ class ForecastJob(FramingJob):
 
     def enrich(self, cut: DataFrame) -> DataFrame:
         message = forecast_message(F.col("flows"), F.col("forecast"), F.col("frame_time"))
-        rendered = {"actual": F.element_at("flows", -1), "message": F.when(F.col("valid"), message)}
+        actual = F.get("flows", self.lag - 1)
+        rendered = {"actual": actual, "message": F.when(F.col("valid"), message)}
         return self.forecaster(cut).withColumns(rendered)
 
     def pass_on(self, valid_frames: DataFrame, step: int) -> None:
