@@ -116,6 +116,6 @@ def _show(rows: DataFrame, limit: int | None) -> None:
     fetched = (rows if limit is None else rows.limit(limit)).toLocalIterator()
     while some := list(islice(fetched, _ROWS_PER_TABLE)):
         lines = [rows.columns, *([str(value) for value in row] for row in some)]
-        widths = [min(max(map(len, column)), 100) for column in zip(*lines)]
+        widths = [min(max(3, *map(len, column)), 100) for column in zip(*lines)]
         for line in lines:
             print("", *map(str.rjust, line, widths), "", sep="|")
