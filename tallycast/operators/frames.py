@@ -25,7 +25,7 @@ from tallycast.functions.numbers import (
 )
 from tallycast.operators.ranks import top_places
 from tallycast.operators.records import BLOCK_BITS, RECORD, offset_order
-from tallycast.operators.sequences import Order, sum_before
+from tallycast.operators.sequences import Order
 from tallycast.operators.skew import has_modest_input, lookup
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -108,16 +108,28 @@ def cut(
         "near_end": F.lead("fields", length).over(in_block).isNull(),
     }
     placed = records.withColumns(keys | levels).where(wanted).withColumns(places)
-    starts = _block_starts(placed.where("near_end"), list(keys), list(levels), length)
+    last_messages = F.sort_array(F.collect_list(F.struct("within", "message")))["message"]
+    summaries = (
+        placed.where("near_end")
+        .groupBy(*block)
+        .agg(
+            F.expr("max(within + fields) AS fields"),
+            parse_numbers(F.array_join(last_messages, SEPARATOR)).alias("tail"),
+        )
+    )
+    starts = _in_sequence(summaries, list(keys), list(levels), length).select(
+        *block,
+        "before",
+        F.expr(_last("earlier", f"before % {length}")).alias("carried"),
+        F.expr("if(is_last, before + fields, NULL) AS buffer_end"),
+    )
     pieces = _pieces(placed.join(starts.hint("merge"), block), length)
 
-    in_frame = Window.partitionBy("frame_no", *block).orderBy("within")
-    so_far = F.flatten(F.collect_list("numbers").over(in_frame.rowsBetween(*_SO_FAR)))
-    is_last = F.lead("pos").over(in_frame).isNull()
+    in_frame = Window.partitionBy("frame_no", *block).orderBy("within").rowsBetween(*_SO_FAR)
     numbers = F.col("numbers")
     finished = F.array_size(numbers) == length
-    frames = pieces.withColumns({"numbers": so_far, "is_last": is_last})
-    frames = frames.where(F.col("is_last") & (finished | F.col("ends_buffer")))
+    frames = pieces.withColumn("numbers", F.flatten(F.collect_list(numbers).over(in_frame)))
+    frames = frames.where(finished | F.col("ends_buffer"))
     return frames.select(
         *(column for column in records.columns if column not in ("message", "fields")),
         "frame_no",
@@ -138,41 +150,43 @@ def _leftovers(positions: DataFrame, buffering: Buffering, length: int) -> DataF
     )
 
 
-def _block_starts(
-    last_records: DataFrame, keys: Sequence[str], levels: Sequence[str], length: int
+def _in_sequence(
+    blocks: DataFrame, keys: Sequence[str], levels: Sequence[str], length: int
 ) -> DataFrame:
-    """Per block: the fields ``before`` it, those ``carried`` into it, and if it ``ends_buffer``."""
-    block = [*reversed(levels), *keys]
-    messages = F.sort_array(F.collect_list(F.struct("within", "message")))["message"]
-    summaries = last_records.groupBy(*block).agg(
-        F.max(F.col("within") + F.col("fields")).alias("fields"),
-        parse_numbers(F.array_join(messages, SEPARATOR)).alias("tail"),
-    )
-    order = Order([*map(F.col, keys)], [*map(F.col, levels[:-1])], levels[-1:])
-    size = F.array_size("tail")
-    left = F.least((F.col("before") + F.col("fields")) % length, size)
-    borders = (
-        sum_before(summaries, order, before="fields")
-        .withColumn("is_end", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("frame_no", F.expr(f"(before + if(is_end, fields, 0)) DIV {length}"))
-        .withColumn("left", F.when(F.col("is_end"), F.slice("tail", size - left + 1, left)))
+    """Relate blocks, each with its count of ``fields`` and their ``tail``, to the rest of a buffer.
+
+    Adds the count ``before`` each, the tail of those ``earlier`` fields, and if it ``is_last``.
+    """
+    group = [*reversed(levels[:-1]), *keys]
+    ordered = Window.partitionBy(*group).orderBy(levels[-1])
+    placed = blocks.withColumn("tail", F.expr(_last("tail", length))).withColumns(
+        {
+            "before": F.sum("fields").over(ordered.rowsBetween(*_SO_FAR)) - F.col("fields"),
+            "earlier": F.flatten(F.collect_list("tail").over(ordered.rowsBetween(-length, -1))),
+            "is_last": F.lead("fields").over(ordered).isNull(),
+        }
     )
-    in_frame = Window.partitionBy("frame_no", *keys).orderBy("before", "is_end")
-    handed_on = {
-        "carried": F.flatten(F.collect_list("left").over(in_frame.rowsBetween(*_SO_FAR))),
-        "is_last": F.lead("before").over(in_frame).isNull(),
-    }
-    return (
-        borders.withColumns(handed_on)
-        .groupBy(*block)
-        .agg(
-            F.max("before").alias("before"),
-            F.min_by("carried", "is_end").alias("carried"),
-            F.max_by("is_last", "is_end").alias("ends_buffer"),
-        )
+    if len(levels) == 1:
+        return placed
+    totals = ("before + fields AS fields", "concat(earlier, tail) AS tail")
+    groups = placed.where("is_last").selectExpr(*group, *totals)
+    outer = _in_sequence(groups, keys, levels[:-1], length)
+    outer = outer.selectExpr(*group, "struct(before, earlier, is_last) AS whole")
+    return placed.join(outer.hint("merge"), group).selectExpr(
+        *group,
+        levels[-1],
+        "fields",
+        "whole.before + before AS before",
+        "concat(whole.earlier, earlier) AS earlier",
+        "whole.is_last AND is_last AS is_last",
     )
 
 
+def _last(numbers: str, count: int | str) -> str:
+    kept = f"int(least({count}, array_size({numbers})))"
+    return f"slice({numbers}, array_size({numbers}) - {kept} + 1, {kept})"
+
+
 def _pieces(placed: DataFrame, length: int) -> DataFrame:
     """Divide each record's numbers among their frames. A block's first also has those carried."""
     own = parse_numbers(F.col("message"))
@@ -187,6 +201,7 @@ def _pieces(placed: DataFrame, length: int) -> DataFrame:
             f"int(greatest(frame_no * {length}, start) - start) AS skipped",
             f"int(least((frame_no + 1) * {length}, end) - start) AS used",
             "used - array_size(carried) - 1 AS pos",
+            "start + used <=> buffer_end AS ends_buffer",
         )
         .withColumn("numbers", F.expr("slice(numbers, skipped + 1, used - skipped)"))
     )
