@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
-from tallycast.llm.rows import ids_and_texts, one_per_id, sample_ids, whole_text
+from tallycast.llm.rows import ids_and_texts, one_per_id, sample_ids, whole_text, with_settled
 from tallycast.workspace import materialize
 
 _CODE_BYTES, _STEM_LETTERS, _WINDOW_CODES, _LEVEL = 8, 5, 128, 6
@@ -65,7 +65,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 5000
         for label in (0, 1)
     )
     chosen = F.broadcast(ordinary.union(toxic))
-    examples = materialize(ids_and_texts(one_per_id(docs)).join(chosen, "doc_id"))
+    examples = materialize(_thin_copies(ids_and_texts(one_per_id(docs)).join(chosen, "doc_id")))
     ranked = _telling_codes(examples)
 
     def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +111,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _thin_copies(examples: DataFrame) -> DataFrame:
+    """One example per class and MinHash, or all rare words of a copied text would seem telling."""
+
+    def run_hash(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, *(F.get("words", place + step) for step in (1, 2)))
+
+    split = with_settled(examples, words=F.split("text", " "))
+    kin = F.array_min(F.transform("words", run_hash))
+    first = F.min_by(F.struct(*examples.columns), "doc_id").alias("example")
+    return split.groupBy("toxic", kin).agg(first).select("example.*")
+
+
 def _spell(texts: pa.Array, alphabet: arrays.Alphabet) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all texts in a row, and the bounds between the texts."""
     terms = arrays.Terms(texts.to_pylist(), alphabet)

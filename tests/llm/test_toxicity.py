@@ -58,3 +58,12 @@ def test_without_both_classes_all_texts_score_alike(spark, label):
     model = toxicity.train_toxicity(docs, table(spark, LABELS, [(n, label) for n in range(24)]))
     scores = toxicity.score_toxicity(docs, model).select("score", "predicted").distinct()
     assert [row.predicted for row in scores.collect()] == [label or 0]
+
+
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, training):
+    docs, labels = training
+    copies = {n: f"{prose('copied')} zog {n}" for n in range(2000, 2200)}
+    more_labels = labels.union(table(spark, LABELS, [(n, 1) for n in copies]))
+    model = toxicity.train_toxicity(docs.union(documents(spark, copies)), more_labels)
+    scored = toxicity.score_toxicity(documents(spark, [prose("copied"), insulting(-1)]), model)
+    assert by_id(scored, "predicted") == {0: 0, 1: 1}
