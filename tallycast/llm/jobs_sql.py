@@ -14,10 +14,10 @@ def _words(text: str) -> str:
 URL_VERDICTS = f"""
 WITH rules(domain, prefix, verdict) AS (VALUES ('net', '/', 'block'), ('org', '/fr/', 'allow'),
     ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block')),
-urls AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS parts,
-        {_lowered("parts.h")} AS host, parts.p AS path
-    FROM pages)
+parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS parts
+    FROM pages),
+urls AS (SELECT page_id, {_lowered("parts.h")} AS host, parts.p AS path FROM parsed)
 SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
