@@ -39,8 +39,10 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def sample_ids(rows: DataFrame, limit: int) -> DataFrame:
     """A repeatable random sample of at most ``limit`` distinct values of ``doc_id``."""
-    ids = rows.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    ids, lot = rows.select(F.col("doc_id").cast("long")).dropna().distinct(), F.xxhash64("doc_id")
+    # Without this cut, every partition would send its own best to the one task that chooses.
+    likely = ids.where(lot / 2.0**64 + 0.5 <= (2 * limit + 100) / max(ids.count(), 1))
+    return likely.orderBy(lot, "doc_id").limit(limit)
 
 
 def join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
