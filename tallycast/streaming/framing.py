@@ -91,13 +91,16 @@ class FramingJob(StreamJob):
             return
         # A job that has held records back under earlier settings must not forget them.
         if self.needs_whole_batches() or self._batches.records.exists():
+            if self._batches.records.version() == step - 1:
+                self.finish()
             self._cut(self._whole_batches(batch, step), step)
         else:
             self._cut(distinct_records(batch), step)
 
     def finish(self) -> None:
+        """Close the open batches. If this is interrupted, the next micro-batch completes it."""
         step = self.positions.version() + 1
-        if step % 2 and self._batches.records.exists():
+        if step % 2 and self._batches.records.version() in (step - 1, step):
             nothing = no_rows(self.spark, StructType.fromDDL(SCHEMAS["flow_records"]))
             self._cut(self._whole_batches(nothing, step, close_all=True), step)
 

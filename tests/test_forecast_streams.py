@@ -105,6 +105,16 @@ def test_a_second_stays_whole_across_micro_batches(spark, config, later_text, ol
     assert job.sink.published().count() == len(oldest_flows)
 
 
+def test_a_crash_while_closing_the_last_batches_loses_none(spark, config, monkeypatch):
+    job = ForecastJob(spark, replace(config, buffer="single"))
+    job.process(topic_rows(spark, [(0, 0, 0, None, numbers(1, 14))]), 0)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ForecastJob, "enrich", lambda *_: 1 / 0)
+        job.finish()
+    job.process(topic_rows(spark, [(0, 1, 60, None, "")]), 1)
+    assert tuples(job.result(), "frame_no", "frame_time") == [(0, 14)]
+
+
 def test_a_record_of_a_closed_batch_is_reported_and_not_lost(spark, config, caplog):
     job = ForecastJob(spark, replace(config, buffer="single"))
     job.process(topic_rows(spark, [(0, 0, 60, None, "")]), 0)
