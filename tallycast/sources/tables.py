@@ -72,17 +72,20 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_bytes: int | N
 def rewritten_rows(
     spark: SparkSession, data_dir: str, name: str, progress_folder: str
 ) -> DataFrame | None:
-    """The rows of a table's files that have changed since an earlier call, or None.
+    """The rows of a table's files that have changed since an earlier call, if any has.
 
-    A stream remembers the files that it has read by name, and would overlook such a change.
+    A stream remembers files by name. It would overlook a changed one, and read a replaced one's
+    rows again under their new name. So a file that is gone counts as changed, to no rows.
     """
     schema = "path string, length bigint, modificationTime timestamp"
     seen = MergeTable(spark, f"{progress_folder}/files_seen", schema)
     listing = spark.read.load(table_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
     seen.merge(listing, lambda states: states.distinct())
-    changed = seen.read().groupBy("path").count().where("count > 1").join(listing, "path", "semi")
-    paths = [row.path for row in changed.collect()]
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else None
+    outdated = seen.read().subtract(listing.to(seen.schema))
+    if outdated.isEmpty():
+        return None
+    paths = [row.path for row in listing.select("path").join(outdated, "path", "semi").collect()]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def micro_batch_bytes(spark: SparkSession) -> int:

@@ -86,8 +86,9 @@ def test_records_that_come_before_finished_ones_are_refused(spark, sample_dir, f
         PLANS[name](spark, f"{folder}/archive", out_dir=f"{folder}/out")
 
 
+@pytest.mark.parametrize("new_name", ["first.parquet", "compacted.parquet"])
 def test_a_job_on_the_tables_files_takes_new_ones_and_refuses_rewritten_ones(
-    spark, sample_dir, tmp_path
+    spark, sample_dir, tmp_path, new_name
 ):
     def total():
         plan = PLANS["frequent_words_approx_stream"]
@@ -102,5 +103,6 @@ def test_a_job_on_the_tables_files_takes_new_ones_and_refuses_rewritten_ones(
     pq.write_table(rows, files / "second.parquet")
     assert total() == 2 * once
     pq.write_table(pa.concat_tables([rows, rows]), files / "first.parquet")
+    (files / "first.parquet").rename(files / new_name)
     with pytest.raises(ConfigError, match="was rewritten"):
         total()
