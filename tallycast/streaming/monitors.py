@@ -13,7 +13,6 @@ from tallycast.operators.skew import lookup
 from tallycast.operators.spans import Spans
 from tallycast.operators.traffic import with_sensor_details
 from tallycast.sinks.changes import ChangeTable, RevisedTable
-from tallycast.sinks.tables import MergeTable, bucket_of
 from tallycast.streaming.forecast import Forecaster
 from tallycast.streaming.framing import FramingJob
 from tallycast.streaming.readings import ReadingsTable
@@ -75,11 +74,11 @@ class CongestionJob(ScoringJob):
         super().__init__(spark, folder, model)
         self.sensors = sensors
         self.spans = Spans(["sensor"], gap_seconds, clock.DAY, {"forecasts": F.sum, "peak": F.max})
-        self.episodes = MergeTable(
+        self.episodes = ChangeTable(
             spark,
             f"{folder}/episodes",
             "sensor string, first double, last double, forecasts bigint, peak double",
-            bucket_of(self.spans.block()),
+            self.spans.merge,
         )
 
     def pass_on(self, valid_frames: DataFrame, step: int) -> None:
@@ -89,7 +88,7 @@ class CongestionJob(ScoringJob):
             .selectExpr("sensor", "frame_time", "1 AS forecasts", "forecast AS peak")
         )
         cells = self.spans.from_points(congested, F.col("frame_time"))
-        self.episodes.merge(cells, self.spans.merge, step)
+        self.episodes.add(self.spans.merge(cells), step)
 
     def result(self) -> DataFrame:
         episodes = self.spans.stitch(self.episodes.read())

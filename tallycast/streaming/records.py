@@ -10,7 +10,6 @@ from tallycast.operators.records import RECORD, distinct_records
 from tallycast.operators.sequences import Order, max_before
 from tallycast.operators.spans import Spans
 from tallycast.sinks.changes import ChangeTable
-from tallycast.sinks.tables import MergeTable, bucket_of
 from tallycast.streaming.job import StreamJob
 
 
@@ -63,7 +62,7 @@ class SilenceJob(StreamJob):
         second = clock.MICROS_PER_SECOND
         self.spans = Spans(["sensor"], gap=quiet_seconds * second, block_width=clock.DAY * second)
         schema = "sensor string, first bigint, last bigint"
-        self.spells = MergeTable(spark, f"{folder}/spells", schema, bucket_of(self.spans.block()))
+        self.spells = ChangeTable(spark, f"{folder}/spells", schema, self.spans.merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("sensor", "logged_at")
@@ -73,7 +72,7 @@ class SilenceJob(StreamJob):
 
     def take_again(self, rows: DataFrame) -> None:
         heard = self.spans.from_points(rows, clock.epoch_micros(F.col("logged_at")))
-        self.spells.merge(heard, self.spans.merge)
+        self.spells.add(self.spans.merge(heard))
 
     def result(self) -> DataFrame:
         spells = self.spells.read()
