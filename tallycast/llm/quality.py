@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from operator import add
 from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
@@ -55,18 +56,9 @@ def assess_quality(
     A null or blank text has counts and a ratio of 0. Each row is judged on its own, with or
     without an id, repeated ones too. Input columns with the names of the results are replaced.
     """
-
-    def bucket(feature: Column) -> Column:
-        return feature.bitwiseAND((1 << bucket_bits) - 1)
-
-    ratios = shared_array(_log_ratios(docs, trusted, bucket, prior_count), 1 << bucket_bits)
+    ratios = shared_array(_log_ratios(docs, trusted, bucket_bits, prior_count), 1 << bucket_bits)
     rows = docs.drop(*_RESULTS).select(F.struct("*").alias("row"), whole_text().alias("text"))
-    rows = with_settled(_with_counts(rows), hashes=F.transform(_tokens(), lambda one: F.hash(one)))
-    # Named only once, the array is looked up in place. Named twice, it is copied into every row.
-    total = F.aggregate(_features(), F.lit(0.0), lambda sum_, n: sum_ + F.col("ratios")[bucket(n)])
-    mean = total / F.greatest(2 * F.size("hashes"), F.lit(1))
-    rows = rows.withColumn("ratios", ratios)
-    scored = with_settled(rows.select("row", *_COUNTS, mean.alias("mean")), log_ratio=F.col("mean"))
+    scored = _with_log_ratio(_with_counts(rows), ratios, bucket_bits)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repetitive
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
@@ -81,15 +73,13 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **settings) -> DataFra
     return assess_quality(wrapped, trusted, **settings).where("kept").select("document.*")
 
 
-def _log_ratios(
-    raw: DataFrame, trusted: DataFrame, bucket: Callable[[Column], Column], prior: float
-) -> DataFrame:
+def _log_ratios(raw: DataFrame, trusted: DataFrame, bits: int, prior: float) -> DataFrame:
     def counted(docs: DataFrame, name: str) -> DataFrame:
         tokens = docs.select(whole_text().alias("text")).select(_tokens().alias("token"))
         pairs = tokens.select(F.inline(F.arrays_zip("token", _following("token").alias("next"))))
-        alone, following = F.hash("token"), F.hash("next")
-        features = pairs.select(F.explode(F.array(alone, _together(alone, following))).alias("n"))
-        return features.groupBy(bucket(F.col("n")).alias("index")).agg(F.count("*").alias(name))
+        alone, following = _bucket("token", bits), _bucket("next", bits)
+        both = F.explode(F.array(alone, _together(alone, following))).alias("index")
+        return pairs.select(both).groupBy("index").agg(F.count("*").alias(name))
 
     counts = counted(raw, "raw").join(counted(trusted, "trusted"), "index", "full")
     counts = materialize(counts.fillna(0))
@@ -108,24 +98,41 @@ def _following(array: str) -> Column:
     return F.slice(array, 2, F.size(array))
 
 
-def _together(first_hash: Column, second_hash: Column) -> Column:
-    return F.shiftrightunsigned(first_hash, 8).bitwiseXOR(second_hash)
+def _bucket(token: Column | str, bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(token), 32 - bits)
+
+
+def _together(first_bucket: Column, second_bucket: Column) -> Column:
+    return F.shiftright(first_bucket, 1).bitwiseXOR(second_bucket)
+
+
+def _with_log_ratio(rows: DataFrame, ratios: Column, bits: int) -> DataFrame:
+    """Each token counts alone and with the next one, which is null at the end of the text."""
 
+    def both_ratios(token: Column, following: Column) -> Column:
+        return F.col("token_ratios")[token] + F.col("pair_ratios")[_together(token, following)]
 
-def _features() -> Column:
-    """The tokens' ``hashes``, and each together with the next one's, or at the end with null's."""
-    following = F.slice(F.array_append("hashes", F.hash(F.lit(None))), 2, F.size("hashes"))
-    return F.concat("hashes", F.zip_with("hashes", following, _together))
+    rows = with_settled(rows, tokens=_tokens())
+    rows = with_settled(rows, buckets=F.transform("tokens", lambda token: _bucket(token, bits)))
+    ended = F.array_append("buckets", _bucket(F.lit(None), bits))
+    rows = with_settled(rows, following=F.slice(ended, 2, F.size("buckets")))
+    total = F.aggregate(F.zip_with("buckets", "following", both_ratios), F.lit(0.0), add)
+    # A name that is used once is looked up in place. Used twice, it is copied into every row.
+    named = rows.withColumns({"token_ratios": ratios, "pair_ratios": ratios})
+    summed = named.select(*rows.columns, total.alias("total"))
+    features = F.greatest(2 * F.size("buckets"), F.lit(1))
+    return with_settled(summed, log_ratio=F.col("total") / features)
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_SPACE))
-    rows = with_settled(rows, words=F.array_remove(F.split("text", _SPACE), ""))
+    rows = with_settled(rows, pieces=F.split("text", _SPACE))
+    rows = with_settled(rows, words=F.array_remove("pieces", ""), spaces=F.size("pieces") - 1)
     rows = with_settled(_with_repeats(rows), lines=lines)
     covered = F.flatten(F.transform("repeats", lambda place: F.array(place, place + 1, place + 2)))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
+        "word_chars": F.length("text") - F.col("spaces"),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(covered)),

@@ -48,4 +48,4 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays_without_python_or_a_shu
     kept = quality.drop_low_quality(docs, trusted)
     assert sorted(by_id(kept, "text")) == list(range(101))
     assert not re.search("Python|Arrow|Pandas|Exchange|Join", executed_plan(kept))
-    assert "AS ratios" not in executed_plan(kept), "the table of ratios is copied into every row"
+    assert "_ratios#" not in executed_plan(kept), "the table of ratios is copied into every row"
