@@ -33,7 +33,7 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 50_0
 def assess_quality(
     docs: DataFrame,
     trusted: DataFrame,
-    min_log_ratio: float = -0.2,
+    min_log_ratio: float = -0.35,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     bucket_bits: int = 17,
