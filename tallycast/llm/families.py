@@ -31,18 +31,18 @@ def with_blocks(members: DataFrame, block_size: int) -> DataFrame:
     return lookup(members, _count_blocks(members, block_size, "blocks"), ["family"], salts=1)
 
 
-def confirmed_links(members: DataFrame, similarity: Fraction, block_size: int) -> DataFrame:
-    """``LINKS`` that connect exactly what the similar pairs within each family connect.
+def confirmed_components(members: DataFrame, similarity: Fraction, block_size: int) -> DataFrame:
+    """``LINKS`` from each id to the smallest that similar pairs within its family lead to.
 
     ``members`` is a stored table of ``doc_id``, ``shingles`` and the columns of ``with_blocks``.
-    A family of one block is one tile. In a larger one, each block meets the family's most typical
-    members, which connects a group of near copies in linear time. Only the members that are then
-    outside the largest component are compared with all blocks.
+    A family of one block is settled by one tile. In a larger one, each block meets the family's
+    most typical members, which connects a group of near copies in linear time. Only the members
+    that are then outside the largest component are compared with all blocks.
     """
-    links = _link_tiles(members.where("blocks = 1"), similarity, "family")
+    settled = materialize(_link_tiles(members.where("blocks = 1"), similarity, "family"))
     large = members.where("blocks > 1")
     if not large.count():
-        return links
+        return settled
     large = materialize(_linkable(large, similarity))
     typical = Window.partitionBy("family").orderBy(F.col("n_own") / F.col("n_shingles"), "doc_id")
     hubs = large.withColumn("rank", F.row_number().over(typical)).where(F.col("rank") <= _HUBS)
@@ -50,7 +50,8 @@ def confirmed_links(members: DataFrame, similarity: Fraction, block_size: int) -
         hubs.drop("rank").withColumn("block", _each_of("blocks"))
     )
     connected = components(_link_tiles(tiles, similarity, "family", "block"))
-    return links.union(connected).union(_stray_links(large, connected, similarity, block_size))
+    strays = _stray_links(large, connected, similarity, block_size)
+    return settled.union(components(connected.union(strays)))
 
 
 def _stray_links(

@@ -81,7 +81,7 @@ def _group(
     members = join_few(texts, materialize(families.with_blocks(kin, block_size)), "inner")
     members = materialize(members.mapInArrow(partial(_with_shingles, width=width), _MEMBERS))
     exact_similarity = Fraction(similarity).limit_denominator()
-    roots = components(families.confirmed_links(members, exact_similarity, block_size))
+    roots = families.confirmed_components(members, exact_similarity, block_size)
 
     classes = sets.join(roots, "doc_id", "left")
     classes = classes.select("fingerprint", F.coalesce("other", "doc_id").alias("root"))
