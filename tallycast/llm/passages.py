@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
@@ -27,11 +27,11 @@ from tallycast.llm.rows import ids_and_texts, one_per_id
 
 _SKETCH_ROWS = 3
 _COUNTERS_PER_ENTRY = 6
-_ENTRIES = "bucket long, shard long, entries array<int>"
+_ENTRIES = "bucket int, shard int, entries array<int>"
 _SUSPECTS = (
     f"{_ENTRIES}, checks array<long>, doc_ids array<long>, places array<int>, beaten array<int>"
 )
-_REPEATS = "bucket long, places array<int>"
+_REPEATS = "bucket int, places array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, text string, "
     "removed array<struct<start: long, end: long>>"
@@ -57,11 +57,14 @@ def remove_repeated_passages(
         raise ValueError("a window needs a word or more")
     docs = one_per_id(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(size // bucket_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    spark = docs.sparkSession
+    count = max(size // bucket_bytes + 1, spark.sparkContext.defaultParallelism)
+    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = ids_and_texts(docs).withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(count)))
 
-    def buckets():
-        bucket = F.pmod(F.xxhash64("doc_id"), F.lit(count))
-        return ids_and_texts(docs).withColumn("bucket", bucket).groupBy("bucket")
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        # Hashing so few keys would leave some tasks idle and give others several.
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def sketch(bucket: pa.Table) -> pa.Table:
         return _Windows(bucket, window_words, count).sparse_sketch()
@@ -72,11 +75,11 @@ def remove_repeated_passages(
     def cut(bucket: pa.Table, repeats: pa.Table) -> pa.Table:
         return _cut(bucket, np.sort(arrays.flat(repeats["places"])), window_words)
 
-    sketches = buckets().applyInArrow(sketch, _ENTRIES)
-    estimated = sketches.groupBy("shard").applyInArrow(_estimated_repeats, _ENTRIES)
-    suspects = buckets().cogroup(estimated.groupBy("bucket")).applyInArrow(describe, _SUSPECTS)
-    repeats = suspects.groupBy("shard").applyInArrow(_exact_repeats, _REPEATS)
-    return buckets().cogroup(repeats.groupBy("bucket")).applyInArrow(cut, _RESULT)
+    sketches = by("shard", by("bucket", texts).applyInArrow(sketch, _ENTRIES))
+    estimated = by("bucket", sketches.applyInArrow(_estimated_repeats, _ENTRIES))
+    suspects = by("shard", by("bucket", texts).cogroup(estimated).applyInArrow(describe, _SUSPECTS))
+    repeats = by("bucket", suspects.applyInArrow(_exact_repeats, _REPEATS))
+    return by("bucket", texts).cogroup(repeats).applyInArrow(cut, _RESULT)
 
 
 class CountMinSketch:
@@ -128,7 +131,7 @@ class _Windows:
     def suspects(self, estimated: pa.Table) -> pa.Table:
         """The estimated repeats in their first document here, and their ``beaten`` other places."""
         sizes = pc.list_value_length(estimated["entries"]).to_numpy()
-        flagged = np.repeat(estimated["shard"].to_numpy() << 32, sizes)
+        flagged = np.repeat(estimated["shard"].to_numpy().astype(np.int64) << 32, sizes)
         flagged |= arrays.flat(estimated["entries"]).view(np.uint32)
         chosen = pc.is_in(self._addresses, pa.array(flagged)).to_numpy(zero_copy_only=False)
         addresses, places = self._addresses[chosen], self._places[chosen]
@@ -146,7 +149,8 @@ class _Windows:
         starts = arrays.run_starts(addresses >> 32)
         bounds = np.append(starts, len(addresses))
         columns = {"entries": addresses.astype(np.int32)} | columns
-        heads = {"bucket": pa.repeat(self._bucket, len(starts)), "shard": addresses[starts] >> 32}
+        shards = (addresses[starts] >> 32).astype(np.int32)
+        heads = {"bucket": pa.repeat(self._bucket, len(shards)), "shard": shards}
         return heads | {name: arrays.lists(values, bounds) for name, values in columns.items()}
 
 
