@@ -55,6 +55,7 @@ def judge_urls(
 
 
 def _build_trie(entries: list[tuple[str, str]]) -> dict:
+    """A rule may end within a segment. Such ends are filed by length, to be looked up directly."""
     root = {}
     for rule, verdict in entries:
         host, slash, path = rule.partition("/")
@@ -63,7 +64,7 @@ def _build_trie(entries: list[tuple[str, str]]) -> dict:
         labels = host.translate(_LOWER_CASE).split(".")
         *segments, beginning = (slash + path).split("/")
         node = root
-        for step in (*reversed(labels), _PATHS, *segments, _ENTRIES):
+        for step in (*reversed(labels), _PATHS, *segments, _ENTRIES, len(beginning)):
             node = node.setdefault(step, {})
         node[beginning] = (len(rule), len(host), rule, verdict)
     return root
@@ -76,8 +77,8 @@ def _longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
             break
         node = trie.get(_PATHS)
         for segment in path.split("/") if node else ():
-            entries = node.get(_ENTRIES, {}).items()
-            fitting += [entry for beginning, entry in entries if segment.startswith(beginning)]
+            by_length = node.get(_ENTRIES, {}).items()
+            fitting += filter(None, (ends.get(segment[:length]) for length, ends in by_length))
             if (node := node.get(segment)) is None:
                 break
     return max(fitting)[2:] if fitting else None

@@ -36,3 +36,11 @@ def test_rules_without_a_host_or_too_many_to_broadcast_are_refused(spark, monkey
     monkeypatch.setattr(urls, "MAX_RULE_CHARACTERS", 20)
     with pytest.raises(ValueError, match="cannot be broadcast"):
         urls.judge_urls(pages, ALLOW, BLOCK)
+
+
+def test_one_host_may_have_most_of_the_rules(spark):
+    block = [f"example.com/user{n}" for n in range(1, 100_000, 2)]
+    pages = table(spark, "url string", [(f"x://example.com/user{n}/",) for n in range(20_000)])
+    rules = [row.rule for row in urls.judge_urls(pages, [], block).collect()]
+    to_last_odd_digit = (str(n).rstrip("02468") for n in range(20_000))
+    assert rules == [f"example.com/user{n}" if n else None for n in to_last_odd_digit]
