@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
@@ -43,6 +43,7 @@ _WINDOWS = (
     "id long, template boolean, n_terms long, width long, place long, hash long, "
     "slots array<long>, names array<long>"
 )
+_KEY = ["hash", "template", "width"]
 # A prefilter of at most 32 MB. A fuller one lets more windows through to the join, and loses none.
 _BITMAP_WORDS_PER_WINDOW, _MAX_BITMAP_WORDS = 32, 1 << 22
 
@@ -54,12 +55,17 @@ class Overlap:
     Consistent windows of ``window_terms`` must cover ``min_terms`` of the item's terms, or else the
     share ``min_share`` of them. A shorter item is one window, and one of fewer than
     ``shortest_item`` terms is too common a phrase to tell anything.
+
+    A window is stock wording, such as a shared instruction, if over ``stock_ratio`` times as many
+    items have it as have its item's rarest window. It counts like any other in a document that
+    holds a further window of that item, but alone it gives no item away.
     """
 
     window_terms: int = 8
     min_terms: int = 13
     min_share: float = 0.6
     shortest_item: int = 5
+    stock_ratio: int = 16
 
 
 def find_contamination(
@@ -130,7 +136,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Join the windows. A bitmap of the items' hashes keeps nearly all others in their task."""
+    """Join the windows. A bitmap of the items' hashes keeps nearly all others in their task.
+
+    Stock wording is joined by document and item, so it never pairs all its holders with each other.
+    """
 
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in _readings(batches):
@@ -140,8 +149,9 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
                 yield reading.windows(width, places[widths[reading.owner[places]] == width])
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    index = materialize(items.mapInArrow(item_windows, _WINDOWS))
-    count, widths = index.agg(F.count("*"), F.collect_set("width")).first()
+    index = _with_stock(materialize(items.mapInArrow(item_windows, _WINDOWS)), overlap.stock_ratio)
+    summary = index.agg(F.count("*"), F.collect_set("width"), F.bool_or("stock"))
+    count, widths, has_stock = summary.first()
     n_words = min(_BITMAP_WORDS_PER_WINDOW << count.bit_length(), _MAX_BITMAP_WORDS)
     filled = bitmap(index, F.col("hash"), n_words).toArrow()
     words = np.zeros(n_words, np.int64)
@@ -156,9 +166,24 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
                 yield reading.windows(width, np.flatnonzero(bits & 1))
 
     windows = ids_and_texts(docs).mapInArrow(document_windows, _WINDOWS)
-    key = ["hash", "template", "width"]
-    index = index.toDF(*(name if name in key else f"item_{name}" for name in index.columns))
-    return lookup(windows.withColumnRenamed("id", "doc_id"), index, key, salts=1)
+    windows = windows.withColumnRenamed("id", "doc_id")
+    index = index.toDF(*(name if name in _KEY else f"item_{name}" for name in index.columns))
+    if not has_stock:
+        return lookup(windows, index, _KEY, salts=1)
+    windows = materialize(windows)
+    telling = lookup(windows, index.where("NOT item_stock"), _KEY, salts=1)
+    suspects = telling.select("doc_id", "item_id").distinct()
+    sought = lookup(suspects, index.where("item_stock"), ["item_id"])
+    return telling.unionByName(sought.join(windows, ["doc_id", *_KEY]))
+
+
+def _with_stock(index: DataFrame, ratio: int) -> DataFrame:
+    """The items' windows as a stored table that tells which of them are ``stock`` wording."""
+    holders = index.groupBy(*_KEY).agg(F.count_distinct(F.struct("id")).alias("holders"))
+    rarest = F.min("holders").over(Window.partitionBy("id", "template", "n_terms"))
+    counted = lookup(index, holders, _KEY, salts=1)
+    stock = F.col("holders") > ratio * rarest
+    return materialize(counted.select(*index.columns, stock.alias("stock")))
 
 
 class _Reading:

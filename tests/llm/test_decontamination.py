@@ -60,3 +60,24 @@ def test_items_are_found_as_they_are_or_consistently_refilled(
 def test_an_empty_benchmark_finds_nothing(spark):
     docs, benchmark = documents(spark, [ORIGINAL]), table(spark, "item_id long, text string", [])
     assert decontamination.drop_contaminated(docs, benchmark).collect() == docs.collect()
+
+
+def test_an_instruction_that_many_items_share_is_no_leak_alone(spark):
+    instruction = f"{prose('instruction', 30)} ask Alice {prose('more', 10)}"
+    items = [(n, f"{instruction} {prose(n, 9)} thank Alice {prose(-n, 9)}") for n in range(1, 60)]
+    items += [(n, QUESTION.format(*VALUES[:2], n, *VALUES[3:])) for n in range(100, 140)]
+    leak = items[6][1]
+    texts = [
+        f"{instruction} {prose('other')}",
+        leak.replace("Alice", "Kim"),
+        leak,
+        QUESTION.format("Kim", "Li", 1.5, 2, "km", "km", "Kim", "Li"),
+    ]
+    benchmark = table(spark, "item_id long, text string", items)
+    found = decontamination.find_contamination(documents(spark, texts), benchmark)
+    assert found.sort("doc_id").collect() == [
+        (0, False, 0, None, None, None),
+        (1, True, 1, 7, 1.0, True),
+        (2, True, 1, 7, 1.0, False),
+        (3, True, 40, 100, 1.0, True),
+    ]
