@@ -20,8 +20,11 @@ from tallycast.workspace import materialize
 _SPACE, _NOT_SPACE = f"[{whitespace}]", f"[^{whitespace}]"
 _SYMBOL = r"[#*$%&|<>]"
 _MARKS = f"[{re.escape(punctuation)}{whitespace.strip(' ')}]+"
+_SENTENCE = r"[^.\n]{20,}"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RESULTS = (*_COUNTS, "base_failed", "kept", "log_ratio")
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_WEIGHT = 1 << 16
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 50_000) -> DataFrame:
@@ -51,7 +54,8 @@ def assess_quality(
     all of ``trusted``. ``log_ratio`` is a text's mean of log(trusted share / raw share), in nats.
     It is kept if it passes the base rules and that mean is at least ``min_log_ratio``. Both sides
     of a ratio get ``prior_count`` trusted occurrences on top, so rare buckets stay neutral, and
-    without any trusted text the base rules decide alone.
+    without any trusted text the base rules decide alone. On both sides, texts that share most of
+    their sentences share their weight, so that a text is not rejected for being copied often.
 
     A null or blank text has counts and a ratio of 0. Each row is judged on its own, with or
     without an id, repeated ones too. Input columns with the names of the results are replaced.
@@ -75,11 +79,13 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **settings) -> DataFra
 
 def _log_ratios(raw: DataFrame, trusted: DataFrame, bits: int, prior: float) -> DataFrame:
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        tokens = docs.select(whole_text().alias("text")).select(_tokens().alias("token"))
-        pairs = tokens.select(F.inline(F.arrays_zip("token", _following("token").alias("next"))))
+        texts = _with_weight(docs.select(whole_text().alias("text")), bits)
+        tokens = texts.select("weight", _tokens().alias("token"))
+        pairs = F.inline(F.arrays_zip("token", _following("token").alias("next")))
         alone, following = _bucket("token", bits), _bucket("next", bits)
         both = F.explode(F.array(alone, _together(alone, following))).alias("index")
-        return pairs.select(both).groupBy("index").agg(F.count("*").alias(name))
+        features = tokens.select("weight", pairs).select("weight", both)
+        return features.groupBy("index").agg((F.sum("weight") / _FULL_WEIGHT).alias(name))
 
     counts = counted(raw, "raw").join(counted(trusted, "trusted"), "index", "full")
     counts = materialize(counts.fillna(0))
@@ -89,6 +95,24 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, bits: int, prior: float) ->
     return counts.select("index", F.log(ratio).alias("value"))
 
 
+def _with_weight(texts: DataFrame, bits: int) -> DataFrame:
+    """Add a ``weight`` that is divided by the number of texts which have the median sentence.
+
+    Sentences are counted by bucket, and a count of up to twice the mean is put down to chance.
+    """
+    sentences = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
+    buckets = F.array_distinct(F.transform(sentences, lambda sentence: _bucket(sentence, bits)))
+    rows = with_settled(texts, buckets=buckets)
+    counts = materialize(rows.select(F.explode("buckets").alias("index")).groupBy("index").count())
+    chance = 2 * (counts.agg(F.sum("count")).first()[0] or 0) >> bits
+    beyond_chance = counts.select("index", (F.col("count") - chance).alias("value"))
+    named = rows.withColumn("holders", shared_array(beyond_chance, 1 << bits))
+    ordered = F.sort_array(F.transform("buckets", lambda bucket: F.col("holders")[bucket]))
+    copies = F.greatest(F.get(ordered, F.shiftright(F.size("buckets"), 1)), F.lit(1))
+    copied = named.select("text", copies.alias("copies"))
+    return with_settled(copied, weight=F.ceil(_FULL_WEIGHT / F.col("copies")))
+
+
 def _tokens() -> Column:
     """The runs of ASCII punctuation and line breaks in ``text``, and the words between them."""
     return F.array_remove(F.split(F.regexp_replace("text", _MARKS, " $0 "), " "), "")

@@ -7,7 +7,7 @@ import pytest
 
 from tallycast.llm import quality
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.rows import executed_plan, table, tuples
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -49,3 +49,15 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays_without_python_or_a_shu
     assert sorted(by_id(kept, "text")) == list(range(101))
     assert not re.search("Python|Arrow|Pandas|Exchange|Join", executed_plan(kept))
     assert "_ratios#" not in executed_plan(kept), "the table of ratios is copied into every row"
+
+
+@pytest.mark.parametrize("trusted_ids", ["doc_id < 150", "doc_id < 150 OR doc_id >= 430"])
+def test_a_large_group_of_near_copies_sways_no_verdict(spark, trusted_ids):
+    def article(seed):
+        return " ".join(f"{prose(f'{seed}/{n}', 10)}." for n in range(15))
+
+    junk = [article(-n).replace(" ", "$$$ ") for n in range(1, 31)]
+    copies = [edited(article("copied"), n, n % 4) for n in range(300)]
+    docs = documents(spark, [*map(article, range(400)), *junk, *copies])
+    rejected = quality.assess_quality(docs, docs.where(trusted_ids)).where("NOT kept")
+    assert sorted(by_id(rejected, "kept")) == list(range(400, 430))
