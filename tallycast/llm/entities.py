@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date, datetime
 from ipaddress import IPv6Address
 from typing import NamedTuple
 
@@ -24,17 +26,31 @@ TITLES = {
     "male_name": ["Mr", "Herr", "Monsieur", "Señor", "Sr"],
     "surname": ["Dr", "Prof"],
 }
+# Phrases that announce a name or a date of birth, and the formats of dates, by precedence.
+_NAME_CUE = r"(?i:my name is|ich heiße|je m['’]appelle|me llamo|меня зовут) "
+_BIRTH_CUE = r"(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el):? "
+_DATE_FORMATS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
+# Kinds of street that follow its name, precede it or end it, and the particles that lead up to it.
+STREET_AFTER = "Street|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd"
+STREET_BEFORE = "[Rr]ue|avenue|boulevard|Calle|Avenida"
+STREET_ENDING = "straße|strasse|gasse|allee"
+STREET_PARTICLE = "de|del|des|du|la"
 
 _GENDER = {word: kind for table in (GIVEN_NAMES, TITLES) for kind in table for word in table[kind]}
 _GIVEN, _TITLE = ("|".join(sum(table.values(), [])) for table in (GIVEN_NAMES, TITLES))
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}++)?"
 _PERSON = regex.compile(
     rf"(?=\p{{Lu}})\b(?:(?P<title>{_TITLE})\.? (?:(?P<given>{_CAPITALISED}) )?"
-    rf"|(?P<given>{_GIVEN}) )(?:\p{{Lu}}\. )?(?P<surname>{_CAPITALISED})"
+    rf"|(?P<given>{_GIVEN}|(?<={_NAME_CUE}){_CAPITALISED}) )"
+    rf"(?:\p{{Lu}}\. )?(?P<surname>{_CAPITALISED})"
 )
 _SECRET_LABEL = r"(?i:token|secret|password|passwd|(?:api|access|private)[_-]?key)"
 _SECRET_PREFIX = r"AKIA|gh[oprsu]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HOUSE_NUMBER = r"[1-9][0-9]{0,4}[A-Za-z]?\b"
+_LED_STREET = (
+    rf"(?:{STREET_BEFORE}) (?:(?:{STREET_PARTICLE}) ){{0,2}}{_CAPITALISED}(?: {_CAPITALISED})?"
+)
 # Where matches overlap, the earlier kind wins. What precedes a \K is context and stays.
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}",
@@ -51,12 +67,21 @@ _PATTERNS = {
         r"(?<![\w-])(?:(?:\+\d{1,3}[ .-]?)?\K(?:\(\d{2,4}\) ?\d{3,4}[ .-]?|\d{3}[.-]\d{3}[.-])\d{4}"
         r"|\+\d{1,3}[ .-]\K\d(?:[ .-]?\d){6,11}|\+\d\K\d{7,14}|\d{3}-\d{4})\b"
     ),
+    "birth_date": rf"(?=[0-9])(?<=\b{_BIRTH_CUE})[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{1,4}}\b",
+    "address": (
+        rf"(?=[1-9\p{{Lu}}])\b(?:(?<![0-9][.,]){_HOUSE_NUMBER}"
+        rf"(?: (?:{_CAPITALISED} ){{1,3}}(?:{STREET_AFTER})\b|,? {_LED_STREET})"
+        rf"|(?:{_LED_STREET},?|\p{{Lu}}\p{{Ll}}++(?<={STREET_ENDING})) {_HOUSE_NUMBER})"
+    ),
 }
 _COMPILED = {kind: regex.compile(pattern) for kind, pattern in _PATTERNS.items()}
-_NAME_PART = regex.compile(rf"\b{_CAPITALISED}")
+_NAME_PART = regex.compile(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{3,}}+\b)")
 
 # A text without a match of this has no entity. It is in the syntax of Arrow's faster engine.
-HINT = rf"[\p{{Nd}}@]|:[A-Fa-f:]|{_SECRET_LABEL}|{_SECRET_PREFIX}|(?:{_GIVEN}|{_TITLE})\.? "
+HINT = (
+    rf"[\p{{Nd}}@]|:[A-Fa-f:]|{_SECRET_LABEL}|{_SECRET_PREFIX}"
+    rf"|(?:{_GIVEN}|{_TITLE})\.? |{_NAME_CUE}"
+)
 # Kinds that are the same entity however their characters are grouped.
 GROUPED = ("iban", "card", "national_id", "phone")
 
@@ -77,12 +102,22 @@ def find_mentions(text: str) -> list[Mention]:
         value = text[start:end] if kind == "secret" else text[start:end].lower()
         if kind in GROUPED:
             value = "".join(filter(str.isalnum, value))
+        elif kind == "birth_date":
+            value = read_date(value)[0].isoformat()
         if not any(taken[start:end]) and _is_plausible(kind, value):
             taken[start:end] = b"\1" * (end - start)
             mentions.append(Mention(start, end, kind, value))
     return sorted(mentions)
 
 
+def read_date(written: str) -> tuple[date, str]:
+    """A date and the first format that fits it. One that fits none reads as the earliest date."""
+    for form in _DATE_FORMATS:
+        with suppress(ValueError):
+            return datetime.strptime(written, form).date(), form
+    return date.min, ""
+
+
 def luhn_remainder(digits: str) -> int:
     doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
     return sum(sum(divmod(number, 10)) for number in doubled) % 10
@@ -93,23 +128,25 @@ def iban_remainder(iban: str) -> int:
 
 
 def _spans(text: str) -> Iterator[tuple[tuple[int, int], str]]:
-    """A name needs a title or a known given name once; its parts then count wherever they stand."""
+    """A name needs a title, a cue or a known given name once; its parts then count anywhere."""
     for kind, pattern in _COMPILED.items():
         yield from ((match.span(), kind) for match in pattern.finditer(text))
     parts = {}
     for person in _PERSON.finditer(text):
-        parts.setdefault(person["surname"], _GENDER.get(person["surname"], "surname"))
+        parts.setdefault(person["surname"].lower(), _GENDER.get(person["surname"], "surname"))
         if given := person["given"]:
-            parts[given] = _GENDER.get(given) or _GENDER[person["title"]]
+            parts[given.lower()] = _GENDER.get(given) or _GENDER.get(person["title"], "surname")
     for word in _NAME_PART.finditer(text) if parts else ():
-        if word[0] in parts:
-            yield word.span(), parts[word[0]]
+        if kind := parts.get(word[0].lower()):
+            yield word.span(), kind
 
 
 def _is_plausible(kind: str, value: str) -> bool:
     if kind == "card":
         # Sixteen digits count even with a wrong check digit: a mistyped card is still personal.
         return len(value) == 16 or luhn_remainder(value) == 0
+    if kind == "birth_date":
+        return value.startswith(("19", "20"))
     if kind == "ipv6":
         try:
             IPv6Address(value)

@@ -8,7 +8,7 @@ from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays, entities, surrogates
@@ -24,8 +24,9 @@ _ENTITY = ["kind", "value"]
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the entities in ``text``, and list the new text's ranges as ``surrogates``.
 
-    Entities are e-mail and IP addresses, phone, card, bank account and social security numbers,
-    secrets, and the names of people who have a title or a common given name. A surrogate has the
+    Entities are e-mail, street and IP addresses, phone, card, bank account and social security
+    numbers, secrets, dates of birth in figures that are announced as such, and the names of people
+    who introduce themselves or have a title or a common given name. A surrogate has the
     type, format, script and gender of its entity and valid check digits. It follows from the
     secret ``key``, without which it cannot be traced back. Throughout ``docs``, all spellings of an
     entity get the same surrogate, different entities get different ones, and no surrogate is an
@@ -39,7 +40,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("surrogates need a key")
     docs = one_per_id(docs).drop("surrogates")
     mentions = materialize(ids_and_texts(docs).mapInArrow(_find_mentions, _MENTIONS))
-    assigned = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
+    found = materialize(_with_genders(mentions.select(*_ENTITY).distinct()))
+    assigned = found.join(assign_surrogates(found.select(*_ENTITY).distinct(), key), _ENTITY)
+    assigned = assigned.select(F.col("found_as").alias("kind"), "value", "surrogate")
     edits = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
     replaced = lookup(mentions, assigned, _ENTITY, salts=1)
     edited = replaced.groupBy("doc_id").agg(edits.alias("edits"))
@@ -73,6 +76,14 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
         waiting = materialize(waiting.join(won, _ENTITY, "anti"))
 
 
+def _with_genders(found: DataFrame) -> DataFrame:
+    """Keep each ``kind`` as ``found_as``, and give a name the gender that another text shows."""
+    kind = F.col("kind")
+    shown = F.min(F.when(kind.isin(*entities.GIVEN_NAMES), kind)).over(Window.partitionBy("value"))
+    settled = F.coalesce(F.when(kind == "surname", shown), kind)
+    return found.select(kind.alias("found_as"), settled.alias("kind"), "value")
+
+
 def _proposal(key: bytes, attempt: int) -> Column:
     @F.arrow_udf("string")
     def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:

@@ -5,10 +5,14 @@ from __future__ import annotations
 import hmac
 import unicodedata
 from collections.abc import Sequence
+from datetime import date
 from itertools import count
 from string import ascii_lowercase, hexdigits
 
-from tallycast.llm.entities import GROUPED, iban_remainder, luhn_remainder
+import regex
+
+from tallycast.llm import entities
+from tallycast.llm.entities import GROUPED, iban_remainder, luhn_remainder, read_date
 
 _LETTERS = {
     "LATIN": ascii_lowercase,
@@ -42,6 +46,10 @@ _NAME_PARTS = {
     },
 }
 _FEMALE_SURNAME_ENDINGS = ("ва", "на", "ая", "ου", "η")
+_STREET_WORD = "|".join([entities.STREET_AFTER, entities.STREET_BEFORE, entities.STREET_PARTICLE])
+_ADDRESS_PART = regex.compile(
+    rf"(?P<number>[0-9]+)|\b(?!(?i:{_STREET_WORD})\b)\w+?(?=(?:{entities.STREET_ENDING})?\b)"
+)
 # From this attempt on, a value grows by a digit each time, so that a full format cannot stall.
 _ATTEMPTS_IN_FORMAT = 24
 
@@ -70,6 +78,10 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     dice = _Dice(key, f"{attempt}:{kind}:{value}")
     if kind.endswith("name"):
         return _name(dice, kind, value, attempt)
+    if kind == "address":
+        return _address(dice, value, attempt)
+    if kind == "birth_date":
+        return _birth_date(dice, date.fromisoformat(value), attempt).isoformat()
     growth = "0" * (attempt - _ATTEMPTS_IN_FORMAT + 1)
     if kind == "email":
         address, _, top_level = value.rpartition(".")
@@ -95,7 +107,12 @@ def spell_like(mention: str, kind: str, surrogate: str) -> str:
         characters = iter(surrogate.upper())
         grouped = [next(characters) if old.isalnum() else old for old in mention]
         return "".join([*grouped, *characters])
-    if kind.endswith("name"):
+    if kind == "birth_date":
+        return date.fromisoformat(surrogate).strftime(read_date(mention)[1])
+    if kind == "address":
+        words = zip(mention.split(" "), surrogate.split(" "))
+        return " ".join(new if old.islower() else new.title() for old, new in words)
+    if kind.endswith("name") and not mention.isupper():
         return surrogate.title()
     return surrogate.upper() if mention.isupper() and kind != "secret" else surrogate
 
@@ -109,6 +126,25 @@ def _name(dice: _Dice, kind: str, value: str, attempt: int) -> str:
     return "-".join("".join(map(dice.choose, recipe)) for _ in value.split("-"))
 
 
+def _address(dice: _Dice, value: str, attempt: int) -> str:
+    """Another house in an invented street of the same kind."""
+
+    def replace(part: regex.Match) -> str:
+        if number := part["number"]:
+            growth = "0" * (attempt - _ATTEMPTS_IN_FORMAT + 1)
+            return dice.choose("123456789") + dice.respell(number[1:] + growth)
+        return _name(dice, "surname", part[0], attempt)
+
+    return _ADDRESS_PART.sub(replace, value)
+
+
+def _birth_date(dice: _Dice, born: date, attempt: int) -> date:
+    """A date within some years. Its day can be taken for a month only if the real one can."""
+    years = range(max(born.year - (5 << attempt), 1000), min(born.year + (1 << attempt), 10_000))
+    days = range(1, 13) if born.day <= 12 else range(13, 29)
+    return date(dice.choose(years), dice.choose(range(1, 13)), dice.choose(days))
+
+
 def _script(character: str) -> str:
     return unicodedata.name(character, "").partition(" ")[0]
 

@@ -30,6 +30,7 @@ EXAMPLES = [
     ("surname", "ask Dr. {} first", "Quillfeather"),
 ]
 CLEAN = ["Licensed under CC BY 4.0.", "On 2024-03-05 at 12:30:45, 3.1415926535897932", "Mary"]
+CLEAN += ["born on 31.02.1980 or born 1685-03-21", "Baker Street", "up 2.5 Wall Street says"]
 
 
 def shape(text):
@@ -88,6 +89,42 @@ def test_mentions_corefer_across_spellings_and_documents(spark):
     assert by_id(pii.pseudonymise(docs, b"another made-up key"), "text")[0] != first.text
 
 
+@pytest.mark.parametrize(
+    "address, form",
+    [
+        ("221B Quill Feather Street", r"[1-9]\d\dB [A-Z][a-z]+ [A-Z][a-z]+ Street"),
+        ("Federkielstraße 5a", r"[A-Z][a-z]+straße [1-9]a"),
+        ("12, rue de la Plume", r"[1-9]\d, rue de la [A-Z][a-z]+"),
+        ("Calle del Tintero, 40", r"Calle del [A-Z][a-z]+, [1-9]\d"),
+    ],
+)
+def test_an_address_keeps_only_its_form_and_the_kind_of_street(address, form):
+    [found] = entities.find_mentions(f"at {address}.")
+    assert found == (3, 3 + len(address), "address", address.lower())
+    new = surrogates.propose(KEY, "address", found.value, 0)
+    assert re.fullmatch(form, surrogates.spell_like(address, "address", new))
+    assert not re.search("quill|feather|federkiel|plume|tintero", new)
+
+
+def test_names_and_birth_dates_corefer_whatever_announces_them(spark):
+    texts = [
+        "Ms Kim Quill, born on 1980-03-25, signs as QUILL.",
+        "Dr. Kim Quill, geboren am 25.3.1980",
+        "DOB: 03/25/1980, née le 25/03/1980",
+        "Hello, my name is Kim Quill.",
+    ]
+    rows = pii.pseudonymise(documents(spark, texts), KEY).sort("doc_id").collect()
+    kim, quill, born, signature = replaced(rows[0])
+    year, month, day = born.split("-")
+    assert kim.endswith("a") and signature == quill.upper() != "QUILL"
+    assert "1975" <= year <= "1980" and born != "1980-03-25"
+    assert list(map(replaced, rows[1:])) == [
+        [kim, quill, f"{day}.{month}.{year}"],
+        [f"{month}/{day}/{year}", f"{day}/{month}/{year}"],
+        [kim, quill],
+    ]
+
+
 def test_surrogates_stay_distinct_where_proposals_collide(spark):
     names = {surrogates.propose(b"real", "surname", f"n{n}", 0) for n in range(150)}
     found = table(spark, "kind string, value string", [("surname", name) for name in names])
