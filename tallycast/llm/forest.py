@@ -29,8 +29,10 @@ class Forest:
     A set's region in a tree is the shortest prefix of its label, of ``min_depth`` digits or more,
     that at most ``region_size`` sets share, so regions lie deeper where the corpus is denser. Its
     candidates are the sets of that region and its two neighbours, one of which has the longest
-    common prefix with it. With the defaults, two sets of similarity 0.8 share ``min_depth`` digits
-    in no tree once in 20 million cases.
+    common prefix with it. Where more sets share a whole label, all of them are candidates.
+
+    With the defaults, two sets of similarity 0.8 share ``min_depth`` digits in no tree once in 20
+    million cases. A whole label, which is enough in any crowd, they share in no tree once in 360.
     """
 
     trees: int = 32
@@ -61,8 +63,11 @@ class Forest:
         """``LINKS`` that connect all candidates, given ``doc_id`` and the columns of ``sign``.
 
         Candidates are dismissed if their sketches differ by five standard deviations more than
-        those of sets of that ``similarity`` do. The orders are cut into even ranges, however
-        crowded a prefix is, and the few rows at the ends of the ranges meet in a second walk.
+        those of sets of that ``similarity`` do. The sets of a label that overflows a region are
+        connected whatever their sketches, since similar ones may lie far apart among them.
+
+        The orders are cut into even ranges, however crowded a prefix is, and the few rows at the
+        ends of the ranges meet in a second walk.
         """
         bits, differing = self.trees * _DIGITS, (1 - similarity) / 2
         deviation = math.sqrt(bits * differing * (1 - differing))
@@ -89,10 +94,13 @@ class Forest:
             if head is None or len(head) < self.region_size:
                 head = batch[: self.region_size]
             tail = batch[-self.region_size :]
-            left, right = self.neighbours(batch["label"].to_numpy())
+            labels = batch["label"].to_numpy()
+            left, right = self.neighbours(labels)
             sketches = np.frombuffer(b"".join(batch["sketch"].to_numpy(False)), np.uint8)
             sketches = sketches.reshape(len(batch), self.trees)
             close = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1) <= max_distance
+            overflows = np.flatnonzero(_common_digits(labels, self.region_size) == _DIGITS)
+            close |= (labels[left] == labels[right]) & np.isin(labels[left], labels[overflows])
             ids = batch["doc_id"].to_numpy()
             links = stars(ids[left[close]], ids[right[close]])
             for name in ("label", "sketch"):

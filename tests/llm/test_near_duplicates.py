@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -44,6 +45,30 @@ def test_a_family_of_many_blocks_loses_no_link(spark):
     assert tuples(found) == plain.near_duplicate_groups(texts, 2)
 
 
+def test_near_copies_meet_among_thousands_of_holders_of_their_passage(spark):
+    endings = [*(prose(n, 20) for n in range(5000)), *(prose(f"copy {n}", 4) for n in range(3))]
+    texts = with_random_ids([f"{prose('passage', 40)} {ending}" for ending in endings])
+    sets = {doc_id: plain.shingles(text, 5) for doc_id, text in texts.items()}
+    holders = Counter(shingle for held in sets.values() for shingle in held)
+    # A set that shares under 80 percent of its shingles with all others together has no link.
+    alone = {n for n, held in sets.items() if 5 * sum(holders[s] > 1 for s in held) < 4 * len(held)}
+    expected = plain.near_duplicate_groups({n: texts[n] for n in texts.keys() - alone}, 5)
+    assert [kept for *_, kept in expected] == [True, False, False]
+    expected += [(n, len(sets[n]), n, True) for n in alone]
+    assert tuples(group_near_duplicates(documents(spark, texts))) == sorted(expected)
+
+
+@pytest.mark.parametrize("holders", [9, 200])
+def test_an_overflowing_label_ties_its_sets_across_ranges_and_batches(spark, settings, holders):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    dice, labels = random.Random(3), [*[1] * holders, 0, 2]
+    rows = [(n, [label], dice.randbytes(32)) for n, label in enumerate(labels)]
+    signed = table(spark, "doc_id long, labels array<long>, sketch binary", rows)
+    found = components(Forest().candidates(signed, 0.8))
+    assert tuples(found) == [(n, 0) for n in range(1, holders)]
+
+
 def test_a_region_lies_deeper_where_it_is_crowded():
     def label(digits):
         return sum(int(digit) << 7 * place for place, digit in enumerate(reversed(digits)))
