@@ -58,7 +58,8 @@ class Overlap:
 
     A window is stock wording, such as a shared instruction, if over ``stock_ratio`` times as many
     items have it as have its item's rarest window. It counts like any other in a document that
-    holds a further window of that item, but alone it gives no item away.
+    holds a further window of that item. Alone it must cover ``passage_terms``, as a shared reading
+    passage does, and then it gives away every item that has it.
     """
 
     window_terms: int = 8
@@ -66,6 +67,7 @@ class Overlap:
     min_share: float = 0.6
     shortest_item: int = 5
     stock_ratio: int = 16
+    passage_terms: int = 50
 
 
 def find_contamination(
@@ -102,45 +104,95 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    def gathered(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
+    index = _item_windows(benchmark, overlap)
+    windows = materialize(_document_windows(docs, index))
+    readings = _held_terms(windows, index)
+    if index.where("stock").count():
+        readings = readings.unionByName(_shared_passages(windows, index, overlap))
+    readings = readings.withColumn("coverage", F.col("n") / F.col("item_n_terms"))
+    enough = (F.col("n") >= overlap.min_terms) | (F.col("coverage") >= overlap.min_share)
+    described = F.struct("item_id", "coverage", "reparameterised")
+    best = F.min_by(described, F.struct(-F.col("coverage"), "item_id", "reparameterised"))
+    items = F.count_distinct(F.struct("item_id"))
+    leaks = readings.where(enough).groupBy("doc_id").agg(items.alias("n_items"), best.alias("best"))
+    return leaks.select("doc_id", "n_items", "best.*")
 
-    def count_of(lists: str) -> Column:
-        return F.size(gathered(F.col(lists)))
 
+def _held_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Per document and reading of an item, the ``n`` terms that consistent alignments cover."""
     reading = ["doc_id", "item_id", "template", "item_n_terms"]
-    covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    one_value_each = F.size(gathered(F.arrays_zip("item_slots", "slots"))) == count_of("item_slots")
-    consistent = one_value_each & (count_of("names") == count_of("item_names"))
+    one_value_each = _count_of(F.arrays_zip("item_slots", "slots")) == _count_of("item_slots")
+    consistent = one_value_each & (_count_of("names") == _count_of("item_names"))
     alignments = (
-        _matching_windows(docs, benchmark, overlap)
+        _matching_windows(windows, index)
         .groupBy(*reading, F.col("place") - F.col("item_place"))
         .agg(
-            F.sort_array(gathered(covered)).alias("covered"),
+            F.sort_array(_gathered(_covered("item_place"))).alias("covered"),
             consistent.alias("consistent"),
             F.bool_or(F.col("item_slots") != F.col("slots")).alias("reparameterised"),
         )
     )
-    readings = (
+    return (
         alignments.where("consistent")
         .groupBy(*reading)
-        .agg(count_of("covered").alias("n"), F.max("reparameterised").alias("reparameterised"))
-        .withColumn("coverage", F.col("n") / F.col("item_n_terms"))
+        .agg(_count_of("covered").alias("n"), F.max("reparameterised").alias("reparameterised"))
     )
-    enough = (F.col("n") >= overlap.min_terms) | (F.col("coverage") >= overlap.min_share)
-    described = F.struct("item_id", "coverage", "reparameterised")
-    best = F.min_by(described, F.struct(-F.col("coverage"), "item_id", "reparameterised"))
-    items = F.count_distinct(F.struct("item_id"))
-    leaks = readings.where(enough).groupBy("doc_id").agg(items.alias("n_items"), best.alias("best"))
-    return leaks.select("doc_id", "n_items", "best.*")
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Join the windows. A bitmap of the items' hashes keeps nearly all others in their task.
+def _shared_passages(windows: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
+    """The rows of ``_held_terms`` for stock wording alone, where it covers ``passage_terms``.
+
+    Items with the same stock windows, wherever these begin, are aligned with a document only once.
+    """
+    item, is_passage = ["id", "template", "n_terms"], F.col("n") >= overlap.passage_terms
+    start = F.min("place").over(Window.partitionBy(*item))
+    stock = index.where("stock").drop("stock").withColumn("place", F.col("place") - start)
+    parts = F.sort_array(F.collect_set(F.struct(*stock.drop(*item).columns))).alias("parts")
+    holders = stock.groupBy(*item).agg(parts, _count_of(_covered("place")).alias("n"))
+    holders = holders.where(is_passage).withColumn("wording", F.xxhash64("template", "parts"))
+    holders = materialize(holders)
+    wordings = holders.dropDuplicates(["wording"]).select(
+        F.col("wording").alias("id"),
+        "template",
+        F.col("n").alias("n_terms"),
+        F.inline("parts"),
+        F.lit(False).alias("stock"),
+    )
+    quoted = _held_terms(windows, materialize(wordings)).where(is_passage)
+    quoted = quoted.withColumnRenamed("item_id", "wording").drop("item_n_terms")
+    items = holders.select("wording", "id", "n_terms").toDF("wording", "item_id", "item_n_terms")
+    return lookup(quoted, items, ["wording"]).drop("wording")
+
+
+def _matching_windows(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the documents' windows to the items'.
 
     Stock wording is joined by document and item, so it never pairs all its holders with each other.
     """
+    index = index.withColumn("telling", ~F.col("stock"))
+    index = index.toDF(*(name if name in _KEY else f"item_{name}" for name in index.columns))
+    telling = lookup(windows, index.where("item_telling"), _KEY, salts=1)
+    others = index.where("NOT item_telling")
+    if not others.count():
+        return telling
+    suspects = telling.select("doc_id", "item_id").distinct()
+    sought = lookup(suspects, others, ["item_id"])
+    return telling.unionByName(sought.join(windows, ["doc_id", *_KEY]))
+
+
+def _covered(place: str) -> Column:
+    return F.sequence(place, F.col(place) + F.col("width") - 1)
+
+
+def _gathered(lists: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
 
+
+def _count_of(lists: Column | str) -> Column:
+    return F.size(_gathered(lists))
+
+
+def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in _readings(batches):
             widths = np.minimum(np.diff(reading.bounds), overlap.window_terms)
@@ -149,9 +201,12 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
                 yield reading.windows(width, places[widths[reading.owner[places]] == width])
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    index = _with_stock(materialize(items.mapInArrow(item_windows, _WINDOWS)), overlap.stock_ratio)
-    summary = index.agg(F.count("*"), F.collect_set("width"), F.bool_or("stock"))
-    count, widths, has_stock = summary.first()
+    return _with_stock(materialize(items.mapInArrow(item_windows, _WINDOWS)), overlap.stock_ratio)
+
+
+def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that may match. A bitmap of the items' hashes keeps nearly all others back."""
+    count, widths = index.agg(F.count("*"), F.collect_set("width")).first()
     n_words = min(_BITMAP_WORDS_PER_WINDOW << count.bit_length(), _MAX_BITMAP_WORDS)
     filled = bitmap(index, F.col("hash"), n_words).toArrow()
     words = np.zeros(n_words, np.int64)
@@ -166,15 +221,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
                 yield reading.windows(width, np.flatnonzero(bits & 1))
 
     windows = ids_and_texts(docs).mapInArrow(document_windows, _WINDOWS)
-    windows = windows.withColumnRenamed("id", "doc_id")
-    index = index.toDF(*(name if name in _KEY else f"item_{name}" for name in index.columns))
-    if not has_stock:
-        return lookup(windows, index, _KEY, salts=1)
-    windows = materialize(windows)
-    telling = lookup(windows, index.where("NOT item_stock"), _KEY, salts=1)
-    suspects = telling.select("doc_id", "item_id").distinct()
-    sought = lookup(suspects, index.where("item_stock"), ["item_id"])
-    return telling.unionByName(sought.join(windows, ["doc_id", *_KEY]))
+    return windows.withColumnRenamed("id", "doc_id")
 
 
 def _with_stock(index: DataFrame, ratio: int) -> DataFrame:

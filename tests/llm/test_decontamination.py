@@ -81,3 +81,26 @@ def test_an_instruction_that_many_items_share_is_no_leak_alone(spark):
         (2, True, 1, 7, 1.0, False),
         (3, True, 40, 100, 1.0, True),
     ]
+
+
+@pytest.mark.parametrize("holders", [16, 17, 60])
+def test_a_long_passage_is_a_leak_however_many_items_share_it(spark, holders):
+    passage = f"{prose('reading', 148)} ask Alice {prose('on', 148)} thank Alice"
+    marks = {n: "q" * n + " " for n in range(1, holders + 1)}
+    items = [(n, f"{mark * n}{passage} {mark}{prose(n, 13)}") for n, mark in marks.items()]
+    texts = [
+        f"{prose('before')} {passage} {prose('after')}",
+        passage.replace("Alice", "Kim"),
+        " ".join(passage.split()[20:70]),
+        items[6][1],
+        prose("other"),
+    ]
+    benchmark = table(spark, "item_id long, text string", items)
+    found = decontamination.find_contamination(documents(spark, texts), benchmark)
+    assert found.sort("doc_id").collect() == [
+        (0, True, holders, 1, 300 / 315, False),
+        (1, True, holders, 1, 300 / 315, True),
+        (2, True, holders, 1, 50 / 315, False),
+        (3, True, holders, 7, 1.0, False),
+        (4, False, 0, None, None, None),
+    ]
