@@ -3,7 +3,8 @@
 Documents and items are both read as templates, in which numbers, names and units are typed
 placeholders, and the windows of the two are joined by hash. Matches at the same distance between
 item and document form an alignment. It counts if its slots are filled consistently: what is one
-value in the item is one value in the document, and different names stay different.
+value in the item is one value in the document, and different names stay different. It also needs a
+few words, which may lie anywhere between its placeholders.
 
 Names are told by their capitals, and a template of little but placeholders would match anything.
 Texts therefore get a second reading with no placeholders, for quotations in another case and for
@@ -41,7 +42,7 @@ OPENERS = """after an and at before but does each every find for given he her hi
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _WINDOWS = (
     "id long, template boolean, n_terms long, width long, place long, hash long, "
-    "slots array<long>, names array<long>"
+    "slots array<long>, names array<long>, words array<long>"
 )
 _KEY = ["hash", "template", "width"]
 # A prefilter of at most 32 MB. A fuller one lets more windows through to the join, and loses none.
@@ -54,7 +55,8 @@ class Overlap:
 
     Consistent windows of ``window_terms`` must cover ``min_terms`` of the item's terms, or else the
     share ``min_share`` of them. A shorter item is one window, and one of fewer than
-    ``shortest_item`` terms is too common a phrase to tell anything.
+    ``shortest_item`` terms is too common a phrase to tell anything. An alignment must have words
+    enough to fill half a window, or half the shortest item if it covers its item whole.
 
     A window is stock wording, such as a shared instruction, if over ``stock_ratio`` times as many
     items have it as have its item's rarest window. It counts like any other in a document that
@@ -106,7 +108,7 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     index = _item_windows(benchmark, overlap)
     windows = materialize(_document_windows(docs, index))
-    readings = _held_terms(windows, index)
+    readings = _held_terms(windows, index, overlap)
     if index.where("stock").count():
         readings = readings.unionByName(_shared_passages(windows, index, overlap))
     readings = readings.withColumn("coverage", F.col("n") / F.col("item_n_terms"))
@@ -118,22 +120,31 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     return leaks.select("doc_id", "n_items", "best.*")
 
 
-def _held_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
+def _held_terms(windows: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
     """Per document and reading of an item, the ``n`` terms that consistent alignments cover."""
     reading = ["doc_id", "item_id", "template", "item_n_terms"]
     one_value_each = _count_of(F.arrays_zip("item_slots", "slots")) == _count_of("item_slots")
     consistent = one_value_each & (_count_of("names") == _count_of("item_names"))
+    words = F.transform("item_words", lambda offset: F.col("item_place") + offset)
     alignments = (
         _matching_windows(windows, index)
+        .withColumn("words", words)
         .groupBy(*reading, F.col("place") - F.col("item_place"))
         .agg(
             F.sort_array(_gathered(_covered("item_place"))).alias("covered"),
             consistent.alias("consistent"),
             F.bool_or(F.col("item_slots") != F.col("slots")).alias("reparameterised"),
+            _count_of("words").alias("n_words"),
+            F.max("width").alias("width"),
+            F.bool_or("item_telling").alias("telling"),
         )
     )
+    whole = F.size("covered") == F.col("item_n_terms")
+    wordy = 2 * F.col("n_words") >= F.least("width", F.when(whole, overlap.shortest_item))
     return (
-        alignments.where("consistent")
+        alignments.where(wordy)
+        .withColumn("suspect", F.bool_or("telling").over(Window.partitionBy("doc_id", "item_id")))
+        .where("consistent AND suspect")
         .groupBy(*reading)
         .agg(_count_of("covered").alias("n"), F.max("reparameterised").alias("reparameterised"))
     )
@@ -158,7 +169,7 @@ def _shared_passages(windows: DataFrame, index: DataFrame, overlap: Overlap) ->
         F.inline("parts"),
         F.lit(False).alias("stock"),
     )
-    quoted = _held_terms(windows, materialize(wordings)).where(is_passage)
+    quoted = _held_terms(windows, materialize(wordings), overlap).where(is_passage)
     quoted = quoted.withColumnRenamed("item_id", "wording").drop("item_n_terms")
     items = holders.select("wording", "id", "n_terms").toDF("wording", "item_id", "item_n_terms")
     return lookup(quoted, items, ["wording"]).drop("wording")
@@ -167,9 +178,10 @@ def _shared_passages(windows: DataFrame, index: DataFrame, overlap: Overlap) ->
 def _matching_windows(windows: DataFrame, index: DataFrame) -> DataFrame:
     """Join the documents' windows to the items'.
 
-    Stock wording is joined by document and item, so it never pairs all its holders with each other.
+    Stock wording and windows without a word are joined by document and item, so they never pair
+    all their holders with each other.
     """
-    index = index.withColumn("telling", ~F.col("stock"))
+    index = index.withColumn("telling", ~F.col("stock") & (F.size("words") > 0))
     index = index.toDF(*(name if name in _KEY else f"item_{name}" for name in index.columns))
     telling = lookup(windows, index.where("item_telling"), _KEY, salts=1)
     others = index.where("NOT item_telling")
@@ -227,9 +239,10 @@ def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
 def _with_stock(index: DataFrame, ratio: int) -> DataFrame:
     """The items' windows as a stored table that tells which of them are ``stock`` wording."""
     holders = index.groupBy(*_KEY).agg(F.count_distinct(F.struct("id")).alias("holders"))
-    rarest = F.min("holders").over(Window.partitionBy("id", "template", "n_terms"))
+    if_worded = F.when(F.size("words") > 0, F.col("holders"))
+    rarest = F.min(if_worded).over(Window.partitionBy("id", "template", "n_terms"))
     counted = lookup(index, holders, _KEY, salts=1)
-    stock = F.col("holders") > ratio * rarest
+    stock = F.col("holders") > ratio * F.coalesce(rarest, "holders")
     return materialize(counted.select(*index.columns, stock.alias("stock")))
 
 
@@ -243,11 +256,12 @@ class _Reading:
         self.symbols = np.where(self._kinds == _WORD, values, self._kinds)
 
     def windows(self, width: int, places: np.ndarray) -> pa.RecordBatch:
-        """Rows for those of the places whose window lies in one text and is half words or more."""
+        """Rows for those of the places whose window lies in one text."""
         terms = places[:, None] + np.arange(width)
-        wordy = 2 * (self._kinds[terms] == _WORD).sum(axis=1) >= width
-        terms = terms[wordy & (self.owner[terms[:, 0]] == self.owner[terms[:, -1]])]
+        terms = terms[self.owner[terms[:, 0]] == self.owner[terms[:, -1]]]
         kinds, text = self._kinds[terms], self.owner[terms[:, 0]]
+        is_word = kinds == _WORD
+        word_offsets = np.flatnonzero(is_word) % width
 
         def values(chosen: np.ndarray) -> pa.ListArray:
             found = self._values[terms[chosen]].view(np.int64)
@@ -264,6 +278,7 @@ class _Reading:
                 "hash": hashes.view(np.int64),
                 "slots": values(kinds != _WORD),
                 "names": values(kinds == _NAME),
+                "words": arrays.lists(word_offsets, arrays.bounds_of(is_word.sum(axis=1))),
             }
         )
 

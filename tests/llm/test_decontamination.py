@@ -104,3 +104,27 @@ def test_a_long_passage_is_a_leak_however_many_items_share_it(spark, holders):
         (3, True, holders, 7, 1.0, False),
         (4, False, 0, None, None, None),
     ]
+
+
+def test_items_that_are_dense_in_values_are_found_refilled(spark):
+    trip = "{} drives {} {unit} in {} hours and {} {unit} in {} hours. Find the speed."
+    items = [
+        trip.format("Tom", 60, 2, 90, 3, unit="miles"),
+        "Add 3 cups, 4 grams, 5 ml and 6 kg to 7 liters, 8 ounces, then 9 tons.",
+        "Sort these values by size: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12",
+        "Find 60 miles per hour in km",
+    ]
+    texts = [
+        trip.format("Ann", 80, 4, 50, 5, unit="km"),
+        "Add 9 cups, 8 grams, 7 ml and 6 kg to 5 liters, 4 ounces, then 3 tons.",
+        "Sort these values by size: 21, 2, 23, 4, 25, 6, 27, 8, 29, 10, 31, 12",
+        "Find 5 feet per second in mph",
+        "Ann drives 80 km in 4 hours and 50 feet in 5 hours. Find the speed.",
+        "shoes of size 1, 2, 3, 4, 5, 6, 8, 7, 10, 9, 12, 11, 13",
+    ]
+    benchmark = table(spark, "item_id long, text string", enumerate(items))
+    found = decontamination.find_contamination(documents(spark, texts), benchmark)
+    assert found.sort("doc_id").collect() == [
+        *((n, True, 1, n, 1.0, True) for n in range(4)),
+        *((n, False, 0, None, None, None) for n in (4, 5)),
+    ]
