@@ -14,7 +14,8 @@ from string import punctuation, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.rows import sample_ids, shared_array, whole_text, with_settled
+from tallycast.llm.rows import join_few, sample_ids, shared_array, whole_text, with_settled
+from tallycast.operators.skew import lookup
 from tallycast.workspace import materialize
 
 _SPACE, _NOT_SPACE = f"[{whitespace}]", f"[^{whitespace}]"
@@ -42,7 +43,7 @@ def assess_quality(
     bucket_bits: int = 17,
     prior_count: float = 5.0,
 ) -> DataFrame:
-    """Add counts, ``base_failed``, ``kept`` and ``log_ratio`` to each row. No text is shuffled.
+    """Add counts, ``base_failed``, ``kept`` and ``log_ratio`` to each row.
 
     Words lie between ASCII white space. The counts are ``n_words``; ``word_chars``, the code
     points in words; ``n_symbols``, the characters of ``#*$%&|<>``; ``n_dup_lines``, the lines with
@@ -56,6 +57,7 @@ def assess_quality(
     of a ratio get ``prior_count`` trusted occurrences on top, so rare buckets stay neutral, and
     without any trusted text the base rules decide alone. On both sides, texts that share most of
     their sentences share their weight, so that a text is not rejected for being copied often.
+    Hardly any text but theirs is shuffled, and only to meet that weight.
 
     A null or blank text has counts and a ratio of 0. Each row is judged on its own, with or
     without an id, repeated ones too. Input columns with the names of the results are replaced.
@@ -79,7 +81,7 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **settings) -> DataFra
 
 def _log_ratios(raw: DataFrame, trusted: DataFrame, bits: int, prior: float) -> DataFrame:
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        texts = _with_weight(docs.select(whole_text().alias("text")), bits)
+        texts = _with_weight(docs.select(whole_text().alias("text")))
         tokens = texts.select("weight", _tokens().alias("token"))
         pairs = F.inline(F.arrays_zip("token", _following("token").alias("next")))
         alone, following = _bucket("token", bits), _bucket("next", bits)
@@ -95,22 +97,25 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, bits: int, prior: float) ->
     return counts.select("index", F.log(ratio).alias("value"))
 
 
-def _with_weight(texts: DataFrame, bits: int) -> DataFrame:
+def _with_weight(texts: DataFrame) -> DataFrame:
     """Add a ``weight`` that is divided by the number of texts which have the median sentence.
 
-    Sentences are counted by bucket, and a count of up to twice the mean is put down to chance.
+    Sentences are counted by 64-bit hash. A text need not have an id, so the hash of all its
+    sentences serves as one.
     """
     sentences = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
-    buckets = F.array_distinct(F.transform(sentences, lambda sentence: _bucket(sentence, bits)))
-    rows = with_settled(texts, buckets=buckets)
-    counts = materialize(rows.select(F.explode("buckets").alias("index")).groupBy("index").count())
-    chance = 2 * (counts.agg(F.sum("count")).first()[0] or 0) >> bits
-    beyond_chance = counts.select("index", (F.col("count") - chance).alias("value"))
-    named = rows.withColumn("holders", shared_array(beyond_chance, 1 << bits))
-    ordered = F.sort_array(F.transform("buckets", lambda bucket: F.col("holders")[bucket]))
-    copies = F.greatest(F.get(ordered, F.shiftright(F.size("buckets"), 1)), F.lit(1))
-    copied = named.select("text", copies.alias("copies"))
-    return with_settled(copied, weight=F.ceil(_FULL_WEIGHT / F.col("copies")))
+    hashes = F.array_distinct(F.transform(sentences, lambda sentence: F.xxhash64(sentence)))
+    rows = with_settled(with_settled(texts, hashes=hashes), doc_id=F.xxhash64("hashes"))
+    held = rows.select("doc_id", F.size("hashes").alias("n"), F.explode("hashes").alias("sentence"))
+    held = materialize(held.groupBy("doc_id", "n", "sentence").count())
+    shared = held.groupBy("sentence").agg(F.sum("count").alias("holders")).where("holders > 1")
+    counted = lookup(held, materialize(shared), ["sentence"], salts=1)
+    # The sentences that no other text has would come last, so a median among them is null.
+    descending = F.sort_array(F.collect_list("holders"), asc=False)
+    median = F.get(descending, F.shiftright(F.col("n") - 1, 1))
+    copied = counted.groupBy("doc_id", "n").agg(median.alias("copies")).drop("n").dropna()
+    joined = join_few(rows.select("doc_id", "text"), materialize(copied), "left")
+    return with_settled(joined, weight=F.ceil(_FULL_WEIGHT / F.coalesce("copies", F.lit(1))))
 
 
 def _tokens() -> Column:

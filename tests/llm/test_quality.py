@@ -61,3 +61,16 @@ def test_a_large_group_of_near_copies_sways_no_verdict(spark, trusted_ids):
     docs = documents(spark, [*map(article, range(400)), *junk, *copies])
     rejected = quality.assess_quality(docs, docs.where(trusted_ids)).where("NOT kept")
     assert sorted(by_id(rejected, "kept")) == list(range(400, 430))
+
+
+def test_copies_share_their_weight_however_many_sentences_the_corpus_has(spark):
+    def article(seed):
+        return " ".join(f"{prose(f'{seed}/{n}', 10)}." for n in range(15))
+
+    def ratios(texts):
+        docs = documents(spark, texts)
+        judged = quality.assess_quality(docs, docs.where("doc_id < 20"), bucket_bits=6)
+        return by_id(judged.where("doc_id < 100"), "log_ratio")
+
+    articles = [*map(article, range(100))]
+    assert ratios([*articles, *[articles[-1]] * 15]) == pytest.approx(ratios(articles))
