@@ -22,6 +22,8 @@ from tallycast.workspace import materialize, scratch_folder
 # In a replay with a pause, the slices before it have lower numbers than this.
 PAUSE = 0
 _PARTITION = ("topic", "partition_id")
+# A row group is read by one task, and a slice may lie in fewer files than there are cores.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ class Replay:
         own.remove_at_exit()
         self._waiting = f"{own.path}/slices"
         sliced = with_slice(rows).select(*rows.columns, "slice")
-        gather_for_write(sliced, "slice").write.parquet(self._waiting, partitionBy="slice")
+        writer = gather_for_write(sliced, "slice").write.partitionBy("slice")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting)
         self._slices = deque(files.numbered(self.spark, self._waiting, "slice"))
 
     @classmethod

@@ -9,10 +9,9 @@ from tallycast.config import ModelSettings
 from tallycast.functions import clock
 from tallycast.operators import outcomes
 from tallycast.operators.readings import SLOT, slot_number
-from tallycast.operators.skew import lookup
 from tallycast.operators.spans import Spans
 from tallycast.operators.traffic import with_sensor_details
-from tallycast.sinks.changes import ChangeTable, RevisedTable
+from tallycast.sinks.changes import ChangeTable
 from tallycast.streaming.forecast import Forecaster
 from tallycast.streaming.framing import FramingJob
 from tallycast.streaming.readings import ReadingsTable
@@ -98,8 +97,9 @@ class CongestionJob(ScoringJob):
 class OutcomeJob(ScoringJob):
     """Pairs forecasts with the readings that follow them, whichever comes first and however late.
 
-    A micro-batch pairs its new forecasts, and the earlier ones whose slot it reports on. A pair
-    whose reading is not good is stored too, since it hides an earlier outcome.
+    In a single join, a micro-batch pairs its forecasts with the stored reports on their slots, and
+    its reports with the stored forecasts. A forecast's outcome is its pair with the latest report.
+    A pair whose reading is not good is stored too, since it hides an earlier outcome.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelSettings):
@@ -109,10 +109,12 @@ class OutcomeJob(ScoringJob):
             "partition_id bigint, frame_no bigint, sensor string, slot_end timestamp_ntz, "
             "forecast double"
         )
-        outcome = f"{forecast}, observed int, error double"
+        pair = f"{forecast}, observed int, error double, reported_at timestamp_ntz, reading_id bigint"
         self.forecasts = ChangeTable(spark, f"{folder}/forecasts", forecast, order=slot_number())
-        frame = ["partition_id", "frame_no"]
-        self.outcomes = RevisedTable(spark, f"{folder}/outcomes", outcome, frame)
+        self.outcomes = ChangeTable(spark, f"{folder}/outcomes", pair, self._latest_pairs)
+
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "revised_by": "report"}
 
     @staticmethod
     def combine(records: DataFrame, reports: DataFrame) -> DataFrame:
@@ -127,10 +129,23 @@ class OutcomeJob(ScoringJob):
         reports = batch.where("report IS NOT NULL").select("report.*")
         reported = self.readings.apply(reports, batch_id)
 
-        earlier = self.forecasts.near(reported, before=batch_id)
-        due = self.forecasts.newest().union(lookup(earlier, reported, SLOT, "left_semi", salts=1))
-        paired = outcomes.with_observed(due, self.readings.around(due).select(*SLOT, "flow"))
+        due = self._new_and_near(self.forecasts, reported, batch_id, "new_forecast")
+        stated = self._new_and_near(self.readings, self.forecasts.newest(), batch_id, "new_report")
+        paired = outcomes.with_observed(due, stated).where("new_forecast OR new_report")
         self.outcomes.add(outcomes.with_error(paired), batch_id)
 
+    @staticmethod
+    def _new_and_near(table: ChangeTable, slots: DataFrame, batch_id: int, flag: str) -> DataFrame:
+        """A micro-batch's own rows, which have the flag set, and earlier ones near the slots."""
+        earlier = table.near(slots, before=batch_id).withColumn(flag, F.lit(False))
+        return table.newest().withColumn(flag, F.lit(True)).union(earlier)
+
+    @staticmethod
+    def _latest_pairs(pairs: DataFrame) -> DataFrame:
+        pair = F.struct("reported_at", "reading_id", "observed", *SLOT, "forecast", "error")
+        # Spark sorts for this aggregate, which is quickest if the first key has few ties.
+        frame = ["frame_no", "partition_id"]
+        return pairs.groupBy(*frame).agg(F.max(pair).alias("latest")).select(*frame, "latest.*")
+
     def result(self) -> DataFrame:
-        return self.outcomes.read().where("observed >= 0")
+        return self.outcomes.read().where("observed >= 0").drop("reported_at", "reading_id")

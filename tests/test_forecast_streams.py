@@ -17,7 +17,7 @@ from tallycast.streaming.forecast import Forecaster, ForecastJob
 from tallycast.streaming.framing import positions_table
 from tallycast.streaming.readings import RollingForecastJob, TuningJob
 from tallycast.streaming.records import LandingJob, SilenceJob
-from tests.rows import START_SECONDS, at, numbers, reports, table, topic_rows, tuples
+from tests.rows import START_SECONDS, at, executed_plan, numbers, reports, table, topic_rows, tuples
 
 
 @pytest.fixture
@@ -231,6 +231,26 @@ def test_outcomes_follow_corrections_and_withdrawals(spark, folder, model):
         assert tuples(job.result(), "frame_no", "observed") == expected
 
 
+def test_a_late_forecast_gets_the_latest_of_the_stored_reports(spark, folder, model):
+    job = monitors.OutcomeJob(spark, folder, model)
+    steps = [
+        ({}, [("a", 1, 1, 80), ("a", 2, 2, 90), ("a", 3, 3, None)]),
+        ({}, [("a", 1, 5, 85), ("a", 2, 6, None)]),
+        ({0: 0, 1: 299, 2: 300, 3: 600}, [("a", 1, 4, 99), ("a", 3, 7, 60)]),
+    ]
+    for batch_id, (sent, reported) in enumerate(steps):
+        job.process(job.combine(frames_at(spark, sent), reports(spark, reported)), batch_id)
+    assert tuples(job.result(), "frame_no", "observed") == [(0, 85), (1, 85), (3, 60)]
+
+
+def test_a_micro_batch_finds_its_outcomes_in_one_join(spark, folder, model, monkeypatch):
+    job, plans = monitors.OutcomeJob(spark, folder, model), []
+    job.process(job.combine(frames_at(spark, {0: 0}), reports(spark, [("a", 2, 1, 80)])), 0)
+    monkeypatch.setattr(job.outcomes, "add", lambda pairs, _: plans.append(executed_plan(pairs)))
+    job.process(job.combine(frames_at(spark, {1: 300}), reports(spark, [("a", 1, 2, 90)])), 1)
+    assert [(plan.count("Join"), plan.count("Aggregate")) for plan in plans] == [(1, 0)]
+
+
 def test_rolling_forecasts_are_added_revised_and_removed_across_midnight(spark, folder, model):
     job = RollingForecastJob(spark, folder, model)
     steps = [

@@ -32,6 +32,15 @@ def test_each_slice_holds_the_next_stretch_of_every_partition(log):
     assert released(playing) == tuples(log, "partition_id", "record_offset")
 
 
+def test_a_large_slice_in_one_file_is_read_by_several_tasks(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    rows = spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS payload")
+    playing = Replay(rows, lambda rows: rows.withColumn("slice", F.lit(0)))
+    playing.release()
+    per_task = tuples(playing.released().groupBy(F.spark_partition_id()).count(), "count")
+    assert len(per_task) > 1 and sum(count for (count,) in per_task) == 200_000
+
+
 def test_a_pause_falls_where_each_partition_wants_it(log):
     playing = Replay.with_pause(log, F.min(F.when(F.col("partition_id") == 0, 1)))
     playing.release_until_pause()
