forecast_from_readings_stream: revise windows with fewer shuffles

Symptom: The job shuffled 453 MB for 15 MB of reports.
Evidence: Each micro-batch copied every reported slot twelve times (96 MB), joined and ranked the readings twice and moved the finished windows into another join (50 MB); reading the result shuffled every stored forecast (103 MB).
Fix: Only slots that micro-batches can share are joined or merged. Ordered tables note each load's first and last slot while writing it, and the window pass itself picks the windows that a report touches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1454 -> 569 s, shuffle 5.65 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.89 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 6684 -> 2080 s, shuffle 34.55 -> 7.12 GB, spill 6.37 -> 0.28 GB, read 10.91 -> 5.92 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 1376 -> 1141 MB; with hot keys, at 1 GB of input CPU 1264 -> 637 s, shuffle 5.65 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -41,20 +41,25 @@ def good_readings(readings: DataFrame) -> DataFrame:
     return with_good_flag(readings).where("good").select(*SLOT, "flow")
 
 
-def windows(good: DataFrame, length: int = FLOWS) -> DataFrame:
+def windows(good: DataFrame, length: int = FLOWS, holding: Column | None = None) -> DataFrame:
     """One row per reading that ends an unbroken run of slots, with the run's ``flows``.
 
     Gaps are never filled. Readings off the five-minute grid form runs with those of equal phase.
+    ``holding`` keeps only the runs with a reading that meets this condition.
     """
     stepped = good.withColumn("step", slot_number())
     phase = F.col("slot_end") - clock.from_epoch_seconds(F.col("step") * SLOT_SECONDS)
     ordered = Window.partitionBy("sensor", "block", "phase").orderBy("step")
     flows = F.array(*(F.lag("flow", back).over(ordered) for back in reversed(range(length))))
     steps_spanned = F.col("step") - F.lag("step", length - 1).over(ordered) + 1
+    wanted = steps_spanned == length
+    if holding is not None:
+        run_start = clock.add_seconds(F.col("slot_end"), (1 - length) * SLOT_SECONDS)
+        wanted &= F.max(F.when(holding, F.col("slot_end"))).over(ordered) >= run_start
     return (
         overlapping_blocks(stepped.withColumn("phase", phase), "step", length - 1)
-        .withColumns({"flows": flows, "unbroken": steps_spanned == length})
-        .where("unbroken AND NOT is_copy")
+        .withColumns({"flows": flows, "wanted": wanted})
+        .where("wanted AND NOT is_copy")
         .select(*SLOT, "flows")
     )
 

@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
-from itertools import count
+from functools import reduce
+from itertools import accumulate, count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast import files
 from tallycast.sinks.tables import VersionedTable
 
 _LOADS_PER_TIER = 16
 _RANGES = 32
+_EXTENT_FILE = "_extent.json"
+
+
+class Extent(NamedTuple):
+    """The lowest and the highest order of some rows. The default, that of no rows, is false."""
+
+    low: int = 2**63 - 1
+    high: int = -(2**63)
+
+    @classmethod
+    def of(cls, low: int | None, high: int | None) -> Extent:
+        return cls() if low is None else cls(low, high)
+
+    def __bool__(self) -> bool:
+        return self.low <= self.high
+
+    def overlap(self, other: Extent, margin: int = 0) -> Extent:
+        """The part of this extent that lies within ``margin`` of the other."""
+        return Extent(max(self.low, other.low - margin), min(self.high, other.high + margin))
+
+    def including(self, other: Extent) -> Extent:
+        return Extent(min(self.low, other.low), max(self.high, other.high))
 
 
 class ChangeTable(VersionedTable):
@@ -20,7 +46,7 @@ class ChangeTable(VersionedTable):
     Sixteen loads are folded into one of the next tier, so a row is rewritten once for each
     sixteenfold growth and a reader opens a few dozen folders at most. Files are sorted by the
     integer expression ``order``, which lets Parquet skip what is not ``near`` a micro-batch. Rows
-    that combine must agree in it.
+    that combine must agree in it. Each load's extent is noted as the load is written.
     """
 
     def __init__(
@@ -33,6 +59,7 @@ class ChangeTable(VersionedTable):
     ):
         super().__init__(spark, path, f"{schema}, _order bigint")
         self.combine, self.order = combine, order
+        self._measured: dict[str, Extent] = {}
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Store a load, whose rows are already combined among themselves."""
@@ -53,27 +80,43 @@ class ChangeTable(VersionedTable):
         rows = self._scan(loads)
         return self.combine(rows).select(*rows.columns) if len(loads) > 1 else rows
 
-    def newest(self) -> DataFrame:
-        """The last load, as stored."""
-        return self._scan(self._loads()[-1:])
+    def newest(self, within: Extent | None = None) -> DataFrame:
+        """The last load, as stored, or just its rows ``within`` an extent."""
+        wanted = "true" if within is None else _in_any([within] if within else [])
+        return self._scan(self._loads()[-1:], wanted)
 
-    def near(self, rows: DataFrame, margin: int = 0, before: int | None = None) -> DataFrame:
+    def extent(self, before: int | None = None) -> Extent:
+        """The extent of the rows that ``read`` gives."""
+        return self._extent(self._loads(before))
+
+    def newest_extent(self) -> Extent:
+        return self._extent(self._loads()[-1:])
+
+    def near(
+        self,
+        rows: DataFrame,
+        margin: int = 0,
+        before: int | None = None,
+        extent: Extent | None = None,
+    ) -> DataFrame:
         """The uncombined rows whose order is within ``margin`` of a given row's, and some more.
 
         The given rows are covered by several ranges, so a stray one adds little to what is read.
+        Knowing their ``extent`` saves a pass over them.
         """
         if not self._loads(before):
             return self._scan([])
+        lowest, highest = self._measure(rows) if extent is None else extent
+        if lowest > highest:
+            return self._scan([])
         keys, key = rows.select(self.order.alias("key")), F.col("key")
-        lowest, highest = (end or 0 for end in keys.agg(F.min(key), F.max(key)).first())
         cell = F.floor((key.cast("double") - lowest) * (_RANGES / (highest - lowest + 1)))
         cells = keys.groupBy(cell).agg(F.min(key), F.max(key)).collect()
         return self.within([(low - margin, high + margin) for _, low, high in cells], before)
 
     def within(self, ranges: Sequence[tuple[int, int]], before: int | None = None) -> DataFrame:
         """The uncombined rows whose order lies in one of the ranges, ends included."""
-        wanted = " OR ".join(f"_order >= {low} AND _order <= {high}" for low, high in ranges)
-        return self._scan(self._loads(before), wanted or "false")
+        return self._scan(self._loads(before), _in_any(ranges))
 
     def _loads(self, before: int | None = None) -> list[str]:
         """The loads' folders, oldest first."""
@@ -85,23 +128,63 @@ class ChangeTable(VersionedTable):
         return self._read_folders(list(loads)).where(wanted).drop("_order")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        if self.order is not None:
-            rows = rows.withColumn("_order", self.order).sortWithinPartitions("_order")
-        rows.to(self.schema).write.parquet(path)
+        if self.order is None:
+            rows.to(self.schema).write.parquet(path)
+            return
+        rows, ends = rows.withColumn("_order", self.order).to(self.schema), Observation()
+        low, high = F.min("_order").alias("low"), F.max("_order").alias("high")
+        rows.sortWithinPartitions("_order").observe(ends, low, high).write.parquet(path)
+        files.write_text(self.spark, f"{path}/{_EXTENT_FILE}", json.dumps(ends.get))
+
+    def _extent(self, loads: Iterable[str]) -> Extent:
+        return reduce(Extent.including, map(self._extent_of, loads), Extent())
+
+    def _extent_of(self, load: str) -> Extent:
+        """A load's extent. One that was stored without it is measured, once."""
+        noted = f"{self.path}/{load}/{_EXTENT_FILE}"
+        if files.exists(self.spark, noted):
+            return Extent.of(**json.loads(files.read_text(self.spark, noted)))
+        if load not in self._measured:
+            self._measured[load] = self._measure(self._scan([load]))
+        return self._measured[load]
+
+    def _measure(self, rows: DataFrame) -> Extent:
+        return Extent.of(*rows.agg(F.min(self.order), F.max(self.order)).first())
 
 
 class RevisedTable(ChangeTable):
-    """A table in which a row replaces the earlier one with the same ``keys``."""
+    """A table in which a row replaces the earlier one with the same ``keys``.
+
+    If it has an ``order``, reading shuffles only the rows that lie where loads overlap.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Column | None = None,
+    ):
         def latest(rows: DataFrame) -> DataFrame:
             row = F.max_by(F.struct("*"), "_version").alias("row")
             return rows.groupBy(*keys).agg(row).select("row.*")
 
-        super().__init__(spark, path, f"{schema}, _version bigint", latest)
+        super().__init__(spark, path, f"{schema}, _version bigint", latest, order)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         super().add(rows.withColumn("_version", F.lit(self.version() + 1)), version)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).drop("_version")
+        loads = self._loads(before)
+        if self.order is None or len(loads) < 2:
+            return super().read(before).drop("_version")
+        extents = sorted(map(self._extent_of, loads))
+        overlaps = map(Extent.overlap, extents[1:], accumulate(extents, Extent.including))
+        shared = f"_order IS NULL OR {_in_any(filter(None, overlaps))}"
+        revised = self.combine(self._scan(loads, shared))
+        return self._scan(loads, f"NOT ({shared})").unionByName(revised).drop("_version")
+
+
+def _in_any(ranges: Iterable[tuple[int, int]]) -> str:
+    return " OR ".join(f"_order >= {low} AND _order <= {high}" for low, high in ranges) or "false"

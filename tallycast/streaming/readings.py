@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ModelSettings
 from tallycast.functions import clock
-from tallycast.functions.numbers import FLOWS
+from tallycast.functions.numbers import FLOWS, has_non_number
 from tallycast.models import scoring
 from tallycast.models.network import Network
 from tallycast.models.training import Training, train
@@ -15,7 +15,7 @@ from tallycast.models.weights import ModelStore
 from tallycast.operators import outcomes, readings
 from tallycast.operators.readings import SLOT, SLOT_SECONDS
 from tallycast.operators.skew import lookup
-from tallycast.sinks.changes import ChangeTable, RevisedTable
+from tallycast.sinks.changes import ChangeTable, Extent, RevisedTable
 from tallycast.sinks.tables import BatchLog
 from tallycast.sources.tables import SCHEMAS
 from tallycast.streaming.forecast import Forecaster
@@ -35,12 +35,12 @@ class ReadingsTable(ChangeTable):
         self.add(readings.current_readings(reports), version)
         return self.newest().select(*SLOT)
 
-    def around(self, slots: DataFrame, steps: int = 0) -> DataFrame:
+    def around(self, slots: DataFrame, steps: int = 0, extent: Extent | None = None) -> DataFrame:
         """The readings of those clock hours of each sensor that lie within steps of its slots."""
         per_hour, step = clock.HOUR // SLOT_SECONDS, self.order
         hours = F.sequence(F.floor((step - steps) / per_hour), F.floor((step + steps) / per_hour))
         wanted = slots.select("sensor", F.explode(hours).alias("hour")).distinct()
-        nearby = self.near(slots, steps).withColumn("hour", F.floor(step / per_hour))
+        nearby = self.near(slots, steps, extent=extent).withColumn("hour", F.floor(step / per_hour))
         return self.combine(lookup(nearby, wanted, wanted.columns, "left_semi", salts=1))
 
 
@@ -70,17 +70,31 @@ class RollingForecastJob(StreamJob):
         self.forecaster = Forecaster(spark, model)
         self.readings = ReadingsTable(spark, f"{folder}/readings")
         schema = "sensor string, slot_end timestamp_ntz, flows array<double>, forecast double"
-        self.forecasts = RevisedTable(spark, f"{folder}/forecasts", schema, SLOT)
+        self.forecasts = RevisedTable(
+            spark, f"{folder}/forecasts", schema, SLOT, readings.slot_number()
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reported = self.readings.apply(batch, batch_id)
-        later = (clock.add_seconds(F.col("slot_end"), n * SLOT_SECONDS) for n in range(FLOWS))
-        reached = reported.withColumn("slot_end", F.explode(F.array(*later))).distinct()
-        nearby = self.readings.around(reported, FLOWS - 1)
-        stale = nearby.select(*SLOT).join(reached, list(SLOT), "left_semi")
-        windows = stale.join(readings.windows(readings.good_readings(nearby)), list(SLOT), "left")
-        scored = self.forecaster(windows.withColumn("valid", F.isnotnull("flows")))
-        self.forecasts.add(scored, batch_id)
+        self.readings.apply(batch, batch_id)
+        windows = readings.windows(self._reported_and_near(batch_id), holding=F.col("reported"))
+        scored = self.forecaster(windows.withColumn("valid", ~has_non_number(F.col("flows"))))
+        self.forecasts.add(scored.withColumn("flows", F.expr("if(valid, flows, NULL)")), batch_id)
+
+    def _reported_and_near(self, batch_id: int) -> DataFrame:
+        """A micro-batch's ``reported`` slots, with no flow unless good, and good readings nearby.
+
+        A slot outside the extent of earlier micro-batches has no other report, so it needs no join.
+        """
+        table, marked = self.readings, F.lit(True).alias("reported")
+        earlier = table.extent(before=batch_id)
+        reach = table.newest_extent().overlap(earlier, FLOWS - 1)
+        slots, known = table.newest(reach).select(*SLOT, marked), table.order.between(*earlier)
+        nearby = readings.good_readings(table.around(slots, FLOWS - 1, reach).where(known))
+        revised = nearby.join(slots.where(known), ["slot_end", "sensor"], "full")
+        added = readings.with_good_flag(table.newest().where(~known)).select(
+            *SLOT, F.expr("if(good, flow, NULL) AS flow"), marked
+        )
+        return revised.unionByName(added).where("sensor IS NOT NULL")
 
     def result(self) -> DataFrame:
         return self.forecasts.read().where("flows IS NOT NULL")

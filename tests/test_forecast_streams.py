@@ -2,6 +2,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallycast.config import ConsumerSettings, ForecastConfig, ModelSettings
 from tallycast.models.network import ModelError
@@ -264,6 +265,39 @@ def test_rolling_forecasts_are_added_revised_and_removed_across_midnight(spark,
         assert tuples(oldest_flows) == [(at(300 * slot), flow) for slot, flow in expected]
 
 
+def test_rolling_forecasts_shuffle_no_windows(spark, folder, model, monkeypatch):
+    job, plans = RollingForecastJob(spark, folder, model), []
+    monkeypatch.setattr(job.forecasts, "add", lambda rows, _: plans.append(executed_plan(rows)))
+    job.process(reports(spark, [("a", slot, slot, 50) for slot in range(12)]), 0)
+    job.process(reports(spark, [("a", 3, 20, 60), ("a", 12, 21, 50)]), 1)
+    assert plans[0].count("Exchange") == 1 and "Join" not in plans[0]
+    assert "Exchange" not in plans[1].partition("Window")[0]
+
+
+def test_a_report_is_scored_in_its_own_windows_only(spark, folder, model):
+    job = RollingForecastJob(spark, folder, model)
+    job.process(reports(spark, [("a", slot, slot, 50) for slot in range(1, 60)]), 0)
+    job.process(reports(spark, [("a", slot, 100 + slot, 70) for slot in (0, 20, 35, 60)]), 1)
+    touched = [11, *range(20, 32), *range(35, 47), 60]
+    assert tuples(job.forecasts.newest(), "slot_end") == [(at(300 * slot),) for slot in touched]
+    assert job.result().count() == 50
+
+
+def test_rolling_forecasts_cope_with_nulls_copies_and_empty_batches(spark, folder, model):
+    job = RollingForecastJob(spark, folder, model)
+    hour = [(sensor, slot, 10 + slot, 50) for sensor in ("a", None) for slot in range(12)]
+    off_grid = [("a", slot + 0.5, 30 + slot, 60) for slot in range(12)]
+    timeless = reports(spark, hour).withColumn("slot_end", F.lit(None).cast("timestamp_ntz"))
+    outdated_or_bad = [("a", 0, 0, None), ("a", 12, 50, None), ("a", 12.5, 51, -1)]
+    batches = [reports(spark, rows) for rows in ([], hour * 2, [], off_grid, outdated_or_bad)]
+    for batch_id, batch in enumerate([timeless, *batches]):
+        job.process(batch, batch_id)
+    assert tuples(job.result(), "sensor", "slot_end", "flows") == [
+        ("a", at(3300), [50] * 12),
+        ("a", at(3450), [60] * 12),
+    ]
+
+
 def test_a_running_forecaster_picks_up_tuned_weights(spark, folder, model, sample_dir):
     job = TuningJob(spark, folder, model)
     forecaster = Forecaster(spark, replace(model, weights=job.store.path))

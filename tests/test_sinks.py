@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,6 +88,24 @@ def test_a_stray_row_does_not_widen_the_search_for_stored_ones(spark, folder):
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(_order," in executed_plan(nearby)
 
 
+def test_revised_rows_are_shuffled_only_where_loads_overlap(spark, folder):
+    stored = changes.RevisedTable(spark, folder, SCHEMA, ["day"], F.col("day"))
+    for rows in ([(1, 0), (3, 0)], [], [(5, 0), (9, 0)], [(3, 1), (4, 1), (5, 1)]):
+        stored.add(table(spark, SCHEMA, rows))
+    stored.combine = Mock(wraps=stored.combine)
+    assert tuples(stored.read()) == [(1, 0), (3, 1), (4, 1), (5, 1), (9, 0)]
+    assert tuples(*stored.combine.call_args.args, "day") == [(3,), (3,), (5,), (5,)]
+    assert (stored.extent(), stored.newest_extent()) == ((1, 9), (3, 5))
+
+
+def test_rows_that_were_stored_without_an_order_can_still_be_revised(spark, folder):
+    changes.RevisedTable(spark, folder, SCHEMA, ["day"]).add(table(spark, SCHEMA, [(1, 0), (2, 0)]))
+    stored = changes.RevisedTable(spark, folder, SCHEMA, ["day"], F.col("day"))
+    for number in (1, 2):
+        stored.add(table(spark, SCHEMA, [(None, number), (1 + number, number)]))
+    assert tuples(stored.read()) == [(None, 2), (1, 0), (2, 1), (3, 2)]
+
+
 def test_an_hour_that_a_backfill_leaves_without_words_keeps_no_lines(spark, folder):
     for rows in ([(1, 1, 0, "gone"), (2, 1, 7200, "kept")], [(1, 1, 0, None)]):
         counts = CountsTable(spark, f"{folder}/counts", 60)
