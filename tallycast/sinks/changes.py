@@ -49,6 +49,8 @@ class ChangeTable(VersionedTable):
     that combine must agree in it. Each load's extent is noted as the load is written.
     """
 
+    sorted_first_by: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -132,8 +134,9 @@ class ChangeTable(VersionedTable):
             rows.to(self.schema).write.parquet(path)
             return
         rows, ends = rows.withColumn("_order", self.order).to(self.schema), Observation()
+        rows = rows.sortWithinPartitions(*self.sorted_first_by, "_order")
         low, high = F.min("_order").alias("low"), F.max("_order").alias("high")
-        rows.sortWithinPartitions("_order").observe(ends, low, high).write.parquet(path)
+        rows.observe(ends, low, high).write.parquet(path)
         files.write_text(self.spark, f"{path}/{_EXTENT_FILE}", json.dumps(ends.get))
 
     def _extent(self, loads: Iterable[str]) -> Extent:

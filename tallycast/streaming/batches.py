@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.sinks.changes import ChangeTable
+from tallycast.functions.numbers import count_fields, has_non_number, parse_numbers
+from tallycast.sinks.changes import ChangeTable, Extent
 from tallycast.streaming.records import RecordLog
 
 log = logging.getLogger(__name__)
@@ -15,6 +16,22 @@ log = logging.getLogger(__name__)
 _BEFORE_ALL_TIME = -(2**62)
 
 
+class InspectedLog(RecordLog):
+    """A log that notes each record's number of ``fields`` and if a non-number has ``spoiled`` it.
+
+    Spoiled records lie together in each file, so that a search for them skips the others. Both
+    columns are null for records that were logged without them.
+    """
+
+    layout = f"{RecordLog.layout}, fields int, spoiled boolean"
+    sorted_first_by = ("spoiled",)
+
+    def add(self, rows: DataFrame, version: int | None = None) -> None:
+        message = F.col("message")
+        noted = {"fields": count_fields(message), "spoiled": has_non_number(parse_numbers(message))}
+        super().add(rows.withColumns(noted), version)
+
+
 class WholeBatches:
     """Lets each record through once, when its batch, an interval of ``logged_at``, is complete.
 
@@ -24,7 +41,7 @@ class WholeBatches:
 
     def __init__(self, spark: SparkSession, folder: str, batch_seconds: int, wait_seconds: int):
         self.spark, self.batch_seconds, self.wait_seconds = spark, batch_seconds, wait_seconds
-        self.records = RecordLog(spark, f"{folder}/records")
+        self.records = InspectedLog(spark, f"{folder}/records")
         self._progress = ChangeTable(
             spark,
             f"{folder}/open_batches",
@@ -35,13 +52,14 @@ class WholeBatches:
     def release(self, arrived: DataFrame, step: int, close_all: bool = False) -> DataFrame:
         """Log the arrived records and return those now due. Repeating a step returns the same."""
         newest, was_open = self._progress.read(before=step).first() or [_BEFORE_ALL_TIME] * 2
-        unseen, second = self.records.add_unseen(arrived, step), self.records.order
-        latest = F.greatest(F.max(second), F.lit(newest))
-        newest, late = unseen.agg(latest, F.count_if(second < was_open)).first()
-        if late:
+        self.records.add_unseen(arrived, step)
+        unseen = self.records.newest_extent()
+        if unseen.low < was_open:
+            late = self.records.newest(Extent(unseen.low, was_open - 1)).count()
             log.warning("%d records came after their batch had closed: raise wait_seconds", late)
+        newest = max(newest, unseen.high)
         horizon = newest + self.batch_seconds if close_all else newest - self.wait_seconds
         open_from = max(was_open, horizon - horizon % self.batch_seconds)
         self._progress.add(self.spark.sql(f"SELECT {newest} newest, {open_from} open_from"), step)
         held = self.records.within([(was_open, open_from - 1)], before=step)
-        return unseen.where(second < open_from).union(held)
+        return self.records.newest(Extent(unseen.low, open_from - 1)).union(held)

@@ -129,11 +129,11 @@ class ForecastJob(FramingJob):
     def admit(self, due: DataFrame, step: int) -> DataFrame:
         if self.config.bad_number == "skip_frame":
             return due
-        self.failed_batches.write(records.failed_batches(due), step)
+        self.failed_batches.write(records.failed_batches(due.where("spoiled IS NOT FALSE")), step)
         failed = self.failed_batches.read_batch(step)
         if self.config.bad_number == "stop":
             records.stop_at_failure(failed)
-        return records.without_batches(due, failed)
+        return records.without_batches(due.drop("spoiled"), failed)
 
     def enrich(self, cut: DataFrame) -> DataFrame:
         message = forecast_message(F.col("flows"), F.col("forecast"), F.col("frame_time"))

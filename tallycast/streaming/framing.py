@@ -106,7 +106,7 @@ class FramingJob(StreamJob):
 
     def _whole_batches(self, arrived: DataFrame, step: int, close_all: bool = False) -> DataFrame:
         due = self._batches.release(arrived, step, close_all)
-        return due.withColumn("fields", count_fields(F.col("message")))
+        return due.withColumn("fields", F.coalesce("fields", count_fields(F.col("message"))))
 
     def _cut(self, records: DataFrame, step: int) -> None:
         earlier = self.positions if self.positions.exists() else self.inherited

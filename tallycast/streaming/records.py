@@ -16,12 +16,13 @@ from tallycast.streaming.job import StreamJob
 class RecordLog(ChangeTable):
     """A topic's records as text, each once, in whatever order they and their copies come."""
 
+    layout = (
+        "partition_id bigint, record_offset bigint, logged_at timestamp_ntz, sensor string, "
+        "message string"
+    )
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "partition_id bigint, record_offset bigint, logged_at timestamp_ntz, sensor string, "
-            "message string"
-        )
-        super().__init__(spark, path, schema, order=clock.epoch_seconds(F.col("logged_at")))
+        super().__init__(spark, path, self.layout, order=clock.epoch_seconds(F.col("logged_at")))
 
     def add_unseen(self, batch: DataFrame, version: int | None = None) -> DataFrame:
         """Add the records that the log lacks, and return them as stored.
@@ -29,7 +30,8 @@ class RecordLog(ChangeTable):
         Copies agree in ``logged_at``, so only the batch's own stretches of time are searched.
         """
         if not self.has(version):
-            self.add(distinct_records(batch).join(self.near(batch), list(RECORD), "anti"), version)
+            logged = self.near(batch.where(self.order.between(*self.extent())))
+            self.add(distinct_records(batch).join(logged, list(RECORD), "anti"), version)
         return self.newest()
 
 

@@ -56,6 +56,20 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The plans of the DataFrames that have been collected during the test."""
+    plans, kind = [], type(spark.range(0))
+    collect = kind.collect
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(kind, "collect", noting)
+    return plans
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
