@@ -126,19 +126,23 @@ class OutcomeJob(ScoringJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch.where("record IS NOT NULL").select("record.*"), batch_id)
         self.forecasts.add(outcomes.with_target_slot(self.newest_frames()), batch_id)
-        reports = batch.where("report IS NOT NULL").select("report.*")
-        reported = self.readings.apply(reports, batch_id)
+        self.readings.apply(batch.where("report IS NOT NULL").select("report.*"), batch_id)
 
-        due = self._new_and_near(self.forecasts, reported, batch_id, "new_forecast")
-        stated = self._new_and_near(self.readings, self.forecasts.newest(), batch_id, "new_report")
+        due = self._new_and_near(self.forecasts, self.readings, batch_id, "new_forecast")
+        stated = self._new_and_near(self.readings, self.forecasts, batch_id, "new_report")
         paired = outcomes.with_observed(due, stated).where("new_forecast OR new_report")
         self.outcomes.add(outcomes.with_error(paired), batch_id)
 
     @staticmethod
-    def _new_and_near(table: ChangeTable, slots: DataFrame, batch_id: int, flag: str) -> DataFrame:
-        """A micro-batch's own rows, which have the flag set, and earlier ones near the slots."""
-        earlier = table.near(slots, before=batch_id).withColumn(flag, F.lit(False))
-        return table.newest().withColumn(flag, F.lit(True)).union(earlier)
+    def _new_and_near(side: ChangeTable, other: ChangeTable, batch_id: int, flag: str) -> DataFrame:
+        """One side's new rows, which have the flag set, and earlier ones near the other's new rows.
+
+        Of those, only the ones within this side's earlier extent are read to guide the search.
+        """
+        reach = other.newest_extent().overlap(side.extent(before=batch_id))
+        earlier = side.near(other.newest(reach), before=batch_id, extent=reach)
+        new = side.newest().withColumn(flag, F.lit(True))
+        return new.union(earlier.withColumn(flag, F.lit(False)))
 
     @staticmethod
     def _latest_pairs(pairs: DataFrame) -> DataFrame:

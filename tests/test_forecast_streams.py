@@ -252,6 +252,33 @@ def test_a_micro_batch_finds_its_outcomes_in_one_join(spark, folder, model, monk
     assert [(plan.count("Join"), plan.count("Aggregate")) for plan in plans] == [(1, 0)]
 
 
+def test_outcomes_search_the_past_only_for_rows_that_reach_it(spark, folder, model, collected):
+    job, passes = monitors.OutcomeJob(spark, folder, model), []
+    steps = [
+        ({0: 0}, [("a", 1, 1, 80)]),
+        ({1: 300}, [("a", 2, 2, 90)]),
+        ({2: 600}, [("a", 1, 3, 85), ("a", 3, 4, 70)]),
+    ]
+    for batch_id, (sent, reported) in enumerate(steps):
+        collected.clear()
+        job.process(job.combine(frames_at(spark, sent), reports(spark, reported)), batch_id)
+        passes.append(len(collected))
+    assert passes == [0, 0, 1]
+    assert tuples(job.result(), "frame_no", "observed") == [(0, 85), (1, 90), (2, 70)]
+
+
+def test_outcomes_cope_with_nulls_copies_stray_times_and_empty_batches(spark, folder, model):
+    job = monitors.OutcomeJob(spark, folder, model)
+    steps = [
+        ({}, []),
+        ({0: -START_SECONDS, 1: 0, 2: 10**11}, [(None, 1, 1, 60)]),
+        ({}, [("a", 1, 2, 80), ("a", 1, 2, 80), (None, 1, 3, 70)]),
+    ]
+    for batch_id, (sent, reported) in enumerate(steps):
+        job.process(job.combine(frames_at(spark, sent), reports(spark, reported)), batch_id)
+    assert tuples(job.result(), "frame_no", "observed") == [(1, 80)]
+
+
 def test_rolling_forecasts_are_added_revised_and_removed_across_midnight(spark, folder, model):
     job = RollingForecastJob(spark, folder, model)
     steps = [
